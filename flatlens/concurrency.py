@@ -3,19 +3,25 @@
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
-from typing import TypeVar
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-Item = TypeVar("Item")
+Key = TypeVar("Key")
 Result = TypeVar("Result")
 
 
 def map_concurrently(
-    spark: SparkSession, function: Callable[[Item], Result], items: Iterable[Item], workers: int = 12
-) -> list[Result]:
-    """Call ``function`` on each item in a thread that keeps the caller's job group; results keep item order."""
+    spark: SparkSession, function: Callable[[Key], Result], keys: Iterable[Key], workers: int = 12
+) -> dict[Key, Result]:
+    """The function's result for each key, in key order. Each call's thread keeps the caller's job group and tags."""
     with ThreadPoolExecutor(workers) as pool:
-        calls = [pool.submit(copy_context().run, inheritable_thread_target(spark)(function), item) for item in items]
-        return [call.result() for call in calls]
+        # Wrapped anew for each key, or the threads would share one mutable set of job properties.
+        calls = {key: pool.submit(copy_context().run, inheritable_thread_target(spark)(function), key) for key in keys}
+        return {key: call.result() for key, call in calls.items()}
+
+
+def run_concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list:
+    """The results of unrelated steps, in order."""
+    return list(map_concurrently(spark, lambda step: step(), steps).values())

@@ -29,7 +29,9 @@ def columns_of_type(table: DataFrame, *types: str) -> list[str]:
 
 def nan_to_null(table: DataFrame) -> DataFrame:
     """Make null the only missing value. Spark takes NaN for the largest number and lets it spoil every mean."""
-    return table.withColumns({name: F.expr(f"nanvl({quoted(name)}, null)") for name in columns_of_type(table, "double")})
+    return table.withColumns(
+        {name: F.expr(f"nanvl({quoted(name)}, null)") for name in columns_of_type(table, "double")}
+    )
 
 
 def round_doubles(table: DataFrame, digits: int = 2, exclude: Sequence[str] = ()) -> DataFrame:

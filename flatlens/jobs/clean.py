@@ -24,7 +24,7 @@ def clean_layer_build(spark: SparkSession, input_dir: str, output_dir: str | Non
     warehouse = Warehouse(spark, output_dir)
     clean = warehouse.clean
     with scratch_scope(spark):
-        sizes = dict(map_concurrently(spark, lambda name: (name, clean.write(name, builders[name]())), builders))
+        sizes = map_concurrently(spark, lambda name: clean.write(name, builders[name]()), builders)
     sales = combine_sales(clean.read("secondary_clean"), clean.read("new_builds_clean"))
     sizes["sales_clean"] = clean.write("sales_clean", sales)
     del sizes["metro_stations_clean"]

@@ -23,7 +23,7 @@ def read_lines(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def csv_listing_ingest(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the three typed listing tables and a quarantine of malformed lines; return each loaded line's main fields."""
+    """Write the three typed listing tables and quarantine malformed lines; return each loaded line's main fields."""
     warehouse = Warehouse(spark, output_dir)
     with scratch_scope(spark):
         checked = staged(csv_lines.check_lines(read_lines(spark, input_dir)))

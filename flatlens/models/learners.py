@@ -7,7 +7,7 @@ from typing import ClassVar, Protocol
 import numpy as np
 from pyspark.ml import Transformer
 from pyspark.ml.feature import SQLTransformer
-from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressionModel, RandomForestRegressor
+from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +16,9 @@ from flatlens.functions.hashing import SEED
 from flatlens.models.tasks import Task
 from flatlens.operators.statistics import median, summarize
 
+# The memory for split statistics that a forest's groves share. More of it means fewer passes over the examples.
+_HISTOGRAM_MEGABYTES = 512
+
 
 @dataclass(frozen=True)
 class Fit:
@@ -88,23 +91,25 @@ class RandomForest:
     def fit(self, examples: DataFrame) -> Fit:
         spark = examples.sparkSession
         sizes = [len(part) for part in np.array_split(range(self.trees), math.ceil(self.trees / self.grove_size))]
+        at_once = min(len(sizes), spark.sparkContext.defaultParallelism // examples.rdd.getNumPartitions() + 2)
 
-        def grow(grove: int) -> RandomForestRegressionModel:
-            return RandomForestRegressor(
+        def grow(grove: int) -> tuple[Transformer, np.ndarray]:
+            model = RandomForestRegressor(
                 predictionCol=f"grove_{grove}",
                 numTrees=sizes[grove],
                 maxDepth=self.depth,
                 minInstancesPerNode=self.rows_per_leaf,
                 featureSubsetStrategy="all",
+                cacheNodeIds=True,
                 # MLlib adds the partition number to the seed, so the groves' seeds must lie far apart.
                 seed=self.seed + (grove << 32),
+                maxMemoryInMB=_HISTOGRAM_MEGABYTES // at_once,
             ).fit(examples)
+            return model, sizes[grove] * model.featureImportances.toArray()
 
-        spare_cores = spark.sparkContext.defaultParallelism // examples.rdd.getNumPartitions()
-        groves = map_concurrently(spark, grow, range(len(sizes)), workers=spare_cores + 2)
-        mean = " + ".join(f"grove_{grove} * {size}" for grove, size in enumerate(sizes))
-        importances = sum(size * grove.featureImportances.toArray() for size, grove in zip(sizes, groves))
-        return Fit([*groves, _predict_by_formula(f"({mean}) / {self.trees}")], _shares(importances))
+        groves, importances = zip(*map_concurrently(spark, grow, range(len(sizes)), workers=at_once).values())
+        total = " + ".join(f"grove_{grove} * {size}" for grove, size in enumerate(sizes))
+        return Fit([*groves, _predict_by_formula(f"({total}) / {self.trees}")], _shares(sum(importances)))
 
 
 @dataclass(frozen=True)

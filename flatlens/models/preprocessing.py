@@ -6,43 +6,39 @@ and applied by stock pipeline stages. A saved model therefore loads in any Spark
 
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, StringIndexerModel, VectorAssembler
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import CountVectorizerModel, SQLTransformer, VectorAssembler
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flatlens.concurrency import map_concurrently
-from flatlens.frames import quoted, sql_text
+from flatlens.concurrency import run_concurrently
+from flatlens.frames import columns_of_type, sql_text
 from flatlens.models.tasks import Task, is_holdout
-from flatlens.operators.statistics import median, summarize
-from flatlens.sources.scratch import checkpointed
+from flatlens.operators.statistics import describe_numbers
 
 UNKNOWN = "unknown"
 
 # A model holds every category's name and at least one weight for it, and is sent to every executor.
 MAX_CATEGORIES = 100_000
 
-# MLlib refuses an empty category name, so every name gets this in front.
-_PREFIX = "="
 
-
-def _number(feature: str) -> str:
-    """SQL for a feature as a double. NaN and infinity count as missing, since either would spoil every weight."""
-    return f"if(abs(double({quoted(feature)})) < double('inf'), double({quoted(feature)}), null)"
+def _numbers(listings: DataFrame, task: Task) -> dict[str, str]:
+    """SQL for each numeric feature as a double. NaN and infinity count as missing, as either would spoil a fit."""
+    fractional = columns_of_type(listings, "float", "double")
+    return {
+        name: f"double(if(abs({name}) < double('inf'), {name}, null))" if name in fractional else f"double({name})"
+        for name in task.numeric
+    }
 
 
 def _category(feature: str) -> str:
-    return f"coalesce({quoted(feature)}, '{UNKNOWN}')"
-
-
-def _stacked(values: dict[str, str], name: str) -> str:
-    """SQL that gives one row of (feature, NAME) for each feature."""
-    pairs = ", ".join(f"{sql_text(feature)}, {value}" for feature, value in values.items())
-    return f"stack({len(values)}, {pairs}) AS (feature, {name})"
+    return f"coalesce({feature}, '{UNKNOWN}')"
 
 
 def _categories(task: Task) -> str:
-    return _stacked({feature: _category(feature) for feature in task.categorical}, "category")
+    """SQL that gives one row of (feature, category) for each categorical feature."""
+    pairs = ", ".join(f"{sql_text(feature)}, {_category(feature)}" for feature in task.categorical)
+    return f"stack({len(task.categorical)}, {pairs}) AS (feature, category)"
 
 
 def numeric_statistics(train: DataFrame, task: Task) -> DataFrame:
@@ -50,23 +46,18 @@ def numeric_statistics(train: DataFrame, task: Task) -> DataFrame:
 
     The moments after filling follow from those before, which saves a pass. A constant feature has scale 1.
     """
-    cells = train.selectExpr(_stacked({feature: _number(feature) for feature in task.numeric}, "cell"))
-    measures = {
-        "missing_count": F.expr("count(1) - count(cell)"),
-        "known_share": F.expr("count(cell) / count(1)"),
-        "fill_value": median("cell"),
-        "known_mean": F.avg("cell"),
-        "known_variance": F.var_pop("cell"),
-        "varies": F.expr("min(cell) < max(cell)"),
-    }
-    shift = "(known_mean - fill_value)"
-    variance = f"known_share * (known_variance + (1 - known_share) * {shift} * {shift})"
-    return summarize(cells, ["feature"], measures).selectExpr(
-        "feature",
-        "missing_count",
-        "coalesce(fill_value, 0) AS fill_value",
-        f"if(varies, fill_value + known_share * {shift}, coalesce(fill_value, 0)) AS mean",
-        f"if(varies, sqrt({variance}), 1) AS scale",
+    numbers = train.selectExpr(*(f"{number} AS {feature}" for feature, number in _numbers(train, task).items()))
+    known, shift = "(count / (count + nulls))", "(mean - p50)"
+    return (
+        describe_numbers(numbers)
+        .where("count + nulls > 0")
+        .selectExpr(
+            "column AS feature",
+            "nulls AS missing_count",
+            "coalesce(p50, 0) AS fill_value",
+            f"coalesce(p50 + {known} * {shift}, 0) AS mean",
+            f"if(variance > 0, sqrt({known} * (variance + (1 - {known}) * pow({shift}, 2))), 1) AS scale",
+        )
     )
 
 
@@ -83,60 +74,63 @@ def category_vocabulary(listings: DataFrame, task: Task) -> DataFrame:
 
 @dataclass(frozen=True)
 class Preprocessing:
-    """What was learned for a task, as two stages: one appends ``NAME_scaled`` numbers, the next ``NAME_slot`` indexes."""
-
-    task: Task
-    scaler: SQLTransformer
-    indexer: StringIndexerModel
+    """What was learned: SQL that fills and scales each number, and each other feature's categories in slot order."""
 
-    def categories(self) -> dict[str, list[str]]:
-        """Each categorical feature's training categories in slot order."""
-        known = ([label.removeprefix(_PREFIX) for label in labels] for labels in self.indexer.labelsArray)
-        return dict(zip(self.task.categorical, known))
+    scaled: dict[str, str]
+    categories: dict[str, list[str]]
 
     def input_names(self) -> list[str]:
         """The name of each position of the feature vector."""
-        slots = [f"categorical__{feature}_{one}" for feature, known in self.categories().items() for one in known]
-        return [f"numeric__{feature}" for feature in self.task.numeric] + slots
+        slots = [f"categorical__{feature}_{one}" for feature, known in self.categories.items() for one in known]
+        return [f"numeric__{feature}" for feature in self.scaled] + slots
+
+    def encoder(self) -> PipelineModel:
+        """The stages that append the ``features`` vector.
+
+        One vocabulary of ``feature=category`` words makes all one-hot blocks in a single step, several times faster
+        than an indexer and an encoder per feature. An unseen category is not in it, and so is all zeros.
+        """
+        words = ", ".join(f"'{feature}=' || {_category(feature)}" for feature in self.categories)
+        vocabulary = [f"{feature}={one}" for feature, known in self.categories.items() for one in known]
+        columns = ", ".join([*self._scaled_columns(), f"array({words}) AS category_words"])
+        parts = [*(f"{feature}_scaled" for feature in self.scaled), "one_hot"]
+        return PipelineModel(
+            [
+                SQLTransformer(statement=f"SELECT *, {columns} FROM __THIS__"),
+                CountVectorizerModel.from_vocabulary(vocabulary, "category_words", "one_hot"),
+                VectorAssembler(inputCols=parts, outputCol="features"),
+            ]
+        )
 
     def matrix(self, listings: DataFrame, *keep: str) -> DataFrame:
-        """The model's input as plain columns: scaled numbers, and the position of each one-hot 1, null if unseen."""
-        scaled = [f"{name}_scaled" for name in self.task.numeric]
-        slots = [f"nullif(bigint({name}_slot), {len(known)}) AS {name}_slot" for name, known in self.categories().items()]
-        return self.indexer.transform(self.scaler.transform(listings)).selectExpr(*keep, *scaled, *slots)
+        """The same input as plain columns: scaled numbers, and the position of each block's 1, null if unseen."""
+        slots = [
+            f"nullif(array_position(array({', '.join(map(sql_text, known))}), {_category(name)}), 0) - 1 AS {name}_slot"
+            for name, known in self.categories.items()
+        ]
+        return listings.selectExpr(*keep, *self._scaled_columns(), *slots)
 
-    def encoder(self, listings: DataFrame) -> PipelineModel:
-        """The stages that append the ``features`` vector. ``listings`` only lends its schema."""
-        # The indexer puts unseen categories last and the encoder drops the last slot, so they become all zeros.
-        blocks = [f"{name}_block" for name in self.task.categorical]
-        one_hot = OneHotEncoder(inputCols=self.indexer.getOutputCols(), outputCols=blocks)
-        vector = VectorAssembler(inputCols=[f"{name}_scaled" for name in self.task.numeric] + blocks, outputCol="features")
-        return Pipeline(stages=[self.scaler, self.indexer, one_hot, vector]).fit(listings)
+    def _scaled_columns(self) -> list[str]:
+        return [f"{expression} AS {feature}_scaled" for feature, expression in self.scaled.items()]
 
 
 def learn_preprocessing(train: DataFrame, task: Task) -> Preprocessing:
     """Learn fill values, scales and categories."""
-    steps = (_learn_scaler, _learn_indexer)
-    return Preprocessing(task, *map_concurrently(train.sparkSession, lambda learn: learn(train, task), steps))
+    steps = (lambda: _learn_scaling(train, task), lambda: _learn_categories(train, task))
+    return Preprocessing(*run_concurrently(train.sparkSession, *steps))
 
 
-def _learn_scaler(train: DataFrame, task: Task) -> SQLTransformer:
+def _learn_scaling(train: DataFrame, task: Task) -> dict[str, str]:
     learned = {row.feature: (row.fill_value, row.mean, row.scale) for row in numeric_statistics(train, task).collect()}
-    columns = [f"'{_PREFIX}' || {_category(name)} AS {name}_category" for name in task.categorical]
-    for name in task.numeric:
-        fill, mean, scale = (f"double('{value}')" for value in learned.get(name, (0, 0, 1)))
-        columns.append(f"(coalesce({_number(name)}, {fill}) - {mean}) / {scale} AS {name}_scaled")
-    return SQLTransformer(statement=f"SELECT *, {', '.join(columns)} FROM __THIS__")
+    scaled = {}
+    for feature, number in _numbers(train, task).items():
+        fill, mean, scale = (f"double('{value}')" for value in learned.get(feature, (0, 0, 1)))
+        scaled[feature] = f"(coalesce({number}, {fill}) - {mean}) / {scale}"
+    return scaled
 
 
-def _learn_indexer(train: DataFrame, task: Task) -> StringIndexerModel:
-    seen = checkpointed(train.selectExpr(_categories(task)).distinct())
-    if seen.count() > MAX_CATEGORIES:
+def _learn_categories(train: DataFrame, task: Task) -> dict[str, list[str]]:
+    seen = train.selectExpr(_categories(task)).distinct().orderBy("category").take(MAX_CATEGORIES + 1)
+    if len(seen) > MAX_CATEGORIES:
         raise ValueError(f"The features of the {task.name} model have more than {MAX_CATEGORIES} categories.")
-    columns = [f"if(feature = '{name}', '{_PREFIX}' || category, null) AS {name}_category" for name in task.categorical]
-    return StringIndexer(
-        inputCols=[f"{name}_category" for name in task.categorical],
-        outputCols=[f"{name}_slot" for name in task.categorical],
-        stringOrderType="alphabetAsc",
-        handleInvalid="keep",
-    ).fit(seen.selectExpr(*columns))
+    return {feature: [row.category for row in seen if row.feature == feature] for feature in task.categorical}

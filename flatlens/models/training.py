@@ -68,7 +68,7 @@ def fit_models(train: DataFrame, task: Task, learners: Sequence[Learner | str])
     if size == 0:
         raise ValueError(f"There are no training rows for the {task.name} model.")
     preprocessing = learn_preprocessing(rows, task)
-    encoder = preprocessing.encoder(rows)
+    encoder = preprocessing.encoder()
     if any(learner.iterative for learner in chosen):
         examples = checkpointed(encode(encoder, _arranged(rows, size), task))
     else:
@@ -79,7 +79,7 @@ def fit_models(train: DataFrame, task: Task, learners: Sequence[Learner | str])
         importances = dict(zip(preprocessing.input_names(), fitted.importances or []))
         return ListingModel(task, learner.name, PipelineModel(encoder.stages + fitted.stages), importances)
 
-    return map_concurrently(train.sparkSession, fit, chosen)
+    return list(map_concurrently(train.sparkSession, fit, chosen).values())
 
 
 def fit_model(train: DataFrame, task: Task, learner: Learner | str) -> ListingModel:

@@ -62,13 +62,13 @@ def _run_trials(
         return summarize(model.predict(test, "predicted"), [], measures).drop("r2")
 
     no_trials = small_table(spark, [], f"{key} long, {_TRIAL_COLUMNS}")
-    return union_all([no_trials, *map_concurrently(spark, run, trials, workers=5)])
+    return union_all([no_trials, *map_concurrently(spark, run, trials, workers=5).values()])
 
 
 def boosting_curve(listings: DataFrame, task: Task, learner: GradientBoosting = GradientBoosting()) -> DataFrame:
     """Training and holdout error of one boosted model cut off after each round. Each side takes a single pass."""
-    sides = [training_rows(listings), holdout_rows(listings)]
-    *encoding, trees = fit_model(sides[0], task, learner).pipeline.stages
+    train, holdout = training_rows(listings), holdout_rows(listings)
+    *encoding, trees = fit_model(train, task, learner).pipeline.stages
 
     def curve(side: DataFrame) -> tuple[int, list[float | None]]:
         rows = side.count()
@@ -77,7 +77,7 @@ def boosting_curve(listings: DataFrame, task: Task, learner: GradientBoosting =
         losses = trees.evaluateEachIteration(encode(PipelineModel(encoding), side, task), "squared")
         return rows, [loss**0.5 for loss in losses[1:]]
 
-    (trained, train_errors), (held_out, holdout_errors) = map_concurrently(listings.sparkSession, curve, sides)
+    (trained, train_errors), (held_out, holdout_errors) = curve(train), curve(holdout)
     best = holdout_errors.index(min(holdout_errors)) + 1 if held_out else None
     points = enumerate(zip(train_errors, holdout_errors), 1)
     rows = [(number, trained, held_out, *errors, number == best) for number, errors in points]

@@ -32,7 +32,8 @@ def number_lines(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
     blocks = lines.groupBy(keys).agg(F.count("*").alias("lines"), F.max("line_id").alias("last_id"))
     last_no = F.sum("lines").over(Window.partitionBy("dataset", "file_name").orderBy("block"))
     offsets = Lookup(blocks.select(*keys, (last_no - F.col("last_id")).alias("shift")), keys)
-    return offsets.attach(lines).selectExpr("line_id", "dataset", "file_name", "line_id + shift AS line_no", "line_text")
+    placed = offsets.attach(lines)
+    return placed.selectExpr("line_id", "dataset", "file_name", "line_id + shift AS line_no", "line_text")
 
 
 def check_lines(lines: DataFrame) -> DataFrame:

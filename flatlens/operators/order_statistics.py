@@ -14,7 +14,7 @@ from flatlens import settings
 from flatlens.operators.joins import Lookup
 
 # Buckets per unit of the value's logarithm in successive passes. The first makes a few hundred buckets of real prices
-# (under 200,000 of all doubles), each later one cuts a bucket into 2**14, and the last leaves about 2**19 doubles in one.
+# (under 200,000 of all doubles), each later one cuts a bucket into 2**14, and the last leaves 2**19 doubles in one.
 _RESOLUTIONS = (2**6, 2**20, 2**34)
 
 # The logarithm of any positive, finite double lies between these.

@@ -31,16 +31,17 @@ TOP_DISTRICTS = 10
 def page_measures(tables: Tables) -> DataFrame:
     """Every figure of every page, rounded for display."""
     pages = {"overview": _overview, "sales": _sales, "rentals": _rentals, "investment": _investment}
-    figures = map_concurrently(tables["market_kpi"].sparkSession, lambda page: union_all(page(tables)), pages.values())
-    return round_doubles(union_tagged("page", dict(zip(pages, figures))))
+    figures = map_concurrently(tables["market_kpi"].sparkSession, lambda page: union_all(pages[page](tables)), pages)
+    return round_doubles(union_tagged("page", figures))
 
 
 def _overview(tables: Tables) -> list[DataFrame]:
     levels = {f"avg_{price}": F.avg(price) for price in INDEX_PRICES.values()}
     months = summarize(tables["district_monthly"], ["year_month_text"], levels)
+    supply = ["sale_listings", "rental_listings", "rental_yield_pct"]
     return [
         tables["market_kpi"].selectExpr("'headline' AS figure", "'All' AS label", "metric AS series", "value"),
-        _chart("by_okrug", tables["okrug_summary"], ["okrug"], ["sale_listings", "rental_listings", "rental_yield_pct"]),
+        _chart("by_okrug", tables["okrug_summary"], ["okrug"], supply),
         _chart("price_levels_by_month", months, ["year_month_text"], list(levels)),
         _top_districts(tables["district_summary"], "rental_yield_pct"),
     ]
@@ -53,7 +54,7 @@ def _sales(tables: Tables) -> list[DataFrame]:
         _breakdowns(tables["sales_listings"], ["market_type", "sale_price_group"], ["price_rub", "price_per_sqm"]),
         _chart("by_month", tables["sales_by_month"], ["market_type", "year_month"], monthly),
         _chart("by_rooms_group", tables["room_summary"], ["market_type", "rooms_group"], prices),
-        _chart("by_distance_to_center_group", tables["distance_summary"], ["market_type", "distance_to_center_group"], prices),
+        _chart("by_distance", tables["distance_summary"], ["market_type", "distance_to_center_group"], prices),
         _top_districts(tables["district_summary"], "median_sale_price_per_sqm"),
     ]
 
@@ -78,8 +79,8 @@ def _investment(tables: Tables) -> list[DataFrame]:
 
 def _chart(figure: str, table: DataFrame, axis: Sequence[str], series: Sequence[str]) -> DataFrame:
     """A figure that shows some columns of a summary as they are."""
-    labelled = table.dropna(subset=list(axis)).withColumns({"figure": F.lit(figure), "label": F.concat_ws(" / ", *axis)})
-    return labelled.unpivot(["figure", "label"], list(series), "series", "value")
+    labelled = table.withColumns({"figure": F.lit(figure), "label": F.concat_ws(" / ", *axis)})
+    return labelled.dropna(subset=list(axis)).unpivot(["figure", "label"], list(series), "series", "value")
 
 
 def _top_districts(districts: DataFrame, measure: str) -> DataFrame:
@@ -96,4 +97,5 @@ def _breakdowns(listings: DataFrame, dimensions: Sequence[str], amounts: Sequenc
     measures = {"listings_count": F.count("*")}
     for amount in amounts:
         measures |= mean_and_median(amount)
-    return summarize(rows, ["figure", "label"], measures).unpivot(["figure", "label"], list(measures), "series", "value")
+    keys = ["figure", "label"]
+    return summarize(rows, keys, measures).unpivot(keys, list(measures), "series", "value")

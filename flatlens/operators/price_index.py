@@ -27,7 +27,9 @@ MAX_MONTHS = 2400
 def mix_adjusted_index(sales: DataFrame) -> DataFrame:
     """Listings and price index per month, 100 in the earliest; null for a month that no segment chain links to it."""
     priced = sales.select(*SEGMENT, year_month_label(F.col("date_posted")).alias("year_month"), "price_per_sqm")
-    cells = summarize(priced, [*SEGMENT, "year_month"], {"listings": F.count("*"), "logs": F.sum(F.ln("price_per_sqm"))})
+    cells = summarize(
+        priced, [*SEGMENT, "year_month"], {"listings": F.count("*"), "logs": F.sum(F.ln("price_per_sqm"))}
+    )
     segment = Window.partitionBy(*SEGMENT)
     segment_mean = F.sum("logs").over(segment) / F.sum("listings").over(segment)
     cells = checkpointed(cells.withColumn("excess", F.col("logs") - F.col("listings") * segment_mean))

@@ -13,8 +13,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flatlens import settings
-from flatlens.frames import quoted, union_all
+from flatlens.frames import quoted, small_table, union_all
 from flatlens.operators.order_statistics import ranked_values
+from flatlens.sources.scratch import checkpointed
+
+QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
 
 @dataclass(frozen=True)
@@ -55,8 +58,9 @@ def summarize(table: DataFrame, keys: Sequence[str], measures: Measures) -> Data
     grouped = table.dropna(subset=list(keys)) if keys else table
     if values <= settings.max_task_values(table.sparkSession):
         return _by_sorting(grouped, keys, aggregates, quantiles, columns).select(*keys, *measures)
-    halves = [grouped.groupBy(*keys).agg(F.count("*"), *aggregates), _by_rank(grouped, keys, quantiles, columns, values)]
-    return union_all(halves).groupBy(*keys).agg(*(F.max(name).alias(name) for name in measures))
+    ordinary = grouped.groupBy(*keys).agg(F.count("*"), *aggregates)
+    located = _by_rank(grouped, keys, quantiles, columns, values)
+    return union_all([ordinary, located]).groupBy(*keys).agg(*(F.max(name).alias(name) for name in measures))
 
 
 def weighted_quantiles(values: DataFrame, keys: Sequence[str], fractions: Mapping[str, float]) -> DataFrame:
@@ -69,6 +73,33 @@ def weighted_quantiles(values: DataFrame, keys: Sequence[str], fractions: Mappin
     return found.groupBy(*keys).agg(F.max("total").alias("total"), *picks)
 
 
+def describe_numbers(table: DataFrame) -> DataFrame:
+    """One row for each ``column`` of a table of doubles, even an empty one.
+
+    It has the ``count`` of values and of ``nulls``, the ``mean``, the population ``variance``, ``min``, the quartiles
+    and ``max``. The table is read once, to count equal values; all the rest follows from those counts.
+    """
+    cells = table.selectExpr(f"posexplode(array({', '.join(map(quoted, table.columns))})) AS (place, amount)")
+    counts = checkpointed(cells.groupBy("place", "amount").agg(F.count("*").alias("weight")))
+    # One row per column.
+    quartiles = F.broadcast(weighted_quantiles(counts.dropna(), ["place"], QUARTILES))
+    names = small_table(table.sparkSession, enumerate(table.columns), "place int, column string")
+    # Moments are taken about the median, so that the variance is not the difference of two large sums.
+    shift, square = (f"(sum(weight * pow(amount - p50, {power})) / max(total))" for power in (1, 2))
+    figures = [
+        "max(column) AS column",
+        "coalesce(max(total), 0) AS count",
+        "coalesce(sum(weight) FILTER (WHERE amount IS NULL), 0) AS nulls",
+        f"max(p50) + {shift} AS mean",
+        f"{square} - pow({shift}, 2) AS variance",
+        "min(amount) AS min",
+        *(f"max({name}) AS {name}" for name in QUARTILES),
+        "max(amount) AS max",
+    ]
+    per_column = union_all([counts.join(quartiles, "place", "left"), names]).groupBy("place")
+    return per_column.agg(*map(F.expr, figures)).drop("place")
+
+
 def _by_sorting(table, keys, aggregates, quantiles, columns) -> DataFrame:
     lists = {column: f"_sorted_{place}" for place, column in enumerate(columns)}
     gathered = [F.expr(f"sort_array(collect_list(double({quoted(column)}))) AS {lists[column]}") for column in columns]

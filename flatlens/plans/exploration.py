@@ -4,29 +4,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flatlens.markets import RENTALS, RESALES
 from flatlens.operators import exploration
+from flatlens.plans.outputs import reported
 from flatlens.sources.raw import read_source, read_sources
-from flatlens.sources.scratch import checkpointed
-from flatlens.sources.warehouse import Warehouse
 
 _CHARTED_SOURCES = [market.table for market in exploration.CHARTED_MARKETS]
 
 
-def _reported(name: str, report: DataFrame, output_dir: str | None) -> DataFrame:
-    report = checkpointed(report)
-    Warehouse(report.sparkSession, output_dir).reports.write(name, report)
-    return report
-
-
 def secondary_by_district(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Uncleaned resale prices by district."""
     report = exploration.prices_by_district(read_source(spark, data_dir, RESALES.table), RESALES)
-    return _reported("secondary_by_district", report, output_dir)
+    return reported("secondary_by_district", report, output_dir)
 
 
 def rentals_by_district(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Uncleaned rents by district."""
     report = exploration.prices_by_district(read_source(spark, data_dir, RENTALS.table), RENTALS)
-    return _reported("rentals_by_district", report, output_dir)
+    return reported("rentals_by_district", report, output_dir)
 
 
 def market_by_month(spark: SparkSession, data_dir: str) -> DataFrame:

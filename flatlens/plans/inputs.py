@@ -27,7 +27,7 @@ def clean_markets(
     spark: SparkSession, data_dir: str, markets: Sequence[Market], *columns: str
 ) -> Mapping[Market, DataFrame]:
     """Several markets, cleaned side by side."""
-    return dict(zip(markets, map_concurrently(spark, lambda one: clean_market(spark, data_dir, one, *columns), markets)))
+    return map_concurrently(spark, lambda market: clean_market(spark, data_dir, market, *columns), markets)
 
 
 def clean_sales(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
@@ -43,8 +43,8 @@ def sales_and_rentals(spark: SparkSession, data_dir: str, *columns: str) -> tupl
 
 def for_each_market(spark: SparkSession, data_dir: str, report: Callable[[DataFrame, Market], DataFrame]) -> DataFrame:
     """A report on each raw listing table, appended under its ``dataset`` name."""
-    reports = map_concurrently(spark, lambda one: (one.table, report(read_source(spark, data_dir, one.table), one)), MARKETS)
-    return union_tagged("dataset", dict(reports))
+    reports = map_concurrently(spark, lambda one: report(read_source(spark, data_dir, one.table), one), MARKETS)
+    return union_tagged("dataset", {market.table: rows for market, rows in reports.items()})
 
 
 def task_listings(spark: SparkSession, data_dir: str, task: Task, *columns: str) -> DataFrame:
@@ -55,7 +55,7 @@ def task_listings(spark: SparkSession, data_dir: str, task: Task, *columns: str)
 
 def for_each_task(spark: SparkSession, report: Callable[[Task], DataFrame]) -> DataFrame:
     """A report on the price and on the rent task, appended under its ``task`` name."""
-    return union_tagged("task", dict(map_concurrently(spark, lambda task: (task.name, report(task)), TASKS)))
+    return union_tagged("task", {task.name: rows for task, rows in map_concurrently(spark, report, TASKS).items()})
 
 
 def task_model(listings: DataFrame, task: Task, learner: Learner | str, warehouse_dir: str | None) -> ListingModel:
@@ -64,3 +64,23 @@ def task_model(listings: DataFrame, task: Task, learner: Learner | str, warehous
     if warehouse_dir:
         return ListingModel.load(spark, Warehouse(spark, warehouse_dir).model_path(task.name))
     return fit_model(training_rows(listings), task, learner)
+
+
+def scoring_inputs(spark: SparkSession, data_dir: str) -> dict[Task, DataFrame]:
+    """What each task learns from: the sales' model columns, and the whole rentals, which are also what is scored."""
+
+    def listings(task: Task) -> DataFrame:
+        return task_listings(spark, data_dir, task) if task == PRICE else clean_market(spark, data_dir, RENTALS)
+
+    return map_concurrently(spark, listings, TASKS)
+
+
+def save_models(listings: Mapping[Task, DataFrame], learner: Learner | str, warehouse: Warehouse) -> str:
+    """Fit one learner for each task and save the models in a warehouse, whose folder is returned."""
+    spark = listings[PRICE].sparkSession
+
+    def fit_and_save(task: Task) -> None:
+        fit_model(training_rows(listings[task]), task, learner).save(spark, warehouse.model_path(task.name))
+
+    map_concurrently(spark, fit_and_save, listings)
+    return warehouse.folder

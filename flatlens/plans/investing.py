@@ -5,18 +5,19 @@ both tasks first. The default is quick, but a linear model prices a few small, r
 get no score and hardly move a median, yet they dominate a mean.
 """
 
+from collections.abc import Callable, Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
-from flatlens.concurrency import map_concurrently
+from flatlens.concurrency import map_concurrently, run_concurrently
 from flatlens.frames import round_doubles
 from flatlens.jobs.invest import load_models
 from flatlens.markets import MONTH, RENTALS
 from flatlens.models.learners import Learner
-from flatlens.models.tasks import PRICE, RENT, TASKS, Task, training_rows
-from flatlens.models.training import fit_model
+from flatlens.models.tasks import PRICE, RENT, TASKS, Task
 from flatlens.operators import investment
-from flatlens.plans.inputs import QUICK_LEARNER, clean_market, clean_sales, sales_and_rentals, task_listings, task_model
-from flatlens.plans.marts import published_summary
+from flatlens.plans.inputs import QUICK_LEARNER, clean_sales, sales_and_rentals, save_models, scoring_inputs, task_model
+from flatlens.plans.outputs import published_summary
 from flatlens.sources.scratch import staged
 from flatlens.sources.warehouse import Warehouse
 
@@ -33,23 +34,6 @@ def rentals_with_mortgage_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return priced_as.select("id", "date_posted", RENTALS.price, "market_type", investment.RATE, "used_overall_rate")
 
 
-def scoring_inputs(spark: SparkSession, data_dir: str) -> dict[Task, DataFrame]:
-    """What each task learns from: the sales' model columns, and the whole rentals, which are also what is scored."""
-    readers = {PRICE: lambda: task_listings(spark, data_dir, PRICE), RENT: lambda: clean_market(spark, data_dir, RENTALS)}
-    return dict(map_concurrently(spark, lambda task: (task, readers[task]()), TASKS))
-
-
-def save_models(listings: dict[Task, DataFrame], learner: Learner | str, warehouse: Warehouse) -> str:
-    """Fit one learner for each task and save the models in a warehouse, whose folder is returned."""
-    spark = listings[PRICE].sparkSession
-
-    def fit_and_save(task: Task) -> None:
-        fit_model(training_rows(listings[task]), task, learner).save(spark, warehouse.model_path(task.name))
-
-    map_concurrently(spark, fit_and_save, listings)
-    return warehouse.folder
-
-
 def investment_predictions(
     spark: SparkSession,
     data_dir: str,
@@ -59,20 +43,24 @@ def investment_predictions(
 ) -> DataFrame:
     """Predicted price, rent, gross yield and score for every clean rental; published rounded, returned unrounded."""
     listings, output = scoring_inputs(spark, data_dir), Warehouse(spark, output_dir)
-    predictions = _predicted(listings, load_models(spark, warehouse_dir or save_models(listings, learner, output)))
+    predictions = _scored(listings, lambda: load_models(spark, warehouse_dir or save_models(listings, learner, output)))
     output.dashboard.write("investment_predictions", round_doubles(predictions))
     return predictions
 
 
-def _predicted(listings: dict[Task, DataFrame], models: list[investment.Predictor]) -> DataFrame:
-    scored = investment.score_rentals(listings[RENT], investment.mortgage_rates(listings[PRICE]), *models)
-    return staged(investment.investment_predictions(scored))
+def _scored(listings: dict[Task, DataFrame], get_models: Callable[[], Iterable[investment.Predictor]]) -> DataFrame:
+    sales = listings[PRICE]
+    rates, models = run_concurrently(sales.sparkSession, lambda: investment.mortgage_rates(sales), get_models)
+    return staged(investment.investment_predictions(investment.score_rentals(listings[RENT], rates, *models)))
 
 
 def _predictions(spark: SparkSession, data_dir: str, learner: Learner | str, warehouse_dir: str | None) -> DataFrame:
     listings = scoring_inputs(spark, data_dir)
-    models = map_concurrently(spark, lambda task: task_model(listings[task], task, learner, warehouse_dir), TASKS)
-    return _predicted(listings, models)
+
+    def model(task: Task) -> investment.Predictor:
+        return task_model(listings[task], task, learner, warehouse_dir)
+
+    return _scored(listings, lambda: map_concurrently(spark, model, TASKS).values())
 
 
 def district_investment_summary(

@@ -7,19 +7,12 @@ from flatlens.markets import DISTRICT, MONTH, RENTALS
 from flatlens.operators import marts
 from flatlens.plans.cleaned import rentals_clean, sales_clean
 from flatlens.plans.inputs import clean_market, clean_sales, sales_and_rentals
-from flatlens.sources.scratch import checkpointed
+from flatlens.plans.outputs import published_summary
 from flatlens.sources.warehouse import Warehouse
 
 _DISTRICT_INPUTS = (*DISTRICT, "total_area", "to_center_km", "mortgage_rate_at_listing")
 
 
-def published_summary(name: str, summary: DataFrame, output_dir: str | None) -> DataFrame:
-    """Compute a summary once, publish it rounded and return it unrounded."""
-    summary = checkpointed(summary)
-    Warehouse(summary.sparkSession, output_dir).dashboard.write(name, round_doubles(summary))
-    return summary
-
-
 def sales_listings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The listing-level sales table, rounded as published."""
     table = round_doubles(marts.sales_listings(sales_clean(spark, data_dir)))

@@ -61,7 +61,9 @@ def rent_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def baseline_median_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The holdout errors of always predicting the training median, for prices and for rents."""
-    return for_each_task(spark, lambda task: evaluation.baseline_metrics(task_listings(spark, data_dir, task, "id"), task))
+    return for_each_task(
+        spark, lambda task: evaluation.baseline_metrics(task_listings(spark, data_dir, task, "id"), task)
+    )
 
 
 def _fit_save_predict(
@@ -71,7 +73,8 @@ def _fit_save_predict(
     fit_model(training_rows(listings), task, learner).save(spark, path)
     predicted = f"predicted_{task.name}_rub"
     labels = ["id", "market_type"] if task == PRICE else ["id"]
-    return ListingModel.load(spark, path).predict(with_split(listings), predicted).select(*labels, "split", task.target, predicted)
+    predictions = ListingModel.load(spark, path).predict(with_split(listings), predicted)
+    return predictions.select(*labels, "split", task.target, predicted)
 
 
 def price_linear_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

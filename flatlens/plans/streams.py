@@ -5,11 +5,10 @@ Parquet files that have arrived in ``landing_dir/SOURCE``. Run it again with the
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flatlens.concurrency import map_concurrently
+from flatlens.concurrency import map_concurrently, run_concurrently
 from flatlens.jobs.invest import load_models
 from flatlens.markets import MARKETS, RENTALS, RESALES, SALE_MARKETS, Market
 from flatlens.models.learners import Learner
@@ -17,8 +16,7 @@ from flatlens.models.tasks import PRICE, TASKS
 from flatlens.models.training import ListingModel
 from flatlens.operators.cleaning import TrimBounds, market_bounds
 from flatlens.operators.investment import mortgage_rates
-from flatlens.plans.inputs import QUICK_LEARNER
-from flatlens.plans.investing import save_models, scoring_inputs
+from flatlens.plans.inputs import QUICK_LEARNER, save_models, scoring_inputs
 from flatlens.sources import files
 from flatlens.sources.raw import read_source
 from flatlens.sources.warehouse import Warehouse
@@ -29,33 +27,27 @@ from flatlens.streaming.job import frozen_bounds
 _FEED = "rental_updates"
 
 
-@dataclass(frozen=True)
 class _Run:
     """Where one job keeps its state and finds its streams."""
 
-    spark: SparkSession
-    data_dir: str
-    folder: str
-    landing_dir: str | None
-
-    @classmethod
-    def of(cls, name: str, spark: SparkSession, data_dir: str, output_dir: str | None, landing_dir: str | None) -> "_Run":
-        return cls(spark, data_dir, Warehouse(spark, output_dir).path("streams", name), landing_dir)
+    def __init__(self, name: str, spark: SparkSession, data_dir: str, output_dir: str | None, landing_dir: str | None):
+        self.folder = Warehouse(spark, output_dir).path("streams", name)
+        self._spark, self._data_dir, self._landing_dir = spark, data_dir, landing_dir
 
     def stream(self, source: str) -> DataFrame:
-        if self.landing_dir:
-            return watch_folder(self.spark, files.join(self.landing_dir, source), source)
-        return replay(self.spark, self.data_dir, source, self.folder)
+        if self._landing_dir:
+            return watch_folder(self._spark, files.join(self._landing_dir, source), source)
+        return replay(self._spark, self._data_dir, source, self.folder)
 
     def streams(self, markets: Sequence[Market]) -> dict[Market, DataFrame]:
-        return dict(map_concurrently(self.spark, lambda market: (market, self.stream(market.table)), markets))
+        return map_concurrently(self._spark, lambda market: self.stream(market.table), markets)
 
 
 def rental_updates_merge(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, landing_dir: str | None = None
 ) -> DataFrame:
     """The stored rentals after the change feed has been merged into them."""
-    run = _Run.of("merged_rentals", spark, data_dir, output_dir, landing_dir)
+    run = _Run("merged_rentals", spark, data_dir, output_dir, landing_dir)
     return rentals.merge_feed(read_source(spark, data_dir, RENTALS.table), run.stream(_FEED), run.folder).catch_up()
 
 
@@ -63,7 +55,7 @@ def rentals_by_month_refresh(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, landing_dir: str | None = None
 ) -> DataFrame:
     """The monthly rent table after the change feed, with only the changed months rewritten for each batch."""
-    run = _Run.of("monthly_rents", spark, data_dir, output_dir, landing_dir)
+    run = _Run("monthly_rents", spark, data_dir, output_dir, landing_dir)
     initial = read_source(spark, data_dir, RENTALS.table)
     return rentals.refresh_monthly_rents(initial, run.stream(_FEED), run.folder).catch_up()
 
@@ -72,7 +64,7 @@ def stream_listing_validation(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, landing_dir: str | None = None
 ) -> DataFrame:
     """The distinct valid resale listings that have arrived; invalid ones go to the job's quarantine."""
-    run = _Run.of("validated_resales", spark, data_dir, output_dir, landing_dir)
+    run = _Run("validated_resales", spark, data_dir, output_dir, landing_dir)
     return listings.validate_listings(run.stream(RESALES.table), RESALES, run.folder).catch_up()
 
 
@@ -80,22 +72,24 @@ def stream_sales_by_month(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, landing_dir: str | None = None
 ) -> DataFrame:
     """Monthly sale counts and means of the listings that have arrived, under the stored sources' outlier bounds."""
-    run = _Run.of("monthly_sales", spark, data_dir, output_dir, landing_dir)
+    run = _Run("monthly_sales", spark, data_dir, output_dir, landing_dir)
 
-    def bounds(market: Market) -> tuple[Market, TrimBounds]:
-        return market, frozen_bounds(
+    def bounds(market: Market) -> TrimBounds:
+        return frozen_bounds(
             spark, run.folder, market, lambda: market_bounds(read_source(spark, data_dir, market.table), market)
         )
 
-    known = dict(map_concurrently(spark, bounds, SALE_MARKETS))
-    return listings.track_sales_by_month(run.streams(SALE_MARKETS), known, run.folder).catch_up()
+    arriving, known = run_concurrently(
+        spark, lambda: run.streams(SALE_MARKETS), lambda: map_concurrently(spark, bounds, SALE_MARKETS)
+    )
+    return listings.track_sales_by_month(arriving, known, run.folder).catch_up()
 
 
 def stream_district_yield(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, landing_dir: str | None = None
 ) -> DataFrame:
     """Each district's exact gross yield and score over the listings that have arrived."""
-    run = _Run.of("district_yields", spark, data_dir, output_dir, landing_dir)
+    run = _Run("district_yields", spark, data_dir, output_dir, landing_dir)
     return listings.track_district_yield(run.streams(MARKETS), run.folder).catch_up()
 
 
@@ -103,7 +97,7 @@ def stream_live_rental_stock(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, landing_dir: str | None = None
 ) -> DataFrame:
     """The number and mean rent of each district's live listings, from the change feed alone."""
-    run = _Run.of("live_stock", spark, data_dir, output_dir, landing_dir)
+    run = _Run("live_stock", spark, data_dir, output_dir, landing_dir)
     return feed.track_live_stock(run.stream(_FEED), run.folder).catch_up()
 
 
@@ -111,7 +105,7 @@ def stream_feed_quality(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, landing_dir: str | None = None
 ) -> DataFrame:
     """Daily counts of redelivered, late and invalid updates in the change feed."""
-    run = _Run.of("feed_quality", spark, data_dir, output_dir, landing_dir)
+    run = _Run("feed_quality", spark, data_dir, output_dir, landing_dir)
     return feed.track_feed_quality(run.stream(_FEED), run.folder).catch_up()
 
 
@@ -124,7 +118,7 @@ def stream_investment_scoring(
     warehouse_dir: str | None = None,
 ) -> DataFrame:
     """Every valid upsert of the change feed, scored with a warehouse's models or with ones fitted on the first run."""
-    run = _Run.of("scored_rentals", spark, data_dir, output_dir, landing_dir)
+    run = _Run("scored_rentals", spark, data_dir, output_dir, landing_dir)
     history, warehouse = scoring_inputs(spark, data_dir), Warehouse(spark, warehouse_dir or run.folder)
     if not warehouse_dir and not all(ListingModel.is_saved(spark, warehouse.model_path(task.name)) for task in TASKS):
         save_models(history, learner, warehouse)

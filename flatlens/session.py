@@ -7,6 +7,8 @@ _DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The JVM never compiles a longer method, and scoring with two models at once generates one.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 

@@ -8,7 +8,7 @@ MAX_BROADCAST_BYTES = "spark.flatlens.maxBroadcastBytes"
 
 def max_task_values(spark: SparkSession) -> int:
     """The most values that one task may be asked to hold for one key."""
-    return int(spark.conf.get(MAX_TASK_VALUES, str(2_000_000)))
+    return int(spark.conf.get(MAX_TASK_VALUES, str(5_000_000)))
 
 
 def max_broadcast_bytes(spark: SparkSession) -> int:

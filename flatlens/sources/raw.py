@@ -30,7 +30,7 @@ def read_source(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_sources(spark: SparkSession, data_dir: str, names: Sequence[str] = RAW_SOURCES) -> dict[str, DataFrame]:
     """Several sources by name."""
-    return dict(zip(names, map_concurrently(spark, lambda name: read_source(spark, data_dir, name), names)))
+    return map_concurrently(spark, lambda name: read_source(spark, data_dir, name), names)
 
 
 def conform(table: DataFrame, name: str) -> DataFrame:

@@ -58,7 +58,7 @@ class Layer:
 
     def write_all(self, tables: Mapping[str, DataFrame]) -> dict[str, TableSize]:
         """Store several tables at once."""
-        return dict(zip(tables, map_concurrently(self.spark, lambda name: self.write(name, tables[name]), tables)))
+        return map_concurrently(self.spark, lambda name: self.write(name, tables[name]), tables)
 
     def store(self, name: str, table: DataFrame) -> DataFrame:
         """Write a table and return it as read from the written files."""

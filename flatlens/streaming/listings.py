@@ -27,12 +27,18 @@ def validate_listings(stream: DataFrame, market: Market, folder: str) -> StreamJ
     return append_job(folder, {name: first_arrivals({name: rows}).drop("dataset") for name, rows in tables.items()})
 
 
-def track_sales_by_month(streams: Mapping[Market, DataFrame], bounds: Mapping[Market, TrimBounds], folder: str) -> StreamJob:
+def track_sales_by_month(
+    streams: Mapping[Market, DataFrame], bounds: Mapping[Market, TrimBounds], folder: str
+) -> StreamJob:
     """Keep listing counts and means per month and market current, with outlier bounds fixed beforehand."""
     sales = first_arrivals(
-        {market.label: valid_listings(stream, market).where(bounds[market].hold()) for market, stream in streams.items()}
+        {
+            market.label: valid_listings(stream, market).where(bounds[market].hold())
+            for market, stream in streams.items()
+        }
     )
-    months = sales.groupBy(year_month_label(F.col("date_posted")).alias("year_month"), F.col("dataset").alias("market_type")).agg(
+    month = year_month_label(F.col("date_posted")).alias("year_month")
+    months = sales.groupBy(month, F.col("dataset").alias("market_type")).agg(
         F.count("*").alias("listings_count"),
         F.avg("price_rub").alias("avg_price_rub"),
         F.avg("price_per_sqm").alias("avg_price_per_sqm"),

@@ -56,7 +56,8 @@ class MergeTable:
         """Make ``rows`` the whole table. Keys may repeat among them until a change settles that key."""
         if not self.has(batch):
             rows = rows.withColumn(_BATCH, F.lit(batch).cast("long"))
-            self._commit({"batch": batch, "schema": rows.schema.jsonValue(), "snapshot": [self._write(rows)], "changes": []})
+            pieces = {"snapshot": [self._write(rows)], "changes": []}
+            self._commit({"batch": batch, "schema": rows.schema.jsonValue()} | pieces)
 
     def merge(self, rows: DataFrame, batch: int) -> None:
         """Add a batch of changed rows."""

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flatlens.frames import small_table, union_all
+from flatlens.frames import small_table
 from flatlens.functions.dates import year_month_label
 from flatlens.markets import MONTH, RENTALS
 from flatlens.operators.cleaning import TrimBounds, is_valid, trim_bounds, valid_listings
@@ -91,7 +91,7 @@ class MonthlyRents:
 
     def _changed_months(self, before: DataFrame, after: DataFrame) -> list[str]:
         """The months with a counted listing version on one side only. Stale and redelivered updates give none."""
-        sides = union_all(self._counted(rows).withColumn("sign", F.lit(sign)) for sign, rows in ((-1, before), (1, after)))
+        sides = self._counted(before.selectExpr("*", "-1 AS sign").unionByName(after.selectExpr("*", "1 AS sign")))
         moves = sides.groupBy(_month().alias("month"), "id", "update_id").agg(F.sum("sign").alias("net"))
         return [row.month for row in moves.where("net <> 0").select("month").distinct().collect()]
 

@@ -1,7 +1,10 @@
 """Compare tables as bags of rows, with a tolerance for doubles."""
 
+import contextlib
+import io
 import math
 from collections.abc import Iterable, Sequence
+from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
@@ -30,10 +33,8 @@ def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence], t
 def run_sql(statement: str, data_dir: str) -> list[dict]:
     with duckdb.connect() as connection:
         for name in SOURCE_COLUMNS:
-            files = [row[0] for row in connection.sql(f"FROM glob('{data_dir}/**/*.parquet')").fetchall()]
-            own = [path for path in files if f"/{name}.parquet" in path]
-            if own:
-                connection.read_parquet(own).create_view(name)
+            path = Path(data_dir) / f"{name}.parquet"
+            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
         result = connection.sql(statement)
         return [dict(zip(result.columns, row)) for row in result.fetchall()]
 
@@ -43,3 +44,13 @@ def assert_matches_sql(table: DataFrame, statement: str, data_dir: str) -> None:
     if expected:
         assert table.columns == list(expected[0])
     assert_same_rows(table.collect(), [row.values() for row in expected])
+
+
+def column(table: DataFrame, name: str) -> list:
+    return [row[name] for row in table.select(name).collect()]
+
+
+def physical_plan(table: DataFrame) -> str:
+    with contextlib.redirect_stdout(io.StringIO()) as text:
+        table.explain("formatted")
+    return text.getvalue()
