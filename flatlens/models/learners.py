@@ -17,7 +17,8 @@ from flatlens.models.tasks import Task
 from flatlens.operators.statistics import median, summarize
 
 # The memory for split statistics that a forest's groves share. More of it means fewer passes over the examples.
-_HISTOGRAM_MEGABYTES = 512
+_HISTOGRAM_MEGABYTES = 256
+_FOREST_ROWS_PER_PARTITION = 200_000
 
 
 @dataclass(frozen=True)
@@ -91,7 +92,9 @@ class RandomForest:
     def fit(self, examples: DataFrame) -> Fit:
         spark = examples.sparkSession
         sizes = [len(part) for part in np.array_split(range(self.trees), math.ceil(self.trees / self.grove_size))]
-        at_once = min(len(sizes), spark.sparkContext.defaultParallelism // examples.rdd.getNumPartitions() + 2)
+        # Each task sends statistics for every open node, and deep trees have many, so partitions should be few.
+        partitions = math.ceil(examples.count() / _FOREST_ROWS_PER_PARTITION)
+        at_once = min(len(sizes), spark.sparkContext.defaultParallelism // partitions + 2)
 
         def grow(grove: int) -> tuple[Transformer, np.ndarray]:
             model = RandomForestRegressor(
@@ -104,7 +107,7 @@ class RandomForest:
                 # MLlib adds the partition number to the seed, so the groves' seeds must lie far apart.
                 seed=self.seed + (grove << 32),
                 maxMemoryInMB=_HISTOGRAM_MEGABYTES // at_once,
-            ).fit(examples)
+            ).fit(examples.coalesce(partitions))
             return model, sizes[grove] * model.featureImportances.toArray()
 
         groves, importances = zip(*map_concurrently(spark, grow, range(len(sizes)), workers=at_once).values())

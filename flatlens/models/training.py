@@ -19,8 +19,7 @@ from flatlens.sources.scratch import checkpointed
 
 _CARD = "_model.json"
 
-# Every task of a tree learner sends a histogram for every open node, so few large partitions beat many small ones.
-_FEWEST_ROWS_PER_PARTITION, _MOST_ROWS_PER_PARTITION = 25_000, 500_000
+_MOST_ROWS_PER_PARTITION = 200_000
 
 
 @dataclass(frozen=True)
@@ -38,7 +37,7 @@ class ListingModel:
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Replace the model at ``path``. Its card is written last, and marks it as finished."""
-        self.pipeline.write().overwrite().save(path)
+        self.pipeline.write().overwrite().save(files.claim(spark, path))
         card = {"task": asdict(self.task), "learner": self.learner, "importances": self.importances}
         files.create_json(spark, files.join(path, _CARD), card)
 
@@ -93,7 +92,10 @@ def encode(encoder: PipelineModel, listings: DataFrame, task: Task) -> DataFrame
 
 
 def _arranged(rows: DataFrame, size: int) -> DataFrame:
-    """The rows in even partitions and a fixed order, so that a seed draws the same samples on any cluster."""
-    partitions = max(math.isqrt(size // _FEWEST_ROWS_PER_PARTITION), math.ceil(size / _MOST_ROWS_PER_PARTITION))
+    """The rows in even partitions and a fixed order, so that a seed draws the same samples on any cluster.
+
+    A pass costs some time per partition and some per row of a partition; a square root balances the two.
+    """
+    partitions = max(math.isqrt(size // 4000), math.ceil(size / _MOST_ROWS_PER_PARTITION))
     content = F.xxhash64(*rows.columns)
     return rows.repartition(partitions, content).sortWithinPartitions(content)

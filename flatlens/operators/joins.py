@@ -41,10 +41,11 @@ class Lookup:
         return self._join(spread, copies, [*self._keys, "_salt"], how).drop("_salt")
 
     def _hot_keys(self, facts: DataFrame) -> DataFrame:
-        """Hashes of the keys too large for one task. The threshold leaves room for ``_MAX_HOT_KEYS`` at most."""
-        per_task = max(settings.max_task_values(facts.sparkSession), facts.count() // _MAX_HOT_KEYS)
+        """Hashes of the keys too large for one task, at 16 bytes each. Any past the limit are joined unsalted."""
+        per_task = settings.max_task_values(facts.sparkSession)
         sizes = facts.groupBy(F.xxhash64(*self._keys).alias("_key_hash")).count().where(F.col("count") > per_task)
-        return checkpointed(sizes.select("_key_hash", F.ceil(F.col("count") / per_task).alias("_salts")))
+        hottest = sizes.orderBy(F.desc("count")).limit(_MAX_HOT_KEYS)
+        return checkpointed(hottest.select("_key_hash", F.ceil(F.col("count") / per_task).alias("_salts")))
 
     def _join(self, facts: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
         renamed = {key: f"_lookup_{key}" for key in keys}

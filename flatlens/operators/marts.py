@@ -103,36 +103,44 @@ def median_yields(sales: DataFrame, rentals: DataFrame, keys: Sequence[str], how
     return prices.join(rents, list(keys), how).withColumn("rental_yield_pct", _median_yield())
 
 
-def district_summary(sales: DataFrame, rentals: DataFrame) -> DataFrame:
-    """Prices beside rents for each district, with its gross yield and score, highest yield first."""
-    sale_measures = _sale_measures(
+def district_sales(sales: DataFrame) -> DataFrame:
+    """Sale prices, and the mean area, distance and mortgage rate, per district."""
+    measures = _sale_measures(
         avg_sale_area="total_area", avg_sale_to_center_km="to_center_km", avg_mortgage_rate="mortgage_rate_at_listing"
     )
-    rent_measures = _rent_measures(avg_rent_area="total_area", avg_rent_to_center_km="to_center_km")
-    return _ranked_areas(
-        with_display_unit(summarize(sales, DISTRICT, sale_measures), "sale_price", MILLIONS),
-        with_display_unit(summarize(rentals, DISTRICT, rent_measures), "monthly_rent", THOUSANDS),
-        DISTRICT,
-    )
+    return with_display_unit(summarize(sales, DISTRICT, measures), "sale_price", MILLIONS)
+
+
+def district_rentals(rentals: DataFrame) -> DataFrame:
+    """Rents, and the mean area and distance, per district."""
+    measures = _rent_measures(avg_rent_area="total_area", avg_rent_to_center_km="to_center_km")
+    return with_display_unit(summarize(rentals, DISTRICT, measures), "monthly_rent", THOUSANDS)
+
+
+def sales_by(sales: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Sale listings, their mean and median prices and their mean area per group."""
+    return summarize(sales, keys, _sale_measures(avg_sale_area="total_area"))
+
+
+def rentals_by(rentals: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rental listings, their mean and median rents and their mean area per group."""
+    return summarize(rentals, keys, _rent_measures(avg_rent_area="total_area"))
+
+
+def district_summary(sales: DataFrame, rentals: DataFrame) -> DataFrame:
+    """Prices beside rents for each district, with its gross yield and score, highest yield first."""
+    return _ranked_areas(district_sales(sales), district_rentals(rentals), DISTRICT)
 
 
 def okrug_summary(sales: DataFrame, rentals: DataFrame) -> DataFrame:
     """Prices, rents, yield and score for each okrug. Medians do not roll up, so it starts from the listings."""
-    return _ranked_areas(
-        summarize(sales, ["okrug"], _sale_measures(avg_sale_area="total_area")),
-        summarize(rentals, ["okrug"], _rent_measures(avg_rent_area="total_area")),
-        ["okrug"],
-    )
+    return _ranked_areas(sales_by(sales, ["okrug"]), rentals_by(rentals, ["okrug"]), ["okrug"])
 
 
 def room_summary(sales: DataFrame, rentals: DataFrame) -> DataFrame:
     """Each sale market beside rents, by rooms. Rental figures repeat for each market, so do not add them up."""
     keys = ["rooms", "rooms_group"]
-    return _side_by_side(
-        summarize(sales, ["market_type", *keys], _sale_measures(avg_sale_area="total_area")),
-        summarize(rentals, keys, _rent_measures(avg_rent_area="total_area")),
-        keys,
-    )
+    return _side_by_side(sales_by(sales, ["market_type", *keys]), rentals_by(rentals, keys), keys)
 
 
 def distance_summary(sales: DataFrame, rentals: DataFrame) -> DataFrame:

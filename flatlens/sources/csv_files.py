@@ -6,6 +6,7 @@ from pyspark.sql.types import StructType
 
 from flatlens.frames import columns_of_type, quoted
 from flatlens.functions.csv_fields import missing_to_null
+from flatlens.sources import files
 
 # Spark's defaults escape quotes with a backslash and trim white space, and both damage text.
 _DIALECT = {
@@ -28,10 +29,11 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -
 
 
 def write_csv(table: DataFrame, path: str) -> None:
-    """Replace a folder with the table's rows, one file per task, with missing values as empty fields."""
+    """Write a folder of files, one per task, in place of the last export. Missing values become empty fields."""
     text = {name: missing_to_null(F.col(quoted(name))) for name in columns_of_type(table, "string")}
     numbers = {name: _plain_digits(quoted(name)) for name in columns_of_type(table, "double")}
-    table.withColumns(text | numbers).write.options(**_DIALECT).csv(path, mode="overwrite", lineSep="\n")
+    writer = table.withColumns(text | numbers).write.options(**_DIALECT)
+    writer.csv(files.claim(table.sparkSession, path), mode="overwrite", lineSep="\n")
 
 
 def _plain_digits(number: str) -> Column:

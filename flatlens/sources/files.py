@@ -61,3 +61,20 @@ def create_json(spark: SparkSession, path: str, content: Any) -> None:
         stream.close()
     if system.exists(location) or not system.rename(draft, location):
         raise FileExistsError(f"{path} already exists; is another job writing to the same folder?")
+
+
+def claim(spark: SparkSession, path: str) -> str:
+    """Return an output path that is safe to overwrite: one that is free, or that an earlier run claimed.
+
+    The claim is a marker beside the path, so it outlives a half-finished write. It keeps a mistyped output folder from
+    costing anyone their data.
+    """
+    folder, name = posixpath.split(path.rstrip("/"))
+    system, marker = locate(spark, join(folder, f".{name}.flatlens"))
+    if not system.exists(marker):
+        if exists(spark, path):
+            raise FileExistsError(
+                f"{path} was not written by flatlens and is left alone; choose another output folder."
+            )
+        system.create(marker).close()
+    return path

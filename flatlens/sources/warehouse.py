@@ -49,7 +49,7 @@ class Layer:
         if self.file_format == "csv":
             write_csv(counted, self.path(name))
         else:
-            counted.write.parquet(self.path(name), mode="overwrite")
+            counted.write.parquet(files.claim(self.spark, self.path(name)), mode="overwrite")
         counts, columns = seen.get, len(table.columns)
         size = TableSize(counts["rows"], columns, counts["rows"] * columns - counts["filled"])
         receipt = {"schema": table.schema.jsonValue(), "size": asdict(size)}

@@ -30,7 +30,8 @@ def replay(spark: SparkSession, data_dir: str, source: str, job_folder: str, bat
     receipt = files.join(landing, "_replay.json")
     if not files.exists(spark, receipt):
         table = read_source(spark, data_dir, source)
-        table.write.option("maxRecordsPerFile", math.ceil(table.count() / batches)).parquet(landing, mode="overwrite")
+        writer = table.write.option("maxRecordsPerFile", math.ceil(table.count() / batches))
+        writer.parquet(files.claim(spark, landing), mode="overwrite")
         parts = sum(name.endswith(".parquet") for name in files.names_in(spark, landing))
         files.create_json(spark, receipt, {"files_per_batch": math.ceil(parts / batches)})
     return watch_folder(spark, landing, source, files.read_json(spark, receipt)["files_per_batch"])

@@ -4,10 +4,11 @@ from collections import deque
 from collections.abc import Sequence
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from flatlens.frames import union_all
 from flatlens.operators.joins import Lookup
 from flatlens.sources import files
 from flatlens.sources.journal import Journal
@@ -48,14 +49,18 @@ class MergeTable:
         state = self._journal.latest()
         return state is not None and state["batch"] >= batch
 
-    def read(self) -> DataFrame:
-        """The table as of its last commit."""
-        return self._current(self._state()).drop(_BATCH)
+    def read(self, pending: DataFrame | None = None) -> DataFrame:
+        """The table as of its last commit or, given ``pending`` rows, as it would be after merging them."""
+        state = self._state()
+        changes = [self._read(state, "changes")] if state["changes"] else []
+        if pending is not None:
+            changes.append(_stamped(pending, state["batch"] + 1))
+        return self._current(state, changes).drop(_BATCH)
 
     def replace(self, rows: DataFrame, batch: int) -> None:
         """Make ``rows`` the whole table. Keys may repeat among them until a change settles that key."""
         if not self.has(batch):
-            rows = rows.withColumn(_BATCH, F.lit(batch).cast("long"))
+            rows = _stamped(rows, batch)
             pieces = {"snapshot": [self._write(rows)], "changes": []}
             self._commit({"batch": batch, "schema": rows.schema.jsonValue()} | pieces)
 
@@ -66,16 +71,15 @@ class MergeTable:
             # A stateful query commits its state only if its batch is computed.
             rows.write.format("noop").mode("append").save()
             return
-        rows = rows.withColumn(_BATCH, F.lit(batch).cast("long"))
+        rows = _stamped(rows, batch)
         state = state or {"schema": rows.schema.jsonValue(), "snapshot": [], "changes": []}
         state = state | {"batch": batch, "changes": [*state["changes"], self._write(rows)]}
         self._commit(self._compacted(state) if len(state["changes"]) > self._max_changes else state)
 
     def latest(self, rows: DataFrame) -> DataFrame:
-        """Each key's row with the highest version. It pre-aggregates, so a key with many changes is no burden."""
-        others = [name for name in rows.columns if name not in self._keys]
-        winners = rows.groupBy(self._keys).agg(F.max_by(F.struct(*others), F.struct(*self._version)).alias("_row"))
-        return winners.select(*(name if name in self._keys else f"_row.{name}" for name in rows.columns))
+        """Each key's row with the highest version. Every task shuffles only its own best row for a key."""
+        newest_first = Window.partitionBy(self._keys).orderBy(*map(F.desc, self._version))
+        return rows.withColumn("_place", F.row_number().over(newest_first)).where("_place = 1").drop("_place")
 
     def _state(self) -> dict:
         state = self._journal.latest()
@@ -83,15 +87,17 @@ class MergeTable:
             raise MissingInputError(f"No batch has reached the table at {self._folder} yet.")
         return state
 
-    def _current(self, state: dict) -> DataFrame:
-        if not state["changes"]:
+    def _current(self, state: dict, change_sets: list[DataFrame]) -> DataFrame:
+        if not change_sets:
             return self._read(state, "snapshot")
-        changes = self._read(state, "changes")
+        changes = union_all(change_sets)
         if not state["snapshot"]:
             return self.latest(changes)
-        snapshot = self._read(state, "snapshot")
-        changed = Lookup(changes.select(self._keys).distinct(), self._keys, match_nulls=True)
-        settled = self.latest(changed.attach(snapshot, "semi").unionByName(changes))
+        snapshot, version = self._read(state, "snapshot"), self._version[0]
+        changed = Lookup(changes.groupBy(self._keys).agg(F.max(version).alias("_newest")), self._keys, match_nulls=True)
+        # Only a snapshot row as new as some change can beat one, and this filter spares reading the files without any.
+        rivals = snapshot.where(F.col(version) >= _oldest(changed.table, "_newest"))
+        settled = self.latest(changed.attach(rivals, "semi").unionByName(changes))
         return changed.attach(snapshot, "anti").unionByName(settled)
 
     def _compacted(self, state: dict) -> dict:
@@ -99,9 +105,10 @@ class MergeTable:
             sum(files.size_in_bytes(self._spark, path) for path in self._paths(state[part]))
             for part in ("snapshot", "changes")
         )
+        changes = self._read(state, "changes")
         if change_bytes < _REWRITE_SHARE * snapshot_bytes:
-            return state | {"changes": [self._write(self.latest(self._read(state, "changes")))]}
-        return state | {"snapshot": [self._write(self._current(state))], "changes": []}
+            return state | {"changes": [self._write(self.latest(changes))]}
+        return state | {"snapshot": [self._write(self._current(state, [changes]))], "changes": []}
 
     def _paths(self, pieces: Sequence[str]) -> list[str]:
         return [files.join(self._folder, "data", piece) for piece in pieces]
@@ -125,3 +132,13 @@ class MergeTable:
             system, location = files.locate(self._spark, path)
             system.delete(location, True)
             self._own_files.remove(path)
+
+
+def _stamped(rows: DataFrame, batch: int) -> DataFrame:
+    return rows.withColumn(_BATCH, F.lit(batch).cast("long"))
+
+
+def _oldest(table: DataFrame, column: str) -> Column:
+    """A column's least value as a literal. It travels as text, since Python would shift a timestamp's zone."""
+    least = table.agg(F.min(column).cast("string")).first()[0]
+    return F.lit(least).cast(table.schema[column].dataType)

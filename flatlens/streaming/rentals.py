@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from flatlens.frames import small_table
 from flatlens.functions.dates import year_month_label
 from flatlens.markets import MONTH, RENTALS
-from flatlens.operators.cleaning import TrimBounds, is_valid, trim_bounds, valid_listings
+from flatlens.operators.cleaning import TrimBounds, is_valid, trim_bounds
 from flatlens.operators.features import add_features
 from flatlens.operators.joins import Lookup
 from flatlens.operators.marts import rentals_by_month
@@ -65,7 +65,8 @@ class MonthlyRents:
         self._bounds = frozen_bounds(self._spark, folder, RENTALS, self._initial_bounds)
         self._months = MergeTable(self._spark, files.join(folder, "months"), ["year_month"])
         if not self._months.has(INITIAL_LOAD):
-            self._months.merge(rentals_by_month(self._counted(self._listings.read())), INITIAL_LOAD)
+            with scratch_scope(self._spark):
+                self._months.merge(self._summary(self._listings.read()), INITIAL_LOAD)
 
     def read(self) -> DataFrame:
         """The months that have listings."""
@@ -73,36 +74,46 @@ class MonthlyRents:
 
     def apply(self, updates: DataFrame, batch: int) -> None:
         """Take in one batch of the feed. Months go first: a retry can tell what changed only from the old listings."""
-        incoming = Lookup(_deciding_updates(self._listings, updates), ["id"])
-        if not self._months.has(batch):
-            stored = self._listings.read()
-            before = checkpointed(incoming.attach(stored, "semi"))
-            after = self._listings.latest(before.unionByName(incoming.table))
-            months = self._changed_months(before, after)
-            if months:
-                self._rewrite(months, incoming.attach(stored, "anti").unionByName(after), batch)
-        self._listings.merge(incoming.table, batch)
+        incoming = checkpointed(_deciding_updates(self._listings, updates))
+        if not self._months.has(batch) and (months := self._changed_months(incoming)):
+            self._rewrite(months, self._listings.read(pending=incoming), batch)
+        self._listings.merge(incoming, batch)
 
     def _initial_bounds(self) -> TrimBounds:
         return trim_bounds(self._listings.read().where(is_valid(RENTALS)), RENTALS.price)
 
-    def _counted(self, rows: DataFrame) -> DataFrame:
-        return add_features(valid_listings(rows.where(is_upsert() & self._bounds.hold()), RENTALS), RENTALS, MONTH)
-
-    def _changed_months(self, before: DataFrame, after: DataFrame) -> list[str]:
-        """The months with a counted listing version on one side only. Stale and redelivered updates give none."""
-        sides = self._counted(before.selectExpr("*", "-1 AS sign").unionByName(after.selectExpr("*", "1 AS sign")))
-        moves = sides.groupBy(_month().alias("month"), "id", "update_id").agg(F.sum("sign").alias("net"))
-        return [row.month for row in moves.where("net <> 0").select("month").distinct().collect()]
+    def _counts(self) -> Column:
+        return is_upsert() & self._bounds.hold() & is_valid(RENTALS)
+
+    def _summary(self, listings: DataFrame) -> DataFrame:
+        counted = listings.where(self._counts()).withColumn("date_posted", F.col("date_posted").try_cast("date"))
+        rows = add_features(counted, RENTALS, MONTH).select(*MONTH, RENTALS.price, RENTALS.unit_price, "total_area")
+        return rentals_by_month(staged(rows))
+
+    def _changed_months(self, incoming: DataFrame) -> list[str]:
+        """The months in which a listing counted before, or counts after, an update that is newer than it."""
+        stored = Lookup(incoming.select("id"), ["id"]).attach(self._listings.read(), "semi")
+        version, is_new = F.struct(*UPDATE_ORDER), F.col("is_new")
+        listings = (
+            stored.withColumn("is_new", F.lit(False))
+            .unionByName(incoming.withColumn("is_new", F.lit(True)))
+            .groupBy("id")
+            .agg(
+                F.max(F.when(is_new, version)).alias("new"),
+                F.max(F.when(~is_new, version)).alias("old"),
+                F.collect_set(F.when(self._counts(), _month())).alias("months"),
+            )
+        )
+        months = listings.where("old IS NULL OR new > old").select(F.explode("months")).distinct()
+        return [month for (month,) in months.collect()]
 
     def _rewrite(self, months: list[str], listings: DataFrame, batch: int) -> None:
         """Store the given months anew. One that lost all its listings gets a row of nulls, which ``read`` hides."""
         # The range reaches the Parquet scan; the exact test does not.
         in_range = F.col("date_posted").between(f"{min(months)}-01", f"{max(months)}-31")
-        rows = self._counted(listings.where(in_range & _month().isin(months)))
         labels = small_table(self._spark, [(month,) for month in months], "year_month string")
         with scratch_scope(self._spark):
-            summary = rentals_by_month(staged(rows.select(*MONTH, RENTALS.price, RENTALS.unit_price, "total_area")))
+            summary = self._summary(listings.where(in_range & _month().isin(months)))
             self._months.merge(labels.join(summary, "year_month", "left"), batch)
 
 

@@ -69,19 +69,24 @@ def update(update_id, listing, minute, change_type="upsert", delay=0, **fields):
     return {"update_id": update_id, "id": listing, "change_type": change_type, **stamps, **fields}
 
 
+def _damaged(row):
+    """Seeded by the row itself, so that a redelivered update stays an exact copy, as the feed guarantees."""
+    chance = random.Random(repr(row))
+    never_null = {"id", "station_name", "update_id", "changed_at", "received_at", "change_type"}
+    if "id" in row and chance.random() < 0.33:
+        row = row | {"okrug": "Hot Okrug", "district": "Hot District"}
+    if "id" in row and chance.random() < 0.05:
+        row = row | {"id": "HOT"}
+    return row | {column: None for column in row if column not in never_null and chance.random() < 0.01}
+
+
 def roughen(data_dir, folder):
     chance = random.Random(7)
-    never_null = {"id", "station_name", "update_id", "changed_at", "received_at", "change_type"}
     for name in SOURCE_COLUMNS:
         table = pq.read_table(Path(data_dir) / f"{name}.parquet")
         rows = table.to_pylist()
         if name != "listing_csv_lines":
-            for row in rows:
-                if "id" in row and chance.random() < 0.33:
-                    row.update(okrug="Hot Okrug", district="Hot District")
-                if "id" in row and chance.random() < 0.05:
-                    row.update(id="HOT")
-                row.update({column: None for column in row if column not in never_null and chance.random() < 0.01})
+            rows = [_damaged(row) for row in rows]
             rows += chance.choices(rows, k=len(rows) // 20) + rows[:1] * (len(rows) // 10)
             chance.shuffle(rows)
         target = Path(folder) / f"{name}.parquet"

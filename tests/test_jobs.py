@@ -172,6 +172,17 @@ def test_a_half_written_table_is_never_read(spark, tmp_path):
         layer.read("numbers")
 
 
+@pytest.mark.parametrize("layer_name", ["raw", "exports"])
+def test_files_of_others_are_never_replaced(spark, tmp_path, layer_name):
+    layer = getattr(Warehouse(spark, str(tmp_path)), layer_name)
+    theirs = Path(layer.path("rentals"))
+    theirs.parent.mkdir()
+    theirs.write_text("precious")
+    with pytest.raises(FileExistsError, match="left alone"):
+        layer.write("rentals", spark.range(1))
+    assert theirs.read_text() == "precious"
+
+
 def test_staged_tables_lie_in_the_shared_folder_until_their_scope_ends(spark):
     kept = scratch.staged(spark.range(3))
     with scratch.scratch_scope(spark):

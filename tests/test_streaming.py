@@ -144,3 +144,10 @@ def test_compaction_keeps_the_rows_and_removes_only_its_own_files(spark, tmp_pat
     assert_same_rows(table.read().where("batch >= 0").collect(), [(0, 2), (1, 1), (None, 2)])
     assert inherited.exists()
     assert len(list(Path(tmp_path, "data").iterdir())) == 2
+
+
+def test_a_compacted_row_still_beats_an_older_change(spark, tmp_path):
+    table = MergeTable(spark, str(tmp_path), ["id"], ["changed_at", "update_id"])
+    table.replace(source(spark, "rental_updates", [update(5, "a", 9), update(6, "b", 1), update(7, "c", 4)]), 0)
+    table.merge(source(spark, "rental_updates", [update(8, "a", 8), update(9, "b", 4), update(1, "c", 4)]), 1)
+    assert_same_rows(table.read().select("id", "update_id").collect(), [("a", 5), ("b", 9), ("c", 7)])
