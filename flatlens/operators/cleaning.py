@@ -95,11 +95,12 @@ def clean_listings(
     outlier bounds, and all later ones, read Parquet rather than shuffle again. ``columns`` narrows what is staged and
     returned to those that the market has, plus its price and its price per square metre.
     """
-    listings = add_features(valid_listings(raw, market).distinct(), market, columns)
-    if columns is not None:
-        wanted = {market.price, market.unit_price, *columns}
-        listings = listings.select(*(name for name in listings.columns if name in wanted))
-    return trim_outliers(staged(listings), market.price, trim)
+    listings = valid_listings(raw, market).distinct()
+    if columns is None:
+        return add_features(trim_outliers(staged(listings), market.price, trim), market)
+    listings, wanted = add_features(listings, market, columns), {market.price, market.unit_price, *columns}
+    narrow = listings.select(*(name for name in listings.columns if name in wanted))
+    return trim_outliers(staged(narrow), market.price, trim)
 
 
 def combine_sales(resales: DataFrame, new_builds: DataFrame) -> DataFrame:

@@ -43,7 +43,11 @@ def investment_predictions(
 ) -> DataFrame:
     """Predicted price, rent, gross yield and score for every clean rental; published rounded, returned unrounded."""
     listings, output = scoring_inputs(spark, data_dir), Warehouse(spark, output_dir)
-    predictions = _scored(listings, lambda: load_models(spark, warehouse_dir or save_models(listings, learner, output)))
+
+    def saved_models() -> list[investment.Predictor]:
+        return load_models(spark, warehouse_dir or save_models(listings, learner, Warehouse(spark)))
+
+    predictions = staged(_scored(listings, saved_models))
     output.dashboard.write("investment_predictions", round_doubles(predictions))
     return predictions
 
@@ -51,7 +55,7 @@ def investment_predictions(
 def _scored(listings: dict[Task, DataFrame], get_models: Callable[[], Iterable[investment.Predictor]]) -> DataFrame:
     sales = listings[PRICE]
     rates, models = run_concurrently(sales.sparkSession, lambda: investment.mortgage_rates(sales), get_models)
-    return staged(investment.investment_predictions(investment.score_rentals(listings[RENT], rates, *models)))
+    return investment.investment_predictions(investment.score_rentals(listings[RENT], rates, *models))
 
 
 def _predictions(spark: SparkSession, data_dir: str, learner: Learner | str, warehouse_dir: str | None) -> DataFrame:
@@ -60,7 +64,8 @@ def _predictions(spark: SparkSession, data_dir: str, learner: Learner | str, war
     def model(task: Task) -> investment.Predictor:
         return task_model(listings[task], task, learner, warehouse_dir)
 
-    return _scored(listings, lambda: map_concurrently(spark, model, TASKS).values())
+    predictions = _scored(listings, lambda: map_concurrently(spark, model, TASKS).values())
+    return staged(predictions.select(*investment.SUMMARY_INPUTS))
 
 
 def district_investment_summary(

@@ -10,13 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flatlens.concurrency import map_concurrently, run_concurrently
 from flatlens.jobs.invest import load_models
-from flatlens.markets import MARKETS, RENTALS, RESALES, SALE_MARKETS, Market
+from flatlens.markets import MARKETS, MONTH, RENTALS, RESALES, SALE_MARKETS, Market
 from flatlens.models.learners import Learner
 from flatlens.models.tasks import PRICE, TASKS
 from flatlens.models.training import ListingModel
 from flatlens.operators.cleaning import TrimBounds, market_bounds
-from flatlens.operators.investment import mortgage_rates
-from flatlens.plans.inputs import QUICK_LEARNER, save_models, scoring_inputs
+from flatlens.operators.investment import RATE, mortgage_rates
+from flatlens.plans.inputs import QUICK_LEARNER, clean_sales, save_models, task_listings
 from flatlens.sources import files
 from flatlens.sources.raw import read_source
 from flatlens.sources.warehouse import Warehouse
@@ -119,8 +119,14 @@ def stream_investment_scoring(
 ) -> DataFrame:
     """Every valid upsert of the change feed, scored with a warehouse's models or with ones fitted on the first run."""
     run = _Run("scored_rentals", spark, data_dir, output_dir, landing_dir)
-    history, warehouse = scoring_inputs(spark, data_dir), Warehouse(spark, warehouse_dir or run.folder)
-    if not warehouse_dir and not all(ListingModel.is_saved(spark, warehouse.model_path(task.name)) for task in TASKS):
+    warehouse = Warehouse(spark, warehouse_dir or run.folder)
+    if warehouse_dir or all(ListingModel.is_saved(spark, warehouse.model_path(task.name)) for task in TASKS):
+        sales = clean_sales(spark, data_dir, *MONTH, RATE)
+    else:
+        history = map_concurrently(spark, lambda task: task_listings(spark, data_dir, task), TASKS)
         save_models(history, learner, warehouse)
-    rates, models = mortgage_rates(history[PRICE]), load_models(spark, warehouse.folder)
-    return feed.score_arrivals(run.stream(_FEED), rates, *models, run.folder).catch_up()
+        sales = history[PRICE]
+    updates, rates, models = run_concurrently(
+        spark, lambda: run.stream(_FEED), lambda: mortgage_rates(sales), lambda: load_models(spark, warehouse.folder)
+    )
+    return feed.score_arrivals(updates, rates, *models, run.folder).catch_up()

@@ -1,18 +1,23 @@
 """The Spark session that the command line uses."""
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
-_DEFAULTS = {
-    "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # The JVM never compiles a longer method, and scoring with two models at once generates one.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
-}
+_START_UP = {"spark.ui.enabled": "false", "spark.cleaner.referenceTracking.cleanCheckpoints": "true"}
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole application runs in one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def build_session(name: str = "flatlens", settings: dict[str, str] | None = None) -> SparkSession:
-    """Start or join a session. Master, memory and the checkpoint folder come from ``spark-submit``."""
-    conf = SparkConf().setAll(list((_DEFAULTS | (settings or {})).items()))
-    return SparkSession.builder.appName(name).config(conf=conf).getOrCreate()
+    """Start or join a session. Master, memory, checkpoint folder and SQL settings from ``spark-submit`` are kept."""
+    spark = SparkSession.builder.appName(name).config(map=_START_UP | (settings or {})).getOrCreate()
+    # The JVM never compiles a method of over 8,000 bytes, and scoring with two models at once would generate one.
+    defaults = {"spark.sql.codegen.hugeMethodLimit": 8000}
+    if is_local(spark):
+        defaults["spark.sql.shuffle.partitions"] = spark.sparkContext.defaultParallelism
+    for key, value in defaults.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from flatlens.frames import columns_of_type, quoted
-from flatlens.functions.csv_fields import missing_to_null
+from flatlens.functions.csv_fields import fits_type, missing_to_null
 from flatlens.sources import files
 
 # Spark's defaults escape quotes with a backslash and trim white space, and both damage text.
@@ -28,6 +28,22 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -
     return table.withColumns({name: missing_to_null(F.col(quoted(name))) for name in columns_of_type(table, "string")})
 
 
+def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
+    """Read a CSV that has no declared schema, giving each column the narrowest type that all its values fit.
+
+    Spark's own inference knows one spelling of a missing value, so a single ``NA`` would make a price column text.
+    """
+    table, types = read_csv(spark, path), ("bigint", "double", "boolean")
+    cells = {name: F.col(quoted(name)) for name in table.columns}
+
+    def narrowest(cell: Column) -> Column:
+        fitting = [F.when(F.bool_and(fits_type(cell, data_type)), data_type) for data_type in types]
+        return F.coalesce(*fitting, F.when(F.count(cell) == 0, "double").otherwise("string"))
+
+    inferred = table.agg(*map(narrowest, cells.values())).first()
+    return table.withColumns({name: cell.cast(data_type) for (name, cell), data_type in zip(cells.items(), inferred)})
+
+
 def write_csv(table: DataFrame, path: str) -> None:
     """Write a folder of files, one per task, in place of the last export. Missing values become empty fields."""
     text = {name: missing_to_null(F.col(quoted(name))) for name in columns_of_type(table, "string")}

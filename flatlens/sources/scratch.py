@@ -12,6 +12,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from flatlens.session import is_local
 from flatlens.sources import files
 
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
@@ -24,7 +25,7 @@ def shared_folder(spark: SparkSession) -> str:
     with _setup:
         folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
         if folder is None:
-            if context.master.partition("[")[0] != "local":
+            if not is_local(spark):
                 raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
             folder = tempfile.mkdtemp(prefix="flatlens-")
         if context.getCheckpointDir() is None:

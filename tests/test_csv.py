@@ -7,6 +7,7 @@ import pytest
 from flatlens.jobs.ingest import csv_listing_ingest
 from flatlens.operators import csv_lines
 from flatlens.plans.quality import csv_export_round_trip, csv_schema_inference
+from flatlens.sources.csv_files import read_csv_inferred
 from flatlens.sources.raw import MissingInputError, read_source
 from flatlens.sources.schemas import SOURCE_COLUMNS
 from flatlens.sources.warehouse import Warehouse
@@ -65,6 +66,13 @@ def test_a_csv_source_reads_like_its_table(spark, small_dir, tmp_path):
     assert_same_rows(found.collect(), expected.collect(), tolerance=0)
 
 
+def test_a_csv_without_a_schema_gets_the_narrowest_types(spark, tmp_path):
+    (tmp_path / "t.csv").write_text("price,area m.2,lift,blank,note\nNA,1,True,,7\n-5,2.5,false,N/A,x\n")
+    table = read_csv_inferred(spark, str(tmp_path / "t.csv"))
+    assert [data_type for _, data_type in table.dtypes] == ["bigint", "double", "boolean", "double", "string"]
+    assert_same_rows(table.collect(), [(None, 1.0, True, None, "7"), (-5, 2.5, False, None, "x")])
+
+
 def test_absent_sources_and_columns_are_named(spark, tmp_path):
     (tmp_path / "metro_stations.csv").write_text("station_name,line,lat,lon\nQuay,Red,1,2\n")
     with pytest.raises(MissingInputError, match="rentals is absent"):
