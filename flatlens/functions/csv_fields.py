@@ -35,7 +35,7 @@ def _unquote(field: Column) -> Column:
 
 
 def fits_type(text: Column, data_type: str) -> Column:
-    """Whether non-null text is a plain literal of ``bigint``, ``double`` or ``boolean``."""
+    """Whether text is a plain literal of ``bigint``, ``double`` or ``boolean``; null for null."""
     if data_type == "bigint":
-        return text.rlike(_INTEGER) & text.try_cast("bigint").isNotNull()
+        return text.rlike(_INTEGER) & (text.isNull() | text.try_cast("bigint").isNotNull())
     return text.rlike({"double": _NUMBER, "boolean": _BOOLEAN}[data_type])

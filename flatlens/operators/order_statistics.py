@@ -20,6 +20,9 @@ _RESOLUTIONS = (2**6, 2**20, 2**34)
 # The logarithm of any positive, finite double lies between these.
 _LOWEST_LOG, _HIGHEST_LOG = -746, 710
 
+# A row that goes through a window costs a task about as much as this many bare values.
+_VALUES_PER_WINDOW_ROW = 10
+
 
 def ranked_values(values: DataFrame, keys: Sequence[str], wanted: Column, rows: int | None = None) -> DataFrame:
     """The distinct values of each group that hold a wanted rank.
@@ -30,7 +33,7 @@ def ranked_values(values: DataFrame, keys: Sequence[str], wanted: Column, rows:
     The result has the keys, ``amount``, the ``first_rank`` and ``last_rank`` it holds, counted from 0, and the group's
     ``total`` weight. ``wanted`` is a condition on the last three: true if that span of ranks holds a wanted one.
     """
-    limit = settings.max_task_values(values.sparkSession)
+    limit = settings.max_task_values(values.sparkSession) // _VALUES_PER_WINDOW_ROW
     largest = values.count() if rows is None else rows
     candidates = values.selectExpr("*", "0L AS bucket", "0L AS first_rank", "bigint(null) AS total")
     for resolution in _RESOLUTIONS:

@@ -10,8 +10,8 @@ from flatlens.functions.hashing import SEED, seeded_digest
 
 def top_ranked(table: DataFrame, k: int, *order: Column | str) -> DataFrame:
     """The first k rows in the given order, led by their ``rank`` from 1."""
-    rank = F.row_number().over(Window.orderBy(*order)).cast("long")
-    return table.orderBy(*order).limit(k).select(rank.alias("rank"), "*")
+    # The k rows arrive in order in one partition, where these ids count from 0.
+    return table.orderBy(*order).limit(k).select((F.monotonically_increasing_id() + 1).alias("rank"), "*")
 
 
 def top_per_group(table: DataFrame, keys: Sequence[str], k: int, *order: Column | str) -> DataFrame:

@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 
 from flatlens.frames import nan_to_null, quoted, union_tagged
 from flatlens.sources import files
-from flatlens.sources.raw import read_source
+from flatlens.sources.raw import MissingInputError, read_source
 from flatlens.sources.schemas import source_ddl
 
 
 def watch_folder(spark: SparkSession, folder: str, source: str, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that land in a folder, as a stream under the source's declared schema."""
+    if not files.exists(spark, folder):
+        raise MissingInputError(f"The landing folder of {source}, {folder}, is absent.")
     reader = spark.readStream.schema(source_ddl(source))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

@@ -5,13 +5,13 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flatlens.frames import union_all
 from flatlens.functions.dates import year_month_label
 from flatlens.markets import DISTRICT, RENTALS, Market
 from flatlens.operators.cleaning import TRIM, TrimBounds, rejection_reason, valid_listings
 from flatlens.operators.marts import with_yield_and_score
 from flatlens.operators.statistics import weighted_quantiles
 from flatlens.sources import files
-from flatlens.sources.scratch import checkpointed
 from flatlens.streaming.arrivals import first_arrivals
 from flatlens.streaming.job import StreamJob, append_job, batch_job
 from flatlens.streaming.merge_table import MergeTable
@@ -65,11 +65,12 @@ def track_district_yield(streams: Mapping[Market, DataFrame], folder: str) -> St
     counts = MergeTable(spark, files.join(folder, "price_counts"), keys)
     districts = MergeTable(spark, files.join(folder, "districts"), DISTRICT)
 
-    def apply(changed: DataFrame, batch: int) -> None:
-        counts.merge(changed, batch)
-        districts.replace(_district_yields(checkpointed(counts.read())), batch)
+    def apply(arrived: DataFrame, batch: int) -> None:
+        so_far = [counts.read()] if counts.has(0) else []
+        counts.replace(union_all([arrived, *so_far]).groupBy(keys).agg(F.sum("weight").alias("weight")), batch)
+        districts.replace(_district_yields(counts.read()), batch)
 
-    return batch_job(folder, listings.groupBy(keys).agg(F.count("*").alias("weight")), apply, districts.read)
+    return batch_job(folder, listings.selectExpr(*keys, "1L AS weight"), apply, districts.read)
 
 
 def _district_yields(counts: DataFrame) -> DataFrame:

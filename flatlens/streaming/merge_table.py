@@ -24,7 +24,7 @@ _BATCH = "_batch"
 _REWRITE_SHARE = 0.25
 
 # Replaced files stay for this many more commits, for readers that are still on them.
-_GRACE_COMMITS = 32
+_GRACE_COMMITS = 8
 
 
 class MergeTable:
@@ -59,28 +59,31 @@ class MergeTable:
 
     def replace(self, rows: DataFrame, batch: int) -> None:
         """Make ``rows`` the whole table. Keys may repeat among them until a change settles that key."""
-        if not self.has(batch):
+        if self._is_new(rows, batch):
             rows = _stamped(rows, batch)
             pieces = {"snapshot": [self._write(rows)], "changes": []}
             self._commit({"batch": batch, "schema": rows.schema.jsonValue()} | pieces)
 
     def merge(self, rows: DataFrame, batch: int) -> None:
         """Add a batch of changed rows."""
-        state = self._journal.latest()
-        if state is not None and state["batch"] >= batch:
-            # A stateful query commits its state only if its batch is computed.
-            rows.write.format("noop").mode("append").save()
-            return
-        rows = _stamped(rows, batch)
-        state = state or {"schema": rows.schema.jsonValue(), "snapshot": [], "changes": []}
-        state = state | {"batch": batch, "changes": [*state["changes"], self._write(rows)]}
-        self._commit(self._compacted(state) if len(state["changes"]) > self._max_changes else state)
+        if self._is_new(rows, batch):
+            rows = _stamped(rows, batch)
+            state = self._journal.latest() or {"schema": rows.schema.jsonValue(), "snapshot": [], "changes": []}
+            state = state | {"batch": batch, "changes": [*state["changes"], self._write(rows)]}
+            self._commit(self._compacted(state) if len(state["changes"]) > self._max_changes else state)
 
     def latest(self, rows: DataFrame) -> DataFrame:
         """Each key's row with the highest version. Every task shuffles only its own best row for a key."""
         newest_first = Window.partitionBy(self._keys).orderBy(*map(F.desc, self._version))
         return rows.withColumn("_place", F.row_number().over(newest_first)).where("_place = 1").drop("_place")
 
+    def _is_new(self, rows: DataFrame, batch: int) -> bool:
+        """A repeated batch is computed all the same, since a stateful query commits its state only then."""
+        if not self.has(batch):
+            return True
+        rows.write.format("noop").mode("append").save()
+        return False
+
     def _state(self) -> dict:
         state = self._journal.latest()
         if state is None:

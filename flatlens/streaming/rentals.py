@@ -24,9 +24,12 @@ def _stored_rentals(rentals: DataFrame, folder: str) -> MergeTable:
     Withdrawals stay in it as rows, so that an older upsert which arrives late cannot bring a listing back.
     """
     table = MergeTable(rentals.sparkSession, files.join(folder, "rentals"), ["id"], UPDATE_ORDER)
-    undated = ("'upsert' AS change_type", "CAST(null AS timestamp_ntz) AS changed_at", "bigint(null) AS update_id")
-    # Date order lets a read of a few months skip most of each file.
-    table.replace(rentals.distinct().selectExpr("*", *undated).sortWithinPartitions("date_posted"), INITIAL_LOAD)
+    if not table.has(INITIAL_LOAD):
+        undated = rentals.distinct().selectExpr(
+            "*", "'upsert' AS change_type", "CAST(null AS timestamp_ntz) AS changed_at", "bigint(null) AS update_id"
+        )
+        # Date order lets a read of a few months skip most of each file.
+        table.replace(undated.sortWithinPartitions("date_posted"), INITIAL_LOAD)
     return table
 
 
