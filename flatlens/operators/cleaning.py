@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from flatlens.functions.dates import calendar_part, parse_date, year_month_label
 from flatlens.markets import Market
 from flatlens.operators.features import add_features
+from flatlens.operators.repeats import drop_repeats
 from flatlens.operators.statistics import Quantile, summarize
 from flatlens.sources.scratch import staged
 
@@ -78,7 +79,7 @@ def trim_outliers(table: DataFrame, column: str, fractions: tuple[float, float]
 
 def valid_prices(raw: DataFrame, market: Market) -> DataFrame:
     """The prices of a market's distinct valid rows, from which its outlier bounds are taken."""
-    return valid_listings(raw, market).distinct().select(market.price)
+    return drop_repeats(valid_listings(raw, market)).select(market.price)
 
 
 def market_bounds(raw: DataFrame, market: Market) -> TrimBounds:
@@ -95,7 +96,7 @@ def clean_listings(
     outlier bounds, and all later ones, read Parquet rather than shuffle again. ``columns`` narrows what is staged and
     returned to those that the market has, plus its price and its price per square metre.
     """
-    listings = valid_listings(raw, market).distinct()
+    listings = drop_repeats(valid_listings(raw, market))
     if columns is None:
         return add_features(trim_outliers(staged(listings), market.price, trim), market)
     listings, wanted = add_features(listings, market, columns), {market.price, market.unit_price, *columns}

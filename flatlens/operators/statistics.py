@@ -100,7 +100,10 @@ def describe_numbers(table: DataFrame) -> DataFrame:
     return per_column.agg(*map(F.expr, figures)).drop("place")
 
 
-def _by_sorting(table, keys, aggregates, quantiles, columns) -> DataFrame:
+def _by_sorting(
+    table: DataFrame, keys: Sequence[str], aggregates: list[Column], quantiles: dict[str, Quantile], columns: list[str]
+) -> DataFrame:
+    """Everything in one aggregation. Only for an input whose values, all together, fit one task."""
     lists = {column: f"_sorted_{place}" for place, column in enumerate(columns)}
     gathered = [F.expr(f"sort_array(collect_list(double({quoted(column)}))) AS {lists[column]}") for column in columns]
     picks = {}
@@ -111,7 +114,10 @@ def _by_sorting(table, keys, aggregates, quantiles, columns) -> DataFrame:
     return table.groupBy(*keys).agg(*aggregates, *gathered).withColumns(picks)
 
 
-def _by_rank(table, keys, quantiles, columns, rows) -> DataFrame:
+def _by_rank(
+    table: DataFrame, keys: Sequence[str], quantiles: dict[str, Quantile], columns: list[str], rows: int
+) -> DataFrame:
+    """The quantiles alone, for an input of any size. All columns share the same passes."""
     stacked = ", ".join(f"double({quoted(column)})" for column in columns)
     values = table.select(*keys, F.expr(f"posexplode(array({stacked})) AS (_column, amount)"), F.expr("1L AS weight"))
     fractions = [quantile.fraction for quantile in quantiles.values()]
@@ -123,7 +129,9 @@ def _by_rank(table, keys, quantiles, columns, rows) -> DataFrame:
     return found.groupBy(*keys).agg(*picks)
 
 
-def _values_around(values, keys, fractions, rows=None) -> DataFrame:
+def _values_around(
+    values: DataFrame, keys: Sequence[str], fractions: Sequence[float], rows: int | None = None
+) -> DataFrame:
     """The one or two values on either side of each quantile's position."""
     positions = [_position(fraction, "total") for fraction in dict.fromkeys(fractions)]
     wanted = " OR ".join(f"(first_rank <= {above} AND last_rank >= {below})" for below, above, _ in positions)
@@ -142,7 +150,7 @@ def _picked(fraction: float, among: str = "true") -> str:
 def _position(fraction: float, count: str) -> tuple[str, str, str]:
     """SQL for the ranks below and above a quantile's position, and how far it lies between them.
 
-    Whole numbers keep this exact. In doubles, 0.01 * 700 exceeds 7, and a row tied with a bound could be trimmed.
+    Whole numbers keep this exact. In doubles, 0.07 * 100 exceeds 7, and a row tied with a bound could be trimmed.
     """
     top, bottom = Fraction(fraction).limit_denominator(1_000_000).as_integer_ratio()
     scaled = f"({count} - 1) * {top}"

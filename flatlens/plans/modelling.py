@@ -82,14 +82,18 @@ def price_linear_model(spark: SparkSession, data_dir: str, output_dir: str | Non
     return _fit_save_predict(spark, data_dir, output_dir, PRICE, LeastSquares.name)
 
 
-def price_random_forest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def price_random_forest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, forest: RandomForest | None = None
+) -> DataFrame:
     """Fit and save a random forest for prices, and predict every clean sale with the saved model."""
-    return _fit_save_predict(spark, data_dir, output_dir, PRICE, RandomForest.name)
+    return _fit_save_predict(spark, data_dir, output_dir, PRICE, forest or RandomForest.name)
 
 
-def rent_gradient_boosting(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def rent_gradient_boosting(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, boosting: GradientBoosting = GradientBoosting()
+) -> DataFrame:
     """Fit and save boosted trees for rents, and predict every clean rental with the saved model."""
-    return _fit_save_predict(spark, data_dir, output_dir, RENT, GradientBoosting.name)
+    return _fit_save_predict(spark, data_dir, output_dir, RENT, boosting)
 
 
 def _residuals(
@@ -166,6 +170,8 @@ def rent_cross_validation(spark: SparkSession, data_dir: str, learner: Learner |
     return validation.cross_validation(task_listings(spark, data_dir, RENT), RENT, learner)
 
 
-def rent_boosting_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+def rent_boosting_curve(
+    spark: SparkSession, data_dir: str, boosting: GradientBoosting = GradientBoosting()
+) -> DataFrame:
     """How the boosted rent model's training and holdout errors fall as its trees are added."""
-    return validation.boosting_curve(task_listings(spark, data_dir, RENT), RENT)
+    return validation.boosting_curve(task_listings(spark, data_dir, RENT), RENT, boosting)

@@ -10,6 +10,7 @@ from flatlens.operators.cleaning import TrimBounds, is_valid, trim_bounds
 from flatlens.operators.features import add_features
 from flatlens.operators.joins import Lookup
 from flatlens.operators.marts import rentals_by_month
+from flatlens.operators.repeats import drop_repeats
 from flatlens.sources import files
 from flatlens.sources.schemas import SOURCE_COLUMNS
 from flatlens.sources.scratch import checkpointed, scratch_scope, staged
@@ -25,7 +26,7 @@ def _stored_rentals(rentals: DataFrame, folder: str) -> MergeTable:
     """
     table = MergeTable(rentals.sparkSession, files.join(folder, "rentals"), ["id"], UPDATE_ORDER)
     if not table.has(INITIAL_LOAD):
-        undated = rentals.distinct().selectExpr(
+        undated = drop_repeats(rentals).selectExpr(
             "*", "'upsert' AS change_type", "CAST(null AS timestamp_ntz) AS changed_at", "bigint(null) AS update_id"
         )
         # Date order lets a read of a few months skip most of each file.

@@ -2,6 +2,7 @@ import pytest
 
 from flatlens.markets import NEW_BUILDS, RENTALS, RESALES
 from flatlens.operators import audits, cleaning
+from flatlens.operators.repeats import count_copies, drop_repeats
 from flatlens.plans.quality import cleaning_funnel
 from flatlens.sources.raw import read_source
 from flatlens.sources.warehouse import Warehouse
@@ -43,6 +44,14 @@ def test_every_raw_row_gets_the_first_outcome_that_applies(spark, tmp_path):
     assert_same_rows(rejected.collect(), invalid + others)
 
 
+def test_zeros_of_either_sign_and_missing_values_are_repeats(spark):
+    raw = source(
+        spark, RESALES.table, [{"lat": 0.0, "lon": NAN}, {"lat": -0.0, "lon": None}, {"lat": None, "lon": 0.0}]
+    )
+    assert sorted(column(count_copies(raw), "copies")) == [1, 2]
+    assert drop_repeats(raw).count() == 2
+
+
 def test_only_ids_with_differing_rows_conflict(spark):
     rows = [{"id": "copy"}] * 3 + [{"id": "repriced"}] * 2 + [
         {"id": "repriced", "price_rub": price} for price in (-1, None)

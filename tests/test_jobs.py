@@ -6,14 +6,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from flatlens import cli
+from flatlens.frames import round_doubles
 from flatlens.jobs import check, dashboard, refresh
-from flatlens.plans import investing, modelling
+from flatlens.plans import investing, modelling, stages
 from flatlens.plans.sql import definitions
 from flatlens.sources import files, scratch
 from flatlens.sources.raw import MissingInputError
 from flatlens.sources.warehouse import Warehouse
 from tests.building import arrow_source, csv_rows, write_sources
-from tests.comparing import assert_matches_sql, assert_same_rows, run_sql
+from tests.comparing import assert_matches_sql, assert_same_rows, column, run_sql
 
 SQL = definitions()
 QUICK = ["baseline_median", "linear_regression"]
@@ -93,8 +94,24 @@ def test_training_reports_on_the_best_model(spark, warehouse, small_dir):
 
 
 def test_queries_can_score_with_a_warehouses_models(spark, warehouse, small_dir):
-    found = investing.top_yield_districts(spark, small_dir, warehouse_dir=warehouse.folder)
-    assert_same_rows(found.collect(), warehouse.reports.read("top_yield_districts").collect(), tolerance=0.0051)
+    saved = {"spark": spark, "data_dir": small_dir, "warehouse_dir": warehouse.folder}
+    for query, layer in (
+        (investing.top_yield_districts, warehouse.reports),
+        (investing.district_investment_summary, warehouse.dashboard),
+        (investing.okrug_investment_summary, warehouse.dashboard),
+    ):
+        assert_same_rows(round_doubles(query(**saved)).collect(), layer.read(query.__name__).collect())
+    whole_city = investing.predicted_yield_breakdown(**saved).where("distance_to_center_group = 'All'").first()
+    assert whole_city[1:3] == tuple(warehouse.reports.read("headline_yield").first())
+    sizes = column(warehouse.dashboard.read("district_investment_summary"), "listings_count")
+    assert investing.top_investment_listings(**saved).count() == sum(min(size, 10) for size in sizes)
+
+
+def test_a_late_stage_can_start_from_the_raw_sources(spark, warehouse, small_dir):
+    manifest = stages.investment_tables_build(spark, small_dir)
+    assert_same_rows(manifest.collect(), warehouse.reports.read("investment_predictions_report").collect())
+    metrics = stages.price_model_training(spark, small_dir, learners=QUICK)
+    assert_same_rows(metrics.collect(), warehouse.reports.read("price_model_metrics").collect(), tolerance=0.005)
 
 
 def test_page_figures_agree_with_the_published_tables(spark, warehouse, small_dir):

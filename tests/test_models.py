@@ -8,12 +8,12 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from flatlens.frames import small_table
-from flatlens.models import evaluation, preprocessing, validation
+from flatlens.models import evaluation, preprocessing
 from flatlens.models.learners import GradientBoosting, RandomForest, candidates
 from flatlens.models.tasks import PRICE, RENT, holdout_rows, training_rows
 from flatlens.models.training import ListingModel, fit_model, fit_models
 from flatlens.operators.statistics import summarize
-from flatlens.plans import modelling
+from flatlens.plans import modelling, stages
 from flatlens.plans.inputs import task_listings
 from flatlens.plans.sql import definitions
 from flatlens.sources.raw import MissingInputError
@@ -253,10 +253,42 @@ def test_cross_validation_tests_every_row_once(spark, medium_dir):
         assert_trial(row, frame, folds != row.fold, folds == row.fold, RENT)
 
 
-def test_boosting_curve_ends_at_the_whole_model(rentals, models):
-    curve = validation.boosting_curve(rentals, RENT, SHORT_BOOSTING).toPandas()
+def test_boosting_curve_ends_at_the_whole_model(spark, medium_dir, rentals, models):
+    curve = modelling.rent_boosting_curve(spark, medium_dir, SHORT_BOOSTING).toPandas()
     whole = evaluation.compare_models([models["gradient_boosting"]], rentals).first()
     assert curve["round"].tolist() == list(range(1, SHORT_BOOSTING.rounds + 1))
     assert curve["train_rmse_rub"].is_monotonic_decreasing
     assert curve["holdout_rmse_rub"].iloc[-1] == pytest.approx(whole.rmse_rub)
     assert curve.index[curve["is_best"]].tolist() == [curve["holdout_rmse_rub"].idxmin()]
+
+
+@pytest.mark.parametrize(
+    ("query", "task", "settings"),
+    [(modelling.price_random_forest, PRICE, SMALL_FOREST), (modelling.rent_gradient_boosting, RENT, SHORT_BOOSTING)],
+)
+def test_saved_tree_models_predict_every_listing_well(spark, medium_dir, query, task, settings):
+    frame, found = clean_frame(task, medium_dir), query(spark, medium_dir, None, settings).toPandas()
+    own = ["id", "split", task.target]
+    assert sorted(found[own].values.tolist()) == sorted(frame[own].values.tolist())
+    train, holdout = found[found["split"] == "train"], found[found["split"] == "holdout"]
+    error = (holdout[task.target] - holdout[f"predicted_{task.name}_rub"]).abs().mean(skipna=False)
+    assert error < 0.6 * (holdout[task.target] - train[task.target].median()).abs().mean()
+
+
+def test_price_errors_cover_every_district_of_the_holdout(spark, small_dir):
+    districts = clean_frame(PRICE, small_dir).query("split == 'holdout'").groupby(["okrug", "district"])["price_rub"]
+    found = modelling.price_error_by_district(spark, small_dir).collect()
+    assert_same_rows(
+        [row[:4] for row in found], [(*key, len(prices), float(prices.mean())) for key, prices in districts]
+    )
+    assert all(abs(row.bias_rub) <= row.mae_rub <= row.rmse_rub * (1 + 1e-12) for row in found)
+
+
+def test_training_with_the_standard_settings(spark, small_dir):
+    metrics = {row.model: row for row in stages.rent_model_training(spark, small_dir).collect()}
+    assert metrics.keys() == {learner.name for learner in candidates(RENT)}
+    assert [name for name, row in metrics.items() if row.is_best] == [
+        min(metrics, key=lambda name: metrics[name].mae_rub)
+    ]
+    for learner in ("random_forest", "gradient_boosting"):
+        assert metrics[learner].mae_rub < 0.6 * metrics["baseline_median"].mae_rub

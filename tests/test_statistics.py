@@ -59,8 +59,8 @@ def test_without_keys_there_is_always_one_row(spark, either_plan):
 
 
 def test_a_whole_position_is_hit_exactly(spark):
-    table = spark.range(701).selectExpr("pow(1000, least(id, 9)) AS x")
-    assert summarize(table, [], {"low": Quantile("x", 0.01)}).first().low == 1e21
+    table = spark.range(101).selectExpr("pow(1000, least(id, 9)) AS x")
+    assert summarize(table, [], {"low": Quantile("x", 0.07)}).first().low == 1e21
 
 
 def test_weights_count_as_repeats_and_null_keys_form_a_group(spark, either_plan):
