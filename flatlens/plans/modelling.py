@@ -5,9 +5,10 @@ A report on a model uses the one saved in ``warehouse_dir`` if that is given, an
 
 from pyspark.sql import DataFrame, SparkSession
 
+from flatlens.jobs.invest import load_models
 from flatlens.models import evaluation, preprocessing, validation
 from flatlens.models.learners import GradientBoosting, Learner, LeastSquares, RandomForest
-from flatlens.models.tasks import PRICE, RENT, Task, holdout_rows, training_rows, with_split
+from flatlens.models.tasks import PRICE, RENT, TASKS, Task, holdout_rows, training_rows, with_split
 from flatlens.models.training import ListingModel, fit_model
 from flatlens.plans.inputs import QUICK_LEARNER, for_each_task, task_listings, task_model
 from flatlens.sources.scratch import staged
@@ -144,9 +145,10 @@ def model_feature_importance(
     spark: SparkSession, data_dir: str, learner: Learner | str = QUICK_LEARNER, warehouse_dir: str | None = None
 ) -> DataFrame:
     """The inputs of both models by descending importance."""
+    saved = dict(zip(TASKS, load_models(spark, warehouse_dir))) if warehouse_dir else {}
 
     def ranking(task: Task) -> DataFrame:
-        model = task_model(task_listings(spark, data_dir, task), task, learner, warehouse_dir)
+        model = saved.get(task) or fit_model(training_rows(task_listings(spark, data_dir, task)), task, learner)
         return evaluation.feature_importance(spark, model)
 
     return for_each_task(spark, ranking)

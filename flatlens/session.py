@@ -2,7 +2,14 @@
 
 from pyspark.sql import SparkSession
 
-_START_UP = {"spark.ui.enabled": "false", "spark.cleaner.referenceTracking.cleanCheckpoints": "true"}
+_START_UP = {
+    "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One job compiles more than the hundred classes that Spark keeps by default, and later steps need the same ones.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every expression slows down the planning of wide tables.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 
 
 def is_local(spark: SparkSession) -> bool:

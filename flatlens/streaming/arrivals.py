@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from flatlens.frames import nan_to_null, quoted, union_tagged
 from flatlens.sources import files
-from flatlens.sources.raw import MissingInputError, read_source
-from flatlens.sources.schemas import source_ddl
+from flatlens.sources.raw import MissingInputError, find_source, read_source
+from flatlens.sources.schemas import SOURCE_COLUMNS, source_ddl
 
 
 def watch_folder(spark: SparkSession, folder: str, source: str, files_per_batch: int | None = None) -> DataFrame:
@@ -25,13 +25,16 @@ def watch_folder(spark: SparkSession, folder: str, source: str, files_per_batch:
 def replay(spark: SparkSession, data_dir: str, source: str, job_folder: str, batches: int = 3) -> DataFrame:
     """A stored source as a stream of about ``batches`` batches, to backfill a job from history.
 
-    The rows are laid out once, unchanged and without a shuffle, as files below the job's folder. A resumed job finds
-    the same files there.
+    A folder of enough Parquet files with the declared types is streamed where it lies. Any other source is first laid
+    out as such files below the job's folder, unchanged and without a shuffle, where a resumed job finds them again.
     """
     landing = files.join(job_folder, "replayed", source)
     receipt = files.join(landing, "_replay.json")
     if not files.exists(spark, receipt):
-        table = read_source(spark, data_dir, source)
+        table, path = read_source(spark, data_dir, source), find_source(spark, data_dir, source)
+        parts = len(table.inputFiles())
+        if parts >= batches and _is_declared_parquet(spark, path, source):
+            return watch_folder(spark, path, source, math.ceil(parts / batches))
         writer = table.write.option("maxRecordsPerFile", math.ceil(table.count() / batches))
         writer.parquet(files.claim(spark, landing), mode="overwrite")
         parts = sum(name.endswith(".parquet") for name in files.names_in(spark, landing))
@@ -39,6 +42,10 @@ def replay(spark: SparkSession, data_dir: str, source: str, job_folder: str, bat
     return watch_folder(spark, landing, source, files.read_json(spark, receipt)["files_per_batch"])
 
 
+def _is_declared_parquet(spark: SparkSession, path: str, source: str) -> bool:
+    return path.endswith(".parquet") and SOURCE_COLUMNS[source].items() <= set(spark.read.parquet(path).dtypes)
+
+
 def first_arrivals(streams: Mapping[str, DataFrame]) -> DataFrame:
     """Merge streams, tagged by ``dataset``, and drop each row that equals an earlier one of its stream in all columns.
 

@@ -91,8 +91,8 @@ def roughen(data_dir, folder):
             chance.shuffle(rows)
         target = Path(folder) / f"{name}.parquet"
         target.mkdir()
-        for part in range(2):
-            pq.write_table(pa.Table.from_pylist(rows[part::2], table.schema), target / f"{part}.parquet")
+        for part in range(3):
+            pq.write_table(pa.Table.from_pylist(rows[part::3], table.schema), target / f"{part}.parquet")
     return str(folder)
 
 

@@ -9,10 +9,13 @@ from tests.building import roughen, session_settings
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session(
-        "flatlens-tests",
-        {"spark.master": "local[*]", "spark.sql.shuffle.partitions": "8", "spark.ui.showConsoleProgress": "false"},
-    )
+    options = {
+        "spark.master": "local[*]",
+        "spark.driver.memory": "4g",
+        "spark.sql.shuffle.partitions": "8",
+        "spark.ui.showConsoleProgress": "false",
+    }
+    session = build_session("flatlens-tests", options)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
