@@ -18,8 +18,8 @@ def quoted(name: str) -> str:
 
 
 def sql_text(text: str) -> str:
-    """Text as a SQL string literal."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """Text as a SQL string literal. Dollar signs are escaped too, or Spark would expand ``${name}``."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"
 
 
 def columns_of_type(table: DataFrame, *types: str) -> list[str]:

@@ -17,17 +17,29 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# A file up to this size is not worth splitting between tasks.
+_SMALL_FILE_BYTES = 64 * 1024 * 1024
+
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Read a CSV file or a folder of them. Without a schema, the header names the columns and all are text.
 
-    Fields may hold line breaks, so each file is read by one task. Deliver a large source as many files, or load it
-    with the line ingest, which splits files.
+    A large file is split between tasks if a first pass shows that no field holds a line break. Otherwise each file is
+    read by one task, so deliver a large source with such fields as many files.
     """
-    table = spark.read.options(**_DIALECT).csv(path, schema=schema, multiLine=True, enforceSchema=False)
+    reader = spark.read.options(**_DIALECT)
+    table = reader.csv(path, schema=schema, multiLine=not _should_split(spark, path), enforceSchema=False)
     return table.withColumns({name: missing_to_null(F.col(quoted(name))) for name in columns_of_type(table, "string")})
 
 
+def _should_split(spark: SparkSession, path: str) -> bool:
+    if files.size_in_bytes(spark, path) <= _SMALL_FILE_BYTES:
+        return False
+    large_files = spark.read.format("binaryFile").load(path).where(F.col("length") > _SMALL_FILE_BYTES)
+    open_quotes = spark.read.text(path).where("""(octet_length(value) - octet_length(replace(value, '"'))) % 2 = 1""")
+    return not large_files.isEmpty() and open_quotes.count() == 0
+
+
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     """Read a CSV that has no declared schema, giving each column the narrowest type that all its values fit.
 

@@ -8,6 +8,7 @@ from flatlens.concurrency import map_concurrently
 from flatlens.sources import files
 from flatlens.sources.csv_files import read_csv
 from flatlens.sources.schemas import RAW_SOURCES, SOURCE_COLUMNS
+from flatlens.sources.scratch import staged
 
 
 class MissingInputError(Exception):
@@ -20,17 +21,22 @@ def find_source(spark: SparkSession, data_dir: str, name: str) -> str | None:
     return next((path for path in paths if files.exists(spark, path)), None)
 
 
-def read_source(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One source under its declared schema."""
+def read_source(spark: SparkSession, data_dir: str, name: str, parse_once: bool = False) -> DataFrame:
+    """One source under its declared schema. ``parse_once`` stages a CSV source, for a job of several passes."""
     path = find_source(spark, data_dir, name)
     if path is None:
         raise MissingInputError(f"Source {name} is absent: {data_dir} holds neither {name}.parquet nor {name}.csv.")
-    return conform(read_csv(spark, path) if path.endswith(".csv") else spark.read.parquet(path), name)
+    if path.endswith(".parquet"):
+        return conform(spark.read.parquet(path), name)
+    table = conform(read_csv(spark, path), name)
+    return staged(table) if parse_once else table
 
 
-def read_sources(spark: SparkSession, data_dir: str, names: Sequence[str] = RAW_SOURCES) -> dict[str, DataFrame]:
+def read_sources(
+    spark: SparkSession, data_dir: str, names: Sequence[str] = RAW_SOURCES, parse_once: bool = False
+) -> dict[str, DataFrame]:
     """Several sources by name."""
-    return map_concurrently(spark, lambda name: read_source(spark, data_dir, name), names)
+    return map_concurrently(spark, lambda name: read_source(spark, data_dir, name, parse_once), names)
 
 
 def conform(table: DataFrame, name: str) -> DataFrame:

@@ -7,7 +7,7 @@ import pytest
 from flatlens.jobs.ingest import csv_listing_ingest
 from flatlens.operators import csv_lines
 from flatlens.plans.quality import csv_export_round_trip, csv_schema_inference
-from flatlens.sources.csv_files import read_csv_inferred
+from flatlens.sources import csv_files
 from flatlens.sources.raw import MissingInputError, read_source
 from flatlens.sources.schemas import SOURCE_COLUMNS
 from flatlens.sources.warehouse import Warehouse
@@ -66,9 +66,21 @@ def test_a_csv_source_reads_like_its_table(spark, small_dir, tmp_path):
     assert_same_rows(found.collect(), expected.collect(), tolerance=0)
 
 
+@pytest.mark.parametrize(("last_name", "is_split"), [('say "hi", ok', True), ("two\nlines", False)])
+def test_a_large_file_is_split_unless_a_field_spans_lines(spark, tmp_path, monkeypatch, last_name, is_split):
+    rows = [(str(number), "plain") for number in range(2000)] + [("2000", last_name)]
+    with (tmp_path / "t.csv").open("w", newline="", encoding="utf-8-sig") as file:
+        csv.writer(file).writerows([("id", "name"), *rows])
+    monkeypatch.setattr(csv_files, "_SMALL_FILE_BYTES", 5000)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": 5000}):
+        table = csv_files.read_csv(spark, str(tmp_path / "t.csv"))
+        assert (table.rdd.getNumPartitions() > 1) == is_split
+        assert_same_rows(table.select("id", "name").collect(), rows)
+
+
 def test_a_csv_without_a_schema_gets_the_narrowest_types(spark, tmp_path):
     (tmp_path / "t.csv").write_text("price,area m.2,lift,blank,note\nNA,1,True,,7\n-5,2.5,false,N/A,x\n")
-    table = read_csv_inferred(spark, str(tmp_path / "t.csv"))
+    table = csv_files.read_csv_inferred(spark, str(tmp_path / "t.csv"))
     assert [data_type for _, data_type in table.dtypes] == ["bigint", "double", "boolean", "double", "string"]
     assert_same_rows(table.collect(), [(None, 1.0, True, None, "7"), (-5, 2.5, False, None, "x")])
 

@@ -70,7 +70,7 @@ def test_feature_matrix_agrees_with_pandas(spark, rough_dir, task, query):
 
 
 def test_categories_are_in_code_point_order_and_unseen_ones_all_zeros(spark):
-    kinds = ["", "B", "a", "unknown", "￮", "🏠"]
+    kinds = ["", "B", "a'\\${spark.master}", "unknown", "￮", "🏠"]
     rows = [("1", x, kind, 0.0) for x, kind in zip([1.0, 2.0, 3.0, 4.0, NAN, None, float("inf")], [*kinds[::-1], None])]
     learned = preprocessing.learn_preprocessing(small_table(spark, rows, TOY_COLUMNS), TOY)
     assert learned.input_names() == ["numeric__x", *(f"categorical__kind_{kind}" for kind in kinds)]
@@ -78,6 +78,7 @@ def test_categories_are_in_code_point_order_and_unseen_ones_all_zeros(spark):
     vectors = [vector.toArray() for vector in column(learned.encoder().transform(later), "features")]
     assert np.allclose(vectors, [[0, 0, 0, 0, 1, 0, 0], [1, 0, 0, 0, 0, 0, 0]])
     assert column(learned.matrix(later), "kind_slot") == [3, None]
+    assert column(learned.matrix(small_table(spark, rows, TOY_COLUMNS)), "kind_slot") == [5, 4, 3, 2, 1, 0, 3]
 
 
 def test_an_unbounded_vocabulary_is_refused(spark, monkeypatch):
