@@ -1,5 +1,7 @@
 """Repeatable pseudo-randomness from a key. Unlike ``rand``, it survives retries and any change of partitioning."""
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,3 +16,9 @@ def seeded_digest(key: Column, seed: int = SEED) -> Column:
 def seeded_fraction(key: Column, seed: int = SEED) -> Column:
     """A number in [0, 1) from the first 32 bits of the key's digest."""
     return F.conv(F.substring(seeded_digest(key, seed), 1, 8), 16, 10).cast("long") / 2**32
+
+
+def falls_in_share(key: Column, share: float, seed: int = SEED) -> Column:
+    """Whether ``seeded_fraction`` is below ``share``. Hex digits sort as their numbers do, so none is converted."""
+    limit = math.ceil(share * 2**32)
+    return seeded_digest(key, seed) < f"{limit:08x}" if limit < 2**32 else key.isNotNull()

@@ -15,9 +15,9 @@ def clean_layer_build(spark: SparkSession, input_dir: str, output_dir: str | Non
     """Store the cleaned listings, combined sales, district index and station register, and report their sizes."""
     raw = read_sources(spark, input_dir)
     builders = {
-        "secondary_clean": lambda: clean_listings(raw[RESALES.table], RESALES),
-        "rentals_clean": lambda: clean_listings(raw[RENTALS.table], RENTALS),
-        "new_builds_clean": lambda: clean_listings(raw[NEW_BUILDS.table], NEW_BUILDS),
+        "secondary_clean": lambda: clean_listings(raw[RESALES.table], RESALES, read_once=True),
+        "rentals_clean": lambda: clean_listings(raw[RENTALS.table], RENTALS, read_once=True),
+        "new_builds_clean": lambda: clean_listings(raw[NEW_BUILDS.table], NEW_BUILDS, read_once=True),
         "district_monthly_clean": lambda: clean_district_index(raw["district_prices_monthly"]),
         "metro_stations_clean": raw["metro_stations"].distinct,
     }

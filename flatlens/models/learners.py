@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from flatlens.concurrency import map_concurrently
 from flatlens.functions.hashing import SEED
 from flatlens.models.tasks import Task
-from flatlens.operators.statistics import median, summarize
+from flatlens.operators.distributions import describe_column
 
 # The memory for split statistics that a forest's groves share. More of it means fewer passes over the examples.
 _HISTOGRAM_MEGABYTES = 256
@@ -55,7 +55,7 @@ class MedianBaseline:
     iterative: ClassVar[bool] = False
 
     def fit(self, examples: DataFrame) -> Fit:
-        middle = summarize(examples, [], {"middle": median("label")}).first().middle
+        (middle,) = describe_column(examples, "label", 0.5).quantiles
         return Fit([_predict_by_formula(f"double('{middle}')")], None)
 
 

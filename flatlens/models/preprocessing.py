@@ -5,6 +5,7 @@ and applied by stock pipeline stages. A saved model therefore loads in any Spark
 """
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import CountVectorizerModel, SQLTransformer, VectorAssembler
@@ -12,9 +13,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flatlens.concurrency import run_concurrently
-from flatlens.frames import columns_of_type, sql_text
+from flatlens.frames import columns_of_type, small_table, sql_text
 from flatlens.models.tasks import Task, is_holdout
-from flatlens.operators.statistics import describe_numbers
+from flatlens.operators.distributions import Distribution, describe_columns
 
 UNKNOWN = "unknown"
 
@@ -41,24 +42,40 @@ def _categories(task: Task) -> str:
     return f"stack({len(task.categorical)}, {pairs}) AS (feature, category)"
 
 
+class _Scaling(NamedTuple):
+    """How one number is filled and scaled. The defaults are those of a feature that has no values."""
+
+    missing_count: int = 0
+    fill_value: float = 0.0
+    mean: float = 0.0
+    scale: float = 1.0
+
+
+def _scaling(values: Distribution) -> _Scaling:
+    """The moments after filling follow from those before, which saves a pass."""
+    if not values.count:
+        return _Scaling(values.nulls)
+    (middle,) = values.quantiles
+    known, shift = values.count / (values.count + values.nulls), values.mean - middle
+    variance = known * (values.variance + (1 - known) * shift * shift)
+    return _Scaling(values.nulls, middle, middle + known * shift, variance**0.5 or 1.0)
+
+
+def _scalings(train: DataFrame, task: Task) -> dict[str, _Scaling]:
+    """Each numeric feature's scaling; none without rows."""
+    numbers = train.selectExpr(*(f"{number} AS {feature}" for feature, number in _numbers(train, task).items()))
+    described = describe_columns(numbers, task.numeric, [0.5])
+    return {feature: _scaling(values) for feature, values in described.items() if values.count + values.nulls}
+
+
 def numeric_statistics(train: DataFrame, task: Task) -> DataFrame:
     """Each numeric feature's nulls, the median that fills them, and its mean and population deviation once filled.
 
-    The moments after filling follow from those before, which saves a pass. A constant feature has scale 1.
+    A constant feature has scale 1.
     """
-    numbers = train.selectExpr(*(f"{number} AS {feature}" for feature, number in _numbers(train, task).items()))
-    known, shift = "(count / (count + nulls))", "(mean - p50)"
-    return (
-        describe_numbers(numbers)
-        .where("count + nulls > 0")
-        .selectExpr(
-            "column AS feature",
-            "nulls AS missing_count",
-            "coalesce(p50, 0) AS fill_value",
-            f"coalesce(p50 + {known} * {shift}, 0) AS mean",
-            f"if(variance > 0, sqrt({known} * (variance + (1 - {known}) * pow({shift}, 2))), 1) AS scale",
-        )
-    )
+    rows = [(feature, *scaling) for feature, scaling in _scalings(train, task).items()]
+    columns = "feature string, missing_count long, fill_value double, mean double, scale double"
+    return small_table(train.sparkSession, rows, columns)
 
 
 def category_vocabulary(listings: DataFrame, task: Task) -> DataFrame:
@@ -89,10 +106,15 @@ class Preprocessing:
 
         One vocabulary of ``feature=category`` words makes all one-hot blocks in a single step, several times faster
         than an indexer and an encoder per feature. An unseen category is not in it, and so is all zeros.
+
+        Making the words with a lambda keeps Spark from fusing these steps with their neighbours. Two fused models
+        would be one method too long for the JVM to compile, and interpreting it is several times slower.
         """
-        words = ", ".join(f"'{feature}=' || {_category(feature)}" for feature in self.categories)
+        prefixes = ", ".join(sql_text(f"{feature}=") for feature in self.categories)
+        values = ", ".join(map(_category, self.categories))
+        words = f"zip_with(array({prefixes}), array({values}), (prefix, category) -> prefix || category)"
         vocabulary = [f"{feature}={one}" for feature, known in self.categories.items() for one in known]
-        columns = ", ".join([*self._scaled_columns(), f"array({words}) AS category_words"])
+        columns = ", ".join([*self._scaled_columns(), f"{words} AS category_words"])
         parts = [*(f"{feature}_scaled" for feature in self.scaled), "one_hot"]
         return PipelineModel(
             [
@@ -121,10 +143,9 @@ def learn_preprocessing(train: DataFrame, task: Task) -> Preprocessing:
 
 
 def _learn_scaling(train: DataFrame, task: Task) -> dict[str, str]:
-    learned = {row.feature: (row.fill_value, row.mean, row.scale) for row in numeric_statistics(train, task).collect()}
-    scaled = {}
+    learned, scaled = _scalings(train, task), {}
     for feature, number in _numbers(train, task).items():
-        fill, mean, scale = (f"double('{value}')" for value in learned.get(feature, (0, 0, 1)))
+        _, fill, mean, scale = (f"double('{value}')" for value in learned.get(feature, _Scaling()))
         scaled[feature] = f"(coalesce({number}, {fill}) - {mean}) / {scale}"
     return scaled
 

@@ -5,7 +5,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flatlens.functions.hashing import SEED, seeded_fraction
+from flatlens.functions.hashing import SEED, falls_in_share
 from flatlens.markets import MILLIONS, THOUSANDS, Unit
 
 HOLDOUT_SHARE = 0.2
@@ -71,7 +71,7 @@ TASKS = (PRICE, RENT)
 
 def is_holdout(share: float = HOLDOUT_SHARE, seed: int = SEED) -> Column:
     """Whether a listing is held out. Only its id decides, so versions of one listing never land on both sides."""
-    return seeded_fraction(F.col("id"), seed) < share
+    return falls_in_share(F.col("id"), share, seed)
 
 
 def with_split(listings: DataFrame) -> DataFrame:

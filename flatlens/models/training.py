@@ -63,13 +63,12 @@ def fit_models(train: DataFrame, task: Task, learners: Sequence[Learner | str])
     task = task.limited_to(train)
     chosen = [resolve_learner(learner, task) for learner in learners]
     rows = train.select(*task.columns).dropna(subset=task.target)
-    size = rows.count()
-    if size == 0:
+    if rows.isEmpty():
         raise ValueError(f"There are no training rows for the {task.name} model.")
     preprocessing = learn_preprocessing(rows, task)
     encoder = preprocessing.encoder()
     if any(learner.iterative for learner in chosen):
-        examples = checkpointed(encode(encoder, _arranged(rows, size), task))
+        examples = checkpointed(encode(encoder, _arranged(rows), task))
     else:
         examples = encode(encoder, rows, task)
 
@@ -91,11 +90,12 @@ def encode(encoder: PipelineModel, listings: DataFrame, task: Task) -> DataFrame
     return encoder.transform(listings).select("features", F.col(task.target).cast("double").alias("label"))
 
 
-def _arranged(rows: DataFrame, size: int) -> DataFrame:
+def _arranged(rows: DataFrame) -> DataFrame:
     """The rows in even partitions and a fixed order, so that a seed draws the same samples on any cluster.
 
     A pass costs some time per partition and some per row of a partition; a square root balances the two.
     """
+    size = rows.count()
     partitions = max(math.isqrt(size // 4000), math.ceil(size / _MOST_ROWS_PER_PARTITION))
     content = F.xxhash64(*rows.columns)
     return rows.repartition(partitions, content).sortWithinPartitions(content)

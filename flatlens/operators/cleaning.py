@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from flatlens.functions.dates import calendar_part, parse_date, year_month_label
 from flatlens.markets import Market
-from flatlens.operators.features import add_features
+from flatlens.operators.distributions import describe_column
+from flatlens.operators.features import add_features, feature_inputs
 from flatlens.operators.repeats import drop_repeats
-from flatlens.operators.statistics import Quantile, summarize
 from flatlens.sources.scratch import staged
 
 # Prices outside these quantiles of their own market are outliers.
@@ -68,8 +68,7 @@ class TrimBounds:
 
 def trim_bounds(table: DataFrame, column: str, fractions: tuple[float, float] = TRIM) -> TrimBounds:
     """Find a column's exact lower and upper quantile."""
-    low, high = (Quantile(column, fraction) for fraction in fractions)
-    return TrimBounds(column, *summarize(table, [], {"low": low, "high": high}).first())
+    return TrimBounds(column, *describe_column(table, column, *fractions).quantiles)
 
 
 def trim_outliers(table: DataFrame, column: str, fractions: tuple[float, float] = TRIM) -> DataFrame:
@@ -79,29 +78,39 @@ def trim_outliers(table: DataFrame, column: str, fractions: tuple[float, float]
 
 def valid_prices(raw: DataFrame, market: Market) -> DataFrame:
     """The prices of a market's distinct valid rows, from which its outlier bounds are taken."""
-    return drop_repeats(valid_listings(raw, market)).select(market.price)
+    return drop_repeats(valid_listings(raw, market), keep=[market.price])
 
 
-def market_bounds(raw: DataFrame, market: Market) -> TrimBounds:
+def market_bounds(raw: DataFrame, market: Market, fractions: tuple[float, float] = TRIM) -> TrimBounds:
     """The outlier bounds that cleaning applies to a raw table."""
-    return trim_bounds(staged(valid_prices(raw, market)), market.price)
+    return trim_bounds(staged(valid_prices(raw, market)), market.price, fractions)
 
 
 def clean_listings(
-    raw: DataFrame, market: Market, columns: Collection[str] | None = None, trim: tuple[float, float] = TRIM
+    raw: DataFrame,
+    market: Market,
+    columns: Collection[str] | None = None,
+    trim: tuple[float, float] = TRIM,
+    read_once: bool = False,
 ) -> DataFrame:
     """One market's clean listings with their derived columns.
 
-    Finding repeats shuffles whole rows, so invalid rows go first and the result is staged: the passes that find the
-    outlier bounds, and all later ones, read Parquet rather than shuffle again. ``columns`` narrows what is staged and
-    returned to those that the market has, plus its price and its price per square metre.
+    ``columns`` narrows what is shuffled and returned to those that the market has, plus its price and its price per
+    square metre.
+
+    Finding repeats shuffles every valid row, so its result is staged: the passes that find the outlier bounds, and
+    all later ones, read Parquet rather than shuffle again. A caller that will ``read_once``, say to store the listings
+    itself, is spared that copy. The bounds then come from a pass of their own, which shuffles prices alone.
     """
-    listings = drop_repeats(valid_listings(raw, market))
-    if columns is None:
-        return add_features(trim_outliers(staged(listings), market.price, trim), market)
-    listings, wanted = add_features(listings, market, columns), {market.price, market.unit_price, *columns}
-    narrow = listings.select(*(name for name in listings.columns if name in wanted))
-    return trim_outliers(staged(narrow), market.price, trim)
+    wanted = None if columns is None else {market.price, market.unit_price, *columns}
+    inputs = wanted and wanted | feature_inputs(market, wanted)
+    valid = valid_listings(raw, market)
+    if read_once:
+        kept = drop_repeats(valid.where(market_bounds(raw, market, trim).hold()), inputs)
+    else:
+        kept = trim_outliers(staged(drop_repeats(valid, inputs)), market.price, trim)
+    listings = add_features(kept, market, wanted)
+    return listings.drop(*inputs - wanted) if wanted else listings
 
 
 def combine_sales(resales: DataFrame, new_builds: DataFrame) -> DataFrame:

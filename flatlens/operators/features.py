@@ -1,6 +1,7 @@
 """The columns that cleaning derives for each listing."""
 
 from collections.abc import Callable, Collection
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,53 +12,75 @@ from flatlens.functions.numbers import clip
 from flatlens.markets import MARKETS, MILLIONS, NEW_BUILDS, RENTALS, RESALES, SALE_MARKETS, THOUSANDS, Market
 
 
-def _posted(part: str) -> Column:
-    return calendar_part(F.col("date_posted"), part)
-
-
-def _price_mln() -> Column:
-    return F.col("price_rub") / MILLIONS.roubles
-
-
-def _rent_thousand() -> Column:
-    return F.col("monthly_rent_rub") / THOUSANDS.roubles
-
-
-def _area_share(area: str) -> Column:
-    return clip(F.try_divide(area, "total_area"), 0.0, 1.0)
-
-
-# Name, the markets that have it and its definition, in output order. Each is made from raw columns alone.
-_FEATURES: tuple[tuple[str, Collection[Market], Callable[[], Column]], ...] = (
-    ("listing_year", MARKETS, lambda: _posted("year")),
-    ("listing_month", MARKETS, lambda: _posted("month")),
-    ("listing_quarter", MARKETS, lambda: _posted("quarter")),
-    ("price_mln", SALE_MARKETS, _price_mln),
-    ("monthly_rent_thousand", [RENTALS], _rent_thousand),
-    ("building_age", [RESALES, RENTALS], lambda: clip(F.try_subtract(_posted("year"), "building_year"), 0)),
-    ("is_first_floor", MARKETS, lambda: F.col("floor") == 1),
-    ("is_last_floor", MARKETS, lambda: F.col("floor") == F.col("total_floors")),
-    ("floor_ratio", MARKETS, lambda: F.try_divide("floor", "total_floors")),
-    ("living_area_share", [RESALES], lambda: _area_share("living_area")),
-    ("kitchen_area_share", [RESALES], lambda: _area_share("kitchen_area")),
-    ("has_balcony_int", [RESALES], lambda: F.col("has_balcony").cast("long")),
-    ("furnished_int", [RENTALS], lambda: F.col("furnished").cast("long")),
-    ("pets_allowed_int", [RENTALS], lambda: F.col("pets_allowed").cast("long")),
-    ("subsidized_mortgage_int", [NEW_BUILDS], lambda: F.col("subsidized_mortgage").cast("long")),
-    ("furnished_status", [RENTALS], lambda: yes_no(F.col("furnished"))),
-    ("pets_allowed_status", [RENTALS], lambda: yes_no(F.col("pets_allowed"))),
-    ("metro_is_walk", [RESALES], lambda: F.col("metro_distance_type").eqNullSafe("walk")),
-    ("distance_to_center_group", MARKETS, lambda: DISTANCE_BANDS.of(F.col("to_center_km"))),
-    ("rooms_group", MARKETS, lambda: rooms_group(F.col("rooms"))),
-    ("sale_price_group", SALE_MARKETS, lambda: SALE_PRICE_BANDS.of(_price_mln())),
-    ("rent_price_group", [RENTALS], lambda: RENT_BANDS.of(_rent_thousand())),
-    ("market_type", [RESALES], lambda: F.lit(RESALES.label)),
-    ("market_type", [NEW_BUILDS], lambda: F.lit(NEW_BUILDS.label)),
+class _Feature(NamedTuple):
+    """A derived column: the markets that have it, the raw columns that it reads, and its formula over those."""
+
+    name: str
+    markets: Collection[Market]
+    inputs: list[str]
+    formula: Callable[..., Column]
+
+
+def _in_millions(roubles: Column) -> Column:
+    return roubles / MILLIONS.roubles
+
+
+def _in_thousands(roubles: Column) -> Column:
+    return roubles / THOUSANDS.roubles
+
+
+def _building_age(posted: Column, built: Column) -> Column:
+    return clip(F.try_subtract(calendar_part(posted, "year"), built), 0)
+
+
+def _share(area: Column, total: Column) -> Column:
+    return clip(F.try_divide(area, total), 0.0, 1.0)
+
+
+def _zero_or_one(flag: Column) -> Column:
+    return flag.cast("long")
+
+
+# In output order.
+_FEATURES = (
+    _Feature("listing_year", MARKETS, ["date_posted"], lambda posted: calendar_part(posted, "year")),
+    _Feature("listing_month", MARKETS, ["date_posted"], lambda posted: calendar_part(posted, "month")),
+    _Feature("listing_quarter", MARKETS, ["date_posted"], lambda posted: calendar_part(posted, "quarter")),
+    _Feature("price_mln", SALE_MARKETS, ["price_rub"], _in_millions),
+    _Feature("monthly_rent_thousand", [RENTALS], ["monthly_rent_rub"], _in_thousands),
+    _Feature("building_age", [RESALES, RENTALS], ["date_posted", "building_year"], _building_age),
+    _Feature("is_first_floor", MARKETS, ["floor"], lambda floor: floor == 1),
+    _Feature("is_last_floor", MARKETS, ["floor", "total_floors"], lambda floor, top: floor == top),
+    _Feature("floor_ratio", MARKETS, ["floor", "total_floors"], F.try_divide),
+    _Feature("living_area_share", [RESALES], ["living_area", "total_area"], _share),
+    _Feature("kitchen_area_share", [RESALES], ["kitchen_area", "total_area"], _share),
+    _Feature("has_balcony_int", [RESALES], ["has_balcony"], _zero_or_one),
+    _Feature("furnished_int", [RENTALS], ["furnished"], _zero_or_one),
+    _Feature("pets_allowed_int", [RENTALS], ["pets_allowed"], _zero_or_one),
+    _Feature("subsidized_mortgage_int", [NEW_BUILDS], ["subsidized_mortgage"], _zero_or_one),
+    _Feature("furnished_status", [RENTALS], ["furnished"], yes_no),
+    _Feature("pets_allowed_status", [RENTALS], ["pets_allowed"], yes_no),
+    _Feature("metro_is_walk", [RESALES], ["metro_distance_type"], lambda way: way.eqNullSafe("walk")),
+    _Feature("distance_to_center_group", MARKETS, ["to_center_km"], DISTANCE_BANDS.of),
+    _Feature("rooms_group", MARKETS, ["rooms"], rooms_group),
+    _Feature("sale_price_group", SALE_MARKETS, ["price_rub"], lambda price: SALE_PRICE_BANDS.of(_in_millions(price))),
+    _Feature("rent_price_group", [RENTALS], ["monthly_rent_rub"], lambda rent: RENT_BANDS.of(_in_thousands(rent))),
+    _Feature("market_type", [RESALES], [], lambda: F.lit(RESALES.label)),
+    _Feature("market_type", [NEW_BUILDS], [], lambda: F.lit(NEW_BUILDS.label)),
 )
 
 
+def _chosen(market: Market, only: Collection[str] | None) -> list[_Feature]:
+    return [feature for feature in _FEATURES if market in feature.markets and (only is None or feature.name in only)]
+
+
+def feature_inputs(market: Market, columns: Collection[str]) -> set[str]:
+    """The raw columns from which the derived ones among ``columns`` are made."""
+    return {name for feature in _chosen(market, columns) for name in feature.inputs}
+
+
 def add_features(listings: DataFrame, market: Market, only: Collection[str] | None = None) -> DataFrame:
     """Append the market's derived columns, or ``only`` some, to listings whose ``date_posted`` is a date."""
     return listings.withColumns(
-        {name: build() for name, markets, build in _FEATURES if market in markets and (only is None or name in only)}
+        {feature.name: feature.formula(*map(F.col, feature.inputs)) for feature in _chosen(market, only)}
     )

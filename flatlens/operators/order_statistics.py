@@ -6,6 +6,7 @@ bucket is small enough for one task, its distinct values are counted and ranked.
 """
 
 from collections.abc import Sequence
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -39,7 +40,7 @@ def ranked_values(values: DataFrame, keys: Sequence[str], wanted: Column, rows:
     for resolution in _RESOLUTIONS:
         if largest <= limit:
             break
-        bucket = _bucket(resolution)
+        bucket = log_bucket(resolution)
         kept = _wanted_parts(candidates, keys, bucket, wanted).withColumnRenamed("part", "bucket")
         open_buckets = Lookup(kept, [*keys, "bucket"], match_nulls=True)
         largest = open_buckets.table.agg(F.max("distinct_at_most")).first()[0] or 0
@@ -48,8 +49,15 @@ def ranked_values(values: DataFrame, keys: Sequence[str], wanted: Column, rows:
     return found.select(*keys, F.col("part").alias("amount"), "first_rank", "last_rank", "total")
 
 
-def _bucket(resolution: int) -> Column:
-    """A bucket number that never falls as the value rises. Buckets nest, since resolutions are powers of two."""
+def exact_fraction(fraction: float) -> Fraction:
+    """A quantile's fraction in whole numbers. In doubles 0.07 * 100 exceeds 7, and a row on a bound could be lost."""
+    if not 0 <= fraction <= 1:
+        raise ValueError(f"A quantile's fraction must lie between 0 and 1, not {fraction}.")
+    return Fraction(fraction).limit_denominator(1_000_000)
+
+
+def log_bucket(resolution: int = _RESOLUTIONS[0]) -> Column:
+    """A bucket number that never falls as ``amount`` rises. Buckets nest, since resolutions are powers of two."""
     magnitude = f"least(ln(abs(amount)), {_HIGHEST_LOG}) - ({_LOWEST_LOG})"
     return F.expr(f"floor(signum(amount) * ({magnitude}) * {resolution})")
 

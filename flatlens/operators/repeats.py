@@ -1,19 +1,46 @@
 """Rows that are equal in every column. Nulls equal each other, and text is compared exactly.
 
-Each task merges its own copies before the shuffle, so even a row that makes up most of a table is no burden. Rows are
-grouped as one struct, which Spark hashes and compares about a fifth faster than two dozen separate keys.
+Each task merges its own copies before the shuffle, so even a row that makes up most of a table is no burden. A caller
+that needs only some columns names them in ``keep``. The others still tell rows apart, but they cross the network as a
+16-byte fingerprint, however much text they hold.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flatlens.frames import quoted
+
+# The two halves of a fingerprint, each a 64-bit hash with its own seed. Among a trillion rows that agree in every
+# kept column, the chance that any two different ones share both is about one in 10**15.
+_FINGERPRINT = ("_fingerprint_0", "_fingerprint_1")
+
+_COLUMNS_PER_MASK = 63
+
+
+def count_copies(table: DataFrame, keep: Collection[str] | None = None) -> DataFrame:
+    """Each distinct row, or its columns in ``keep``, with its number of ``copies``."""
+    counted = _comparable(table, keep).groupBy("row").agg(F.count("*").alias("copies"))
+    return counted.select("row.*", "copies").drop(*_FINGERPRINT)
+
+
+def drop_repeats(table: DataFrame, keep: Collection[str] | None = None) -> DataFrame:
+    """Each distinct row, or its columns in ``keep``, once. Rows that share only an id are not repeats."""
+    return _comparable(table, keep).distinct().select("row.*").drop(*_FINGERPRINT)
+
 
-def count_copies(table: DataFrame) -> DataFrame:
-    """Each distinct row with its number of ``copies``."""
-    rows = table.select(F.struct("*").alias("row"))
-    return rows.groupBy("row").agg(F.count("*").alias("copies")).select("row.*", "copies")
+def _comparable(table: DataFrame, keep: Collection[str] | None) -> DataFrame:
+    """Each row as one struct, which Spark hashes and compares faster than many separate keys."""
+    kept = [quoted(name) for name in table.columns if keep is None or name in keep]
+    others = [name for name in map(quoted, table.columns) if name not in kept]
+    return table.selectExpr(f"struct({', '.join(kept + _fingerprint(others))}) AS row")
 
 
-def drop_repeats(table: DataFrame) -> DataFrame:
-    """Each distinct row once. Rows that share only an id are not repeats."""
-    return table.select(F.struct("*").alias("row")).distinct().select("row.*")
+def _fingerprint(columns: list[str]) -> list[str]:
+    """SQL for the halves. Spark's hash skips nulls, so (1, null) would equal (null, 1) without a mask of them."""
+    if not columns:
+        return []
+    bits = [f"if({name} IS NULL, {1 << place % _COLUMNS_PER_MASK}L, 0L)" for place, name in enumerate(columns)]
+    masks = [" | ".join(bits[start : start + _COLUMNS_PER_MASK]) for start in range(0, len(bits), _COLUMNS_PER_MASK)]
+    return [f"xxhash64({seed}, {', '.join(masks + columns)}) AS {half}" for seed, half in enumerate(_FINGERPRINT)]

@@ -2,20 +2,19 @@
 
 Spark's ``median`` and ``percentile`` keep all of a group's distinct values in one buffer, which a large district
 does not fit. Here a group is gathered only if the whole input is counted and found small; otherwise its quantiles are
-located by ``order_statistics``. Both ways give the same bits.
+located by ``order_statistics``. Those of a whole table come from ``distributions``. All ways give the same bits.
 """
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flatlens import settings
-from flatlens.frames import quoted, small_table, union_all
-from flatlens.operators.order_statistics import ranked_values
-from flatlens.sources.scratch import checkpointed
+from flatlens.frames import quoted, union_all
+from flatlens.operators.distributions import describe_columns
+from flatlens.operators.order_statistics import exact_fraction, ranked_values
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
@@ -28,8 +27,7 @@ class Quantile:
     fraction: float
 
     def __post_init__(self):
-        if not 0 <= self.fraction <= 1:
-            raise ValueError(f"A quantile's fraction must lie between 0 and 1, not {self.fraction}.")
+        exact_fraction(self.fraction)
 
 
 def median(column: str) -> Quantile:
@@ -54,8 +52,10 @@ def summarize(table: DataFrame, keys: Sequence[str], measures: Measures) -> Data
     quantiles = {name: measure for name, measure in measures.items() if isinstance(measure, Quantile)}
     aggregates = [measure.alias(name) for name, measure in measures.items() if name not in quantiles]
     columns = list(dict.fromkeys(quantile.column for quantile in quantiles.values()))
+    if not keys:
+        return table.agg(F.count("*"), *aggregates).withColumns(_overall(table, quantiles, columns)).select(*measures)
     values = table.count() * len(columns) if columns else 0
-    grouped = table.dropna(subset=list(keys)) if keys else table
+    grouped = table.dropna(subset=list(keys))
     if values <= settings.max_task_values(table.sparkSession):
         return _by_sorting(grouped, keys, aggregates, quantiles, columns).select(*keys, *measures)
     ordinary = grouped.groupBy(*keys).agg(F.count("*"), *aggregates)
@@ -73,31 +73,14 @@ def weighted_quantiles(values: DataFrame, keys: Sequence[str], fractions: Mappin
     return found.groupBy(*keys).agg(F.max("total").alias("total"), *picks)
 
 
-def describe_numbers(table: DataFrame) -> DataFrame:
-    """One row for each ``column`` of a table of doubles, even an empty one.
-
-    It has the ``count`` of values and of ``nulls``, the ``mean``, the population ``variance``, ``min``, the quartiles
-    and ``max``. The table is read once, to count equal values; all the rest follows from those counts.
-    """
-    cells = table.selectExpr(f"posexplode(array({', '.join(map(quoted, table.columns))})) AS (place, amount)")
-    counts = checkpointed(cells.groupBy("place", "amount").agg(F.count("*").alias("weight")))
-    # One row per column.
-    quartiles = F.broadcast(weighted_quantiles(counts.dropna(), ["place"], QUARTILES))
-    names = small_table(table.sparkSession, enumerate(table.columns), "place int, column string")
-    # Moments are taken about the median, so that the variance is not the difference of two large sums.
-    shift, square = (f"(sum(weight * pow(amount - p50, {power})) / max(total))" for power in (1, 2))
-    figures = [
-        "max(column) AS column",
-        "coalesce(max(total), 0) AS count",
-        "coalesce(sum(weight) FILTER (WHERE amount IS NULL), 0) AS nulls",
-        f"max(p50) + {shift} AS mean",
-        f"{square} - pow({shift}, 2) AS variance",
-        "min(amount) AS min",
-        *(f"max({name}) AS {name}" for name in QUARTILES),
-        "max(amount) AS max",
-    ]
-    per_column = union_all([counts.join(quartiles, "place", "left"), names]).groupBy("place")
-    return per_column.agg(*map(F.expr, figures)).drop("place")
+def _overall(table: DataFrame, quantiles: dict[str, Quantile], columns: list[str]) -> dict[str, Column]:
+    """The whole table's quantiles, as literals."""
+    fractions = [quantile.fraction for quantile in quantiles.values()]
+    described = describe_columns(table, columns, fractions)
+    return {
+        name: F.lit(described[quantile.column].quantiles[place]).cast("double")
+        for place, (name, quantile) in enumerate(quantiles.items())
+    }
 
 
 def _by_sorting(
@@ -148,11 +131,8 @@ def _picked(fraction: float, among: str = "true") -> str:
 
 
 def _position(fraction: float, count: str) -> tuple[str, str, str]:
-    """SQL for the ranks below and above a quantile's position, and how far it lies between them.
-
-    Whole numbers keep this exact. In doubles, 0.07 * 100 exceeds 7, and a row tied with a bound could be trimmed.
-    """
-    top, bottom = Fraction(fraction).limit_denominator(1_000_000).as_integer_ratio()
+    """SQL for the ranks below and above a quantile's position, and how far it lies between them."""
+    top, bottom = exact_fraction(fraction).as_integer_ratio()
     scaled = f"({count} - 1) * {top}"
     return f"({scaled} div {bottom})", f"(({scaled} + {bottom - 1}) div {bottom})", f"({scaled} % {bottom} / {bottom})"
 

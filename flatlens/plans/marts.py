@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from flatlens.frames import round_doubles
 from flatlens.markets import DISTRICT, MONTH, RENTALS
 from flatlens.operators import marts
-from flatlens.plans.cleaned import rentals_clean, sales_clean
+from flatlens.operators.cleaning import SALES_COLUMNS
 from flatlens.plans.inputs import clean_market, clean_sales, sales_and_rentals
 from flatlens.plans.outputs import published_summary
 from flatlens.sources.warehouse import Warehouse
@@ -15,14 +15,14 @@ _DISTRICT_INPUTS = (*DISTRICT, "total_area", "to_center_km", "mortgage_rate_at_l
 
 def sales_listings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The listing-level sales table, rounded as published."""
-    table = round_doubles(marts.sales_listings(sales_clean(spark, data_dir)))
+    table = round_doubles(marts.sales_listings(clean_sales(spark, data_dir, *SALES_COLUMNS)))
     Warehouse(spark, output_dir).dashboard.write("sales_listings", table)
     return table
 
 
 def rentals_listings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The listing-level rentals table, rounded as published."""
-    table = round_doubles(marts.rentals_listings(rentals_clean(spark, data_dir)))
+    table = round_doubles(marts.rentals_listings(clean_market(spark, data_dir, RENTALS)))
     Warehouse(spark, output_dir).dashboard.write("rentals_listings", table)
     return table
 

@@ -20,7 +20,7 @@ def is_local(spark: SparkSession) -> bool:
 def build_session(name: str = "flatlens", settings: dict[str, str] | None = None) -> SparkSession:
     """Start or join a session. Master, memory, checkpoint folder and SQL settings from ``spark-submit`` are kept."""
     spark = SparkSession.builder.appName(name).config(map=_START_UP | (settings or {})).getOrCreate()
-    # The JVM never compiles a method of over 8,000 bytes, and scoring with two models at once would generate one.
+    # The JVM never compiles a method of over 8,000 bytes, which a fused stage over a wide table can exceed.
     defaults = {"spark.sql.codegen.hugeMethodLimit": 8000}
     if is_local(spark):
         defaults["spark.sql.shuffle.partitions"] = spark.sparkContext.defaultParallelism

@@ -18,11 +18,11 @@ _RECEIPT = "_table.json"
 
 @dataclass(frozen=True)
 class TableSize:
-    """A table's size, counted while it was written."""
+    """A table's size, counted while it was written. Its null cells are known only if its layer ``counts_nulls``."""
 
     rows: int
     columns: int
-    missing_values: int
+    missing_values: int | None = None
 
 
 @dataclass(frozen=True)
@@ -36,6 +36,7 @@ class Layer:
     spark: SparkSession
     folder: str
     file_format: str
+    counts_nulls: bool = False
 
     def path(self, name: str) -> str:
         """The folder that holds a table's files."""
@@ -43,15 +44,16 @@ class Layer:
 
     def write(self, name: str, table: DataFrame) -> TableSize:
         """Store a table in place of the last one of its name. Sorted rows stay sorted across its part files."""
-        seen = Observation()
-        filled_cells = " + ".join(f"count({quoted(column)})" for column in table.columns)
-        counted = table.observe(seen, F.expr("count(1) AS rows"), F.expr(f"{filled_cells} AS filled"))
+        seen, counts = Observation(), ["count(1) AS rows"]
+        if self.counts_nulls:
+            filled_cells = " + ".join(f"count({quoted(column)})" for column in table.columns)
+            counts.append(f"count(1) * {len(table.columns)} - ({filled_cells}) AS missing_values")
+        counted = table.observe(seen, *map(F.expr, counts))
         if self.file_format == "csv":
             write_csv(counted, self.path(name))
         else:
             counted.write.parquet(files.claim(self.spark, self.path(name)), mode="overwrite")
-        counts, columns = seen.get, len(table.columns)
-        size = TableSize(counts["rows"], columns, counts["rows"] * columns - counts["filled"])
+        size = TableSize(columns=len(table.columns), **seen.get)
         receipt = {"schema": table.schema.jsonValue(), "size": asdict(size)}
         files.create_json(self.spark, files.join(self.path(name), _RECEIPT), receipt)
         return size
@@ -89,7 +91,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, folder: str | None = None):
         self.folder = folder or scratch.new_folder(spark)
         self.raw = Layer(spark, self.path("raw"), "parquet")
-        self.clean = Layer(spark, self.path("clean"), "parquet")
+        self.clean = Layer(spark, self.path("clean"), "parquet", counts_nulls=True)
         self.quarantine = Layer(spark, self.path("quarantine"), "parquet")
         self.summaries = Layer(spark, self.path("summaries"), "parquet")
         self.reports = Layer(spark, self.path("reports"), "csv")

@@ -1,14 +1,18 @@
+from itertools import zip_longest
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from flatlens import settings
 from flatlens.frames import small_table
+from flatlens.operators import distributions
+from flatlens.operators.distributions import Distribution, describe_column, describe_columns
 from flatlens.operators.histograms import histogram
 from flatlens.operators.order_statistics import ranked_values
 from flatlens.operators.ranking import sample_rows, top_per_group
 from flatlens.operators.statistics import Quantile, median, summarize, weighted_quantiles
-from tests.building import session_settings
+from tests.building import NAN, session_settings
 from tests.comparing import assert_same_rows, column, physical_plan
 
 FRACTIONS = {"lowest": 0.0, "p01": 0.01, "middle": 0.5, "p75": 0.75, "highest": 1.0}
@@ -58,6 +62,34 @@ def test_without_keys_there_is_always_one_row(spark, either_plan):
     assert [tuple(row) for row in summarize(table.limit(0), [], measures).collect()] == [(0, None)]
 
 
+@pytest.mark.parametrize("parts", [3, 4096])
+def test_whole_columns_agree_with_numpy(spark, monkeypatch, parts):
+    monkeypatch.setattr(distributions, "_PARTS", parts)
+    columns = awkward_groups()
+    rows = list(zip_longest(*([*values.tolist(), NAN] for values in columns.values())))
+    table = small_table(spark, rows, ", ".join(f"{name} double" for name in columns)).repartition(5)
+    for name, found in describe_columns(table, list(columns), list(FRACTIONS.values())).items():
+        values = columns[name]
+        assert (found.count, found.nulls) == (len(values), len(rows) - len(values))
+        assert (found.min, found.max) == (values.min(), values.max())
+        assert found.quantiles == pytest.approx(np.quantile(values, list(FRACTIONS.values())), rel=1e-14, abs=0), name
+        assert (found.mean, found.variance) == pytest.approx((values.mean(), values.var()), rel=1e-6, abs=1e-25), name
+
+
+def test_columns_that_are_blank_constant_or_infinite(spark):
+    table = spark.range(9).selectExpr("bigint(null) AS blank", "0.1D AS `same.value`", "if(id = 8, 'inf', '1') AS wild")
+    assert describe_column(table, "blank", 0.5) == Distribution(0, 9, (None,))
+    assert describe_column(table.limit(0), "blank", 0.5) == Distribution(0, 0, (None,))
+    assert describe_column(table, "same.value", 0.5) == Distribution(9, 0, (0.1,), 0.1, 0.0, 0.1, 0.1)
+    assert describe_column(table, "wild", 0.5, 1).quantiles == (1.0, float("inf"))
+
+
+def test_a_table_and_its_only_group_give_the_same_bits(spark):
+    table = spark.range(3000).selectExpr("0 AS key", "sqrt(id) * 1e5 AS x", "id % 13 AS y")
+    measures = {"x": Quantile("x", 0.99), "y": median("y")}
+    assert summarize(table, [], measures).collect() == summarize(table, ["key"], measures).drop("key").collect()
+
+
 def test_a_whole_position_is_hit_exactly(spark):
     table = spark.range(101).selectExpr("pow(1000, least(id, 9)) AS x")
     assert summarize(table, [], {"low": Quantile("x", 0.07)}).first().low == 1e21
