@@ -14,7 +14,7 @@ from flatlens.frames import quoted
 
 # The two halves of a fingerprint, each a 64-bit hash with its own seed. Among a trillion rows that agree in every
 # kept column, the chance that any two different ones share both is about one in 10**15.
-_FINGERPRINT = ("_fingerprint_0", "_fingerprint_1")
+FINGERPRINT = ("_fingerprint_0", "_fingerprint_1")
 
 _COLUMNS_PER_MASK = 63
 
@@ -22,12 +22,17 @@ _COLUMNS_PER_MASK = 63
 def count_copies(table: DataFrame, keep: Collection[str] | None = None) -> DataFrame:
     """Each distinct row, or its columns in ``keep``, with its number of ``copies``."""
     counted = _comparable(table, keep).groupBy("row").agg(F.count("*").alias("copies"))
-    return counted.select("row.*", "copies").drop(*_FINGERPRINT)
+    return counted.select("row.*", "copies").drop(*FINGERPRINT)
 
 
 def drop_repeats(table: DataFrame, keep: Collection[str] | None = None) -> DataFrame:
     """Each distinct row, or its columns in ``keep``, once. Rows that share only an id are not repeats."""
-    return _comparable(table, keep).distinct().select("row.*").drop(*_FINGERPRINT)
+    return _comparable(table, keep).distinct().select("row.*").drop(*FINGERPRINT)
+
+
+def with_fingerprint(table: DataFrame) -> DataFrame:
+    """Append the ``FINGERPRINT`` columns of each whole row."""
+    return table.selectExpr("*", *_fingerprint(list(map(quoted, table.columns))))
 
 
 def _comparable(table: DataFrame, keep: Collection[str] | None) -> DataFrame:
@@ -43,4 +48,4 @@ def _fingerprint(columns: list[str]) -> list[str]:
         return []
     bits = [f"if({name} IS NULL, {1 << place % _COLUMNS_PER_MASK}L, 0L)" for place, name in enumerate(columns)]
     masks = [" | ".join(bits[start : start + _COLUMNS_PER_MASK]) for start in range(0, len(bits), _COLUMNS_PER_MASK)]
-    return [f"xxhash64({seed}, {', '.join(masks + columns)}) AS {half}" for seed, half in enumerate(_FINGERPRINT)]
+    return [f"xxhash64({seed}, {', '.join(masks + columns)}) AS {half}" for seed, half in enumerate(FINGERPRINT)]

@@ -1,12 +1,10 @@
 """Sources as streams: a folder that Parquet files land in, or a stored table played back."""
 
 import math
-from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from flatlens.frames import nan_to_null, quoted, union_tagged
+from flatlens.frames import nan_to_null
 from flatlens.sources import files
 from flatlens.sources.raw import MissingInputError, find_source, read_source
 from flatlens.sources.schemas import SOURCE_COLUMNS, source_ddl
@@ -44,18 +42,3 @@ def replay(spark: SparkSession, data_dir: str, source: str, job_folder: str, bat
 
 def _is_declared_parquet(spark: SparkSession, path: str, source: str) -> bool:
     return path.endswith(".parquet") and SOURCE_COLUMNS[source].items() <= set(spark.read.parquet(path).dtypes)
-
-
-def first_arrivals(streams: Mapping[str, DataFrame]) -> DataFrame:
-    """Merge streams, tagged by ``dataset``, and drop each row that equals an earlier one of its stream in all columns.
-
-    The state holds a 32-byte SHA-256 per distinct row rather than the row.
-    """
-
-    def with_digest(stream: DataFrame) -> DataFrame:
-        # Adding zero turns -0.0 into 0.0, which Spark takes for the same value but prints differently.
-        cells = [f"{quoted(name)} + 0" if data_type == "double" else quoted(name) for name, data_type in stream.dtypes]
-        return stream.withColumn("_digest", F.expr(f"unhex(sha2(to_json(struct({', '.join(cells)})), 256))"))
-
-    merged = union_tagged("dataset", {name: with_digest(stream) for name, stream in streams.items()})
-    return merged.dropDuplicates(["dataset", "_digest"]).drop("_digest")

@@ -11,6 +11,7 @@ from flatlens.operators.features import add_features
 from flatlens.operators.investment import PRICE, RATE, RENT, YIELD, MortgageRates, Predictor, score_rentals
 from flatlens.operators.statistics import summarize
 from flatlens.sources import files
+from flatlens.streaming.copies import first_per_key
 from flatlens.streaming.job import StreamJob, append_job, batch_job
 from flatlens.streaming.merge_table import MergeTable
 
@@ -69,7 +70,7 @@ def track_feed_quality(feed: DataFrame, folder: str) -> StreamJob:
         (is_upsert() & ~is_valid(RENTALS).eqNullSafe(True)).alias("is_invalid"),
         seconds_between(F.col("changed_at"), F.col("received_at")).alias("delay"),
     )
-    events = union_all([feed.select(day, F.lit(True).alias("delivered")), updates.dropDuplicates(["update_id"])])
+    events = union_all([feed.select(day, F.lit(True).alias("delivered")), first_per_key(updates, ["update_id"])])
     days = events.groupBy("change_date").agg(
         F.count("delivered").alias("deliveries"),
         F.count("update_id").alias("updates"),
@@ -86,7 +87,7 @@ def score_arrivals(
     feed: DataFrame, rates: MortgageRates, price_model: Predictor, rent_model: Predictor, folder: str
 ) -> StreamJob:
     """Append the predicted price, rent, yield and score of each valid upsert, once however often it is delivered."""
-    upserts = valid_listings(feed.where(is_upsert()), RENTALS).dropDuplicates(["update_id"])
+    upserts = first_per_key(valid_listings(feed.where(is_upsert()), RENTALS), ["update_id"])
     scored = score_rentals(add_features(upserts, RENTALS), rates, price_model, rent_model)
     columns = ["update_id", "id", "date_posted", "monthly_rent_rub", RATE, PRICE, RENT, YIELD, "investment_score"]
     return append_job(folder, {"scored": scored.select(*columns)})

@@ -12,7 +12,7 @@ from flatlens.operators.cleaning import TRIM, TrimBounds, rejection_reason, vali
 from flatlens.operators.marts import with_yield_and_score
 from flatlens.operators.statistics import weighted_quantiles
 from flatlens.sources import files
-from flatlens.streaming.arrivals import first_arrivals
+from flatlens.streaming.copies import first_arrivals
 from flatlens.streaming.job import StreamJob, append_job, batch_job
 from flatlens.streaming.merge_table import MergeTable
 
@@ -35,7 +35,8 @@ def track_sales_by_month(
         {
             market.label: valid_listings(stream, market).where(bounds[market].hold())
             for market, stream in streams.items()
-        }
+        },
+        keep=["date_posted", "price_rub", "price_per_sqm", "total_area", "mortgage_rate_at_listing"],
     )
     month = year_month_label(F.col("date_posted")).alias("year_month")
     months = sales.groupBy(month, F.col("dataset").alias("market_type")).agg(
@@ -59,7 +60,8 @@ def track_district_yield(streams: Mapping[Market, DataFrame], folder: str) -> St
         {
             market.table: valid_listings(stream, market).withColumn("amount", F.col(market.price).cast("double"))
             for market, stream in streams.items()
-        }
+        },
+        keep=[*DISTRICT, "amount"],
     )
     spark, keys = listings.sparkSession, ["dataset", *DISTRICT, "amount"]
     counts = MergeTable(spark, files.join(folder, "price_counts"), keys)

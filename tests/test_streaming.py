@@ -15,6 +15,8 @@ from flatlens.plans.sql import definitions
 from flatlens.sources.journal import Journal
 from flatlens.sources.raw import read_source
 from flatlens.streaming import merge_table
+from flatlens.streaming.arrivals import watch_folder
+from flatlens.streaming.listings import validate_listings
 from flatlens.streaming.merge_table import INITIAL_LOAD, MergeTable
 from flatlens.streaming.rentals import MonthlyRents
 from tests.building import NAN, land, source, update, write_sources
@@ -42,6 +44,16 @@ def test_copies_are_dropped_across_restarts(spark, deliver, tmp_path):
     assert_same_rows(quarantine.select("id", "reason").collect(), [("bad", "invalid_value")])
 
 
+def test_a_flood_of_one_row_is_thinned_out_before_the_shuffle(spark, tmp_path):
+    land(tmp_path, "rentals", [{"id": str(number) if number % 1000 == 0 else "stuck"} for number in range(30_000)])
+    job = validate_listings(watch_folder(spark, str(tmp_path / "rentals"), "rentals"), RENTALS, str(tmp_path / "job"))
+    accepting, quarantining = job.start(availableNow=True)
+    accepting.awaitTermination()
+    quarantining.awaitTermination()
+    assert job.result().count() == 31
+    assert accepting.recentProgress[0].stateOperators[0].customMetrics["numDroppedDuplicateRows"] < 10
+
+
 def test_the_latest_change_decides_whatever_the_arrival_order(deliver, tmp_path):
     stored = [{"id": name, "monthly_rent_rub": rent} for name in ("kept", "repriced", "gone") for rent in (1, 1, 2)]
     data_dir = write_sources(tmp_path / "in", rentals=stored)
