@@ -18,8 +18,8 @@ _BOOLEAN = r"(?i)\A(?:true|false)\z"
 
 
 def missing_to_null(text: Column) -> Column:
-    """Null for any spelling of a missing value."""
-    return F.when(~text.isin(*MISSING_TOKENS), text)
+    """Null for any spelling of a missing value. ``isin`` would repeat eight comparisons in each column's code."""
+    return F.when(~F.array_contains(F.expr(f"array{MISSING_TOKENS}"), text), text)
 
 
 def split_fields(line: Column) -> Column:

@@ -108,15 +108,13 @@ def _narrow_down(numbers: DataFrame, homes: dict[tuple[str, int], _Bin]) -> dict
 
 def _split(numbers: DataFrame, bins: list[_Bin]) -> dict[_Bin, list[_Bin]]:
     """Cut bins into equal parts. A bin's two ends never share a part, so every pass makes progress."""
-    tests, entries = [], []
-    for place, one in enumerate(bins):
-        value, low, high = quoted(one.column), f"double('{one.low}')", f"double('{one.high}')"
-        tests.append(f"({value} >= {low} AND {value} <= {high})")
-        part = f"if({tests[-1]}, floor(({value} - {low}) / ({high} - {low}) * {_PARTS}), null)"
-        entries.append(f"struct({place} AS place, {value} AS amount, {part} AS part)")
-    cells = numbers.where(" OR ".join(tests)).selectExpr(f"inline(array({', '.join(entries)}))")
-    counted = _count(cells.where("part IS NOT NULL"))
-    return {one: _ranked(one.column, counted[place], one.first_rank) for place, one in enumerate(bins)}
+    # One cell for each bin and row, so a column with several open bins is repeated.
+    cells = numbers.selectExpr(f"posexplode(array({', '.join(quoted(one.column) for one in bins)})) AS (place, amount)")
+    amount, place = F.col("amount"), F.col("place")
+    low, high = F.lit([one.low for one in bins])[place], F.lit([one.high for one in bins])[place]
+    part = F.floor((amount - low) / (high - low) * _PARTS)
+    counted = _count(cells.where(amount.between(low, high)).withColumn("part", part))
+    return {one: _ranked(one.column, counted[number], one.first_rank) for number, one in enumerate(bins)}
 
 
 def _ranked(column: str, parts: Iterable[Row], first_rank: int) -> list[_Bin]:

@@ -58,16 +58,20 @@ def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
 
 def write_csv(table: DataFrame, path: str) -> None:
     """Write a folder of files, one per task, in place of the last export. Missing values become empty fields."""
-    text = {name: missing_to_null(F.col(quoted(name))) for name in columns_of_type(table, "string")}
-    numbers = {name: _plain_digits(quoted(name)) for name in columns_of_type(table, "double")}
-    writer = table.withColumns(text | numbers).write.options(**_DIALECT)
+    writer = _as_fields(table).write.options(**_DIALECT)
     writer.csv(files.claim(table.sparkSession, path), mode="overwrite", lineSep="\n")
 
 
-def _plain_digits(number: str) -> Column:
+def _as_fields(table: DataFrame) -> DataFrame:
+    """One lambda formats all doubles. A copy for each would make a wide table's code too long to be compiled."""
+    text = {name: missing_to_null(F.col(quoted(name))) for name in columns_of_type(table, "string")}
+    doubles = columns_of_type(table, "double")
+    digits = F.transform(F.array(*map(quoted, doubles)).cast("array<double>"), _plain_digits)
+    numbers = {name: F.expr(f"_digits[{place}]") for place, name in enumerate(doubles)}
+    return table.withColumns(text | {"_digits": digits}).withColumns(numbers).drop("_digits")
+
+
+def _plain_digits(number: Column) -> Column:
     """A double as text. From ten million up, the JVM would write prices with an exponent."""
-    return F.expr(f"""
-        CASE WHEN abs({number}) BETWEEN 1e7 AND 1e15
-             THEN regexp_replace(string(CAST({number} AS decimal(30, 12))), '(?<=[0-9])0+$', '')
-             WHEN NOT isnan({number}) THEN string({number}) END
-    """)
+    in_full = F.regexp_replace(number.cast("decimal(30, 12)").cast("string"), "(?<=[0-9])0+$", "")
+    return F.when(F.abs(number).between(1e7, 1e15), in_full).when(~F.isnan(number), number.cast("string"))
