@@ -35,6 +35,13 @@ def percent_change(new: Column, old: Column) -> Column:
     return percent_of(new - old, old)
 
 
+def annuity_payment(loan: Column, yearly_rate_pct: Column, years: int) -> Column:
+    """The equal monthly payment that repays a loan with its interest; null for a negative rate."""
+    rate, months = yearly_rate_pct / (100 * MONTHS_PER_YEAR), years * MONTHS_PER_YEAR
+    with_interest = F.try_divide(rate, -F.expm1(-months * F.log1p(rate)))
+    return finite_or_null(loan * F.when(rate == 0, 1 / months).when(rate > 0, with_interest))
+
+
 def gross_yield(monthly_rent: Column, price: Column) -> Column:
     """A year's rent as a percentage of the price, before any costs."""
     return finite_or_null(percent_of(monthly_rent * float(MONTHS_PER_YEAR), price))

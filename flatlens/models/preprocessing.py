@@ -32,11 +32,16 @@ def _numbers(listings: DataFrame, task: Task) -> dict[str, str]:
     }
 
 
+def numeric_inputs(listings: DataFrame, task: Task) -> DataFrame:
+    """The numeric features as doubles, neither filled nor scaled."""
+    return listings.selectExpr(*(f"{number} AS {feature}" for feature, number in _numbers(listings, task).items()))
+
+
 def _category(feature: str) -> str:
     return f"coalesce({feature}, '{UNKNOWN}')"
 
 
-def _categories(task: Task) -> str:
+def category_cells(task: Task) -> str:
     """SQL that gives one row of (feature, category) for each categorical feature."""
     pairs = ", ".join(f"{sql_text(feature)}, {_category(feature)}" for feature in task.categorical)
     return f"stack({len(task.categorical)}, {pairs}) AS (feature, category)"
@@ -63,8 +68,7 @@ def _scaling(values: Distribution) -> _Scaling:
 
 def _scalings(train: DataFrame, task: Task) -> dict[str, _Scaling]:
     """Each numeric feature's scaling; none without rows."""
-    numbers = train.selectExpr(*(f"{number} AS {feature}" for feature, number in _numbers(train, task).items()))
-    described = describe_columns(numbers, task.numeric, [0.5])
+    described = describe_columns(numeric_inputs(train, task), task.numeric, [0.5])
     return {feature: _scaling(values) for feature, values in described.items() if values.count + values.nulls}
 
 
@@ -80,7 +84,7 @@ def numeric_statistics(train: DataFrame, task: Task) -> DataFrame:
 
 def category_vocabulary(listings: DataFrame, task: Task) -> DataFrame:
     """Every category's rows on each side of the split, and its one-hot slot; null if it was not met in training."""
-    cells = listings.withColumn("held_out", is_holdout()).selectExpr("held_out", _categories(task))
+    cells = listings.withColumn("held_out", is_holdout()).selectExpr("held_out", category_cells(task))
     counts = cells.groupBy("feature", "category").agg(
         F.expr("count_if(NOT held_out) AS train_rows"), F.expr("count_if(held_out) AS holdout_rows")
     )
@@ -151,7 +155,7 @@ def _learn_scaling(train: DataFrame, task: Task) -> dict[str, str]:
 
 
 def _learn_categories(train: DataFrame, task: Task) -> dict[str, list[str]]:
-    seen = train.selectExpr(_categories(task)).distinct().orderBy("category").take(MAX_CATEGORIES + 1)
+    seen = train.selectExpr(category_cells(task)).distinct().orderBy("category").take(MAX_CATEGORIES + 1)
     if len(seen) > MAX_CATEGORIES:
         raise ValueError(f"The features of the {task.name} model have more than {MAX_CATEGORIES} categories.")
     return {feature: [row.category for row in seen if row.feature == feature] for feature in task.categorical}

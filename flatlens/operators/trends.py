@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flatlens.frames import union_tagged
-from flatlens.functions.numbers import percent_change
+from flatlens.functions.numbers import annuity_payment, percent_change, percent_of
 from flatlens.markets import DISTRICT, NEW_BUILDS, RENTALS, RESALES, SALE_MARKETS, Market
 from flatlens.operators.marts import median_yields
 from flatlens.operators.statistics import median, summarize
@@ -39,6 +39,23 @@ def district_yield_by_year(sales: DataFrame, rentals: DataFrame) -> DataFrame:
     )
 
 
+def mortgage_cover(sales: DataFrame, rentals: DataFrame, loan_share: float = 0.8, years: int = 20) -> DataFrame:
+    """How much of the median mortgage payment the median rent covers, per district and year with both.
+
+    Gross yield leaves financing out. Here each sale is financed at the rate of its own advert, and one without a
+    usable rate does not count.
+    """
+    keys = [*DISTRICT, "listing_year"]
+    payment = annuity_payment(F.col("price_rub") * loan_share, F.col("mortgage_rate_at_listing"), years)
+    financed = sales.select(*keys, payment.alias("payment")).dropna()
+    payments = summarize(financed, keys, {"sale_listings": F.count("*"), "median_payment_rub": median("payment")})
+    rents = summarize(
+        rentals, keys, {"rental_listings": F.count("*"), "median_monthly_rent_rub": median("monthly_rent_rub")}
+    )
+    cover = percent_of(F.col("median_monthly_rent_rub"), F.col("median_payment_rub"))
+    return payments.join(rents, keys).withColumn("cover_pct", cover)
+
+
 def district_panel(listings: Mapping[Market, DataFrame]) -> DataFrame:
     """A table shaped like the outside district index, made from the clean listings of the three markets."""
     keys = ["year_month", *DISTRICT]

@@ -36,6 +36,12 @@ def district_yield_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.district_yield_by_year(*sales_and_rentals(spark, data_dir, *DISTRICT, "listing_year"))
 
 
+def rent_mortgage_cover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of the payment on a 20-year loan for 80% of the price the rent covers, per district and year."""
+    listings = sales_and_rentals(spark, data_dir, *DISTRICT, "listing_year", "mortgage_rate_at_listing")
+    return trends.mortgage_cover(*listings)
+
+
 def district_panel_from_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly district price levels and their changes, from the listings themselves."""
     return trends.district_panel(clean_markets(spark, data_dir, MARKETS, "date_posted", *DISTRICT))

@@ -5,14 +5,21 @@ A report on a model uses the one saved in ``warehouse_dir`` if that is given, an
 
 from pyspark.sql import DataFrame, SparkSession
 
+from flatlens.concurrency import run_concurrently
 from flatlens.jobs.invest import load_models
-from flatlens.models import evaluation, preprocessing, validation
+from flatlens.markets import RENTALS
+from flatlens.models import drift, evaluation, preprocessing, validation
 from flatlens.models.learners import GradientBoosting, Learner, LeastSquares, RandomForest
 from flatlens.models.tasks import PRICE, RENT, TASKS, Task, holdout_rows, training_rows, with_split
-from flatlens.models.training import ListingModel, fit_model
+from flatlens.models.training import fit_model
+from flatlens.operators.cleaning import valid_listings
+from flatlens.operators.features import add_features
+from flatlens.operators.repeats import drop_repeats
 from flatlens.plans.inputs import QUICK_LEARNER, for_each_task, task_listings, task_model
+from flatlens.sources.raw import read_source
 from flatlens.sources.scratch import staged
 from flatlens.sources.warehouse import Warehouse
+from flatlens.streaming.feed import is_upsert
 
 
 def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,29 +78,29 @@ def _fit_save_predict(
     spark: SparkSession, data_dir: str, output_dir: str | None, task: Task, learner: Learner | str
 ) -> DataFrame:
     listings, path = task_listings(spark, data_dir, task), Warehouse(spark, output_dir).model_path(task.name)
-    fit_model(training_rows(listings), task, learner).save(spark, path)
+    model = fit_model(training_rows(listings), task, learner)
+    model.save(spark, path)
     predicted = f"predicted_{task.name}_rub"
     labels = ["id", "market_type"] if task == PRICE else ["id"]
-    predictions = ListingModel.load(spark, path).predict(with_split(listings), predicted)
-    return predictions.select(*labels, "split", task.target, predicted)
+    return model.predict(with_split(listings), predicted).select(*labels, "split", task.target, predicted)
 
 
 def price_linear_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Fit and save a least-squares price model, and predict every clean sale with the saved model."""
+    """Fit and save a least-squares price model, and predict every clean sale with it."""
     return _fit_save_predict(spark, data_dir, output_dir, PRICE, LeastSquares.name)
 
 
 def price_random_forest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, forest: RandomForest | None = None
 ) -> DataFrame:
-    """Fit and save a random forest for prices, and predict every clean sale with the saved model."""
+    """Fit and save a random forest for prices, and predict every clean sale with it."""
     return _fit_save_predict(spark, data_dir, output_dir, PRICE, forest or RandomForest.name)
 
 
 def rent_gradient_boosting(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, boosting: GradientBoosting = GradientBoosting()
 ) -> DataFrame:
-    """Fit and save boosted trees for rents, and predict every clean rental with the saved model."""
+    """Fit and save boosted trees for rents, and predict every clean rental with it."""
     return _fit_save_predict(spark, data_dir, output_dir, RENT, boosting)
 
 
@@ -172,6 +179,15 @@ def rent_cross_validation(spark: SparkSession, data_dir: str, learner: Learner |
     return validation.cross_validation(task_listings(spark, data_dir, RENT), RENT, learner)
 
 
+def rent_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the change feed's valid listings have moved from the rent model's training rows, feature by feature."""
+    upserts = valid_listings(read_source(spark, data_dir, "rental_updates").where(is_upsert()), RENTALS)
+    rentals, arrivals = run_concurrently(
+        spark, lambda: task_listings(spark, data_dir, RENT), lambda: staged(drop_repeats(upserts))
+    )
+    return drift.feature_drift(training_rows(rentals), add_features(arrivals, RENTALS), RENT)
+
+
 def rent_boosting_curve(
     spark: SparkSession, data_dir: str, boosting: GradientBoosting = GradientBoosting()
 ) -> DataFrame:

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from flatlens.frames import small_table
-from flatlens.functions import dates, geo, labels, numbers
+from flatlens.functions import dates, geo, hashing, labels, numbers
 from tests.building import NAN, session_settings
 from tests.comparing import column
 
@@ -20,6 +20,20 @@ def test_only_real_dates_in_iso_form_are_read(spark):
     assert apply(spark, dates.parse_date, ["2024-02-29", *bad], "string") == [date(2024, 2, 29)] + [None] * len(bad)
 
 
+def test_annuity_payments_repay_the_loan_exactly(spark):
+    rates = [12.0, 0.0, -1.0, NAN, None]
+    payment, *others = apply(spark, lambda rate: numbers.annuity_payment(F.lit(2400), rate, 2), rates)
+    assert sum(payment / 1.01**month for month in range(1, 25)) == pytest.approx(2400)
+    assert others == [100.0, None, None, None]
+
+
+@pytest.mark.parametrize("share", [0, 0.01, 0.2, 0.5, 1])
+def test_a_share_holds_the_keys_whose_fraction_is_below_it(spark, share):
+    key = F.col("id").cast("string")
+    agree = hashing.falls_in_share(key, share) == (hashing.seeded_fraction(key) < share)
+    assert spark.range(5000).where(agree).count() == 5000
+
+
 def test_delay_ignores_clock_changes_of_the_session_zone(spark):
     start, end = (F.expr(f"TIMESTAMP_NTZ '2026-03-08 {time}'") for time in ("01:30:00", "02:30:00.25"))
     with session_settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):

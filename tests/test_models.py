@@ -8,7 +8,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from flatlens.frames import small_table
-from flatlens.models import evaluation, preprocessing
+from flatlens.models import drift, evaluation, preprocessing
 from flatlens.models.learners import GradientBoosting, RandomForest, candidates
 from flatlens.models.tasks import PRICE, RENT, holdout_rows, training_rows
 from flatlens.models.training import ListingModel, fit_model, fit_models
@@ -87,6 +87,19 @@ def test_an_unbounded_vocabulary_is_refused(spark, monkeypatch):
         preprocessing.learn_preprocessing(spark.range(11).selectExpr("id AS x", "string(id) AS kind"), TOY)
 
 
+def test_drift_is_found_only_in_the_feature_that_moved(spark):
+    def listings(kinds):
+        return small_table(spark, [("1", x, kind, 0.0) for x in (1.0, 2.0, NAN, None) for kind in kinds], TOY_COLUMNS)
+
+    train = listings(["old", None])
+    shift = 2 * (4.5 - 0.5) / 9.5 * np.log(4.5 / 0.5).item()
+    assert_same_rows(
+        drift.feature_drift(train, listings(["new", "unknown"]), TOY).collect(),
+        [("x", 8, 8, 0.0, 0.0, False), ("kind", 8, 8, 50.0, shift, True)],
+    )
+    assert column(drift.feature_drift(listings([]), train, TOY), "stability_index") == [None, None]
+
+
 def test_error_measures(spark):
     table = small_table(spark, [(100, 110.0), (200, 180.0)], "actual long, predicted double")
     found = summarize(table, [], evaluation.error_measures(F.col("actual"), F.col("predicted"))).first()
