@@ -37,7 +37,10 @@ def number_lines(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
 
 
 def check_lines(lines: DataFrame) -> DataFrame:
-    """The lines other than headers and empty ones, with their ``fields`` and, if malformed, the ``reason``."""
+    """The lines other than headers and empty ones, with their ``fields`` and, if malformed, the ``reason``.
+
+    Only a malformed line keeps its text, so that storing the result does not hold every value twice.
+    """
     records = lines.where("line_no <> 1 AND line_text <> ''").withColumns(
         {"fields": F.transform(split_fields(F.col("line_text")), missing_to_null), "declared": _declared_columns()}
     )
@@ -48,7 +51,8 @@ def check_lines(lines: DataFrame) -> DataFrame:
         .when(F.size("fields") != F.size("declared"), "wrong_field_count")
         .otherwise(F.concat(F.lit("bad_value:"), F.get(misfits, 0)["name"]))
     )
-    return records.withColumn("reason", reason).drop("declared")
+    judged = records.withColumn("reason", reason).drop("declared")
+    return judged.withColumn("line_text", F.when(F.col("reason").isNotNull(), F.col("line_text")))
 
 
 def _declared_columns() -> Column:
