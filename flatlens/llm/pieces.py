@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from flatlens.llm.arrays import chunks, find, list_array, list_offsets, offsets_of, owners, ranges, struct_array
 from flatlens.llm.columns import map_texts, with_fields
 from flatlens.llm.piece_model import NO_MERGE, SPACE_MARK, PieceModel
-from flatlens.llm.words import Spans, code_points, distinct_words, from_code_points, utf8_bytes
+from flatlens.llm.words import Spans, code_points, distinct_words, from_code_points, per_text, utf8_bytes
 
 # A word gets one merge per sweep, which is quadratic in its length. Longer words make the same merges from a heap.
 _LONG_WORD = 1024
@@ -62,8 +62,7 @@ def encode_texts(model: PieceModel, texts: pa.Array) -> pa.ListArray:
     opens_word[offsets[:-1][filled]] = True
     edges = np.append(np.flatnonzero(opens_word), len(data))
     words = distinct_words(Spans(data, edges[:-1], edges[1:], np.searchsorted(edges, offsets)))
-    by_word = _encode_words(model, words.vocabulary).take(words.ids)
-    return list_array(by_word.flatten(), list_offsets(by_word)[words.offsets])
+    return per_text(_encode_words(model, words.vocabulary), words)
 
 
 def decode_ids(model: PieceModel, lists: pa.Array) -> pa.Array:

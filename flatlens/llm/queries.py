@@ -2,13 +2,27 @@
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flatlens.llm import licenses, line_dedup, pieces, simhash, substring_dedup, top_k
+from flatlens.llm import (
+    decontamination,
+    language,
+    licenses,
+    line_dedup,
+    pieces,
+    quality,
+    simhash,
+    substring_dedup,
+    top_k,
+    toxicity,
+)
 from flatlens.llm.piece_model import PieceModel, load_piece_model
 from flatlens.sources import files
 
+GOOD_FROM = 0.5
+TOXIC_FROM = 0.3
+
 # The notices that ``license_report`` counts and locates; it reports the others by label only.
 BASE_PHRASES = ("cc by", "general public license", "all rights reserved")
 
@@ -23,6 +37,40 @@ def standard_piece_model(tokenizer_dir: str | None = None) -> PieceModel:
     return load_piece_model(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
 
 
+def standard_quality_model(documents: DataFrame, data_dir: str) -> quality.QualityModel:
+    """The quality model that the folder's labels give for the documents, a third of them being held out."""
+    labels = read_table(documents.sparkSession, data_dir, "labels").where(~_in_fold(1, of=3))
+    return quality.fit_quality_model(documents, labels.selectExpr("doc_id", "quality AS label"))
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document and benchmark item that it holds, verbatim or with up to 15% of the words edited."""
+    return decontamination.find_contamination(_texts(spark, data_dir), read_table(spark, data_dir, "benchmark"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being good, and whether its label was held out from training."""
+    documents = _texts(spark, data_dir)
+    scored = quality.score_quality(documents, standard_quality_model(documents, data_dir))
+    return scored.select("doc_id", _in_fold(1, of=3).alias("held_out"), "score", _predicted(GOOD_FROM))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being toxic, and whether its label was held out from training, as a quarter are."""
+    documents, held_out = _texts(spark, data_dir), _in_fold(2, of=4)
+    labels = read_table(spark, data_dir, "labels").where(~held_out).selectExpr("doc_id", "toxic AS label")
+    scored = toxicity.score_toxicity(documents, toxicity.fit_toxicity_model(documents, labels))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", _predicted(TOXIC_FROM))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's main language and its share of the words; a quarter of the stated languages are held out."""
+    documents, held_out = read_table(spark, data_dir, "documents"), _in_fold(2, of=4)
+    model = language.fit_language_model(documents, documents.where(~held_out).selectExpr("doc_id", "lang AS label"))
+    labelled = language.identify_languages(documents, model)
+    return labelled.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "lang_spans")
+
+
 def shared_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines that it shares with an earlier one."""
     return line_dedup.remove_shared_lines(_texts(spark, data_dir))
@@ -77,3 +125,11 @@ def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents").select("doc_id", "text")
+
+
+def _in_fold(fold: int, of: int) -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
+
+
+def _predicted(threshold: float) -> Column:
+    return (F.col("score") >= threshold).cast("int").alias("predicted")

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from flatlens.llm.arrays import RollingHash, mix, offsets_of, owners, ranges
+from flatlens.llm.arrays import RollingHash, list_array, list_offsets, mix, offsets_of, owners, ranges
 
 ASCII_SPACE = b" \t\n\v\f\r"
 _IS_NOT_SPACE = bytes(byte not in ASCII_SPACE for byte in range(256))
@@ -39,6 +39,11 @@ def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def from_utf8_bytes(data, offsets: np.ndarray) -> pa.Array:
+    """The inverse of ``utf8_bytes``."""
+    return pa.Array.from_buffers(pa.large_string(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+
+
 def code_points(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The characters of all texts, and each text's offset."""
     return _decode(utf8_bytes(texts)[0]), offsets_of(pc.utf8_length(texts).to_numpy())
@@ -47,7 +52,7 @@ def code_points(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def from_code_points(points: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """The inverse of ``code_points``."""
     data = points.astype("<u4").tobytes().decode("utf-32-le").encode()
-    return _strings(data, offsets_of(_utf8_sizes(points))[offsets])
+    return from_utf8_bytes(data, offsets_of(_utf8_sizes(points))[offsets])
 
 
 def space_separated(texts: pa.Array) -> Spans:
@@ -77,10 +82,16 @@ def folded_words(texts: pa.Array, categories: str) -> Words:
 def distinct_words(spans: Spans) -> Words:
     """Number the words, which must be in order and not overlap."""
     edges = np.append(np.column_stack([spans.starts, spans.stops]).ravel(), len(spans.data))
-    encoded = _strings(spans.data, edges).take(np.arange(0, len(edges) - 1, 2)).dictionary_encode()
+    encoded = from_utf8_bytes(spans.data, edges).take(np.arange(0, len(edges) - 1, 2)).dictionary_encode()
     return Words(encoded.dictionary, encoded.indices.to_numpy(), spans.offsets)
 
 
+def per_text(lists: pa.ListArray, words: Words) -> pa.ListArray:
+    """Given a list for each word of the vocabulary, the lists of each text's words joined into one."""
+    by_word = lists.take(words.ids)
+    return list_array(by_word.flatten(), list_offsets(by_word)[words.offsets])
+
+
 def word_hashes(vocabulary: pa.Array) -> np.ndarray:
     """Each word's XXH3 hash of 128 bits, as two rows of 64."""
     digests = b"".join(map(xxhash.xxh3_128_digest, as_bytes(vocabulary)))
@@ -134,7 +145,3 @@ def _decode(data: np.ndarray) -> np.ndarray:
 
 def _utf8_sizes(points: np.ndarray) -> np.ndarray:
     return np.uint8(1) + (points > 0x7F) + (points > 0x7FF) + (points > 0xFFFF)
-
-
-def _strings(data, offsets: np.ndarray) -> pa.Array:
-    return pa.Array.from_buffers(pa.large_string(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(data)])
