@@ -11,6 +11,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from flatlens.llm.arrays import find, list_array, offsets_of, owners, ranges, struct_array
@@ -23,6 +24,8 @@ _SLOT_BITS = 16
 _AFFIX_LENGTHS = (3, 4)
 _NGRAM_LENGTHS = (2, 3)
 _LEXICON_WORDS = 2000
+# A longer run of letters is not prose, and its n-grams would drown out the rest of a batch.
+_LONGEST_TRAINING_WORD = 200
 _STEPS = 150
 _BATCH_SEQUENCES = 48
 _STRETCHES_PER_SEQUENCE = 3
@@ -89,6 +92,8 @@ def forward_backward(
 def train(examples: Examples) -> LanguageModel:
     """Maximise the conditional likelihood of spliced sequences, with AdaGrad for the sparse word features."""
     words = folded_words(examples.texts, "L")
+    ordinary = (pc.utf8_length(words.vocabulary).to_numpy() <= _LONGEST_TRAINING_WORD)[words.ids]
+    words = words._replace(ids=words.ids[ordinary], offsets=offsets_of(ordinary)[words.offsets])
     sizes = np.diff(words.offsets)
     usable = np.flatnonzero(sizes)
     languages, text_language = np.unique(examples.labels[usable], return_inverse=True)

@@ -24,6 +24,7 @@ _HIDDEN = 32
 _GATES = 16
 _STEPS = 400
 _BATCH_DOCUMENTS = 48
+_BATCH_PASSAGES = 1024
 _RATE = 0.02
 _DECAY = 1e-5
 
@@ -155,8 +156,11 @@ def train(examples: Examples) -> QualityModel:
     blocks = (passage_features(examples.texts[block]) for block in text_blocks(examples.texts))
     features, counts = map(np.concatenate, zip(*((rows.astype(np.float16), sizes) for rows, sizes in blocks)))
     first, optimiser = offsets_of(counts), Adam(model)
+    # Very long documents are drawn less often and fill a batch sooner, so that the work per step stays even.
+    chances = 1 / np.maximum(counts, _BATCH_PASSAGES / _BATCH_DOCUMENTS)
     for step in range(_STEPS):
-        batch = random.integers(len(counts), size=_BATCH_DOCUMENTS)
+        batch = random.choice(len(counts), _BATCH_DOCUMENTS, p=chances / chances.sum())
+        batch = batch[offsets_of(counts[batch])[:-1] < _BATCH_PASSAGES]
         passages = features[ranges(first[batch], counts[batch])].astype(float)
         slopes = gradients(model, passages, counts[batch], examples.labels[batch], examples.weights[batch] / len(batch))
         optimiser.step([slope + _DECAY * values for slope, values in zip(slopes, model)], _RATE * (1 - step / _STEPS))
