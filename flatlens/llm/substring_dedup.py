@@ -9,25 +9,31 @@ by 128-bit hashes. Neither step forms pairs, so a passage that a third of the co
 from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import combinations
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flatlens.llm.arrays import RollingHash, covered, list_offsets, mix, owners
+from flatlens.llm.arrays import RollingHash, covered, list_array, list_offsets, mix, offsets_of, owners, struct_array
 from flatlens.llm.columns import document_key, map_texts, spare_name, text_blocks, text_digest, whole_text, with_fields
-from flatlens.llm.words import Words, as_bytes, distinct_words, space_separated, utf8_bytes, word_hashes
+from flatlens.llm.words import Words, distinct_words, from_utf8_bytes, space_separated, utf8_bytes, word_hashes
 from flatlens.sources.scratch import staged
 
 # Periods whose cover is perfect: each difference arises once, so no cover of that period is sparser.
 _PERIODS = (1, 3, 7, 13, 21, 31)
 _MIN_ANCHOR_WORDS = 8
 _RESULT = "text string, n_words long, n_removed long, removed_spans array<struct<first_word: long, n_words: long>>"
-_SPAN = pa.struct({"first_word": pa.int64(), "n_words": pa.int64()})
-_ARROW_RESULT = pa.struct(
-    {"text": pa.string(), "n_words": pa.int64(), "n_removed": pa.int64(), "removed_spans": pa.list_(_SPAN)}
-)
+_PLACE = ("text_no", "start")
+
+
+class _Layout(NamedTuple):
+    window_words: int
+    anchor_words: int
+    period: int
+    cover: tuple[int, ...]
 
 
 def difference_cover(period: int) -> tuple[int, ...]:
@@ -42,11 +48,11 @@ def remove_repeated_passages(documents: DataFrame, window_words: int = 35) -> Da
     Words are separated by ASCII white space and compared as they are. All occurrences go, each word with the white
     space after it. Adds ``n_words``, ``n_removed`` and ``removed_spans``. Every row is kept: a null text stays null
     and has no words, a text shorter than a window is unchanged, and repeated rows are copies of each other. Ids may be
-    null or repeated. The texts are shuffled once, and that shuffle serves all three passes.
+    null or repeated. One shuffle of the texts serves all three passes; extra columns cost a second.
     """
     period = max(size for size in _PERIODS if size == 1 or window_words - size + 1 >= _MIN_ANCHOR_WORDS)
-    anchor_words = window_words - period + 1
-    key, starts, is_copy = spare_name(), spare_name(), spare_name()
+    layout = _Layout(window_words, window_words - period + 1, period, difference_cover(period))
+    key, found = spare_name(), spare_name()
     keyed = documents.withColumn(key, document_key())
 
     # Copies of a whole text lose all their windows, so one of them stands for the rest in the search.
@@ -54,92 +60,97 @@ def remove_repeated_passages(documents: DataFrame, window_words: int = 35) -> Da
     distinct = roster.groupBy("digest").agg(F.min(key).alias(key), F.count("*").alias("copies"))
     distinct = staged(distinct.withColumn("text_no", F.monotonically_increasing_id()))
     numbers = distinct.select(key, "text_no")
-    copies = roster.join(distinct.where("copies > 1"), "digest", "semi").select(key, F.lit(True).alias(is_copy))
+    copies = roster.join(distinct.where("copies > 1"), "digest", "semi").selectExpr(key, "true AS is_copy").distinct()
 
-    def recurring(wanted: DataFrame, choose: Callable, length: int, lanes: int) -> DataFrame:
-        texts = keyed.select(key, "text").join(wanted.hint("shuffle_hash"), key).drop(key)
-        return _recurring_runs(texts.withColumn("text", whole_text()), choose, length, lanes).join(numbers, "text_no")
+    def searched(wanted: DataFrame, search: Callable, schema: str) -> DataFrame:
+        # With ``doc_id`` the rows are those of the last pass, so that Spark shuffles them only once.
+        texts = keyed.join(wanted.hint("shuffle_hash"), key).select("doc_id", whole_text().alias("text"), found)
+        return texts.mapInArrow(partial(_in_blocks, partial(search, layout)), schema)
 
-    at_cover = partial(_cover_positions, period, difference_cover(period), window_words)
-    anchors = recurring(numbers, at_cover, anchor_words, lanes=1)
-    windows = recurring(anchors, partial(_windows_around, period, window_words), window_words, lanes=2)
+    def by_text(places: DataFrame, name: str) -> DataFrame:
+        # A text's places lie scattered over all partitions, so gathering them before the shuffle would save nothing.
+        scattered = places.select("text_no", "start").repartition("text_no")
+        return scattered.groupBy("text_no").agg(F.collect_list("start").alias(name))
 
-    verdicts = windows.select(key, F.col("starts").alias(starts)).join(copies.distinct(), key, "full")
-    judged = keyed.join(verdicts.hint("shuffle_hash"), key, "left")
-    cut = map_texts(partial(_cut, window_words), _RESULT, F.col(starts), F.col(is_copy), F.isnull("text"))
-    return with_fields(judged, cut).drop(key, starts, is_copy)
+    def packed(table: DataFrame, *columns: str) -> DataFrame:
+        return table.select(key, F.struct(*columns).alias(found))
 
+    sightings = searched(packed(numbers, "text_no"), _hash_anchors, "hash long, text_no long, start int, recurs boolean")
+    recurring = sightings.withColumn("equals", F.count("*").over(Window.partitionBy("hash"))).where("recurs OR equals > 1")
+    anchored = staged(by_text(recurring, "anchors").join(numbers, "text_no"))
 
-def _recurring_runs(texts: DataFrame, choose: Callable, length: int, lanes: int) -> DataFrame:
-    """Per ``text_no``, the ``starts`` of those chosen runs of ``length`` words that equal another chosen run."""
-    hashes = [f"hash_{lane}" for lane in range(lanes)]
-    schema = ", ".join([*(f"{name} long" for name in hashes), "text_no long", "start int", "recurs boolean"])
-    runs = texts.mapInArrow(partial(_hash_runs, choose, length, hashes), schema)
-    counted = runs.withColumn("equals", F.count("*").over(Window.partitionBy(*hashes)))
-    # A text's runs lie scattered over all partitions, so gathering them before the shuffle would save nothing.
-    found = counted.where("recurs OR equals > 1").select("text_no", "start").repartition("text_no")
-    return found.groupBy("text_no").agg(F.collect_list("start").alias("starts"))
+    windows = searched(packed(anchored, "text_no", "anchors"), _hash_windows, "high long, low long, text_no long, start int")
+    counted = windows.groupBy("high", "low").agg(F.count("*").alias("equals"), *(F.max(c).alias(c) for c in _PLACE))
+    # Most windows around a shared anchor do recur, so it is the others that are sent back to their texts.
+    verdicts = anchored.join(by_text(counted.where("equals = 1"), "unique"), "text_no", "left").join(copies, key, "full")
+    judged = keyed.join(packed(verdicts, "anchors", "unique", "is_copy").hint("shuffle_hash"), key, "left")
+    return with_fields(judged, map_texts(partial(_cut, layout), _RESULT, F.col(found), F.isnull("text"))).drop(key, found)
 
 
-def _hash_runs(
-    choose: Callable, length: int, names: list[str], batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Hash the chosen runs. Of those equal within a block one keeps its hash, and the others are salted away."""
+def _in_blocks(search: Callable[..., dict], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for rows in text_blocks(batch["text"]):
-            block = batch[rows]
-            words = distinct_words(space_separated(block["text"]))
-            owner = owners(words.offsets)
-            places = choose(block, words, owner)
-            text_no = block["text_no"].to_numpy()[owner[places]]
-            start = (places - words.offsets[owner[places]]).astype(np.int32)
-            lanes = word_hashes(words.vocabulary)[: len(names)]
-            hashes = np.array([RollingHash(lane[words.ids]).of(places, places + length) for lane in lanes])
-
-            order = np.argsort(hashes[0])
-            same = (hashes[:, order[1:]] == hashes[:, order[:-1]]).all(0)
-            earlier, later = order[:-1][same], order[1:][same]
-            recurs = np.zeros(len(places), bool)
-            recurs[earlier] = recurs[later] = True
-            hashes[0, later] = mix(mix(text_no[later]) + start[later].astype(np.uint64))
-            columns = dict(zip(names, hashes.view(np.int64)))
-            yield pa.record_batch(columns | {"text_no": text_no, "start": start, "recurs": recurs})
-
-
-def _cover_positions(
-    period: int, cover: tuple[int, ...], window_words: int, _: pa.RecordBatch, words: Words, owner: np.ndarray
-) -> np.ndarray:
-    position, size = np.arange(len(owner)) - words.offsets[owner], np.diff(words.offsets)[owner]
-    fits = (size >= window_words) & (position + window_words - period < size)
-    return np.flatnonzero(fits & np.isin(np.arange(period), cover)[position % period])
-
-
-def _windows_around(
-    period: int, window_words: int, block: pa.RecordBatch, words: Words, owner: np.ndarray
-) -> np.ndarray:
-    """Extend each recurring anchor left and right, to every window that holds it."""
-    text = owners(list_offsets(block["starts"]))
-    anchors = words.offsets[text] + block["starts"].flatten().to_numpy()
-    first = np.maximum(anchors - period + 1, words.offsets[text])
-    last = np.minimum(anchors, words.offsets[text + 1] - window_words)
-    return np.flatnonzero(covered(first, last + 1, len(owner)))
-
-
-def _cut(window_words: int, texts: pa.Array, windows: pa.Array, is_copy: pa.Array, is_null: pa.Array) -> pa.Array:
-    spans, text_starts = space_separated(texts), utf8_bytes(texts)[1]
-    window_starts = np.split(windows.flatten().to_numpy(), list_offsets(windows)[1:-1])
-    rows = zip(as_bytes(texts), window_starts, is_copy.to_pylist(), is_null.to_pylist())
-    results = []
-    for row, (text, starts, copied, null) in enumerate(rows):
-        word_starts = spans.starts[spans.offsets[row] : spans.offsets[row + 1]]
-        if copied:
-            starts = np.arange(len(word_starts) - window_words + 1)
-        removed = []
-        if len(starts):
-            gone = covered(starts, starts + window_words, len(word_starts))
-            edges = np.flatnonzero(np.diff(gone, prepend=False, append=False))
-            removed = list(zip(edges[::2].tolist(), (edges[1::2] - edges[::2]).tolist()))
-            cuts = [0, *np.append(word_starts - text_starts[row], len(text))[edges], len(text)]
-            text = b"".join(text[start:stop] for start, stop in zip(cuts[::2], cuts[1::2]))
-        results.append((None if null else text, len(word_starts), sum(size for _, size in removed), removed))
-    return pa.array(results, _ARROW_RESULT)
+        for block in text_blocks(batch["text"]):
+            _, texts, known = batch[block].columns
+            yield pa.record_batch(search(distinct_words(space_separated(texts)), *known.flatten()))
+
+
+def _hash_anchors(layout: _Layout, words: Words, text_nos: pa.Array) -> dict[str, np.ndarray]:
+    """Hash the anchors at the cover's positions. Of those equal within a block, all but one are salted away."""
+    text = owners(words.offsets)
+    start, size = np.arange(len(text)) - words.offsets[text], np.diff(words.offsets)[text]
+    on_cover = np.isin(np.arange(layout.period), layout.cover)[start % layout.period]
+    places = np.flatnonzero(on_cover & (size >= layout.window_words) & (start + layout.anchor_words <= size))
+    text_no, start = text_nos.to_numpy()[text[places]], start[places]
+    hashes = RollingHash(word_hashes(words.vocabulary)[0][words.ids]).of(places, places + layout.anchor_words)
+
+    order = np.argsort(hashes)
+    same = hashes[order[1:]] == hashes[order[:-1]]
+    earlier, later, recurs = order[:-1][same], order[1:][same], np.zeros(len(places), bool)
+    recurs[earlier] = recurs[later] = True
+    hashes[later] = mix(mix(text_no[later]) + start[later].astype(np.uint64))
+    return {"hash": hashes.view(np.int64), "text_no": text_no, "start": start.astype(np.int32), "recurs": recurs}
+
+
+def _hash_windows(layout: _Layout, words: Words, text_nos: pa.Array, anchors: pa.Array) -> dict[str, np.ndarray]:
+    places = np.flatnonzero(_windows_around(layout, anchors, words.offsets))
+    text, lanes = owners(words.offsets)[places], word_hashes(words.vocabulary)
+    high, low = (RollingHash(lane[words.ids]).of(places, places + layout.window_words).view(np.int64) for lane in lanes)
+    start = (places - words.offsets[text]).astype(np.int32)
+    return {"high": high, "low": low, "text_no": text_nos.to_numpy()[text], "start": start}
+
+
+def _in_block(starts: pa.Array, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The text and the number within the block of each word, given each text's list of numbers within itself."""
+    text = owners(list_offsets(starts))
+    return text, offsets[text] + starts.flatten().to_numpy()
+
+
+def _windows_around(layout: _Layout, anchors: pa.Array, offsets: np.ndarray) -> np.ndarray:
+    """Extend each anchor left and right: which words start a window that holds one."""
+    text, places = _in_block(anchors, offsets)
+    first = np.maximum(places - layout.period + 1, offsets[text])
+    last = np.minimum(places, offsets[text + 1] - layout.window_words)
+    return covered(first, last + 1, offsets[-1])
+
+
+def _cut(layout: _Layout, texts: pa.Array, verdicts: pa.Array, is_null: pa.Array) -> pa.Array:
+    spans, text_stops, (anchors, unique, is_copy) = space_separated(texts), utf8_bytes(texts)[1][1:], verdicts.flatten()
+    text, opens = owners(spans.offsets), _windows_around(layout, anchors, spans.offsets)
+    opens[_in_block(unique, spans.offsets)[1]] = False
+    starts, n_words = np.flatnonzero(opens), np.diff(spans.offsets)
+    copied = is_copy.is_valid().to_numpy(zero_copy_only=False) & (n_words >= layout.window_words)
+    gone = covered(starts, starts + layout.window_words, len(text)) | copied[text]
+
+    edges = np.flatnonzero(np.diff(gone * (text + 1), prepend=0, append=0))
+    first, stop = edges[:-1][gone[edges[:-1]]], edges[1:][gone[edges[:-1]]]
+    cut_from, cut_to = spans.starts[first], np.minimum(np.append(spans.starts, len(spans.data))[stop], text_stops[text[first]])
+    by_text = np.searchsorted(first, spans.offsets)
+    kept = zip([0, *cut_to.tolist()], [*cut_from.tolist(), len(spans.data)])
+    remains = np.concatenate([spans.data[start:end] for start, end in kept])
+    cleaned = from_utf8_bytes(remains, np.append(0, text_stops) - offsets_of(cut_to - cut_from)[by_text])
+    return struct_array(
+        text=pc.if_else(is_null, None, cleaned.cast(pa.string())),
+        n_words=n_words,
+        n_removed=np.bincount(text[gone], minlength=len(texts)),
+        removed_spans=list_array(struct_array(first_word=first - spans.offsets[text[first]], n_words=stop - first), by_text),
+    )
