@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
+from uuid import uuid4
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,22 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def spare_name() -> str:
+    """A name for a working column that no input has."""
+    return f"_{uuid4().hex}"
+
+
+def distinct_names(names: Iterable[str], taken: Iterable[str] = ()) -> list[str]:
+    """Usable column names: one that is empty, or already there in any case, gets its position from 1 appended."""
+    used, chosen = {"", *map(str.lower, taken)}, []
+    for position, name in enumerate(names, 1):
+        while name.lower() in used:
+            name = f"{name}_{position}"
+        used.add(name.lower())
+        chosen.append(name)
+    return chosen
+
+
 def sql_text(text: str) -> str:
     """Text as a SQL string literal. Dollar signs are escaped too, or Spark would expand ``${name}``."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"

@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flatlens import settings
-from flatlens.frames import quoted, union_all
+from flatlens.frames import quoted, spare_name, union_all
 from flatlens.sources.scratch import checkpointed
 
-_MAX_HOT_KEYS = 100_000
 _BYTES_PER_CELL = 16
 
 
@@ -24,28 +23,28 @@ class Lookup:
         self.table = checkpointed(table)
         self._keys = list(keys)
         self._match_nulls = match_nulls
-        self._is_small = _measured_bytes(self.table) <= settings.max_broadcast_bytes(table.sparkSession)
+        self._is_small = _fits_broadcast(self.table)
 
     def attach(self, facts: DataFrame, how: str = "left") -> DataFrame:
         """Join ``facts`` to the lookup; ``how`` is ``left``, ``inner``, ``semi`` or ``anti``."""
         if self._is_small:
             return self._join(facts, F.broadcast(self.table), self._keys, how)
-        hot = F.broadcast(self._hot_keys(facts))
-        is_hot, salts = F.xxhash64(*self._keys) == F.col("_key_hash"), F.coalesce("_salts", F.lit(1))
+        hot, salt = self._hot_keys(facts), spare_name()
+        key_hash, tasks = hot.columns
+        is_hot, salts = F.xxhash64(*self._keys) == F.col(key_hash), F.coalesce(tasks, F.lit(1))
+        hashable = [quoted(name) for name, data_type in facts.dtypes if "map<" not in data_type]
         # The partition number spreads even rows that are exact copies of each other.
-        salt = F.pmod(F.xxhash64(F.spark_partition_id(), *facts.columns), salts)
-        spread = facts.join(hot, is_hot, "left").select(*facts.columns, salt.alias("_salt"))
-        copies = self.table.join(hot, is_hot, "left").select(
-            *self.table.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt")
-        )
-        return self._join(spread, copies, [*self._keys, "_salt"], how).drop("_salt")
+        content = F.xxhash64(F.spark_partition_id(), *hashable)
+        spread = facts.withColumn(salt, content).join(hot, is_hot, "left").withColumn(salt, F.pmod(salt, salts))
+        copies = self.table.join(hot, is_hot, "left").withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1)))
+        return self._join(spread.drop(*hot.columns), copies.drop(*hot.columns), [*self._keys, salt], how).drop(salt)
 
     def _hot_keys(self, facts: DataFrame) -> DataFrame:
-        """Hashes of the keys too large for one task, at 16 bytes each. Any past the limit are joined unsalted."""
+        """The hash of every key that is too large for one task, and how many tasks it needs."""
         per_task = settings.max_task_values(facts.sparkSession)
-        sizes = facts.groupBy(F.xxhash64(*self._keys).alias("_key_hash")).count().where(F.col("count") > per_task)
-        hottest = sizes.orderBy(F.desc("count")).limit(_MAX_HOT_KEYS)
-        return checkpointed(hottest.select("_key_hash", F.ceil(F.col("count") / per_task).alias("_salts")))
+        sizes = facts.groupBy(F.xxhash64(*self._keys).alias("hash")).count().where(F.col("count") > per_task)
+        hot = checkpointed(sizes.select("hash", F.ceil(F.col("count") / per_task)).toDF(spare_name(), spare_name()))
+        return F.broadcast(hot) if _fits_broadcast(hot) else hot
 
     def _join(self, facts: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
         renamed = {key: f"_lookup_{key}" for key in keys}
@@ -54,12 +53,13 @@ class Lookup:
         return facts.join(lookup.withColumnsRenamed(renamed), F.expr(condition), how).drop(*renamed.values())
 
 
-def _measured_bytes(table: DataFrame) -> int:
+def _fits_broadcast(table: DataFrame) -> bool:
     sizes = [f"{_BYTES_PER_CELL * len(table.columns)}L"]
     for name, data_type in table.dtypes:
         if data_type.startswith(("string", "binary", "array", "struct", "map")):
             sizes.append(f"coalesce(octet_length(string({quoted(name)})), 0)")
-    return table.selectExpr(f"sum({' + '.join(sizes)})").first()[0] or 0
+    measured = table.selectExpr(f"sum({' + '.join(sizes)})").first()[0] or 0
+    return measured <= settings.max_broadcast_bytes(table.sparkSession)
 
 
 def as_of_join(facts: DataFrame, timeline: DataFrame, keys: Sequence[str], period: str) -> DataFrame:

@@ -1,17 +1,49 @@
-"""Top-k reports and repeatable samples. Every task keeps its own best k rows, so only those are shuffled."""
+"""Top-k reports, repeatable samples and ranks. No task ever sorts a whole large group."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from flatlens import settings
+from flatlens.frames import union_all
 from flatlens.functions.hashing import SEED, seeded_digest
+from flatlens.operators.joins import Lookup
+from flatlens.sources.scratch import checkpointed
 
 
 def top_ranked(table: DataFrame, k: int, *order: Column | str) -> DataFrame:
-    """The first k rows in the given order, led by their ``rank`` from 1."""
-    # The k rows arrive in order in one partition, where these ids count from 0.
-    return table.orderBy(*order).limit(k).select((F.monotonically_increasing_id() + 1).alias("rank"), "*")
+    """The first k rows in the given order, led by their ``rank`` from 1. Each task passes on only its own best k."""
+    rank = F.row_number().over(Window.orderBy(*order)).cast("long")
+    return table.orderBy(*order).limit(k).select(rank.alias("rank"), "*")
+
+
+def with_preceding(
+    table: DataFrame, keys: Sequence[str], order: Sequence[Column | str], column: str, combine: Callable[[str], Column]
+) -> DataFrame:
+    """Replace ``column`` by its ``F.sum``, ``F.min`` or ``F.max`` over the earlier rows of the group; null for none.
+
+    The order must have no ties. The table is counted first, so it should be a stored one. A large table is cut into
+    even ranges of that order, and each range starts from one row that sums up its group's earlier ranges.
+    """
+
+    def before(groups: Sequence[str], *by: Column | str) -> Column:
+        return combine(column).over(Window.partitionBy(*groups).orderBy(*by).rowsBetween(Window.unboundedPreceding, -1))
+
+    if table.count() <= settings.max_window_rows(table.sparkSession):
+        return table.withColumn(column, before(keys, *order))
+    ranges = checkpointed(table.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id()))
+    totals = ranges.groupBy(*keys, "_range").agg(combine(column).alias(column))
+    openings = totals.withColumn(column, before(keys, "_range")).dropna(subset=column)
+    rows = union_all([ranges.withColumn("_is_row", F.lit(True)), openings])
+    return rows.withColumn(column, before([*keys, "_range"], "_is_row", *order)).where("_is_row").select(table.columns)
+
+
+def with_descending_rank(table: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
+    """Add one plus the number of the group's rows with a higher value; null where a key or the value is."""
+    counts = table.select(*keys, value).dropna().groupBy(*keys, value).agg(F.count("*").alias(name))
+    higher = with_preceding(checkpointed(counts), keys, [F.desc(value)], name, F.sum)
+    return Lookup(higher.withColumn(name, F.coalesce(name, F.lit(0)) + 1), [*keys, value]).attach(table)
 
 
 def top_per_group(table: DataFrame, keys: Sequence[str], k: int, *order: Column | str) -> DataFrame:

@@ -12,40 +12,45 @@ from pyspark.sql import functions as F
 
 from flatlens.frames import quoted
 
-# The two halves of a fingerprint, each a 64-bit hash with its own seed. Among a trillion rows that agree in every
-# kept column, the chance that any two different ones share both is about one in 10**15.
-FINGERPRINT = ("_fingerprint_0", "_fingerprint_1")
-
-_COLUMNS_PER_MASK = 63
+# The first 128 bits of a SHA-256, so that not even text written for the purpose makes two rows look alike.
+FINGERPRINT = "_fingerprint"
 
 
 def count_copies(table: DataFrame, keep: Collection[str] | None = None) -> DataFrame:
     """Each distinct row, or its columns in ``keep``, with its number of ``copies``."""
     counted = _comparable(table, keep).groupBy("row").agg(F.count("*").alias("copies"))
-    return counted.select("row.*", "copies").drop(*FINGERPRINT)
+    return counted.select("row.*", "copies").drop(FINGERPRINT)
 
 
 def drop_repeats(table: DataFrame, keep: Collection[str] | None = None) -> DataFrame:
     """Each distinct row, or its columns in ``keep``, once. Rows that share only an id are not repeats."""
-    return _comparable(table, keep).distinct().select("row.*").drop(*FINGERPRINT)
+    return _comparable(table, keep).distinct().select("row.*").drop(FINGERPRINT)
 
 
-def with_fingerprint(table: DataFrame) -> DataFrame:
-    """Append the ``FINGERPRINT`` columns of each whole row."""
-    return table.selectExpr("*", *_fingerprint(list(map(quoted, table.columns))))
+def with_fingerprint(table: DataFrame, of: Collection[str] | None = None) -> DataFrame:
+    """Append the ``FINGERPRINT`` of each whole row, or of some of its columns."""
+    return table.selectExpr("*", _fingerprint([column for column in table.dtypes if of is None or column[0] in of]))
 
 
 def _comparable(table: DataFrame, keep: Collection[str] | None) -> DataFrame:
     """Each row as one struct, which Spark hashes and compares faster than many separate keys."""
-    kept = [quoted(name) for name in table.columns if keep is None or name in keep]
-    others = [name for name in map(quoted, table.columns) if name not in kept]
-    return table.selectExpr(f"struct({', '.join(kept + _fingerprint(others))}) AS row")
-
-
-def _fingerprint(columns: list[str]) -> list[str]:
-    """SQL for the halves. Spark's hash skips nulls, so (1, null) would equal (null, 1) without a mask of them."""
-    if not columns:
-        return []
-    bits = [f"if({name} IS NULL, {1 << place % _COLUMNS_PER_MASK}L, 0L)" for place, name in enumerate(columns)]
-    masks = [" | ".join(bits[start : start + _COLUMNS_PER_MASK]) for start in range(0, len(bits), _COLUMNS_PER_MASK)]
-    return [f"xxhash64({seed}, {', '.join(masks + columns)}) AS {half}" for seed, half in enumerate(FINGERPRINT)]
+    fields = [quoted(name) for name in table.columns if keep is None or name in keep]
+    if others := [(name, data_type) for name, data_type in table.dtypes if quoted(name) not in fields]:
+        fields.append(_fingerprint(others))
+    return table.selectExpr(f"struct({', '.join(fields)}) AS row")
+
+
+def _fingerprint(columns: list[tuple[str, str]]) -> str:
+    spelt = ", ".join(f"coalesce({_spelling(quoted(name), data_type)}, '')" for name, data_type in columns)
+    return f"unhex(substr(sha2(concat_ws(',', {spelt}), 256), 1, 32)) AS {FINGERPRINT}"
+
+
+def _spelling(column: str, data_type: str) -> str:
+    """SQL for a value as text that is never empty and shows where it ends. Adding zero turns -0.0 into 0.0."""
+    if data_type in ("float", "double"):
+        return f"string({column} + 0D)"
+    if data_type.startswith(("array", "struct", "map")):
+        return f"to_json({column})"
+    if data_type.startswith(("string", "binary")):
+        return f"octet_length({column}) || ':' || string({column})"
+    return f"string({column})"

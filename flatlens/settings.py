@@ -4,6 +4,7 @@ from pyspark.sql import SparkSession
 
 MAX_TASK_VALUES = "spark.flatlens.maxTaskValues"
 MAX_BROADCAST_BYTES = "spark.flatlens.maxBroadcastBytes"
+MAX_BATCH_BYTES = "spark.flatlens.maxBatchBytes"
 
 
 def max_task_values(spark: SparkSession) -> int:
@@ -11,6 +12,16 @@ def max_task_values(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_TASK_VALUES, str(5_000_000)))
 
 
+def max_window_rows(spark: SparkSession) -> int:
+    """The most rows of one key that go through a window. Such a row costs a task about as much as ten bare values."""
+    return max_task_values(spark) // 10
+
+
 def max_broadcast_bytes(spark: SparkSession) -> int:
     """The largest measured size at which a lookup table is still broadcast."""
     return int(spark.conf.get(MAX_BROADCAST_BYTES, str(32 * 1024 * 1024)))
+
+
+def max_batch_bytes(spark: SparkSession) -> int:
+    """The most bytes of one source's files that a stream takes in a batch; a larger file comes alone."""
+    return int(spark.conf.get(MAX_BATCH_BYTES, str(64 * 1024**3)))

@@ -1,10 +1,11 @@
 """Drop the copies in a stream, however long after the first they arrive and however many there are."""
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from flatlens.frames import union_tagged
 from flatlens.operators.repeats import FINGERPRINT, with_fingerprint
@@ -16,23 +17,23 @@ def first_arrivals(streams: Mapping[str, DataFrame], keep: Sequence[str] | None
     The state holds each distinct row's fingerprint rather than the row. ``keep`` narrows what is shuffled and returned.
     """
     merged = union_tagged("dataset", {name: with_fingerprint(stream) for name, stream in streams.items()})
-    keys = ["dataset", *FINGERPRINT]
-    return first_per_key(merged if keep is None else merged.select(*keys, *keep), keys).drop(*FINGERPRINT)
+    keys = ["dataset", FINGERPRINT]
+    return first_per_key(merged if keep is None else merged.select(*keys, *keep), keys).drop(FINGERPRINT)
 
 
 def first_per_key(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row for each key, where rows with equal keys are copies of each other.
 
     Spark deduplicates a stream without a step before the shuffle, so a sender stuck on one row would flood a single
-    task. Each task therefore first drops the copies within every Arrow batch, of ten thousand rows by default.
+    task. Each task therefore first drops the copies within every Arrow batch, of ten thousand rows by default. Only
+    the keys go to Python for that, and one flag comes back.
     """
     keys = list(keys)
 
     # Nested so that it travels by value, and executors do not need this package.
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            numbered = pa.table(batch.select(keys)).append_column("_row", pa.array(np.arange(batch.num_rows)))
-            firsts = numbered.group_by(keys, use_threads=False).aggregate([("_row", "min")])
-            yield batch.take(firsts["_row_min"].combine_chunks())
+    def is_first(batch: pa.Array) -> pa.Array:
+        numbered = pa.Table.from_struct_array(batch).append_column("_row", pa.array(np.arange(len(batch))))
+        firsts = numbered.group_by(keys, use_threads=False).aggregate([("_row", "min")])
+        return pa.array(np.bincount(firsts["_row_min"].to_numpy(), minlength=len(batch)) > 0)
 
-    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(keys)
+    return stream.where(F.arrow_udf(is_first, "boolean").asNondeterministic()(F.struct(*keys))).dropDuplicates(keys)

@@ -17,6 +17,11 @@ LOOK_ALIKES = [
     ("1", None, 5, None, None, None),
     ("1", None, None, "ab", "c", None),
     ("1", None, None, "a", "bc", None),
+    ("1", None, None, "a,1:b", None, None),
+    ("1", None, None, "a", "b,", None),
+    # Made up for the test: two texts crafted to share their XXH64 hash.
+    ("1", None, None, "!!!~~~~!" + "x" * 24 + "!!!!~!~~" + "y" * 24, None, None),
+    ("1", None, None, '5#j^"SK"' + "x" * 24 + "!!!!81>g" + "y" * 24, None, None),
     ("1", None, None, "", None, None),
     ("1", None, None, None, "", None),
     ("1", None, None, "A ", None, None),
@@ -47,4 +52,4 @@ def test_narrow_cleaning_keeps_the_rows_of_whole_cleaning(spark, rough_dir, mark
     raw = read_source(spark, rough_dir, market.table)
     narrow = clean_listings(raw, market, ["okrug", "floor_ratio", "listing_year"])
     assert set(narrow.columns) == {"okrug", "floor_ratio", "listing_year", market.price, market.unit_price}
-    assert_same_rows(narrow.collect(), clean_listings(raw, market, read_once=True).select(narrow.columns).collect())
+    assert_same_rows(narrow.collect(), clean_listings(raw, market).select(narrow.columns).collect())
