@@ -108,8 +108,10 @@ def _narrow_down(numbers: DataFrame, homes: dict[tuple[str, int], _Bin]) -> dict
 
 def _split(numbers: DataFrame, bins: list[_Bin]) -> dict[_Bin, list[_Bin]]:
     """Cut bins into equal parts. A bin's two ends never share a part, so every pass makes progress."""
-    # One cell for each bin and row, so a column with several open bins is repeated.
-    cells = numbers.selectExpr(f"posexplode(array({', '.join(quoted(one.column) for one in bins)})) AS (place, amount)")
+    # Few rows lie in any open bin. Each of those gives a cell per bin, so a column with several is repeated.
+    ranges = (f"{quoted(one.column)} BETWEEN double('{one.low}') AND double('{one.high}')" for one in bins)
+    inside = numbers.where(" OR ".join(ranges))
+    cells = inside.selectExpr(f"posexplode(array({', '.join(quoted(one.column) for one in bins)})) AS (place, amount)")
     amount, place = F.col("amount"), F.col("place")
     low, high = F.lit([one.low for one in bins])[place], F.lit([one.high for one in bins])[place]
     part = F.floor((amount - low) / (high - low) * _PARTS)

@@ -9,9 +9,9 @@ from flatlens.frames import union_all
 from flatlens.functions.dates import year_month_from_parts, year_month_label
 from flatlens.functions.labels import INVESTMENT_SCORES
 from flatlens.functions.numbers import gross_yield
-from flatlens.markets import DISTRICT, MILLIONS, MONTH, NEW_BUILDS, RESALES, THOUSANDS, Unit
+from flatlens.markets import DISTRICT, MILLIONS, MONTH, NEW_BUILDS, RENTALS, RESALES, THOUSANDS, Market, Unit
 from flatlens.operators.ranking import top_ranked
-from flatlens.operators.statistics import Measures, mean_and_median, median, summarize
+from flatlens.operators.statistics import Measures, QuantileSearch, Summarizable, mean_and_median, median, summarize
 
 # The columns of the two listing-level tables, in published order.
 SALES_LISTING_COLUMNS = """
@@ -54,6 +54,14 @@ def rentals_listings(rentals: DataFrame) -> DataFrame:
     return with_listing_dates(rentals).select(*RENTAL_LISTING_COLUMNS)
 
 
+def searched(listings: DataFrame, market: Market, rows: int | None = None) -> QuantileSearch:
+    """A clean table with the medians of all five summaries below located together; those take it in its place."""
+    split = [] if market == RENTALS else ["market_type"]
+    within_market = [MONTH, ["rooms", "rooms_group"], ["distance_to_center_group"]]
+    groupings = [DISTRICT, ["okrug"], *([*split, *keys] for keys in within_market)]
+    return QuantileSearch(listings, groupings, [median(market.price), median(market.unit_price)], rows)
+
+
 def _sale_measures(**means: str) -> Measures:
     return {
         "sale_listings": F.count("*"),
@@ -103,7 +111,7 @@ def median_yields(sales: DataFrame, rentals: DataFrame, keys: Sequence[str], how
     return prices.join(rents, list(keys), how).withColumn("rental_yield_pct", _median_yield())
 
 
-def district_sales(sales: DataFrame) -> DataFrame:
+def district_sales(sales: Summarizable) -> DataFrame:
     """Sale prices, and the mean area, distance and mortgage rate, per district."""
     measures = _sale_measures(
         avg_sale_area="total_area", avg_sale_to_center_km="to_center_km", avg_mortgage_rate="mortgage_rate_at_listing"
@@ -111,39 +119,39 @@ def district_sales(sales: DataFrame) -> DataFrame:
     return with_display_unit(summarize(sales, DISTRICT, measures), "sale_price", MILLIONS)
 
 
-def district_rentals(rentals: DataFrame) -> DataFrame:
+def district_rentals(rentals: Summarizable) -> DataFrame:
     """Rents, and the mean area and distance, per district."""
     measures = _rent_measures(avg_rent_area="total_area", avg_rent_to_center_km="to_center_km")
     return with_display_unit(summarize(rentals, DISTRICT, measures), "monthly_rent", THOUSANDS)
 
 
-def sales_by(sales: DataFrame, keys: Sequence[str]) -> DataFrame:
+def sales_by(sales: Summarizable, keys: Sequence[str]) -> DataFrame:
     """Sale listings, their mean and median prices and their mean area per group."""
     return summarize(sales, keys, _sale_measures(avg_sale_area="total_area"))
 
 
-def rentals_by(rentals: DataFrame, keys: Sequence[str]) -> DataFrame:
+def rentals_by(rentals: Summarizable, keys: Sequence[str]) -> DataFrame:
     """Rental listings, their mean and median rents and their mean area per group."""
     return summarize(rentals, keys, _rent_measures(avg_rent_area="total_area"))
 
 
-def district_summary(sales: DataFrame, rentals: DataFrame) -> DataFrame:
+def district_summary(sales: Summarizable, rentals: Summarizable) -> DataFrame:
     """Prices beside rents for each district, with its gross yield and score, highest yield first."""
     return _ranked_areas(district_sales(sales), district_rentals(rentals), DISTRICT)
 
 
-def okrug_summary(sales: DataFrame, rentals: DataFrame) -> DataFrame:
+def okrug_summary(sales: Summarizable, rentals: Summarizable) -> DataFrame:
     """Prices, rents, yield and score for each okrug. Medians do not roll up, so it starts from the listings."""
     return _ranked_areas(sales_by(sales, ["okrug"]), rentals_by(rentals, ["okrug"]), ["okrug"])
 
 
-def room_summary(sales: DataFrame, rentals: DataFrame) -> DataFrame:
+def room_summary(sales: Summarizable, rentals: Summarizable) -> DataFrame:
     """Each sale market beside rents, by rooms. Rental figures repeat for each market, so do not add them up."""
     keys = ["rooms", "rooms_group"]
     return _side_by_side(sales_by(sales, ["market_type", *keys]), rentals_by(rentals, keys), keys)
 
 
-def distance_summary(sales: DataFrame, rentals: DataFrame) -> DataFrame:
+def distance_summary(sales: Summarizable, rentals: Summarizable) -> DataFrame:
     """Each sale market beside rents, by distance band. Rental figures repeat for each market here too."""
     keys = ["distance_to_center_group"]
     return _side_by_side(
@@ -155,7 +163,7 @@ def _with_month_label(months: DataFrame) -> DataFrame:
     return months.withColumn("year_month", year_month_from_parts(*map(F.col, MONTH)))
 
 
-def sales_by_month(sales: DataFrame) -> DataFrame:
+def sales_by_month(sales: Summarizable) -> DataFrame:
     """Sale prices, areas and mortgage rates per month and market."""
     measures = {
         "listings_count": F.count("*"),
@@ -167,7 +175,7 @@ def sales_by_month(sales: DataFrame) -> DataFrame:
     return _with_month_label(with_display_unit(summarize(sales, [*MONTH, "market_type"], measures), "price", MILLIONS))
 
 
-def rentals_by_month(rentals: DataFrame) -> DataFrame:
+def rentals_by_month(rentals: Summarizable) -> DataFrame:
     """Rents and areas per month."""
     measures = {
         "listings_count": F.count("*"),
@@ -178,7 +186,7 @@ def rentals_by_month(rentals: DataFrame) -> DataFrame:
     return _with_month_label(with_display_unit(summarize(rentals, MONTH, measures), "monthly_rent", THOUSANDS))
 
 
-def market_kpi(sales: DataFrame, rentals: DataFrame, districts: DataFrame) -> DataFrame:
+def market_kpi(sales: Summarizable, rentals: Summarizable, districts: DataFrame) -> DataFrame:
     """The thirteen headline figures as (metric, value). The yield is the unweighted mean over ``districts``."""
     sale_measures = {
         "secondary_listings": F.count_if(F.col("market_type") == RESALES.label),

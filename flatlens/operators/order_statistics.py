@@ -5,7 +5,7 @@ buckets show which of them hold a wanted rank, and only those are opened in the
 bucket is small enough for one task, its distinct values are counted and ranked.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
@@ -21,8 +21,8 @@ _RESOLUTIONS = (2**6, 2**20, 2**34)
 # The logarithm of any positive, finite double lies between these.
 _LOWEST_LOG, _HIGHEST_LOG = -746, 710
 
-# A row that goes through a window costs a task about as much as this many bare values.
-_VALUES_PER_WINDOW_ROW = 10
+# A whole group as a single bucket.
+_UNOPENED = ("0L AS bucket", "0L AS first_rank", "bigint(null) AS total")
 
 
 def ranked_values(values: DataFrame, keys: Sequence[str], wanted: Column, rows: int | None = None) -> DataFrame:
@@ -34,9 +34,9 @@ def ranked_values(values: DataFrame, keys: Sequence[str], wanted: Column, rows:
     The result has the keys, ``amount``, the ``first_rank`` and ``last_rank`` it holds, counted from 0, and the group's
     ``total`` weight. ``wanted`` is a condition on the last three: true if that span of ranks holds a wanted one.
     """
-    limit = settings.max_task_values(values.sparkSession) // _VALUES_PER_WINDOW_ROW
+    limit = settings.max_window_rows(values.sparkSession)
     largest = values.count() if rows is None else rows
-    candidates = values.selectExpr("*", "0L AS bucket", "0L AS first_rank", "bigint(null) AS total")
+    candidates = values.selectExpr("*", *_UNOPENED)
     for resolution in _RESOLUTIONS:
         if largest <= limit:
             break
@@ -45,6 +45,23 @@ def ranked_values(values: DataFrame, keys: Sequence[str], wanted: Column, rows:
         open_buckets = Lookup(kept, [*keys, "bucket"], match_nulls=True)
         largest = open_buckets.table.agg(F.max("distinct_at_most")).first()[0] or 0
         candidates = open_buckets.attach(values.withColumn("bucket", bucket), "inner")
+    return _wanted_values(candidates, keys, wanted)
+
+
+def ranked_in_buckets(
+    totals: DataFrame, keys: Sequence[str], wanted: Column, contents: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """As ``ranked_values``, where the ``weight`` of each group's ordered ``bucket`` is already known.
+
+    ``contents`` is given the keys and buckets that hold a wanted rank, and returns at least their weighted amounts.
+    """
+    whole = totals.selectExpr(*keys, "bucket AS amount", "weight").selectExpr("*", *_UNOPENED)
+    kept = _wanted_parts(whole, keys, F.col("amount"), wanted).withColumnRenamed("part", "bucket")
+    open_buckets = Lookup(kept, [*keys, "bucket"], match_nulls=True)
+    return _wanted_values(open_buckets.attach(contents(open_buckets.table), "inner"), keys, wanted)
+
+
+def _wanted_values(candidates: DataFrame, keys: Sequence[str], wanted: Column) -> DataFrame:
     found = _wanted_parts(candidates, keys, F.col("amount"), wanted)
     return found.select(*keys, F.col("part").alias("amount"), "first_rank", "last_rank", "total")
 

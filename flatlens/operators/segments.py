@@ -24,8 +24,9 @@ def slicer_totals(sales: DataFrame, slicers: Sequence[str] = SLICERS) -> DataFra
     measures, keys = ["price_rub", "price_per_sqm"], [*slicers, "measure"]
     amounts = sales.unpivot(list(slicers), measures, "measure", "amount")
     counts = staged(amounts.groupBy(*keys, F.expr("double(amount) AS amount")).agg(F.count("*").alias("weight")))
-    sums = _in_every_slice(counts.groupBy(*keys).agg(F.expr("sum(amount * weight) AS worth")), slicers)
-    medians = weighted_quantiles(_in_every_slice(counts, slicers), keys, {"middle": 0.5})
+    sliced = staged(_in_every_slice(counts, slicers).groupBy(*keys, "amount").agg(F.sum("weight").alias("weight")))
+    sums = sliced.groupBy(*keys).agg(F.expr("sum(amount * weight) AS worth"))
+    medians = weighted_quantiles(sliced, keys, {"middle": 0.5})
     figures = ["max(total) AS listings_count"]
     for name in measures:
         figures.append(f"sum(worth) FILTER (WHERE measure = '{name}') / max(total) AS avg_{name}")

@@ -5,7 +5,7 @@ does not fit. Here a group is gathered only if the whole input is counted and fo
 located by ``order_statistics``. Those of a whole table come from ``distributions``. All ways give the same bits.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from flatlens import settings
 from flatlens.frames import quoted, union_all
 from flatlens.operators.distributions import describe_columns
-from flatlens.operators.order_statistics import exact_fraction, ranked_values
+from flatlens.operators.order_statistics import exact_fraction, ranked_in_buckets, ranked_values
+from flatlens.sources.scratch import checkpointed
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
@@ -43,32 +44,86 @@ def mean_and_median(column: str, name: str | None = None) -> dict[str, Column |
     return {f"avg_{name or column}": F.avg(column), f"median_{name or column}": median(column)}
 
 
-def summarize(table: DataFrame, keys: Sequence[str], measures: Measures) -> DataFrame:
+class QuantileSearch:
+    """A table whose quantiles are located for several groupings at once, all in the same few passes.
+
+    ``summarize`` takes it in place of the table, for any of those groupings and quantiles.
+    """
+
+    def __init__(
+        self,
+        table: DataFrame,
+        groupings: Sequence[Sequence[str]],
+        quantiles: Sequence[Quantile],
+        rows: int | None = None,
+    ):
+        self.table = table
+        self._groupings, self._quantiles = [set(keys) for keys in groupings], set(quantiles)
+        self._columns = list(dict.fromkeys(quantile.column for quantile in quantiles))
+        values = len(self._columns) and len(self._columns) * (table.count() if rows is None else rows)
+        self.is_small = values <= settings.max_task_values(table.sparkSession)
+        self._found = None if self.is_small else checkpointed(self._search(values))
+
+    def located(self, keys: Sequence[str], quantiles: Mapping[str, Quantile]) -> DataFrame:
+        """The named quantiles of each group of a table that is not small."""
+        if set(keys) not in self._groupings or not self._quantiles.issuperset(quantiles.values()):
+            raise ValueError(f"The search did not cover {', '.join(quantiles)} by {', '.join(keys)}.")
+        picks = [
+            F.expr(_picked(quantile.fraction, f"_column = {self._columns.index(quantile.column)}")).alias(name)
+            for name, quantile in quantiles.items()
+        ]
+        return self._found.where(F.col("_grouping") == self._groupings.index(set(keys))).groupBy(*keys).agg(*picks)
+
+    def _search(self, values: int) -> DataFrame:
+        keys, copies = sorted(set().union(*self._groupings)), []
+        for number, own in enumerate(self._groupings):
+            has_keys = " AND ".join(f"{quoted(key)} IS NOT NULL" for key in own)
+            copies += [f"if({has_keys}, {number}, null)", *(quoted(key) if key in own else "null" for key in keys)]
+        stack = f"stack({len(self._groupings)}, {', '.join(copies)}) AS (_grouping, {', '.join(map(quoted, keys))})"
+        amounts = ", ".join(f"double({quoted(column)})" for column in self._columns)
+        cells = self.table.selectExpr(stack, f"array({amounts}) AS _amounts").select(
+            "_grouping", *keys, F.posexplode("_amounts").alias("_column", "amount"), F.expr("1L AS weight")
+        )
+        wanted = _holds_any([quantile.fraction for quantile in self._quantiles])
+        filled = cells.where("_grouping IS NOT NULL AND amount IS NOT NULL")
+        return ranked_values(filled, ["_grouping", *keys, "_column"], wanted, values)
+
+
+Summarizable = DataFrame | QuantileSearch
+
+
+def summarize(table: Summarizable, keys: Sequence[str], measures: Measures) -> DataFrame:
     """One row per group with the named measures, each an ordinary aggregate or a ``Quantile``.
 
     Rows with a null key belong to no group. Without keys there is always exactly one row. Quantiles take several
     passes over a few columns, so stage an input that is costly to compute.
     """
+    search, table = (table, table.table) if isinstance(table, QuantileSearch) else (None, table)
     quantiles = {name: measure for name, measure in measures.items() if isinstance(measure, Quantile)}
     aggregates = [measure.alias(name) for name, measure in measures.items() if name not in quantiles]
     columns = list(dict.fromkeys(quantile.column for quantile in quantiles.values()))
     if not keys:
         return table.agg(F.count("*"), *aggregates).withColumns(_overall(table, quantiles, columns)).select(*measures)
-    values = table.count() * len(columns) if columns else 0
-    grouped = table.dropna(subset=list(keys))
-    if values <= settings.max_task_values(table.sparkSession):
+    search, grouped = search or QuantileSearch(table, [keys], list(quantiles.values())), table.dropna(subset=list(keys))
+    if search.is_small or not quantiles:
         return _by_sorting(grouped, keys, aggregates, quantiles, columns).select(*keys, *measures)
-    ordinary = grouped.groupBy(*keys).agg(F.count("*"), *aggregates)
-    located = _by_rank(grouped, keys, quantiles, columns, values)
-    return union_all([ordinary, located]).groupBy(*keys).agg(*(F.max(name).alias(name) for name in measures))
+    both = union_all([grouped.groupBy(*keys).agg(F.count("*"), *aggregates), search.located(keys, quantiles)])
+    return both.groupBy(*keys).agg(*(F.max(name).alias(name) for name in measures))
 
 
-def weighted_quantiles(values: DataFrame, keys: Sequence[str], fractions: Mapping[str, float]) -> DataFrame:
+def weighted_quantiles(
+    values: DataFrame,
+    keys: Sequence[str],
+    fractions: Mapping[str, float],
+    contents: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
     """Each group's ``total`` weight and named quantiles, from rows that count (``weight``) a double ``amount``.
 
-    Null keys form groups like any other.
+    Null keys form groups like any other. With ``contents``, the rows count a whole ``bucket`` of amounts each, and only
+    the buckets that hold a quantile are opened, as ``ranked_in_buckets`` describes.
     """
-    found = _values_around(values, keys, list(fractions.values()))
+    wanted = _holds_any(list(fractions.values()))
+    found = ranked_in_buckets(values, keys, wanted, contents) if contents else ranked_values(values, keys, wanted)
     picks = [F.expr(_picked(fraction)).alias(name) for name, fraction in fractions.items()]
     return found.groupBy(*keys).agg(F.max("total").alias("total"), *picks)
 
@@ -97,28 +152,10 @@ def _by_sorting(
     return table.groupBy(*keys).agg(*aggregates, *gathered).withColumns(picks)
 
 
-def _by_rank(
-    table: DataFrame, keys: Sequence[str], quantiles: dict[str, Quantile], columns: list[str], rows: int
-) -> DataFrame:
-    """The quantiles alone, for an input of any size. All columns share the same passes."""
-    stacked = ", ".join(f"double({quoted(column)})" for column in columns)
-    values = table.select(*keys, F.expr(f"posexplode(array({stacked})) AS (_column, amount)"), F.expr("1L AS weight"))
-    fractions = [quantile.fraction for quantile in quantiles.values()]
-    found = _values_around(values.where("amount IS NOT NULL"), [*keys, "_column"], fractions, rows)
-    picks = [
-        F.expr(_picked(quantile.fraction, f"_column = {columns.index(quantile.column)}")).alias(name)
-        for name, quantile in quantiles.items()
-    ]
-    return found.groupBy(*keys).agg(*picks)
-
-
-def _values_around(
-    values: DataFrame, keys: Sequence[str], fractions: Sequence[float], rows: int | None = None
-) -> DataFrame:
-    """The one or two values on either side of each quantile's position."""
-    positions = [_position(fraction, "total") for fraction in dict.fromkeys(fractions)]
-    wanted = " OR ".join(f"(first_rank <= {above} AND last_rank >= {below})" for below, above, _ in positions)
-    return ranked_values(values, keys, F.expr(wanted), rows)
+def _holds_any(fractions: Sequence[float]) -> Column:
+    """Whether a span of ranks holds one of the values on either side of a quantile's position."""
+    positions = [_position(fraction, "total") for fraction in sorted(set(fractions))]
+    return F.expr(" OR ".join(f"(first_rank <= {above} AND last_rank >= {below})" for below, above, _ in positions))
 
 
 def _picked(fraction: float, among: str = "true") -> str:

@@ -10,8 +10,8 @@ from flatlens.operators import distributions
 from flatlens.operators.distributions import Distribution, describe_column, describe_columns
 from flatlens.operators.histograms import histogram
 from flatlens.operators.order_statistics import ranked_values
-from flatlens.operators.ranking import sample_rows, top_per_group
-from flatlens.operators.statistics import Quantile, median, summarize, weighted_quantiles
+from flatlens.operators.ranking import sample_rows, top_per_group, top_ranked, with_descending_rank
+from flatlens.operators.statistics import Quantile, QuantileSearch, median, summarize, weighted_quantiles
 from tests.building import NAN, session_settings
 from tests.comparing import assert_same_rows, column, physical_plan
 
@@ -139,3 +139,25 @@ def test_top_per_group_limits_groups_before_the_shuffle(spark):
     top = top_per_group(spark.range(100).selectExpr("id", "nullif(id % 3, 2) AS key"), ["key"], 2, F.desc("id"))
     assert_same_rows(top.collect(), [(99, 0, 1), (96, 0, 2), (97, 1, 1), (94, 1, 2)])
     assert "row_number(), 2, Partial" in physical_plan(top)
+
+
+def test_ranks_have_no_gaps_when_spark_drops_the_limit(spark):
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        ranked = top_ranked(spark.range(8, numPartitions=4), 10, F.desc("id"))
+        assert [tuple(row) for row in ranked.collect()] == [(rank, 8 - rank) for rank in range(1, 9)]
+
+
+def test_ranks_run_on_through_a_group_that_spans_many_tasks(spark, either_plan):
+    table = spark.range(500).selectExpr("id", "nullif(greatest(id % 9, 6), 8) AS key", "nullif(id % 97, 5) AS value")
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        found = with_descending_rank(table, ["key"], "value", "rank").toPandas()
+    expected = found.groupby("key")["value"].rank(method="min", ascending=False)
+    assert np.array_equal(found["rank"], expected, equal_nan=True)
+
+
+def test_one_search_serves_several_groupings(spark, either_plan):
+    table = spark.range(400).selectExpr("nullif(id % 3, 2) AS a", "string(id % 5) AS b", "double(id * id % 89) AS x")
+    search, rows = QuantileSearch(table, [["a"], ["a", "b"], ["b"]], [median("x")]), table.toPandas()
+    for keys in (["a"], ["b", "a"], ["b"]):
+        found = summarize(search, keys, {"rows": F.count("*"), "middle": median("x")}).orderBy(keys)
+        assert column(found, "middle") == rows.groupby(keys)["x"].median().tolist()
