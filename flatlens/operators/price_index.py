@@ -1,17 +1,18 @@
 """A monthly price index that changes in the mix of flats on offer do not move.
 
 It fits ``ln(price per square metre) = month effect + segment effect`` by least squares. Solving for the segment
-effects first leaves one equation per month, and the terms of those equations are sums over segments. Spark computes
-the sums, however many segments there are; the small system is then solved exactly.
+effects first leaves one equation per month. Conjugate gradients solves those without ever forming their matrix: each
+step is one pass over the occupied (segment, month) cells. Its vectors have an entry per month, which four-digit years
+bound at 119,988.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from flatlens import settings
 from flatlens.frames import small_table
 from flatlens.functions.dates import year_month_label
 from flatlens.markets import DISTRICT
@@ -20,67 +21,71 @@ from flatlens.sources.scratch import checkpointed
 
 SEGMENT = ("market_type", *DISTRICT, "rooms")
 
-# Two centuries. The system takes eight bytes for each pair of months.
-MAX_MONTHS = 2400
+# The solver stops when no month's mean residual, in logarithms, is further from zero than this.
+_TOLERANCE = 1e-13
+
+# Given a value per month, the sum over each month's listings of their segment's mean value.
+_Smoother = Callable[[np.ndarray], np.ndarray]
 
 
 def mix_adjusted_index(sales: DataFrame) -> DataFrame:
     """Listings and price index per month, 100 in the earliest; null for a month that no segment chain links to it."""
     priced = sales.select(*SEGMENT, year_month_label(F.col("date_posted")).alias("year_month"), "price_per_sqm")
     cells = summarize(
-        priced, [*SEGMENT, "year_month"], {"listings": F.count("*"), "logs": F.sum(F.ln("price_per_sqm"))}
+        priced, [*SEGMENT, "year_month"], {"listings": F.count("*"), "level": F.avg(F.ln("price_per_sqm"))}
     )
-    segment = Window.partitionBy(*SEGMENT)
-    segment_mean = F.sum("logs").over(segment) / F.sum("listings").over(segment)
-    cells = checkpointed(cells.withColumn("excess", F.col("logs") - F.col("listings") * segment_mean))
+    cells = checkpointed(cells.withColumn("excess", F.col("listings") * (F.col("level") - _segment_mean("level"))))
 
     totals = cells.groupBy("year_month").agg(F.sum("listings").alias("listings_count"), F.sum("excess").alias("excess"))
-    months = totals.orderBy("year_month").take(MAX_MONTHS + 1)
-    if len(months) > MAX_MONTHS:
-        raise ValueError(f"The sales fall in more than {MAX_MONTHS} different months; check their dates.")
-    labels = [month.year_month for month in months]
-    effects = _month_effects(_overlaps(cells, labels), np.array([month.excess for month in months]))
+    months = totals.toArrow().sort_by("year_month")
+    labels = months["year_month"].to_pylist()
+    effects = _month_effects(_smoother(cells, labels), months["listings_count"].to_numpy(), months["excess"].to_numpy())
     levels = [None if np.isnan(effect) else 100 * float(np.exp(effect)) for effect in effects]
     index = small_table(sales.sparkSession, zip(labels, levels), "year_month string, price_index double")
     return totals.drop("excess").join(F.broadcast(index), "year_month")
 
 
-def _overlaps(cells: DataFrame, labels: list[str]) -> np.ndarray:
-    """How strongly each two months are tied: over all segments, the product of their listings over the segment's."""
-    size = len(labels)
-    places = small_table(cells.sparkSession, zip(labels, range(size)), "year_month string, place int")
-    segments = (
-        cells.join(F.broadcast(places), "year_month")
-        .groupBy(*SEGMENT)
-        .agg(F.collect_list(F.struct("place", "listings")).alias("months"))
-        .select("months")
-    )
+def _segment_mean(value: str) -> Column:
+    segment = Window.partitionBy(*SEGMENT)
+    return F.sum(F.col("listings") * F.col(value)).over(segment) / F.sum("listings").over(segment)
+
+
+def _smoother(cells: DataFrame, labels: list[str]) -> _Smoother:
+    """A pass over the cells: in Spark or, if they are counted and found few, over a copy of them at hand."""
+    spark = cells.sparkSession
 
-    # Nested so that it travels by value, and executors do not need this package.
-    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((size, size))
-        for batch in batches:
-            rows, entries = batch["months"].value_parent_indices(), batch["months"].flatten()
-            listings = np.zeros((batch.num_rows, size))
-            listings[rows.to_numpy(), entries.field("place").to_numpy()] = entries.field("listings").to_numpy()
-            total += listings.T @ (listings / listings.sum(axis=1, keepdims=True))
-        filled = np.flatnonzero(total)
-        yield pa.record_batch({"entry": filled, "overlap": total.flat[filled]})
-
-    sums = segments.mapInArrow(partial_sums, "entry long, overlap double").groupBy("entry").sum("overlap").toArrow()
-    overlaps = np.zeros((size, size))
-    overlaps.flat[sums.column(0).to_numpy()] = sums.column(1).to_numpy()
-    return overlaps
-
-
-def _month_effects(overlaps: np.ndarray, excess: np.ndarray) -> np.ndarray:
-    """Solve for the months linked to the first, whose own effect is 0. The others stay NaN."""
+    def in_spark(values: np.ndarray) -> np.ndarray:
+        given = small_table(spark, zip(labels, values.tolist()), "year_month string, value double")
+        means = cells.join(F.broadcast(given), "year_month").withColumn("mean", _segment_mean("value"))
+        sums = means.groupBy("year_month").agg(F.expr("sum(listings * mean)"))
+        return sums.toArrow().sort_by("year_month")[1].to_numpy()
+
+    if cells.count() > settings.max_window_rows(spark):
+        return in_spark
+    segments, months, listings = cells.select(F.to_json(F.struct(*SEGMENT)), "year_month", "listings").toArrow().columns
+    segment = segments.combine_chunks().dictionary_encode().indices.to_numpy()
+    month, weight = np.searchsorted(np.array(labels, object), months.to_numpy()), listings.to_numpy()
+    share = weight / np.bincount(segment, weight)[segment]
+    return lambda values: np.bincount(month, weight * np.bincount(segment, share * values[month])[segment])
+
+
+def _month_effects(smooth: _Smoother, listings: np.ndarray, excess: np.ndarray) -> np.ndarray:
+    """Solve ``listings * effects - smooth(effects) = excess`` for the months linked to the first, whose effect is 0."""
     linked = frontier = np.arange(len(excess)) == 0
-    while frontier.any():
-        frontier = overlaps[frontier].any(axis=0) & ~linked
+    while frontier.any() and not linked.all():
+        frontier = (smooth(frontier.astype(float)) > 0) & ~linked
         linked = linked | frontier
-    free = np.flatnonzero(linked)[1:]
-    equations = np.diag(overlaps.sum(axis=1)) - overlaps
-    effects = np.where(linked, 0.0, np.nan)
-    effects[free] = np.linalg.solve(equations[np.ix_(free, free)], excess[free])
-    return effects
+
+    def balanced(residual: np.ndarray) -> np.ndarray:
+        # Residuals add up to zero but for rounding, and no step could remove that remainder.
+        return linked * (residual - listings * (residual @ linked) / max(listings @ linked, 1))
+
+    effects, residual = np.zeros(len(excess)), balanced(excess)
+    direction, previous = np.zeros(len(excess)), 1.0
+    while (np.abs(residual) > _TOLERANCE * listings).any():
+        size = residual @ (residual / listings)
+        direction, previous = residual / listings + size / previous * direction, size
+        response = listings * direction - smooth(direction)
+        step = size / (direction @ response)
+        effects, residual = effects + step * direction, balanced(residual - step * response)
+    return np.where(linked, effects - effects[:1], np.nan)

@@ -2,14 +2,16 @@ from datetime import date, timedelta
 
 import numpy as np
 import pandas as pd
+import pytest
 
+from flatlens import settings
 from flatlens.frames import small_table
 from flatlens.operators.intervals import yield_intervals
 from flatlens.operators.metro import nearest_station
 from flatlens.operators.price_index import mix_adjusted_index
 from flatlens.plans import analyses
 from flatlens.plans.sql import definitions
-from tests.building import write_sources
+from tests.building import session_settings, write_sources
 from tests.comparing import assert_same_rows, run_sql
 
 LISTING = "id string, lat double, lon double, metro_station string"
@@ -122,3 +124,17 @@ def test_price_index_follows_chains_and_ignores_the_mix(spark):
     )
     expected = [("2024-01", 1, 100.0), ("2024-02", 3, 110.0), ("2024-03", 1, 121.0), ("2024-04", 1, None)]
     assert_same_rows(mix_adjusted_index(sales).collect(), expected)
+
+
+@pytest.mark.parametrize(("segment", "limit"), [("(month + turn) div 2", 5_000_000), ("(month + turn) % 3", 20)])
+def test_index_over_thousands_of_months(spark, segment, limit):
+    months = spark.range(5000).selectExpr("id div 2 AS month", "id % 2 AS turn").selectExpr("*", f"{segment} AS rooms")
+    sales = months.selectExpr(
+        *(f"'one' AS {name}" for name in ("market_type", "okrug", "district")),
+        "rooms",
+        "add_months(date '1800-01-01', int(month)) AS date_posted",
+        "(100 + month) * (1 + rooms % 7) AS price_per_sqm",
+    )
+    with session_settings(spark, {settings.MAX_TASK_VALUES: limit}):
+        index = [row.price_index for row in sorted(mix_adjusted_index(sales).collect())]
+    assert index == pytest.approx(list(range(100, 2600)), rel=1e-8)
