@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 MISSING_TOKENS = ("", "NA", "N/A", "NaN", "nan", "null", "NULL", "None")
 
 # The quantifiers are possessive, so matching takes linear time and no stack however long a field is.
-_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
+_QUOTED_TEXT = r'(?:[^"]++|"")*+'
+_FIELD = rf'(?:"{_QUOTED_TEXT}"|[^",]*+)'
 _INTEGER = r"\A-?[0-9]++\z"
 _NUMBER = r"\A-?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 _BOOLEAN = r"(?i)\A(?:true|false)\z"
@@ -29,6 +30,21 @@ def split_fields(line: Column) -> Column:
     return F.when(~line.contains('"'), F.split(line, ",")).when(well_formed, F.transform(fields, _unquote))
 
 
+def leaves_field_open(line: Column) -> Column:
+    """Whether a line can be the first of a record, ending inside a quoted field."""
+    return line.rlike(rf'\A(?:{_FIELD},)*+"{_QUOTED_TEXT}\z')
+
+
+def closes_field(line: Column) -> Column:
+    """Whether a line can be the last of a record, starting inside a quoted field."""
+    return line.rlike(rf'\A{_QUOTED_TEXT}"(?:,{_FIELD})*+\z')
+
+
+def shape_fault(fields: Column, width: Column) -> Column:
+    """Why the result of ``split_fields`` is not a record of the given width; null if it is one."""
+    return F.when(fields.isNull(), "bad_quotes").when(F.size(fields) != width, "wrong_field_count")
+
+
 def _unquote(field: Column) -> Column:
     inner = F.substring(field, 2, F.length(field) - 2)
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)

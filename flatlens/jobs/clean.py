@@ -4,28 +4,39 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flatlens.concurrency import map_concurrently
 from flatlens.jobs.manifests import cleaning_report
-from flatlens.markets import NEW_BUILDS, RENTALS, RESALES
+from flatlens.markets import CLEAN_TABLES, NEW_BUILDS, RENTALS, RESALES
 from flatlens.operators.cleaning import clean_district_index, clean_listings, combine_sales
-from flatlens.sources.raw import read_sources
+from flatlens.sources.raw import read_sources, sources_digest
 from flatlens.sources.scratch import scratch_scope
-from flatlens.sources.warehouse import Warehouse
+from flatlens.sources.warehouse import TableSize, Warehouse
+
+
+def origin_of(spark: SparkSession, input_dir: str, table: str) -> str | None:
+    """What the receipt of a clean listing table says if it was built from the folder's sources as they are now."""
+    markets = CLEAN_TABLES.get(table)
+    return markets and sources_digest(spark, input_dir, [market.table for market in markets])
 
 
 def clean_layer_build(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the cleaned listings, combined sales, district index and station register, and report their sizes."""
-    raw = read_sources(spark, input_dir)
-    builders = {
-        "secondary_clean": lambda: clean_listings(raw[RESALES.table], RESALES, read_once=True),
-        "rentals_clean": lambda: clean_listings(raw[RENTALS.table], RENTALS, read_once=True),
-        "new_builds_clean": lambda: clean_listings(raw[NEW_BUILDS.table], NEW_BUILDS, read_once=True),
-        "district_monthly_clean": lambda: clean_district_index(raw["district_prices_monthly"]),
-        "metro_stations_clean": raw["metro_stations"].distinct,
-    }
     warehouse = Warehouse(spark, output_dir)
     clean = warehouse.clean
+
+    def store(name: str, table: DataFrame) -> TableSize:
+        return clean.write(name, table, origins.get(name))
+
     with scratch_scope(spark):
-        sizes = map_concurrently(spark, lambda name: clean.write(name, builders[name]()), builders)
+        origins = map_concurrently(spark, lambda name: origin_of(spark, input_dir, name), CLEAN_TABLES)
+        raw = read_sources(spark, input_dir, quarantine=warehouse.quarantine.write)
+        builders = {
+            "secondary_clean": lambda: clean_listings(raw[RESALES.table], RESALES),
+            "rentals_clean": lambda: clean_listings(raw[RENTALS.table], RENTALS),
+            "new_builds_clean": lambda: clean_listings(raw[NEW_BUILDS.table], NEW_BUILDS),
+            "district_monthly_clean": lambda: clean_district_index(raw["district_prices_monthly"]),
+            "metro_stations_clean": raw["metro_stations"].distinct,
+        }
+        sizes = map_concurrently(spark, lambda name: store(name, builders[name]()), builders)
     sales = combine_sales(clean.read("secondary_clean"), clean.read("new_builds_clean"))
-    sizes["sales_clean"] = clean.write("sales_clean", sales)
+    sizes["sales_clean"] = store("sales_clean", sales)
     del sizes["metro_stations_clean"]
     return warehouse.reports.store("cleaning_report", cleaning_report(spark, sizes))

@@ -1,24 +1,31 @@
-"""Load CSV deliveries of listings strictly, line by line, into typed tables that the other jobs can read."""
+"""Load CSV deliveries strictly, line by line, into typed tables."""
+
+import hashlib
+import re
+from collections import defaultdict
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flatlens.frames import union_tagged
+from flatlens.frames import small_table, union_tagged
 from flatlens.markets import MARKETS
 from flatlens.operators import csv_lines
 from flatlens.sources import files
+from flatlens.sources.csv_records import read_records
 from flatlens.sources.raw import find_source, read_source
 from flatlens.sources.scratch import scratch_scope, staged
 from flatlens.sources.warehouse import Warehouse
 
+LISTING_SOURCES = tuple(market.table for market in MARKETS)
 _LINES = "listing_csv_lines"
 
 
-def read_lines(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The folder's table of unparsed lines or, if it has none, the lines of its listing CSV files."""
-    paths = {market.table: files.join(input_dir, f"{market.table}.csv") for market in MARKETS}
-    delivered = {name: path for name, path in paths.items() if files.exists(spark, path)}
+def read_lines(spark: SparkSession, input_dir: str, only: Sequence[str] | None = None) -> DataFrame:
+    """The folder's table of unparsed lines or else the records of each ``DATASET.csv``, or of ``only`` some."""
+    names = [found[1] for name in files.names_in(spark, input_dir) if (found := re.fullmatch(r"([^._].*)\.csv", name))]
+    delivered = {name: files.join(input_dir, f"{name}.csv") for name in sorted(names) if only is None or name in only}
     if delivered and not find_source(spark, input_dir, _LINES):
-        return csv_lines.number_lines(spark, delivered)
+        return read_records(spark, delivered).drop("is_header")
     return read_source(spark, input_dir, _LINES)
 
 
@@ -26,9 +33,36 @@ def csv_listing_ingest(spark: SparkSession, input_dir: str, output_dir: str | No
     """Write the three typed listing tables and quarantine malformed lines; return each loaded line's main fields."""
     warehouse = Warehouse(spark, output_dir)
     with scratch_scope(spark):
-        checked = staged(csv_lines.check_lines(read_lines(spark, input_dir)))
+        checked = staged(csv_lines.check_lines(read_lines(spark, input_dir, LISTING_SOURCES)))
         warehouse.raw.write_all({market.table: csv_lines.typed_rows(checked, market.table) for market in MARKETS})
         warehouse.quarantine.write("malformed_lines", csv_lines.malformed_lines(checked))
     loaded = {one.table: warehouse.raw.read(one.table).withColumnRenamed(one.price, "amount_rub") for one in MARKETS}
     fields = "id date_posted district metro_station complex_name total_area floor furnished amount_rub".split()
     return union_tagged("dataset", loaded).select("line_id", "dataset", *fields)
+
+
+def csv_inferred_scan(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load CSV sources that have no declared schema into one typed table each; return all their values.
+
+    The header names the columns, and each gets the narrowest type that all its values fit, so none is lost to its type.
+    Lines that do not match their header are quarantined.
+    """
+    warehouse, schemas = Warehouse(spark, output_dir), defaultdict(list)
+    with scratch_scope(spark):
+        lines = read_lines(spark, input_dir)
+        for column in sorted(csv_lines.infer_schema(lines).collect()):
+            schemas[column.dataset].append(column)
+        checked = staged(csv_lines.check_widths(lines, {name: len(columns) for name, columns in schemas.items()}))
+        tables = {_table_name(name): csv_lines.inferred_rows(checked, name, schemas[name]) for name in schemas}
+        warehouse.inferred.write_all(tables)
+        warehouse.quarantine.write("unloaded_lines", csv_lines.malformed_lines(checked))
+    values = {name: csv_lines.cells(warehouse.inferred.read(_table_name(name)), schemas[name]) for name in schemas}
+    return union_tagged("dataset", values or {"": small_table(spark, [], csv_lines.CELL_COLUMNS)})
+
+
+def _table_name(dataset: str) -> str:
+    """The dataset's name if it is safe in a path, and otherwise a safe name that no other dataset gets."""
+    if re.fullmatch("[a-z0-9][a-z0-9_]{0,99}", dataset):
+        return dataset
+    words = "_".join(re.findall("[a-z0-9]+", dataset.lower()))[:60] or "table"
+    return f"{words}-{hashlib.sha256(dataset.encode()).hexdigest()[:16]}"

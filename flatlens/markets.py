@@ -33,6 +33,14 @@ NEW_BUILDS = Market("new_builds", "New Builds", "price_rub", "price_per_sqm", MI
 MARKETS = (RESALES, RENTALS, NEW_BUILDS)
 SALE_MARKETS = (RESALES, NEW_BUILDS)
 
+# The listing tables of the cleaned layer, and the markets that each holds.
+CLEAN_TABLES = {
+    "secondary_clean": (RESALES,),
+    "rentals_clean": (RENTALS,),
+    "new_builds_clean": (NEW_BUILDS,),
+    "sales_clean": SALE_MARKETS,
+}
+
 # An okrug is a group of districts. District names repeat across okrugs, so it takes both to name a district.
 DISTRICT = ("okrug", "district")
 MONTH = ("listing_year", "listing_month")

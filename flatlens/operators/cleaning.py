@@ -87,11 +87,7 @@ def market_bounds(raw: DataFrame, market: Market, fractions: tuple[float, float]
 
 
 def clean_listings(
-    raw: DataFrame,
-    market: Market,
-    columns: Collection[str] | None = None,
-    trim: tuple[float, float] = TRIM,
-    read_once: bool = False,
+    raw: DataFrame, market: Market, columns: Collection[str] | None = None, trim: tuple[float, float] = TRIM
 ) -> DataFrame:
     """One market's clean listings with their derived columns.
 
@@ -99,16 +95,11 @@ def clean_listings(
     square metre.
 
     Finding repeats shuffles every valid row, so its result is staged: the passes that find the outlier bounds, and
-    all later ones, read Parquet rather than shuffle again. A caller that will ``read_once``, say to store the listings
-    itself, is spared that copy. The bounds then come from a pass of their own, which shuffles prices alone.
+    all later ones, read Parquet rather than shuffle again.
     """
     wanted = None if columns is None else {market.price, market.unit_price, *columns}
     inputs = wanted and wanted | feature_inputs(market, wanted)
-    valid = valid_listings(raw, market)
-    if read_once:
-        kept = drop_repeats(valid.where(market_bounds(raw, market, trim).hold()), inputs)
-    else:
-        kept = trim_outliers(staged(drop_repeats(valid, inputs)), market.price, trim)
+    kept = trim_outliers(staged(drop_repeats(valid_listings(raw, market), inputs)), market.price, trim)
     listings = add_features(kept, market, wanted)
     return listings.drop(*inputs - wanted) if wanted else listings
 

@@ -3,37 +3,24 @@
 A table of lines has ``line_id``, ``dataset``, ``file_name``, ``line_no`` (1 is the header) and ``line_text``.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from flatlens.frames import union_tagged
-from flatlens.functions.csv_fields import MISSING_TOKENS, fits_type, missing_to_null, split_fields
+from flatlens.frames import distinct_names, small_table, sql_text
+from flatlens.functions.csv_fields import MISSING_TOKENS, fits_type, missing_to_null, shape_fault, split_fields
 from flatlens.markets import MARKETS
 from flatlens.operators.joins import Lookup
 from flatlens.sources.schemas import SOURCE_COLUMNS
-from flatlens.sources.scratch import staged
 
 # The types that a value can fit, narrowest first, by the name under which inference counts them.
 _VALUE_KINDS = {"integer": "bigint", "decimal": "double", "boolean": "boolean"}
+_TYPES = (*_VALUE_KINDS.values(), "string")
 
-
-def number_lines(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
-    """The table of lines for the CSV files at each dataset's path.
-
-    Large files are read in blocks by many tasks. Each block numbers its own lines, and the block sizes give the
-    offsets, so no file is sorted or read by a single task.
-    """
-    located = ("_metadata.file_path AS file_name", "_metadata.file_block_start AS block", "value AS line_text")
-    text = union_tagged("dataset", {name: spark.read.text(path).selectExpr(*located) for name, path in paths.items()})
-    lines = staged(text.withColumn("line_id", F.monotonically_increasing_id()))
-    keys = ["dataset", "file_name", "block"]
-    blocks = lines.groupBy(keys).agg(F.count("*").alias("lines"), F.max("line_id").alias("last_id"))
-    last_no = F.sum("lines").over(Window.partitionBy("dataset", "file_name").orderBy("block"))
-    offsets = Lookup(blocks.select(*keys, (last_no - F.col("last_id")).alias("shift")), keys)
-    placed = offsets.attach(lines)
-    return placed.selectExpr("line_id", "dataset", "file_name", "line_id + shift AS line_no", "line_text")
+CELL_COLUMNS = "line_id long, position long, column string, inferred_type string, " + ", ".join(
+    f"{data_type}_value {data_type}" for data_type in _TYPES
+)
 
 
 def check_lines(lines: DataFrame) -> DataFrame:
@@ -41,17 +28,26 @@ def check_lines(lines: DataFrame) -> DataFrame:
 
     Only a malformed line keeps its text, so that storing the result does not hold every value twice.
     """
-    records = lines.where("line_no <> 1 AND line_text <> ''").withColumns(
-        {"fields": F.transform(split_fields(F.col("line_text")), missing_to_null), "declared": _declared_columns()}
-    )
     misfits = F.filter("declared", lambda column, place: ~_fits(F.get("fields", place), column["type"]))
-    reason = (
-        F.when(F.col("declared").isNull(), "unknown_dataset")
-        .when(F.col("fields").isNull(), "bad_quotes")
-        .when(F.size("fields") != F.size("declared"), "wrong_field_count")
-        .otherwise(F.concat(F.lit("bad_value:"), F.get(misfits, 0)["name"]))
+    reason = F.coalesce(
+        F.when(F.col("declared").isNull(), "unknown_dataset"),
+        shape_fault(F.col("fields"), F.size("declared")),
+        F.concat(F.lit("bad_value:"), F.get(misfits, 0)["name"]),
     )
-    judged = records.withColumn("reason", reason).drop("declared")
+    return _judged(lines.withColumn("declared", _declared_columns()), reason).drop("declared")
+
+
+def check_widths(lines: DataFrame, widths: Mapping[str, int]) -> DataFrame:
+    """As ``check_lines``, for datasets of which only the number of fields is known."""
+    known = Lookup(small_table(lines.sparkSession, widths.items(), "dataset string, width int"), ["dataset"])
+    reason = F.coalesce(F.when(F.col("width").isNull(), "no_header"), shape_fault(F.col("fields"), F.col("width")))
+    return _judged(known.attach(lines), reason).drop("width")
+
+
+def _judged(lines: DataFrame, reason: Column) -> DataFrame:
+    records = lines.where("line_no <> 1 AND line_text <> ''")
+    split = records.withColumn("fields", F.transform(split_fields(F.col("line_text")), missing_to_null))
+    judged = split.withColumn("reason", reason)
     return judged.withColumn("line_text", F.when(F.col("reason").isNotNull(), F.col("line_text")))
 
 
@@ -78,7 +74,7 @@ def typed_rows(checked: DataFrame, dataset: str) -> DataFrame:
 
 
 def malformed_lines(checked: DataFrame) -> DataFrame:
-    """The lines that ``check_lines`` rejects, unchanged, with where they came from and why."""
+    """The lines that a check rejects, unchanged, with where they came from and why."""
     return checked.where("reason IS NOT NULL").drop("fields")
 
 
@@ -110,6 +106,24 @@ def infer_schema(lines: DataFrame) -> DataFrame:
     return counts.selectExpr("dataset", "position", "column", inferred, *(f"{name}_count" for name in kinds))
 
 
+def inferred_rows(checked: DataFrame, dataset: str, columns: Sequence[Row]) -> DataFrame:
+    """One dataset's good lines from ``check_widths``, under its rows of ``infer_schema``, each with its ``line_id``."""
+    values = [f"CAST(fields[{column.position - 1}] AS {column.inferred_type})" for column in columns]
+    rows = checked.where(F.col("reason").isNull() & (F.col("dataset") == dataset)).selectExpr(*values, "line_id")
+    return rows.toDF(*distinct_names((column.column for column in columns), taken=["line_id"]), "line_id")
+
+
+def cells(rows: DataFrame, columns: Sequence[Row]) -> DataFrame:
+    """``inferred_rows`` with one row per value, in the ``CELL_COLUMNS``, so that unlike tables can be appended."""
+    entries = []
+    for place, column in enumerate(columns):
+        entries += [f"{column.position}L", sql_text(column.column), sql_text(column.inferred_type)]
+        entries += [f"value_{place}" if kind == column.inferred_type else f"{kind}(null)" for kind in _TYPES]
+    values = rows.toDF(*(f"value_{place}" for place in range(len(columns))), "line_id")
+    stacked = values.selectExpr("line_id", f"stack({len(columns)}, {', '.join(entries)})")
+    return stacked.toDF(*(column.split()[0] for column in CELL_COLUMNS.split(",")))
+
+
 def _values(lines: DataFrame) -> DataFrame:
     split = lines.select("dataset", split_fields(F.col("line_text")).alias("fields"))
     values = split.withColumn("width", F.size("fields")).selectExpr("dataset", "width", "posexplode_outer(fields)")

@@ -1,12 +1,20 @@
 """Headed UTF-8 CSV in the RFC 4180 dialect, which spreadsheets and BI tools read."""
 
+import logging
+from collections.abc import Callable, Collection
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from flatlens.frames import columns_of_type, quoted
-from flatlens.functions.csv_fields import fits_type, missing_to_null
+from flatlens.errors import BadInputError
+from flatlens.frames import columns_of_type, distinct_names, quoted
+from flatlens.functions.csv_fields import missing_to_null, shape_fault, split_fields
 from flatlens.sources import files
+from flatlens.sources.csv_records import is_blank, read_records
+from flatlens.sources.scratch import staged
+
+log = logging.getLogger(__name__)
 
 # Spark's defaults escape quotes with a backslash and trim white space, and both damage text.
 _DIALECT = {
@@ -17,58 +25,64 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-# A file up to this size is not worth splitting between tasks.
-_SMALL_FILE_BYTES = 64 * 1024 * 1024
+_MAX_ROWS_PER_FILE = 1_000_000
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """Read a CSV file or a folder of them. Without a schema, the header names the columns and all are text.
+def read_csv(
+    spark: SparkSession, path: str, set_aside: Callable[[DataFrame], object] | None = None, skip: Collection[str] = ()
+) -> DataFrame:
+    """Read a delivered CSV file, or a folder of them with one header, as text columns. ``skip`` leaves out some files.
 
-    A large file is split between tasks if a first pass shows that no field holds a line break. Otherwise each file is
-    read by one task, so deliver a large source with such fields as many files.
+    Blank lines are ignored, and the usual spellings of a missing value become null. No record is lost silently: those
+    with bad quotes or another number of fields than the header go to ``set_aside`` with their file, line and reason,
+    and are counted in a warning. Without ``set_aside`` they raise ``BadInputError``.
     """
+    records = read_records(spark, {path: path}, skip).withColumn("fields", split_fields(F.col("line_text")))
+    headers = records.where("is_header").groupBy("fields").agg(F.min("file_name").alias("file_name")).take(2)
+    if len(headers) != 1 or headers[0].fields is None:
+        suspects = " and ".join(header.file_name for header in headers) or path
+        raise BadInputError(f"A CSV source needs the same well-formed header in each file; see {suspects}.")
+    names = distinct_names(headers[0].fields)
+
+    reason = shape_fault(F.col("fields"), F.lit(len(names)))
+    fault = F.when(reason.isNotNull(), F.struct("file_name", "line_no", "line_text", reason.alias("reason")))
+    judged = records.where(~F.col("is_header") & ~is_blank()).select(
+        fault.alias("fault"), F.transform("fields", missing_to_null).alias("cells")
+    )
+    parsed = staged(judged.selectExpr("fault", *(f"get(cells, {at}) AS cell_{at}" for at in range(len(names)))))
+    _report(parsed.where("fault IS NOT NULL").select("fault.*"), set_aside)
+    return parsed.where("fault IS NULL").drop("fault").toDF(*names)
+
+
+def _report(malformed: DataFrame, set_aside: Callable[[DataFrame], object] | None) -> None:
+    count, first = malformed.agg(F.count("*"), F.min(F.struct("file_name", "line_no", "reason"))).first()
+    if set_aside:
+        set_aside(malformed)
+    if count:
+        found = f"{count} malformed record(s), the first in line {first.line_no} of {first.file_name} ({first.reason})"
+        if not set_aside:
+            raise BadInputError(f"Found {found}. Mend them, or run a job, which quarantines them.")
+        log.warning("Quarantined %s.", found)
+
+
+def read_written_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read what ``write_csv`` wrote. Its files are of bounded size, so one task reads each."""
     reader = spark.read.options(**_DIALECT)
-    table = reader.csv(path, schema=schema, multiLine=not _should_split(spark, path), enforceSchema=False)
-    return table.withColumns({name: missing_to_null(F.col(quoted(name))) for name in columns_of_type(table, "string")})
-
-
-def _should_split(spark: SparkSession, path: str) -> bool:
-    if files.size_in_bytes(spark, path) <= _SMALL_FILE_BYTES:
-        return False
-    large_files = spark.read.format("binaryFile").load(path).where(F.col("length") > _SMALL_FILE_BYTES)
-    open_quotes = spark.read.text(path).where("""(octet_length(value) - octet_length(replace(value, '"'))) % 2 = 1""")
-    return not large_files.isEmpty() and open_quotes.count() == 0
-
-
-def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
-    """Read a CSV that has no declared schema, giving each column the narrowest type that all its values fit.
-
-    Spark's own inference knows one spelling of a missing value, so a single ``NA`` would make a price column text.
-    """
-    table, types = read_csv(spark, path), ("bigint", "double", "boolean")
-    cells = {name: F.col(quoted(name)) for name in table.columns}
-
-    def narrowest(cell: Column) -> Column:
-        fitting = [F.when(F.bool_and(fits_type(cell, data_type)), data_type) for data_type in types]
-        return F.coalesce(*fitting, F.when(F.count(cell) == 0, "double").otherwise("string"))
-
-    inferred = table.agg(*map(narrowest, cells.values())).first()
-    return table.withColumns({name: cell.cast(data_type) for (name, cell), data_type in zip(cells.items(), inferred)})
+    return reader.csv(path, schema=schema, multiLine=True, enforceSchema=False, mode="FAILFAST")
 
 
 def write_csv(table: DataFrame, path: str) -> None:
-    """Write a folder of files, one per task, in place of the last export. Missing values become empty fields."""
-    writer = _as_fields(table).write.options(**_DIALECT)
+    """Write a folder of files in place of the last export. Null and NaN become empty fields."""
+    writer = _as_fields(table).write.options(**_DIALECT, maxRecordsPerFile=_MAX_ROWS_PER_FILE)
     writer.csv(files.claim(table.sparkSession, path), mode="overwrite", lineSep="\n")
 
 
 def _as_fields(table: DataFrame) -> DataFrame:
     """One lambda formats all doubles. A copy for each would make a wide table's code too long to be compiled."""
-    text = {name: missing_to_null(F.col(quoted(name))) for name in columns_of_type(table, "string")}
     doubles = columns_of_type(table, "double")
     digits = F.transform(F.array(*map(quoted, doubles)).cast("array<double>"), _plain_digits)
     numbers = {name: F.expr(f"_digits[{place}]") for place, name in enumerate(doubles)}
-    return table.withColumns(text | {"_digits": digits}).withColumns(numbers).drop("_digits")
+    return table.withColumn("_digits", digits).withColumns(numbers).drop("_digits")
 
 
 def _plain_digits(number: Column) -> Column:

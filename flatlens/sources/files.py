@@ -2,10 +2,12 @@
 
 import json
 import posixpath
+from collections.abc import Collection
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 join = posixpath.join
 
@@ -34,10 +36,21 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
-def modified_at(spark: SparkSession, path: str) -> int:
-    """When a file or folder last changed, in milliseconds since 1970."""
-    system, location = locate(spark, path)
-    return system.getFileStatus(location).getModificationTime()
+def versions(spark: SparkSession, paths: Collection[str]) -> dict[str, str]:
+    """The size and time of last change, as text, of each data file at or below the paths."""
+    listing = spark.read.load(list(paths), "binaryFile", recursiveFileLookup=True)
+    return dict(listing.selectExpr("_metadata.file_path", "length || '@' || unix_millis(modificationTime)").collect())
+
+
+def except_files(scan: DataFrame, names: Collection[str]) -> DataFrame:
+    """A freshly read table without the rows of some files, named as by ``versions``. Those are not opened."""
+    return scan.where(~F.col("_metadata.file_path").isin(list(names))) if names else scan
+
+
+def copy(spark: SparkSession, source: str, target: str) -> None:
+    """Copy a file or folder to a path that is free."""
+    copier, options = spark._jvm.org.apache.hadoop.fs.FileUtil, spark._jsc.hadoopConfiguration()
+    copier.copy(*locate(spark, source), *locate(spark, target), False, False, options)
 
 
 def read_json(spark: SparkSession, path: str) -> Any:

@@ -1,18 +1,19 @@
 """The raw sources of a data folder, each stored as ``NAME.parquet`` or ``NAME.csv`` (a file or a folder of files)."""
 
-from collections.abc import Sequence
+import hashlib
+from collections.abc import Callable, Collection, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from flatlens.concurrency import map_concurrently
+from flatlens.errors import MissingInputError
 from flatlens.sources import files
 from flatlens.sources.csv_files import read_csv
 from flatlens.sources.schemas import RAW_SOURCES, SOURCE_COLUMNS
-from flatlens.sources.scratch import staged
 
-
-class MissingInputError(Exception):
-    """A source, column, stored table or saved model that a job needs is not there."""
+# Stores a table of malformed records under a name, as ``Layer.write`` does.
+Quarantine = Callable[[str, DataFrame], object]
 
 
 def find_source(spark: SparkSession, data_dir: str, name: str) -> str | None:
@@ -21,22 +22,38 @@ def find_source(spark: SparkSession, data_dir: str, name: str) -> str | None:
     return next((path for path in paths if files.exists(spark, path)), None)
 
 
-def read_source(spark: SparkSession, data_dir: str, name: str, parse_once: bool = False) -> DataFrame:
-    """One source under its declared schema. ``parse_once`` stages a CSV source, for a job of several passes."""
+def source_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """The path of a source that must be there."""
     path = find_source(spark, data_dir, name)
     if path is None:
         raise MissingInputError(f"Source {name} is absent: {data_dir} holds neither {name}.parquet nor {name}.csv.")
+    return path
+
+
+def sources_digest(spark: SparkSession, data_dir: str, names: Sequence[str] = RAW_SOURCES) -> str:
+    """Text that changes whenever a file of one of the sources is added, removed or rewritten."""
+    versions = files.versions(spark, [source_path(spark, data_dir, name) for name in names])
+    return hashlib.sha256(repr(sorted(versions.items())).encode()).hexdigest()[:32]
+
+
+def read_source(
+    spark: SparkSession, data_dir: str, name: str, quarantine: Quarantine | None = None, skip: Collection[str] = ()
+) -> DataFrame:
+    """One source under its declared schema, without the files in ``skip``.
+
+    Malformed records of a CSV source go to the quarantine as ``NAME_malformed`` or, without one, raise an error.
+    """
+    path = source_path(spark, data_dir, name)
     if path.endswith(".parquet"):
-        return conform(spark.read.parquet(path), name)
-    table = conform(read_csv(spark, path), name)
-    return staged(table) if parse_once else table
+        return conform(files.except_files(spark.read.parquet(path), skip), name)
+    return conform(read_csv(spark, path, quarantine and partial(quarantine, f"{name}_malformed"), skip), name)
 
 
 def read_sources(
-    spark: SparkSession, data_dir: str, names: Sequence[str] = RAW_SOURCES, parse_once: bool = False
+    spark: SparkSession, data_dir: str, names: Sequence[str] = RAW_SOURCES, quarantine: Quarantine | None = None
 ) -> dict[str, DataFrame]:
     """Several sources by name."""
-    return map_concurrently(spark, lambda name: read_source(spark, data_dir, name, parse_once), names)
+    return map_concurrently(spark, lambda name: read_source(spark, data_dir, name, quarantine), names)
 
 
 def conform(table: DataFrame, name: str) -> DataFrame:

@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from flatlens.session import is_local
 from flatlens.sources import files
 
-_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+_scope: ContextVar[list[str] | None] = ContextVar("scratch_scope", default=None)
+_application_folders: dict[str, str] = {}
 _setup = threading.Lock()
 
 
@@ -33,29 +34,41 @@ def shared_folder(spark: SparkSession) -> str:
     return folder
 
 
+def application_folder(spark: SparkSession) -> str:
+    """The folder for what this application stages. It is removed when the application ends."""
+    key, parent = spark.sparkContext.applicationId, shared_folder(spark)
+    with _setup:
+        if key not in _application_folders:
+            _application_folders[key] = files.join(parent, f"flatlens-{uuid4().hex}")
+            system, location = files.locate(spark, _application_folders[key])
+            system.mkdirs(location)
+            system.deleteOnExit(location)
+    return _application_folders[key]
+
+
 def new_folder(spark: SparkSession) -> str:
     """A fresh folder, removed when the enclosing ``scratch_scope`` or else the application ends."""
-    scope = _scope.get()
-    folder = files.join(scope or shared_folder(spark), f"flatlens-{uuid4().hex}")
-    if scope is None:
-        system, location = files.locate(spark, folder)
-        system.mkdirs(location)
-        system.deleteOnExit(location)
-    return folder
+    return _scoped(files.join(application_folder(spark), uuid4().hex))
 
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove the tables staged inside the block when it ends, so that long jobs do not pile them up."""
-    folder = new_folder(spark)
-    token = _scope.set(folder)
+    """Remove the tables staged or checkpointed inside the block when it ends, so that long jobs do not pile them up."""
+    made: list[str] = []
+    token = _scope.set(made)
     try:
         yield
     finally:
         _scope.reset(token)
-        system, location = files.locate(spark, folder)
-        system.delete(location, True)
-        system.cancelDeleteOnExit(location)
+        for folder in made:
+            system, location = files.locate(spark, folder)
+            system.delete(location, True)
+
+
+def _scoped(folder: str) -> str:
+    if (made := _scope.get()) is not None:
+        made.append(folder)
+    return folder
 
 
 def staged(table: DataFrame) -> DataFrame:
@@ -69,4 +82,6 @@ def staged(table: DataFrame) -> DataFrame:
 def checkpointed(table: DataFrame) -> DataFrame:
     """Compute a table once, keeping its partitions and row order. Meant for tables that are read whole."""
     shared_folder(table.sparkSession)
-    return table.checkpoint()
+    stored = table.checkpoint()
+    _scoped(stored._jdf.queryExecution().logical().rdd().getCheckpointFile().get())
+    return stored

@@ -8,13 +8,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from flatlens.concurrency import map_concurrently
+from flatlens.errors import MissingInputError
 from flatlens.frames import quoted
 from flatlens.sources import files, scratch
-from flatlens.sources.csv_files import read_csv, write_csv
-from flatlens.sources.raw import MissingInputError
+from flatlens.sources.csv_files import read_written_csv, write_csv
 
 _RECEIPT = "_table.json"
 
+# The section of a table that every partial write replaces.
+CHANGING = "changing"
+
 
 @dataclass(frozen=True)
 class TableSize:
@@ -42,7 +45,7 @@ class Layer:
         """The folder that holds a table's files."""
         return files.join(self.folder, f"{name}.{self.file_format}")
 
-    def write(self, name: str, table: DataFrame) -> TableSize:
+    def write(self, name: str, table: DataFrame, origin: str | None = None) -> TableSize:
         """Store a table in place of the last one of its name. Sorted rows stay sorted across its part files."""
         seen, counts = Observation(), ["count(1) AS rows"]
         if self.counts_nulls:
@@ -54,10 +57,24 @@ class Layer:
         else:
             counted.write.parquet(files.claim(self.spark, self.path(name)), mode="overwrite")
         size = TableSize(columns=len(table.columns), **seen.get)
-        receipt = {"schema": table.schema.jsonValue(), "size": asdict(size)}
+        receipt = {"schema": table.schema.jsonValue(), "size": asdict(size), "origin": origin}
         files.create_json(self.spark, files.join(self.path(name), _RECEIPT), receipt)
         return size
 
+    def write_sections(self, name: str, sections: Mapping[str, DataFrame], origin: str, anew: bool) -> None:
+        """Replace only the given sections of a Parquet table or, if ``anew``, make them the whole table.
+
+        The section ``CHANGING`` must be among them. It holds the receipt, and so is replaced first.
+        """
+        root, first = files.claim(self.spark, self.path(name)), sections[CHANGING]
+        if anew:
+            first.withColumn("section", F.lit(CHANGING)).limit(0).write.parquet(root, "overwrite", "section")
+        for section, rows in {CHANGING: first, **sections}.items():
+            rows.write.parquet(files.join(root, f"section={section}"), mode="overwrite")
+        size = TableSize(self.spark.read.schema(first.schema).parquet(root).count(), len(first.columns))
+        receipt = {"schema": first.schema.jsonValue(), "size": asdict(size), "origin": origin}
+        files.create_json(self.spark, files.join(root, f"section={CHANGING}", _RECEIPT), receipt)
+
     def write_all(self, tables: Mapping[str, DataFrame]) -> dict[str, TableSize]:
         """Store several tables at once."""
         return map_concurrently(self.spark, lambda name: self.write(name, tables[name]), tables)
@@ -71,18 +88,26 @@ class Layer:
         """A finished table, under the schema it was written with."""
         schema = StructType.fromJson(self._receipt(name)["schema"])
         if self.file_format == "csv":
-            return read_csv(self.spark, self.path(name), schema)
-        return self.spark.read.schema(schema).parquet(self.path(name))
+            return read_written_csv(self.spark, self.path(name), schema)
+        return self.spark.read.schema(schema).parquet(self.path(name)).select(*map(quoted, schema.names))
 
     def size(self, name: str) -> TableSize:
         """A finished table's size, without reading its rows."""
         return TableSize(**self._receipt(name)["size"])
 
+    def origin(self, name: str) -> str | None:
+        """What its writer said that a table was made from; None if it said nothing, or has not finished."""
+        return (self._find_receipt(name) or {}).get("origin")
+
+    def _find_receipt(self, name: str) -> dict | None:
+        paths = (files.join(self.path(name), folder, _RECEIPT) for folder in ("", f"section={CHANGING}"))
+        return next((files.read_json(self.spark, path) for path in paths if files.exists(self.spark, path)), None)
+
     def _receipt(self, name: str) -> dict:
-        path = files.join(self.path(name), _RECEIPT)
-        if not files.exists(self.spark, path):
+        receipt = self._find_receipt(name)
+        if receipt is None:
             raise MissingInputError(f"{self.path(name)} is absent or unfinished; run the stage that writes it.")
-        return files.read_json(self.spark, path)
+        return receipt
 
 
 class Warehouse:
@@ -91,6 +116,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, folder: str | None = None):
         self.folder = folder or scratch.new_folder(spark)
         self.raw = Layer(spark, self.path("raw"), "parquet")
+        self.inferred = Layer(spark, self.path("inferred"), "parquet")
         self.clean = Layer(spark, self.path("clean"), "parquet", counts_nulls=True)
         self.quarantine = Layer(spark, self.path("quarantine"), "parquet")
         self.summaries = Layer(spark, self.path("summaries"), "parquet")

@@ -44,6 +44,11 @@ def arrow_source(name, rows):
     return pa.Table.from_pylist([_VALID_LISTING | row for row in rows], schema)
 
 
+def csv_line(name, **fields):
+    """A valid listing with the given fields, which are written as they are, as a CSV line."""
+    return ",".join(str((_VALID_LISTING | fields).get(column, "")) for column in SOURCE_COLUMNS[name])
+
+
 def source(spark, name, rows):
     return conform(spark.createDataFrame(arrow_source(name, rows), source_ddl(name)), name)
 

@@ -12,6 +12,8 @@ def spark():
     options = {
         "spark.master": "local[*]",
         "spark.driver.memory": "4g",
+        # The tests run thousands of tiny jobs, for which the JVM's slow, thorough compiler does not pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
     }

@@ -1,17 +1,23 @@
 import csv
 import io
+import random
 
 import pyarrow.parquet as pq
 import pytest
 
-from flatlens.jobs.ingest import csv_listing_ingest
+from flatlens.errors import BadInputError, MissingInputError
+from flatlens.frames import small_table
+from flatlens.jobs.check import raw_data_check
+from flatlens.jobs.clean import clean_layer_build
+from flatlens.jobs.ingest import csv_inferred_scan, csv_listing_ingest
 from flatlens.operators import csv_lines
 from flatlens.plans.quality import csv_export_round_trip, csv_schema_inference
 from flatlens.sources import csv_files
-from flatlens.sources.raw import MissingInputError, read_source
+from flatlens.sources.csv_records import read_records
+from flatlens.sources.raw import read_source
 from flatlens.sources.schemas import SOURCE_COLUMNS
 from flatlens.sources.warehouse import Warehouse
-from tests.building import NAN, session_settings, source, write_sources
+from tests.building import NAN, csv_line, session_settings, source, write_sources
 from tests.comparing import assert_same_rows
 
 # Made up for the test: text that tends to break CSV writers and readers.
@@ -66,23 +72,79 @@ def test_a_csv_source_reads_like_its_table(spark, small_dir, tmp_path):
     assert_same_rows(found.collect(), expected.collect(), tolerance=0)
 
 
-@pytest.mark.parametrize(("last_name", "is_split"), [('say "hi", ok', True), ("two\nlines", False)])
-def test_a_large_file_is_split_unless_a_field_spans_lines(spark, tmp_path, monkeypatch, last_name, is_split):
-    rows = [(str(number), "plain") for number in range(2000)] + [("2000", last_name)]
+@pytest.mark.parametrize("width", [1, 3])
+def test_a_file_with_line_breaks_in_fields_is_read_by_many_tasks(spark, tmp_path, width):
+    texts = [*AWKWARD_TEXT[:-1], "\n\n", ",\n,", '\n"\n', "ends\n", "\nstarts"]
+    rows = [tuple(random.Random(number).choices(texts, k=width)) for number in range(1500)]
     with (tmp_path / "t.csv").open("w", newline="", encoding="utf-8-sig") as file:
-        csv.writer(file).writerows([("id", "name"), *rows])
-    monkeypatch.setattr(csv_files, "_SMALL_FILE_BYTES", 5000)
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": 5000}):
-        table = csv_files.read_csv(spark, str(tmp_path / "t.csv"))
-        assert (table.rdd.getNumPartitions() > 1) == is_split
-        assert_same_rows(table.select("id", "name").collect(), rows)
+        csv.writer(file, quoting=csv.QUOTE_ALL if width == 1 else csv.QUOTE_MINIMAL).writerows(["abc"[:width], *rows])
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": 3000 * width}):
+        assert len(read_records(spark, {"t": str(tmp_path / "t.csv")}).inputFiles()) > 4
+        assert_same_rows(csv_files.read_csv(spark, str(tmp_path / "t.csv")).collect(), rows)
+
+
+@pytest.mark.parametrize("block_bytes", [5000, 2**27])
+def test_each_record_of_a_damaged_file_is_loaded_or_reported(spark, tmp_path, caplog, block_bytes):
+    lines = ["", ",".join(SOURCE_COLUMNS["rentals"]), *(csv_line("rentals", id=number) for number in range(300))]
+    # Made up for the test: an unclosed quote, a surplus field, and two strays that look like one long field.
+    damaged = {
+        10: (csv_line("rentals", district='"open'), "bad_quotes"),
+        40: (csv_line("rentals") + ",surplus", "wrong_field_count"),
+        200: (csv_line("rentals", district='"open'), "bad_quotes"),
+        250: (csv_line("rentals", metro_line='12"'), "bad_quotes"),
+    }
+    for number, (text, _) in damaged.items():
+        lines[number - 1] = text
+    lines[-1:] = ["", "   ", csv_line("rentals", metro_station='"two\nlines"')]
+    data_dir, warehouse = write_sources(tmp_path / "in"), Warehouse(spark, str(tmp_path / "out"))
+    (tmp_path / "in/rentals.parquet").unlink()
+    (tmp_path / "in/rentals.csv").write_bytes(("\r\n".join(lines[:150]) + "\n" + "\n".join(lines[150:])).encode())
+
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": block_bytes}):
+        with pytest.raises(BadInputError, match=r"4 malformed record.*line 10 of .*rentals.csv \(bad_quotes\)"):
+            read_source(spark, data_dir, "rentals")
+        for job, table in ((raw_data_check, "rentals"), (clean_layer_build, "rentals_clean")):
+            assert job(spark, data_dir, warehouse.folder).where(f"dataset = '{table}'").first().rows == 296
+    quarantined = warehouse.quarantine.read("rentals_malformed").drop("file_name")
+    assert_same_rows(quarantined.collect(), [(number, *fault) for number, fault in damaged.items()])
+    assert "Quarantined 4 malformed" in caplog.text
+
+
+def test_files_with_different_headers_are_refused(spark, tmp_path):
+    (tmp_path / "1.csv").write_text("a,b\n1,2\n")
+    (tmp_path / "2.csv").write_text("b,a\n1,2\n")
+    with pytest.raises(BadInputError, match="same well-formed header"):
+        csv_files.read_csv(spark, str(tmp_path))
+
+
+def test_a_report_keeps_names_that_look_like_missing_values(spark):
+    rows = [("NA", 1), ("None", 2), ("null", 3), (None, 4)]
+    report = Warehouse(spark).reports.store("names", small_table(spark, rows, "district string, listings long"))
+    assert_same_rows(report.collect(), rows)
 
 
 def test_a_csv_without_a_schema_gets_the_narrowest_types(spark, tmp_path):
-    (tmp_path / "t.csv").write_text("price,area m.2,lift,blank,note\nNA,1,True,,7\n-5,2.5,false,N/A,x\n")
-    table = csv_files.read_csv_inferred(spark, str(tmp_path / "t.csv"))
+    (tmp_path / "t.csv").write_text('price,area m.2,lift,,Price\nNA,1,True,,007\n-5,2.5,false,N/A,"x\ny"\nshort\n')
+    (tmp_path / "Odd name.csv").write_text("line_id\n4\n")
+    warehouse = Warehouse(spark, str(tmp_path / "out"))
+    values = csv_inferred_scan(spark, str(tmp_path), warehouse.folder)
+    assert values.where("dataset = 'Odd name'").first()[2:] == (1, "line_id", "bigint", 4, None, None, None)
+    table = warehouse.inferred.read("t").drop("line_id")
     assert [data_type for _, data_type in table.dtypes] == ["bigint", "double", "boolean", "double", "string"]
-    assert_same_rows(table.collect(), [(None, 1.0, True, None, "7"), (-5, 2.5, False, None, "x")])
+    assert_same_rows(table.collect(), [(None, 1.0, True, None, "007"), (-5, 2.5, False, None, "x\ny")])
+    assert warehouse.quarantine.read("unloaded_lines").first()[3:] == (5, "short", "wrong_field_count")
+
+
+def test_inferred_values_agree_with_the_standard_csv_reader(spark, medium_dir):
+    types = {(row.dataset, row.column): row.inferred_type for row in csv_schema_inference(spark, medium_dir).collect()}
+    readers = {"bigint": int, "double": float, "boolean": lambda field: field.lower() == "true", "string": str}
+    expected = []
+    for line, row in data_lines(medium_dir):
+        for position, (name, field) in enumerate(row.items(), 1):
+            kind = types[line["dataset"], name]
+            values = [read(field) if field and other == kind else None for other, read in readers.items()]
+            expected.append((line["dataset"], line["line_id"], position, name, kind, *values))
+    assert_same_rows(csv_inferred_scan(spark, medium_dir).collect(), expected, tolerance=0)
 
 
 def test_absent_sources_and_columns_are_named(spark, tmp_path):
@@ -208,7 +270,7 @@ def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path):
         "\n".join(["header", *(rental_line(floor=str(no)) for no in range(2, 2001)), "x"])
     )
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": 5000}):
-        lines = csv_lines.number_lines(spark, {"rentals": str(tmp_path / "rentals.csv")}).collect()
+        lines = read_records(spark, {"rentals": str(tmp_path / "rentals.csv")}).collect()
         assert csv_listing_ingest(spark, str(tmp_path)).count() == 1999
     assert sorted(row.line_no for row in lines) == list(range(1, 2002))
     assert all(row.line_text == rental_line(floor=str(row.line_no)) for row in lines if 1 < row.line_no < 2001)
