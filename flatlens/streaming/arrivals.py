@@ -4,40 +4,52 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
+from flatlens import settings
+from flatlens.errors import BadInputError, MissingInputError
 from flatlens.frames import nan_to_null
 from flatlens.sources import files
-from flatlens.sources.raw import MissingInputError, find_source, read_source
+from flatlens.sources.journal import Journal
+from flatlens.sources.raw import read_source, source_path
 from flatlens.sources.schemas import SOURCE_COLUMNS, source_ddl
 
 
-def watch_folder(spark: SparkSession, folder: str, source: str, files_per_batch: int | None = None) -> DataFrame:
-    """The Parquet files that land in a folder, as a stream under the source's declared schema."""
+def watch_folder(spark: SparkSession, folder: str, source: str, batches: int = 1) -> DataFrame:
+    """The Parquet files that land in a folder, as a stream under the source's declared schema.
+
+    A backlog is cut into batches of bounded size, and into about ``batches`` of them at least.
+    """
     if not files.exists(spark, folder):
         raise MissingInputError(f"The landing folder of {source}, {folder}, is absent.")
-    reader = spark.readStream.schema(source_ddl(source))
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return nan_to_null(reader.parquet(folder))
+    batch_bytes = settings.max_batch_bytes(spark)
+    if batches > 1:
+        batch_bytes = min(batch_bytes, files.size_in_bytes(spark, folder) // batches + 1)
+    reader = spark.readStream.schema(source_ddl(source)).option("maxBytesPerTrigger", batch_bytes)
+    return nan_to_null(reader.parquet(folder).select(*SOURCE_COLUMNS[source]))
 
 
 def replay(spark: SparkSession, data_dir: str, source: str, job_folder: str, batches: int = 3) -> DataFrame:
-    """A stored source as a stream of about ``batches`` batches, to backfill a job from history.
+    """A stored source as a stream of several batches, to backfill a job from history.
 
-    A folder of enough Parquet files with the declared types is streamed where it lies. Any other source is first laid
-    out as such files below the job's folder, unchanged and without a shuffle, where a resumed job finds them again.
+    Each of its files is taken once. A rerun takes the files that were added since, and stops with an error if one that
+    was taken has changed. Parquet files of the declared types that are many enough for the batches are streamed where
+    they lie; any others are laid out as such files below the job's folder, unchanged and without a shuffle.
     """
-    landing = files.join(job_folder, "replayed", source)
-    receipt = files.join(landing, "_replay.json")
-    if not files.exists(spark, receipt):
-        table, path = read_source(spark, data_dir, source), find_source(spark, data_dir, source)
-        parts = len(table.inputFiles())
-        if parts >= batches and _is_declared_parquet(spark, path, source):
-            return watch_folder(spark, path, source, math.ceil(parts / batches))
-        writer = table.write.option("maxRecordsPerFile", math.ceil(table.count() / batches))
-        writer.parquet(files.claim(spark, landing), mode="overwrite")
-        parts = sum(name.endswith(".parquet") for name in files.names_in(spark, landing))
-        files.create_json(spark, receipt, {"files_per_batch": math.ceil(parts / batches)})
-    return watch_folder(spark, landing, source, files.read_json(spark, receipt)["files_per_batch"])
+    path, landing = source_path(spark, data_dir, source), files.join(job_folder, "replayed", source)
+    journal, present = Journal(spark, f"{landing}-journal"), files.versions(spark, [path])
+    state = journal.latest() or {
+        "taken": {},
+        "copies": 0,
+        "in_place": len(present) >= batches and _is_declared_parquet(spark, path, source),
+    }
+    if changed := [name for name, version in present.items() if state["taken"].get(name, version) != version]:
+        raise BadInputError(f"{changed[0]} has changed since this job took it; add rows as new files, or start afresh.")
+    if present.keys() - state["taken"].keys():
+        if not state["in_place"]:
+            rows = read_source(spark, data_dir, source, skip=state["taken"])
+            writer = rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches))
+            writer.parquet(files.claim(spark, files.join(landing, f"copy={state['copies']}")), mode="overwrite")
+        journal.record(state | {"taken": state["taken"] | present, "copies": state["copies"] + 1})
+    return watch_folder(spark, path if state["in_place"] else landing, source, batches)
 
 
 def _is_declared_parquet(spark: SparkSession, path: str, source: str) -> bool:

@@ -5,14 +5,14 @@ from pyspark.sql import functions as F
 
 from flatlens.frames import union_all
 from flatlens.functions.dates import seconds_between
-from flatlens.markets import DISTRICT, RENTALS
+from flatlens.markets import RENTALS
 from flatlens.operators.cleaning import is_valid, valid_listings
 from flatlens.operators.features import add_features
 from flatlens.operators.investment import PRICE, RATE, RENT, YIELD, MortgageRates, Predictor, score_rentals
-from flatlens.operators.statistics import summarize
 from flatlens.sources import files
+from flatlens.sources.scratch import checkpointed
 from flatlens.streaming.copies import first_per_key
-from flatlens.streaming.job import StreamJob, append_job, batch_job
+from flatlens.streaming.job import StreamJob, batch_job
 from flatlens.streaming.merge_table import MergeTable
 
 # Of a listing's updates the last by these columns decides, in whatever order they arrive.
@@ -36,28 +36,11 @@ def effective_updates(feed: DataFrame) -> DataFrame:
     return feed.where(is_upsert() | is_withdrawal())
 
 
-def track_live_stock(feed: DataFrame, folder: str) -> StreamJob:
-    """Keep the number, mean rent and last change of each district's live listings current.
-
-    A listing is live if its deciding update is a valid upsert. Each batch stores only its own deciding updates, a few
-    columns each, and the districts are summed from those.
-    """
-    spark = feed.sparkSession
-    listings = MergeTable(spark, files.join(folder, "listings"), ["id"], UPDATE_ORDER)
-    districts = MergeTable(spark, files.join(folder, "districts"), DISTRICT)
-    measures = {
-        "live_listings": F.count("*"),
-        "avg_monthly_rent_rub": F.avg("monthly_rent_rub"),
-        "last_changed_at": F.max("changed_at"),
-    }
-
-    def apply(updates: DataFrame, batch: int) -> None:
-        listings.merge(listings.latest(updates), batch)
-        districts.replace(summarize(listings.read().where("is_live"), DISTRICT, measures), batch)
-
-    is_live = (is_upsert() & is_valid(RENTALS)).alias("is_live")
-    narrow = effective_updates(feed).select("id", *UPDATE_ORDER, *DISTRICT, "monthly_rent_rub", is_live)
-    return batch_job(folder, narrow, apply, districts.read)
+def as_first_versions(rentals: DataFrame) -> DataFrame:
+    """Stored listings as upserts that are older than any update."""
+    return rentals.selectExpr(
+        "*", "'upsert' AS change_type", "CAST(null AS timestamp_ntz) AS changed_at", "bigint(null) AS update_id"
+    )
 
 
 def track_feed_quality(feed: DataFrame, folder: str) -> StreamJob:
@@ -88,6 +71,12 @@ def score_arrivals(
 ) -> StreamJob:
     """Append the predicted price, rent, yield and score of each valid upsert, once however often it is delivered."""
     upserts = first_per_key(valid_listings(feed.where(is_upsert()), RENTALS), ["update_id"])
-    scored = score_rentals(add_features(upserts, RENTALS), rates, price_model, rent_model)
     columns = ["update_id", "id", "date_posted", "monthly_rent_rub", RATE, PRICE, RENT, YIELD, "investment_score"]
-    return append_job(folder, {"scored": scored.select(*columns)})
+    table = MergeTable(feed.sparkSession, files.join(folder, "scored"), ["update_id"])
+
+    # Scored batch by batch, because a large forest takes several passes, which no streaming plan can make.
+    def apply(arrived: DataFrame, batch: int) -> None:
+        scored = score_rentals(add_features(checkpointed(arrived), RENTALS), rates, price_model, rent_model)
+        table.append(scored.select(columns), batch)
+
+    return batch_job(folder, upserts, apply, table.read)

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from flatlens.markets import Market
 from flatlens.operators.cleaning import TrimBounds
 from flatlens.sources import files
+from flatlens.sources.scratch import scratch_scope
 
 # Without a watermark the state grows with the data, so it belongs on disk rather than on the heap.
 _STATE_DEFAULTS = {
@@ -70,7 +71,12 @@ def batch_job(
     folder: str, stream: DataFrame, apply: Callable[[DataFrame, int], None], result: Callable[[], DataFrame]
 ) -> StreamJob:
     """Hand each batch's new or changed rows to ``apply``, which must tolerate getting a batch again after a stop."""
-    writer = stream.writeStream.outputMode("update").foreachBatch(apply)
+
+    def apply_and_tidy(rows: DataFrame, batch: int) -> None:
+        with scratch_scope(stream.sparkSession):
+            apply(rows, batch)
+
+    writer = stream.writeStream.outputMode("update").foreachBatch(apply_and_tidy)
     return StreamJob(stream.sparkSession, folder, {"batches": writer}, result)
 
 

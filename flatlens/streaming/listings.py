@@ -5,12 +5,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flatlens.frames import union_all
 from flatlens.functions.dates import year_month_label
-from flatlens.markets import DISTRICT, RENTALS, Market
-from flatlens.operators.cleaning import TRIM, TrimBounds, rejection_reason, valid_listings
-from flatlens.operators.marts import with_yield_and_score
-from flatlens.operators.statistics import weighted_quantiles
+from flatlens.markets import Market
+from flatlens.operators.cleaning import TrimBounds, rejection_reason, valid_listings
 from flatlens.sources import files
 from flatlens.streaming.copies import first_arrivals
 from flatlens.streaming.job import StreamJob, append_job, batch_job
@@ -48,44 +45,3 @@ def track_sales_by_month(
     )
     table = MergeTable(sales.sparkSession, files.join(folder, "months"), ["year_month", "market_type"])
     return batch_job(folder, months, table.merge, table.read)
-
-
-def track_district_yield(streams: Mapping[Market, DataFrame], folder: str) -> StreamJob:
-    """Keep each district's exact gross yield current, with outliers judged over everything that has arrived.
-
-    The job keeps a count per market, district and price instead of the listings. Prices repeat, so those counts level
-    off as listings pile up, and both the moving outlier bounds and the medians follow from them alone.
-    """
-    listings = first_arrivals(
-        {
-            market.table: valid_listings(stream, market).withColumn("amount", F.col(market.price).cast("double"))
-            for market, stream in streams.items()
-        },
-        keep=[*DISTRICT, "amount"],
-    )
-    spark, keys = listings.sparkSession, ["dataset", *DISTRICT, "amount"]
-    counts = MergeTable(spark, files.join(folder, "price_counts"), keys)
-    districts = MergeTable(spark, files.join(folder, "districts"), DISTRICT)
-
-    def apply(arrived: DataFrame, batch: int) -> None:
-        so_far = [counts.read()] if counts.has(0) else []
-        counts.replace(union_all([arrived, *so_far]).groupBy(keys).agg(F.sum("weight").alias("weight")), batch)
-        districts.replace(_district_yields(counts.read()), batch)
-
-    return batch_job(folder, listings.selectExpr(*keys, "1L AS weight"), apply, districts.read)
-
-
-def _district_yields(counts: DataFrame) -> DataFrame:
-    is_kept = F.lit(False)
-    for market in weighted_quantiles(counts, ["dataset"], dict(zip(("low", "high"), TRIM))).collect():
-        is_kept |= (F.col("dataset") == market.dataset) & TrimBounds("amount", market.low, market.high).hold()
-    kept = counts.where(is_kept).dropna(subset=DISTRICT).withColumn("is_rent", F.col("dataset") == RENTALS.table)
-    sides = weighted_quantiles(kept, [*DISTRICT, "is_rent"], {"middle": 0.5}).groupBy(*DISTRICT)
-    return with_yield_and_score(
-        sides.agg(
-            F.expr("max(total) FILTER (WHERE NOT is_rent) AS sale_listings"),
-            F.expr("max(total) FILTER (WHERE is_rent) AS rental_listings"),
-            F.expr("max(middle) FILTER (WHERE NOT is_rent) AS median_sale_price_rub"),
-            F.expr("max(middle) FILTER (WHERE is_rent) AS median_monthly_rent_rub"),
-        )
-    )

@@ -1,23 +1,26 @@
 """A keyed Parquet table that takes changes in atomic batches, without rewriting the rows that stay."""
 
 from collections import deque
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from flatlens.frames import union_all
+from flatlens.errors import MissingInputError
+from flatlens.frames import sql_text, union_all
 from flatlens.operators.joins import Lookup
 from flatlens.sources import files
 from flatlens.sources.journal import Journal
-from flatlens.sources.raw import MissingInputError
+from flatlens.sources.scratch import checkpointed
 
 # The batch number of a table's initial rows; streams number their batches from 0.
 INITIAL_LOAD = -1
 
 _BATCH = "_batch"
+_PARTS = ("snapshot", "changes")
 
 # Changes are folded into the snapshot once they reach this share of its size, which keeps the rewrite cost per
 # changed row constant.
@@ -26,52 +29,105 @@ _REWRITE_SHARE = 0.25
 # Replaced files stay for this many more commits, for readers that are still on them.
 _GRACE_COMMITS = 8
 
+# In files sorted by key, Parquet's page statistics let a filter skip all but the pages that hold its keys. Pages are
+# kept small for that, and there is no dictionary, which would have to be read whole.
+_INDEXED = {"parquet.page.row.count.limit": 2000, "parquet.enable.dictionary": False}
+
+# A filter with more comparisons than this would cost more than it saves.
+_MAX_PUSHED_VALUES = 200
+
 
 class MergeTable:
     """A snapshot plus the batches of changes since. For each changed key, the row with the highest version counts.
 
     The version is given by the ``version`` columns, or else by the batch number. A batch's files are written first and
     named in the journal afterwards, so a stop leaves the table as it was before or after the whole batch. A batch
-    number that was already committed changes nothing.
+    number that was already committed changes nothing. An ``indexed`` table is stored in key order, for ``rows_for``.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, keys: Sequence[str], version: Sequence[str] = (), max_changes: int = 16
+        self,
+        spark: SparkSession,
+        folder: str,
+        keys: Sequence[str],
+        version: Sequence[str] = (),
+        max_changes: int = 16,
+        indexed: bool = False,
     ):
-        self._spark, self._folder, self._max_changes = spark, folder, max_changes
+        self._spark, self._folder, self._max_changes, self._indexed = spark, folder, max_changes, indexed
         self._keys, self._version = list(keys), list(version) or [_BATCH]
         self._journal = Journal(spark, files.join(folder, "journal"))
         self._own_files: set[str] = set()
         self._recent_commits: deque[set[str]] = deque(maxlen=_GRACE_COMMITS)
 
+    def exists(self) -> bool:
+        """Whether anything has been committed."""
+        return self.has(INITIAL_LOAD)
+
     def has(self, batch: int) -> bool:
         """Whether the batch is already in the table."""
         state = self._journal.latest()
         return state is not None and state["batch"] >= batch
 
+    def note(self) -> Any:
+        """What the last ``merge`` committed along with its rows."""
+        return (self._journal.latest() or {}).get("note")
+
     def read(self, pending: DataFrame | None = None) -> DataFrame:
         """The table as of its last commit or, given ``pending`` rows, as it would be after merging them."""
-        state = self._state()
-        changes = [self._read(state, "changes")] if state["changes"] else []
-        if pending is not None:
-            changes.append(_stamped(pending, state["batch"] + 1))
-        return self._current(state, changes).drop(_BATCH)
+        return self._rows(lambda stored: stored, pending)
+
+    def rows_where(self, condition: Column) -> DataFrame:
+        """The rows whose keys meet a condition, which reaches the files."""
+        return self._rows(lambda stored: stored.where(condition))
+
+    def rows_for(self, wanted: DataFrame) -> DataFrame:
+        """The rows that match a row of ``wanted``, a table of leading key columns with text or integers but no nulls.
+
+        A few keys become a filter that skips the other pages. Many would touch most pages anyway, and are joined.
+        """
+        wanted, limit = wanted.distinct(), _MAX_PUSHED_VALUES // len(wanted.columns)
+        if len(few := wanted.take(limit + 1)) <= limit:
+            tests = (" AND ".join(f"{name} = {_literal(value)}" for name, value in row.asDict().items()) for row in few)
+            return self.rows_where(F.expr(" OR ".join(tests) or "false"))
+        lookup = Lookup(wanted, wanted.columns)
+        return self._rows(lambda stored: lookup.attach(stored, "semi"))
+
+    def effects(self, rows: DataFrame) -> DataFrame:
+        """What merging versioned rows would do: those that would count get ``weight`` 1, those they replace -1."""
+        incoming, version = checkpointed(self.latest(rows).selectExpr("*", "1L AS weight")), F.struct(*self._version)
+        if not self.exists():
+            return incoming
+        stored = checkpointed(self.rows_for(incoming.select(self._keys)).selectExpr("*", "-1L AS weight"))
+        rivals = incoming.join(stored.groupBy(self._keys).agg(F.max(version).alias("_rival")), self._keys, "left")
+        challenged = stored.join(incoming.select(*self._keys, version.alias("_rival")), self._keys)
+        winners = rivals.where(F.col("_rival").isNull() | (version > F.col("_rival")))
+        return checkpointed(winners.unionByName(challenged.where(version < F.col("_rival"))).select(incoming.columns))
 
     def replace(self, rows: DataFrame, batch: int) -> None:
         """Make ``rows`` the whole table. Keys may repeat among them until a change settles that key."""
         if self._is_new(rows, batch):
-            rows = _stamped(rows, batch)
-            pieces = {"snapshot": [self._write(rows)], "changes": []}
-            self._commit({"batch": batch, "schema": rows.schema.jsonValue()} | pieces)
+            self._commit(_empty(rows, batch) | {"snapshot": [self._write(_stamped(rows, batch))]})
 
-    def merge(self, rows: DataFrame, batch: int) -> None:
-        """Add a batch of changed rows."""
+    def append(self, rows: DataFrame, batch: int) -> None:
+        """Add a batch of rows whose keys are known to be new."""
         if self._is_new(rows, batch):
-            rows = _stamped(rows, batch)
-            state = self._journal.latest() or {"schema": rows.schema.jsonValue(), "snapshot": [], "changes": []}
-            state = state | {"batch": batch, "changes": [*state["changes"], self._write(rows)]}
+            state = self._journal.latest() or _empty(rows, batch)
+            self._commit(state | {"batch": batch, "snapshot": [*state["snapshot"], self._write(_stamped(rows, batch))]})
+
+    def merge(self, rows: DataFrame, batch: int, note: Any = None) -> None:
+        """Add a batch of changed rows and, in the same step, a small JSON ``note``."""
+        if self._is_new(rows, batch):
+            state = (self._journal.latest() or _empty(rows, batch)) | {"batch": batch, "note": note}
+            state["changes"].append(self._write(_stamped(rows, batch)))
             self._commit(self._compacted(state) if len(state["changes"]) > self._max_changes else state)
 
+    def unused_paths(self) -> list[str]:
+        """The folders that the table no longer reads. Those that an earlier run wrote are left to their owner."""
+        state = self._state()
+        pieces = files.names_in(self._spark, files.join(self._folder, "data"))
+        return self._paths(sorted(set(pieces) - {*state["snapshot"], *state["changes"]}))
+
     def latest(self, rows: DataFrame) -> DataFrame:
         """Each key's row with the highest version. Every task shuffles only its own best row for a key."""
         newest_first = Window.partitionBy(self._keys).orderBy(*map(F.desc, self._version))
@@ -90,13 +146,18 @@ class MergeTable:
             raise MissingInputError(f"No batch has reached the table at {self._folder} yet.")
         return state
 
-    def _current(self, state: dict, change_sets: list[DataFrame]) -> DataFrame:
-        if not change_sets:
-            return self._read(state, "snapshot")
-        changes = union_all(change_sets)
-        if not state["snapshot"]:
-            return self.latest(changes)
-        snapshot, version = self._read(state, "snapshot"), self._version[0]
+    def _rows(self, narrowed: Callable[[DataFrame], DataFrame], pending: DataFrame | None = None) -> DataFrame:
+        state = self._state()
+        snapshot, changes = ([narrowed(self._read(state, state[part]))] if state[part] else [] for part in _PARTS)
+        if pending is not None:
+            changes.append(_stamped(pending, state["batch"] + 1))
+        if not changes:
+            return snapshot[0].drop(_BATCH)
+        current = self._changed(snapshot[0], union_all(changes)) if snapshot else self.latest(union_all(changes))
+        return current.drop(_BATCH)
+
+    def _changed(self, snapshot: DataFrame, changes: DataFrame) -> DataFrame:
+        version = self._version[0]
         changed = Lookup(changes.groupBy(self._keys).agg(F.max(version).alias("_newest")), self._keys, match_nulls=True)
         # Only a snapshot row as new as some change can beat one, and this filter spares reading the files without any.
         rivals = snapshot.where(F.col(version) >= _oldest(changed.table, "_newest"))
@@ -104,25 +165,31 @@ class MergeTable:
         return changed.attach(snapshot, "anti").unionByName(settled)
 
     def _compacted(self, state: dict) -> dict:
-        snapshot_bytes, change_bytes = (
-            sum(files.size_in_bytes(self._spark, path) for path in self._paths(state[part]))
-            for part in ("snapshot", "changes")
-        )
-        changes = self._read(state, "changes")
-        if change_bytes < _REWRITE_SHARE * snapshot_bytes:
-            return state | {"changes": [self._write(self.latest(changes))]}
-        return state | {"snapshot": [self._write(self._current(state, [changes]))], "changes": []}
+        def sizes_of(part: str) -> list[int]:
+            return [files.size_in_bytes(self._spark, path) for path in self._paths(state[part])]
+
+        sizes = sizes_of("changes")
+        if sum(sizes) >= _REWRITE_SHARE * sum(sizes_of("snapshot")):
+            changes, snapshot = self._read(state, state["changes"]), state["snapshot"]
+            rows = self._changed(self._read(state, snapshot), changes) if snapshot else self.latest(changes)
+            return state | {"snapshot": [self._write(rows)], "changes": []}
+        # A piece larger than all later ones together is left alone, so a row is rewritten only logarithmically often.
+        kept = next((place for place, size in enumerate(sizes[:-2]) if size <= sum(sizes[place + 1 :])), len(sizes) - 2)
+        folded = self._write(self.latest(self._read(state, state["changes"][kept:])))
+        return state | {"changes": [*state["changes"][:kept], folded]}
 
     def _paths(self, pieces: Sequence[str]) -> list[str]:
         return [files.join(self._folder, "data", piece) for piece in pieces]
 
-    def _read(self, state: dict, part: str) -> DataFrame:
-        return self._spark.read.schema(StructType.fromJson(state["schema"])).parquet(*self._paths(state[part]))
+    def _read(self, state: dict, pieces: Sequence[str]) -> DataFrame:
+        return self._spark.read.schema(StructType.fromJson(state["schema"])).parquet(*self._paths(pieces))
 
     def _write(self, rows: DataFrame) -> str:
         piece = uuid4().hex
         (path,) = self._paths([piece])
-        rows.write.parquet(path)
+        if self._indexed:
+            rows = rows.repartitionByRange(*self._keys).sortWithinPartitions(self._keys)
+        rows.write.options(**_INDEXED if self._indexed else {}).parquet(path)
         self._own_files.add(path)
         return piece
 
@@ -137,6 +204,28 @@ class MergeTable:
             self._own_files.remove(path)
 
 
+class CountTable(MergeTable):
+    """An indexed table of keys and their ``weight``, to which merged weights, positive or negative, are added."""
+
+    def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str], max_changes: int = 16):
+        super().__init__(spark, folder, keys, max_changes=max_changes, indexed=True)
+
+    def latest(self, rows: DataFrame) -> DataFrame:
+        """Each key's total weight, unless it is zero."""
+        return rows.groupBy(self._keys).agg(F.sum("weight").alias("weight")).where("weight <> 0")
+
+    def _changed(self, snapshot: DataFrame, changes: DataFrame) -> DataFrame:
+        return self.latest(snapshot.unionByName(changes))
+
+
+def _empty(rows: DataFrame, batch: int) -> dict:
+    return {"batch": batch, "schema": _stamped(rows, batch).schema.jsonValue(), "snapshot": [], "changes": []}
+
+
+def _literal(value: str | int) -> str:
+    return sql_text(value) if isinstance(value, str) else f"{value:d}L"
+
+
 def _stamped(rows: DataFrame, batch: int) -> DataFrame:
     return rows.withColumn(_BATCH, F.lit(batch).cast("long"))
 

@@ -1,49 +1,36 @@
 """The stored rentals table, and its monthly summary, kept in step with the change feed."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flatlens.frames import small_table
+from flatlens.frames import union_all
 from flatlens.functions.dates import year_month_label
-from flatlens.markets import MONTH, RENTALS
-from flatlens.operators.cleaning import TrimBounds, is_valid, trim_bounds
-from flatlens.operators.features import add_features
-from flatlens.operators.joins import Lookup
-from flatlens.operators.marts import rentals_by_month
+from flatlens.markets import RENTALS, THOUSANDS
+from flatlens.operators.cleaning import is_valid, trim_bounds
+from flatlens.operators.marts import with_display_unit
 from flatlens.operators.repeats import drop_repeats
+from flatlens.operators.statistics import weighted_quantiles
 from flatlens.sources import files
 from flatlens.sources.schemas import SOURCE_COLUMNS
 from flatlens.sources.scratch import checkpointed, scratch_scope, staged
-from flatlens.streaming.feed import UPDATE_ORDER, effective_updates, is_upsert
+from flatlens.streaming.feed import UPDATE_ORDER, as_first_versions, effective_updates, is_upsert
 from flatlens.streaming.job import StreamJob, batch_job, frozen_bounds
-from flatlens.streaming.merge_table import INITIAL_LOAD, MergeTable
+from flatlens.streaming.merge_table import INITIAL_LOAD, CountTable, MergeTable
 
+_MEASURES = [RENTALS.price, RENTALS.unit_price, "total_area"]
 
-def _stored_rentals(rentals: DataFrame, folder: str) -> MergeTable:
-    """The rentals table in a folder, loaded on first use with the distinct ``rentals`` as updates older than any.
 
-    Withdrawals stay in it as rows, so that an older upsert which arrives late cannot bring a listing back.
+def merge_feed(rentals: DataFrame, feed: DataFrame, folder: str) -> StreamJob:
+    """Store ``rentals`` and apply the feed to them: insert new listings, replace changed and delete withdrawn ones.
+
+    Withdrawals stay in the table as rows, so that an older upsert which arrives late cannot bring a listing back.
     """
     table = MergeTable(rentals.sparkSession, files.join(folder, "rentals"), ["id"], UPDATE_ORDER)
-    if not table.has(INITIAL_LOAD):
-        undated = drop_repeats(rentals).selectExpr(
-            "*", "'upsert' AS change_type", "CAST(null AS timestamp_ntz) AS changed_at", "bigint(null) AS update_id"
-        )
-        # Date order lets a read of a few months skip most of each file.
-        table.replace(undated.sortWithinPartitions("date_posted"), INITIAL_LOAD)
-    return table
-
-
-def _deciding_updates(table: MergeTable, updates: DataFrame) -> DataFrame:
-    return table.latest(effective_updates(updates).drop("received_at"))
-
-
-def merge_feed(rentals: DataFrame, feed: DataFrame, folder: str) -> StreamJob:
-    """Store ``rentals`` and apply the feed to them: insert new listings, replace changed and delete withdrawn ones."""
-    table = _stored_rentals(rentals, folder)
+    if not table.exists():
+        table.replace(as_first_versions(drop_repeats(rentals)), INITIAL_LOAD)
 
     def apply(updates: DataFrame, batch: int) -> None:
-        table.merge(_deciding_updates(table, updates), batch)
+        table.merge(table.latest(effective_updates(updates).drop("received_at")), batch)
 
     def listings() -> DataFrame:
         return table.read().where(is_upsert()).select(*SOURCE_COLUMNS[RENTALS.table], "update_id")
@@ -60,66 +47,66 @@ def refresh_monthly_rents(rentals: DataFrame, feed: DataFrame, folder: str) -> S
 class MonthlyRents:
     """The monthly rent table, of which each batch rewrites only the months that gained, lost or changed a listing.
 
+    A narrow index, ordered by id, says what each listing adds to which month. A second table, ordered by month, counts
+    each month's values. A batch reads its own ids from the first and its own months from the second.
+
     The outlier bounds are taken once, from the initial rentals. If they moved, every batch would change every month.
     """
 
     def __init__(self, rentals: DataFrame, folder: str):
-        self._spark = rentals.sparkSession
-        self._listings = _stored_rentals(rentals, folder)
-        self._bounds = frozen_bounds(self._spark, folder, RENTALS, self._initial_bounds)
-        self._months = MergeTable(self._spark, files.join(folder, "months"), ["year_month"])
-        if not self._months.has(INITIAL_LOAD):
-            with scratch_scope(self._spark):
-                self._months.merge(self._summary(self._listings.read()), INITIAL_LOAD)
+        spark = rentals.sparkSession
+        self._index = MergeTable(spark, files.join(folder, "listings"), ["id"], UPDATE_ORDER, indexed=True)
+        self._values = CountTable(spark, files.join(folder, "values"), ["year_month", "measure", "amount"])
+        self._months = MergeTable(spark, files.join(folder, "months"), ["year_month"])
+        with scratch_scope(spark):
+            versions = _with_month(as_first_versions(rentals))
+            first = drop_repeats(versions, keep=["id", *UPDATE_ORDER, *_MEASURES, "year_month"])
+            first = first if self._index.exists() else staged(first)
+            valid = first.dropna(subset="year_month")
+            self._bounds = frozen_bounds(spark, folder, RENTALS, lambda: trim_bounds(valid, RENTALS.price))
+            if not self._index.exists():
+                counts = checkpointed(self._counts(first.withColumn("weight", F.lit(1).cast("long"))))
+                self._values.replace(counts, INITIAL_LOAD)
+                self._months.merge(_summary(counts), INITIAL_LOAD)
+                self._index.replace(first, INITIAL_LOAD)
 
     def read(self) -> DataFrame:
         """The months that have listings."""
-        return self._months.read().where("listings_count > 0")
+        return with_display_unit(self._months.read().where("listings_count > 0"), "monthly_rent", THOUSANDS)
 
     def apply(self, updates: DataFrame, batch: int) -> None:
-        """Take in one batch of the feed. Months go first: a retry can tell what changed only from the old listings."""
-        incoming = checkpointed(_deciding_updates(self._listings, updates))
-        if not self._months.has(batch) and (months := self._changed_months(incoming)):
-            self._rewrite(months, self._listings.read(pending=incoming), batch)
-        self._listings.merge(incoming, batch)
-
-    def _initial_bounds(self) -> TrimBounds:
-        return trim_bounds(self._listings.read().where(is_valid(RENTALS)), RENTALS.price)
-
-    def _counts(self) -> Column:
-        return is_upsert() & self._bounds.hold() & is_valid(RENTALS)
-
-    def _summary(self, listings: DataFrame) -> DataFrame:
-        counted = listings.where(self._counts()).withColumn("date_posted", F.col("date_posted").try_cast("date"))
-        rows = add_features(counted, RENTALS, MONTH).select(*MONTH, RENTALS.price, RENTALS.unit_price, "total_area")
-        return rentals_by_month(staged(rows))
-
-    def _changed_months(self, incoming: DataFrame) -> list[str]:
-        """The months in which a listing counted before, or counts after, an update that is newer than it."""
-        stored = Lookup(incoming.select("id"), ["id"]).attach(self._listings.read(), "semi")
-        version, is_new = F.struct(*UPDATE_ORDER), F.col("is_new")
-        listings = (
-            stored.withColumn("is_new", F.lit(False))
-            .unionByName(incoming.withColumn("is_new", F.lit(True)))
-            .groupBy("id")
-            .agg(
-                F.max(F.when(is_new, version)).alias("new"),
-                F.max(F.when(~is_new, version)).alias("old"),
-                F.collect_set(F.when(self._counts(), _month())).alias("months"),
-            )
-        )
-        months = listings.where("old IS NULL OR new > old").select(F.explode("months")).distinct()
-        return [month for (month,) in months.collect()]
-
-    def _rewrite(self, months: list[str], listings: DataFrame, batch: int) -> None:
-        """Store the given months anew. One that lost all its listings gets a row of nulls, which ``read`` hides."""
-        # The range reaches the Parquet scan; the exact test does not.
-        in_range = F.col("date_posted").between(f"{min(months)}-01", f"{max(months)}-31")
-        labels = small_table(self._spark, [(month,) for month in months], "year_month string")
-        with scratch_scope(self._spark):
-            summary = self._summary(listings.where(in_range & _month().isin(months)))
-            self._months.merge(labels.join(summary, "year_month", "left"), batch)
-
-
-def _month() -> Column:
-    return year_month_label(F.col("date_posted"))
+        """Take in one batch of the feed. The index goes last: a retry can tell what changed only from the old one."""
+        versions = _with_month(effective_updates(updates)).select("id", *UPDATE_ORDER, *_MEASURES, "year_month")
+        effects = self._index.effects(versions)
+        steps = checkpointed(self._counts(effects))
+        if not self._months.has(batch) and not steps.isEmpty():
+            self._values.merge(steps, batch)
+            months = steps.select("year_month").distinct()
+            summary = _summary(checkpointed(self._values.rows_for(months)))
+            # A month that lost all its listings gets a row of nulls, which ``read`` hides.
+            self._months.merge(months.join(summary, "year_month", "left"), batch)
+        self._index.merge(effects.where("weight > 0").drop("weight"), batch)
+
+    def _counts(self, versions: DataFrame) -> DataFrame:
+        counted = versions.dropna(subset="year_month").where(self._bounds.hold())
+        return self._values.latest(counted.unpivot(["year_month", "weight"], _MEASURES, "measure", "amount"))
+
+
+def _with_month(versions: DataFrame) -> DataFrame:
+    """Add the month of each valid upsert; any other version has none."""
+    month = year_month_label(F.col("date_posted"))
+    return versions.withColumn("year_month", F.when(is_upsert() & is_valid(RENTALS), month))
+
+
+def _summary(counts: DataFrame) -> DataFrame:
+    keys = ["year_month", "measure"]
+    means = counts.groupBy(keys).agg(F.expr("sum(amount * weight) / sum(weight) AS mean"))
+    medians = weighted_quantiles(counts.where("measure <> 'total_area'"), keys, {"middle": 0.5})
+    figures = ["max(total) AS listings_count"]
+    for name in (RENTALS.price, RENTALS.unit_price):
+        figures.append(f"max(mean) FILTER (WHERE measure = '{name}') AS avg_{name}")
+        figures.append(f"max(middle) FILTER (WHERE measure = '{name}') AS median_{name}")
+    figures.append("max(mean) FILTER (WHERE measure = 'total_area') AS avg_area")
+    months = union_all([means, medians]).groupBy("year_month").agg(*map(F.expr, figures))
+    calendar = ["bigint(left(year_month, 4)) AS listing_year", "bigint(right(year_month, 2)) AS listing_month"]
+    return months.selectExpr(*calendar, *months.columns[1:], "year_month")
