@@ -1,11 +1,10 @@
-"""The four candidate learners. Each is its settings plus a ``fit`` that returns stock MLlib stages."""
+"""The four candidate learners. Each is its settings plus a ``fit`` that runs MLlib."""
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import ClassVar, Protocol
 
 import numpy as np
-from pyspark.ml import Transformer
 from pyspark.ml.feature import SQLTransformer
 from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame
@@ -13,20 +12,29 @@ from pyspark.sql import functions as F
 
 from flatlens.concurrency import map_concurrently
 from flatlens.functions.hashing import SEED
+from flatlens.models import regressor
+from flatlens.models.regressor import Part, Regressor
 from flatlens.models.tasks import Task
 from flatlens.operators.distributions import describe_column
+from flatlens.sources.scratch import checkpointed, new_folder
 
 # The memory for split statistics that a forest's groves share. More of it means fewer passes over the examples.
 _HISTOGRAM_MEGABYTES = 256
 _FOREST_ROWS_PER_PARTITION = 200_000
+# Examples in fewer partitions than this leave cores idle, so several groves are grown from them at once.
+_BUSY_PARTITIONS = 8
+
+# The most inputs for which MLlib forms the normal equations, a matrix that every task holds whole.
+_MAX_NORMAL_INPUTS = 4096
 
 
 @dataclass(frozen=True)
 class Fit:
-    """The stages that turn ``features`` into ``prediction``, and how much each input matters, where that is defined."""
+    """A regressor, how much each input matters to it, and its training errors tree by tree, where those are defined."""
 
-    stages: list[Transformer]
-    importances: list[float] | None
+    regressor: Regressor
+    importances: np.ndarray = field(default_factory=lambda: np.zeros(0))
+    squared_errors: tuple[float, ...] = ()
 
 
 class Learner(Protocol):
@@ -43,8 +51,8 @@ def _predict_by_formula(expression: str) -> SQLTransformer:
     return SQLTransformer(statement=f"SELECT *, {expression} AS prediction FROM __THIS__")
 
 
-def _shares(weights: np.ndarray) -> list[float]:
-    return (weights / (weights.sum() or 1)).tolist()
+def _shares(weights: np.ndarray) -> np.ndarray:
+    return weights / (weights.sum() or 1)
 
 
 @dataclass(frozen=True)
@@ -56,7 +64,7 @@ class MedianBaseline:
 
     def fit(self, examples: DataFrame) -> Fit:
         (middle,) = describe_column(examples, "label", 0.5).quantiles
-        return Fit([_predict_by_formula(f"double('{middle}')")], None)
+        return Fit(Regressor((Part(_predict_by_formula(f"double('{middle}')")),)))
 
 
 @dataclass(frozen=True)
@@ -67,17 +75,22 @@ class LeastSquares:
     iterative: ClassVar[bool] = False
 
     def fit(self, examples: DataFrame) -> Fit:
-        # One-hot blocks are collinear, so MLlib iterates on the normal equations. That takes no further pass.
-        model = LinearRegression(regParam=0.0, maxIter=2000, tol=1e-9).fit(examples)
-        return Fit([model], np.abs(model.coefficients.toArray()).tolist())
+        # The normal equations take one pass, however often MLlib must iterate on them for the collinear one-hot blocks.
+        # Beyond their size, L-BFGS reaches the same minimum with a pass per step, over examples computed once.
+        if examples.schema["features"].metadata["ml_attr"]["num_attrs"] <= _MAX_NORMAL_INPUTS:
+            solver = "normal"
+        else:
+            solver, examples = "l-bfgs", checkpointed(examples)
+        model = LinearRegression(solver=solver, regParam=0.0, maxIter=2000, tol=1e-9).fit(examples)
+        return Fit(Regressor((Part(model),)), np.abs(model.coefficients.toArray()))
 
 
 @dataclass(frozen=True)
 class RandomForest:
     """The mean of regression trees grown on bootstrap samples, with every input considered at each split.
 
-    Trees are independent, so the forest is grown as several equal groves at once. One large fit would plan each step
-    for all trees in a single thread, and ship all of them to every task.
+    Trees are independent, so the forest is grown in groves, never more at a time than fit in memory. If the whole
+    forest may not fit, each grove is stored and released as soon as it is grown.
     """
 
     name: ClassVar[str] = "random_forest"
@@ -90,15 +103,17 @@ class RandomForest:
     grove_size: int = 15
 
     def fit(self, examples: DataFrame) -> Fit:
-        spark = examples.sparkSession
-        sizes = [len(part) for part in np.array_split(range(self.trees), math.ceil(self.trees / self.grove_size))]
+        spark, rows = examples.sparkSession, examples.count()
         # Each task sends statistics for every open node, and deep trees have many, so partitions should be few.
-        partitions = math.ceil(examples.count() / _FOREST_ROWS_PER_PARTITION)
-        at_once = min(len(sizes), spark.sparkContext.defaultParallelism // partitions + 2)
-
-        def grow(grove: int) -> tuple[Transformer, np.ndarray]:
+        partitions = math.ceil(rows / _FOREST_ROWS_PER_PARTITION)
+        most_nodes = 2 * min(2**self.depth, math.ceil(rows / self.rows_per_leaf))
+        room = max(1, regressor.MAX_NODES_IN_MEMORY // most_nodes)
+        size = max(1, min(self.grove_size, room // math.ceil(_BUSY_PARTITIONS / partitions)))
+        sizes = [len(part) for part in np.array_split(range(self.trees), math.ceil(self.trees / size))]
+        at_once = min(len(sizes), room // size, spark.sparkContext.defaultParallelism // partitions + 2)
+
+        def grow(grove: int) -> tuple[Part, np.ndarray]:
             model = RandomForestRegressor(
-                predictionCol=f"grove_{grove}",
                 numTrees=sizes[grove],
                 maxDepth=self.depth,
                 minInstancesPerNode=self.rows_per_leaf,
@@ -108,11 +123,11 @@ class RandomForest:
                 seed=self.seed + (grove << 32),
                 maxMemoryInMB=_HISTOGRAM_MEGABYTES // at_once,
             ).fit(examples.coalesce(partitions))
-            return model, sizes[grove] * model.featureImportances.toArray()
+            part, importances = Part(model, sizes[grove], sizes[grove] * most_nodes), model.featureImportances.toArray()
+            return part if self.trees <= room else part.stored(spark, new_folder(spark)), sizes[grove] * importances
 
         groves, importances = zip(*map_concurrently(spark, grow, range(len(sizes)), workers=at_once).values())
-        total = " + ".join(f"grove_{grove} * {size}" for grove, size in enumerate(sizes))
-        return Fit([*groves, _predict_by_formula(f"({total}) / {self.trees}")], _shares(sum(importances)))
+        return Fit(Regressor(groves), _shares(sum(importances)))
 
 
 @dataclass(frozen=True)
@@ -135,7 +150,11 @@ class GradientBoosting:
         # Its own importances ignore that, so each tree is weighted here by the squared error that it really removed.
         errors = [examples.agg(F.var_pop("label")).first()[0], *model.evaluateEachIteration(examples, "squared")]
         removed = np.maximum(-np.diff(errors), 0)
-        return Fit([model], _shares(removed @ np.array([tree.featureImportances.toArray() for tree in model.trees])))
+        importances = _shares(sum(gain * tree.featureImportances.toArray() for gain, tree in zip(removed, model.trees)))
+        return Fit(Regressor((Part(model),)), importances, tuple(errors[1:]))
+
+
+LEARNERS = {kind.name: kind for kind in (MedianBaseline, LeastSquares, RandomForest, GradientBoosting)}
 
 
 def candidates(task: Task) -> list[Learner]:

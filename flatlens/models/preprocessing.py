@@ -1,27 +1,27 @@
 """Turn listings into model inputs: numbers filled and scaled, categories one-hot. All is learned from training rows.
 
-MLlib's imputer takes an approximate median and its scaler the sample deviation, so the statistics are computed here
-and applied by stock pipeline stages. A saved model therefore loads in any Spark, with or without this package.
+MLlib's imputer takes an approximate median and its scaler the sample deviation, so the statistics are computed here.
+Its indexer collects every category, and names are dirty text whose spellings grow with the data, so they stay a table.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from itertools import accumulate
 from typing import NamedTuple
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.feature import CountVectorizerModel, SQLTransformer, VectorAssembler
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flatlens.concurrency import run_concurrently
 from flatlens.frames import columns_of_type, small_table, sql_text
 from flatlens.models.tasks import Task, is_holdout
 from flatlens.operators.distributions import Distribution, describe_columns
+from flatlens.operators.joins import Lookup
+from flatlens.operators.ranking import with_preceding
+from flatlens.sources.scratch import checkpointed
 
 UNKNOWN = "unknown"
 
-# A model holds every category's name and at least one weight for it, and is sent to every executor.
-MAX_CATEGORIES = 100_000
-
 
 def _numbers(listings: DataFrame, task: Task) -> dict[str, str]:
     """SQL for each numeric feature as a double. NaN and infinity count as missing, as either would spoil a fit."""
@@ -89,56 +89,70 @@ def category_vocabulary(listings: DataFrame, task: Task) -> DataFrame:
         F.expr("count_if(NOT held_out) AS train_rows"), F.expr("count_if(held_out) AS holdout_rows")
     )
     trained = F.col("train_rows") > 0
-    slot = F.when(trained, F.count_if(trained).over(Window.partitionBy("feature").orderBy("category")) - 1)
-    return counts.select("feature", "category", slot.alias("slot"), "train_rows", "holdout_rows")
+    numbered = _numbered(counts.withColumn("slot", trained.cast("long")))
+    slot = F.when(trained, F.col("slot")).alias("slot")
+    return numbered.select("feature", "category", slot, "train_rows", "holdout_rows")
+
+
+def _numbered(categories: DataFrame) -> DataFrame:
+    """Turn ``slot`` from the number of slots that each category takes into the number that come before it."""
+    return with_preceding(checkpointed(categories), ["feature"], ["category"], "slot", F.sum).fillna(0, "slot")
 
 
 @dataclass(frozen=True)
 class Preprocessing:
-    """What was learned: SQL that fills and scales each number, and each other feature's categories in slot order."""
+    """What was learned: SQL that fills and scales each number, and how many categories each other feature has.
+
+    The ``vocabulary`` gives the ``slot`` of each ``word``, which is ``feature=category``, so one table serves them all.
+    """
 
     scaled: dict[str, str]
-    categories: dict[str, list[str]]
-
-    def input_names(self) -> list[str]:
-        """The name of each position of the feature vector."""
-        slots = [f"categorical__{feature}_{one}" for feature, known in self.categories.items() for one in known]
-        return [f"numeric__{feature}" for feature in self.scaled] + slots
-
-    def encoder(self) -> PipelineModel:
-        """The stages that append the ``features`` vector.
-
-        One vocabulary of ``feature=category`` words makes all one-hot blocks in a single step, several times faster
-        than an indexer and an encoder per feature. An unseen category is not in it, and so is all zeros.
-        """
-        words = ", ".join(f"'{feature}=' || {_category(feature)}" for feature in self.categories)
-        vocabulary = [f"{feature}={one}" for feature, known in self.categories.items() for one in known]
-        columns = ", ".join([*self._scaled_columns(), f"array({words}) AS category_words"])
-        parts = [*(f"{feature}_scaled" for feature in self.scaled), "one_hot"]
-        return PipelineModel(
-            [
-                SQLTransformer(statement=f"SELECT *, {columns} FROM __THIS__"),
-                CountVectorizerModel.from_vocabulary(vocabulary, "category_words", "one_hot"),
-                VectorAssembler(inputCols=parts, outputCol="features"),
-            ]
+    sizes: dict[str, int]
+    vocabulary: Lookup = field(compare=False)
+
+    def inputs(self) -> DataFrame:
+        """The name (``feature``) of each ``position`` of the feature vector."""
+        numbers = [(f"numeric__{feature}", position) for position, feature in enumerate(self.scaled)]
+        starts = zip(self.sizes, accumulate(self.sizes.values(), initial=len(numbers)))
+        start = " + ".join(f"if(startswith(word, '{feature}='), {first}, 0)" for feature, first in starts)
+        slots = self.vocabulary.table.selectExpr(
+            "'categorical__' || overlay(word, '_', instr(word, '=')) AS feature", f"{start} + slot AS position"
         )
+        return small_table(slots.sparkSession, numbers, "feature string, position long").union(slots)
 
     def matrix(self, listings: DataFrame, *keep: str) -> DataFrame:
-        """The same input as plain columns: scaled numbers, and the position of each block's 1, null if unseen."""
-        slots = [
-            f"nullif(array_position(array({', '.join(map(sql_text, known))}), {_category(name)}), 0) - 1 AS {name}_slot"
-            for name, known in self.categories.items()
+        """The input as plain columns: scaled numbers, and the position of each block's 1, null if unseen."""
+        for feature in self.sizes:
+            asking = listings.withColumn("word", F.expr(f"'{feature}=' || {_category(feature)}"))
+            listings = self.vocabulary.attach(asking).withColumnRenamed("slot", f"{feature}_slot")
+        scaled = [f"{expression} AS {feature}_scaled" for feature, expression in self.scaled.items()]
+        return listings.selectExpr(*keep, *scaled, *(f"{feature}_slot" for feature in self.sizes))
+
+    def encode(self, listings: DataFrame, *keep: str) -> DataFrame:
+        """The same input as one vector, ``features``. An unseen category takes an extra slot, which is dropped."""
+        codes = [
+            F.coalesce(f"{feature}_slot", F.lit(size)).alias(f"{feature}_code", metadata=_nominal(size + 1))
+            for feature, size in self.sizes.items()
         ]
-        return listings.selectExpr(*keep, *self._scaled_columns(), *slots)
+        coded, blocks = self.matrix(listings, *keep).select("*", *codes), [f"{feature}_block" for feature in self.sizes]
+        encoder = OneHotEncoder(inputCols=[f"{feature}_code" for feature in self.sizes], outputCols=blocks).fit(coded)
+        parts = [*(f"{feature}_scaled" for feature in self.scaled), *blocks]
+        encoded = VectorAssembler(inputCols=parts, outputCol="features").transform(encoder.transform(coded))
+        # MLlib describes every single input in the column's metadata; their number is enough.
+        width = {"ml_attr": {"num_attrs": len(self.scaled) + sum(self.sizes.values())}}
+        return encoded.select(*keep, F.col("features").alias("features", metadata=width))
+
 
-    def _scaled_columns(self) -> list[str]:
-        return [f"{expression} AS {feature}_scaled" for feature, expression in self.scaled.items()]
+def _nominal(values: int) -> dict:
+    """Column metadata that tells MLlib the number of categories, so that it need not count them."""
+    return {"ml_attr": {"type": "nominal", "num_vals": values}}
 
 
 def learn_preprocessing(train: DataFrame, task: Task) -> Preprocessing:
     """Learn fill values, scales and categories."""
     steps = (lambda: _learn_scaling(train, task), lambda: _learn_categories(train, task))
-    return Preprocessing(*run_concurrently(train.sparkSession, *steps))
+    scaled, (sizes, vocabulary) = run_concurrently(train.sparkSession, *steps)
+    return Preprocessing(scaled, sizes, vocabulary)
 
 
 def _learn_scaling(train: DataFrame, task: Task) -> dict[str, str]:
@@ -149,8 +163,8 @@ def _learn_scaling(train: DataFrame, task: Task) -> dict[str, str]:
     return scaled
 
 
-def _learn_categories(train: DataFrame, task: Task) -> dict[str, list[str]]:
-    seen = train.selectExpr(category_cells(task)).distinct().orderBy("category").take(MAX_CATEGORIES + 1)
-    if len(seen) > MAX_CATEGORIES:
-        raise ValueError(f"The features of the {task.name} model have more than {MAX_CATEGORIES} categories.")
-    return {feature: [row.category for row in seen if row.feature == feature] for feature in task.categorical}
+def _learn_categories(train: DataFrame, task: Task) -> tuple[dict[str, int], Lookup]:
+    numbered = _numbered(train.selectExpr(category_cells(task), "1L AS slot").distinct())
+    vocabulary = Lookup(numbered.selectExpr("feature || '=' || category AS word", "slot"), ["word"])
+    sizes = dict(vocabulary.table.groupBy(F.substring_index("word", "=", 1)).count().collect())
+    return {feature: sizes.get(feature, 0) for feature in task.categorical}, vocabulary

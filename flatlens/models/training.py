@@ -2,60 +2,94 @@
 
 import math
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field
+from uuid import uuid4
 
-from pyspark.ml import PipelineModel
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flatlens.concurrency import map_concurrently
+from flatlens.concurrency import map_concurrently, run_concurrently
+from flatlens.errors import MissingInputError
 from flatlens.markets import Unit
-from flatlens.models.learners import Learner, resolve_learner
-from flatlens.models.preprocessing import learn_preprocessing
+from flatlens.models.learners import LEARNERS, Fit, Learner, resolve_learner
+from flatlens.models.preprocessing import Preprocessing, learn_preprocessing
+from flatlens.models.regressor import Regressor
 from flatlens.models.tasks import Task
+from flatlens.operators.distributions import describe_column
+from flatlens.operators.joins import Lookup
 from flatlens.sources import files
-from flatlens.sources.raw import MissingInputError
 from flatlens.sources.scratch import checkpointed
 
-_CARD = "_model.json"
+# A model's folder is the Parquet table of its vocabulary, with these two inside.
+_CARD, _REGRESSOR = "_model.json", "_regressor"
 
 _MOST_ROWS_PER_PARTITION = 200_000
 
 
 @dataclass(frozen=True)
 class ListingModel:
-    """A fitted pipeline from clean listings to a prediction, and the importance of each of its inputs."""
+    """All that turns clean listings into a prediction, with how it was made and, once loaded, where it lies."""
 
     task: Task
-    learner: str
-    pipeline: PipelineModel
-    importances: dict[str, float]
+    settings: Learner
+    train_rows: int
+    train_median: float
+    preprocessing: Preprocessing
+    fit: Fit = field(compare=False)
+    path: str | None = field(default=None, compare=False)
+
+    @property
+    def learner(self) -> str:
+        """The name of the learner that fitted it."""
+        return self.settings.name
 
     def predict(self, listings: DataFrame, output: str) -> DataFrame:
-        """The listings, stored or streaming, with their prediction in a new column called ``output``."""
-        return self.pipeline.transform(listings).select(*listings.columns, F.col("prediction").alias(output))
+        """The listings with their prediction in a new column called ``output``."""
+        encoded = self.preprocessing.encode(listings, *listings.columns)
+        return self.fit.regressor.predict(encoded, output).drop("features")
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Replace the model at ``path``. Its card is written last, and marks it as finished."""
-        self.pipeline.write().overwrite().save(files.claim(spark, path))
-        card = {"task": asdict(self.task), "learner": self.learner, "importances": self.importances}
+        self.preprocessing.vocabulary.table.write.parquet(files.claim(spark, path), mode="overwrite")
+        card = {
+            "id": uuid4().hex,
+            "task": asdict(self.task),
+            "learner": self.learner,
+            "settings": asdict(self.settings),
+            "targets": [self.train_rows, self.train_median],
+            "preprocessing": [self.preprocessing.scaled, self.preprocessing.sizes],
+            "parts": self.fit.regressor.save(spark, files.join(path, _REGRESSOR)),
+            "importances": self.fit.importances.tolist(),
+        }
         files.create_json(spark, files.join(path, _CARD), card)
 
     @staticmethod
-    def is_saved(spark: SparkSession, path: str) -> bool:
-        """Whether ``save`` finished writing a model at ``path``."""
-        return files.exists(spark, files.join(path, _CARD))
+    def saved_id(spark: SparkSession, path: str) -> str | None:
+        """What tells the model at ``path`` from any other; None unless ``save`` finished writing one there."""
+        card = files.join(path, _CARD)
+        return files.read_json(spark, card).get("id") if files.exists(spark, card) else None
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "ListingModel":
         """A saved model."""
-        if not cls.is_saved(spark, path):
+        if not cls.saved_id(spark, path):
             raise MissingInputError(f"The model at {path} is absent or unfinished; run the stage that trains it.")
         card = files.read_json(spark, files.join(path, _CARD))
-        saved = card["task"]
-        features = {kind: tuple(saved[kind]) for kind in ("numeric", "categorical")}
-        task = Task(**(saved | features | {"unit": Unit(**saved["unit"])}))
-        return cls(task, card["learner"], PipelineModel.load(path), card["importances"])
+        features = {kind: tuple(card["task"][kind]) for kind in ("numeric", "categorical")}
+        vocabulary, regressor = run_concurrently(
+            spark,
+            lambda: Lookup(spark.read.schema("word string, slot long").parquet(path), ["word"]),
+            lambda: Regressor.load(spark, files.join(path, _REGRESSOR), card["parts"]),
+        )
+        return cls(
+            Task(**(card["task"] | features | {"unit": Unit(**card["task"]["unit"])})),
+            LEARNERS[card["learner"]](**card["settings"]),
+            *card["targets"],
+            Preprocessing(*card["preprocessing"], vocabulary),
+            Fit(regressor, np.array(card["importances"])),
+            path,
+        )
 
 
 def fit_models(train: DataFrame, task: Task, learners: Sequence[Learner | str]) -> list[ListingModel]:
@@ -65,17 +99,15 @@ def fit_models(train: DataFrame, task: Task, learners: Sequence[Learner | str])
     rows = train.select(*task.columns).dropna(subset=task.target)
     if rows.isEmpty():
         raise ValueError(f"There are no training rows for the {task.name} model.")
-    preprocessing = learn_preprocessing(rows, task)
-    encoder = preprocessing.encoder()
+    preprocessing, targets = run_concurrently(
+        train.sparkSession, lambda: learn_preprocessing(rows, task), lambda: describe_column(rows, task.target, 0.5)
+    )
+    examples = as_examples(preprocessing, rows.withColumn("content", F.xxhash64(*rows.columns)), task, "content")
     if any(learner.iterative for learner in chosen):
-        examples = checkpointed(encode(encoder, _arranged(rows), task))
-    else:
-        examples = encode(encoder, rows, task)
+        examples = checkpointed(_arranged(examples, targets.count))
 
     def fit(learner: Learner) -> ListingModel:
-        fitted = learner.fit(examples)
-        importances = dict(zip(preprocessing.input_names(), fitted.importances or []))
-        return ListingModel(task, learner.name, PipelineModel(encoder.stages + fitted.stages), importances)
+        return ListingModel(task, learner, targets.count, *targets.quantiles, preprocessing, learner.fit(examples))
 
     return list(map_concurrently(train.sparkSession, fit, chosen).values())
 
@@ -85,17 +117,15 @@ def fit_model(train: DataFrame, task: Task, learner: Learner | str) -> ListingMo
     return fit_models(train, task, [learner])[0]
 
 
-def encode(encoder: PipelineModel, listings: DataFrame, task: Task) -> DataFrame:
+def as_examples(preprocessing: Preprocessing, listings: DataFrame, task: Task, *keep: str) -> DataFrame:
     """Listings as the ``features`` and ``label`` that learners take."""
-    return encoder.transform(listings).select("features", F.col(task.target).cast("double").alias("label"))
+    return preprocessing.encode(listings.withColumn("label", F.col(task.target).cast("double")), "label", *keep)
 
 
-def _arranged(rows: DataFrame) -> DataFrame:
-    """The rows in even partitions and a fixed order, so that a seed draws the same samples on any cluster.
+def _arranged(rows: DataFrame, size: int) -> DataFrame:
+    """The rows dealt out and ordered by their ``content``, so that a seed draws the same samples on any cluster.
 
     A pass costs some time per partition and some per row of a partition; a square root balances the two.
     """
-    size = rows.count()
     partitions = max(math.isqrt(size // 4000), math.ceil(size / _MOST_ROWS_PER_PARTITION))
-    content = F.xxhash64(*rows.columns)
-    return rows.repartition(partitions, content).sortWithinPartitions(content)
+    return rows.repartition(partitions, "content").sortWithinPartitions("content").drop("content")

@@ -1,6 +1,5 @@
 """Error estimates that do not rest on the single holdout that also picked the winning model."""
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,7 +9,7 @@ from flatlens.functions.hashing import seeded_fraction
 from flatlens.models.evaluation import error_measures, median_prediction
 from flatlens.models.learners import GradientBoosting, Learner
 from flatlens.models.tasks import Task, holdout_rows, training_rows
-from flatlens.models.training import encode, fit_model
+from flatlens.models.training import as_examples, fit_model
 from flatlens.operators.statistics import summarize
 
 _TRIAL_COLUMNS = """
@@ -66,18 +65,14 @@ def _run_trials(
 
 
 def boosting_curve(listings: DataFrame, task: Task, learner: GradientBoosting = GradientBoosting()) -> DataFrame:
-    """Training and holdout error of one boosted model cut off after each round. Each side takes a single pass."""
-    train, holdout = training_rows(listings), holdout_rows(listings)
-    *encoding, trees = fit_model(train, task, learner).pipeline.stages
-
-    def curve(side: DataFrame) -> tuple[int, list[float | None]]:
-        rows = side.count()
-        if rows == 0:
-            return rows, [None] * learner.rounds
-        losses = trees.evaluateEachIteration(encode(PipelineModel(encoding), side, task), "squared")
-        return rows, [loss**0.5 for loss in losses[1:]]
-
-    (trained, train_errors), (held_out, holdout_errors) = curve(train), curve(holdout)
+    """Training and holdout error of one boosted model cut off after each round. The holdout takes a single pass."""
+    model, holdout = fit_model(training_rows(listings), task, learner), holdout_rows(listings)
+    trained, train_errors = model.train_rows, [loss**0.5 for loss in model.fit.squared_errors[1:]]
+    held_out, holdout_errors = holdout.count(), [None] * learner.rounds
+    if held_out:
+        (trees,) = model.fit.regressor.parts
+        losses = trees.model.evaluateEachIteration(as_examples(model.preprocessing, holdout, task), "squared")
+        holdout_errors = [loss**0.5 for loss in losses[1:]]
     best = holdout_errors.index(min(holdout_errors)) + 1 if held_out else None
     points = enumerate(zip(train_errors, holdout_errors), 1)
     rows = [(number, trained, held_out, *errors, number == best) for number, errors in points]

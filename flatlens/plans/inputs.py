@@ -1,4 +1,4 @@
-"""Clean listings and fitted models straight from a folder of raw sources."""
+"""Clean listings straight from a folder of raw sources."""
 
 from collections.abc import Callable, Mapping, Sequence
 
@@ -7,15 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from flatlens.concurrency import map_concurrently
 from flatlens.frames import union_tagged
 from flatlens.markets import MARKETS, NEW_BUILDS, RENTALS, RESALES, SALE_MARKETS, Market
-from flatlens.models.learners import Learner, LeastSquares
-from flatlens.models.tasks import PRICE, TASKS, Task, training_rows
-from flatlens.models.training import ListingModel, fit_model
+from flatlens.models.tasks import PRICE, TASKS, Task
 from flatlens.operators.cleaning import clean_listings, combine_sales
 from flatlens.sources.raw import read_source
-from flatlens.sources.warehouse import Warehouse
-
-# What a query fits when it is given no saved models: the one learner that needs a single pass over the rows.
-QUICK_LEARNER = LeastSquares.name
 
 
 def clean_market(spark: SparkSession, data_dir: str, market: Market, *columns: str) -> DataFrame:
@@ -56,31 +50,3 @@ def task_listings(spark: SparkSession, data_dir: str, task: Task, *columns: str)
 def for_each_task(spark: SparkSession, report: Callable[[Task], DataFrame]) -> DataFrame:
     """A report on the price and on the rent task, appended under its ``task`` name."""
     return union_tagged("task", {task.name: rows for task, rows in map_concurrently(spark, report, TASKS).items()})
-
-
-def task_model(listings: DataFrame, task: Task, learner: Learner | str, warehouse_dir: str | None) -> ListingModel:
-    """The task's model saved in a warehouse or, without one, ``learner`` fitted on the listings' training rows."""
-    spark = listings.sparkSession
-    if warehouse_dir:
-        return ListingModel.load(spark, Warehouse(spark, warehouse_dir).model_path(task.name))
-    return fit_model(training_rows(listings), task, learner)
-
-
-def scoring_inputs(spark: SparkSession, data_dir: str) -> dict[Task, DataFrame]:
-    """What each task learns from: the sales' model columns, and the whole rentals, which are also what is scored."""
-
-    def listings(task: Task) -> DataFrame:
-        return task_listings(spark, data_dir, task) if task == PRICE else clean_market(spark, data_dir, RENTALS)
-
-    return map_concurrently(spark, listings, TASKS)
-
-
-def save_models(listings: Mapping[Task, DataFrame], learner: Learner | str, warehouse: Warehouse) -> str:
-    """Fit one learner for each task and save the models in a warehouse, whose folder is returned."""
-    spark = listings[PRICE].sparkSession
-
-    def fit_and_save(task: Task) -> None:
-        fit_model(training_rows(listings[task]), task, learner).save(spark, warehouse.model_path(task.name))
-
-    map_concurrently(spark, fit_and_save, listings)
-    return warehouse.folder

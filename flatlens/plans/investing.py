@@ -1,23 +1,22 @@
 """Rentals scored as investments.
 
-Give ``warehouse_dir`` to score with the best models that training saved there. Without it, ``learner`` is fitted for
-both tasks first. The default is quick, but a linear model prices a few small, remote flats below zero. Their yields
-get no score and hardly move a median, yet they dominate a mean.
+Give ``warehouse_dir`` to score with the best models that training saved there. Without it, ``Workbench`` says which
+models are found or fitted.
 """
 
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flatlens.concurrency import map_concurrently, run_concurrently
+from flatlens.concurrency import run_concurrently
 from flatlens.frames import round_doubles
-from flatlens.jobs.invest import load_models
 from flatlens.markets import MONTH, RENTALS
 from flatlens.models.learners import Learner
-from flatlens.models.tasks import PRICE, RENT, TASKS, Task
+from flatlens.models.tasks import PRICE, RENT, with_split
 from flatlens.operators import investment
-from flatlens.plans.inputs import QUICK_LEARNER, clean_sales, sales_and_rentals, save_models, scoring_inputs, task_model
+from flatlens.plans.inputs import clean_sales, sales_and_rentals
 from flatlens.plans.outputs import published_summary
+from flatlens.plans.workbench import Workbench
 from flatlens.sources.scratch import staged
 from flatlens.sources.warehouse import Warehouse
 
@@ -38,45 +37,36 @@ def investment_predictions(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    learner: Learner | str = QUICK_LEARNER,
+    learner: Learner | str | None = None,
     warehouse_dir: str | None = None,
 ) -> DataFrame:
     """Predicted price, rent, gross yield and score for every clean rental; published rounded, returned unrounded."""
-    listings, output = scoring_inputs(spark, data_dir), Warehouse(spark, output_dir)
-
-    def saved_models() -> list[investment.Predictor]:
-        return load_models(spark, warehouse_dir or save_models(listings, learner, Warehouse(spark)))
-
-    predictions = staged(_scored(listings, saved_models))
+    bench, output = Workbench(spark, data_dir, learner, warehouse_dir, output_dir), Warehouse(spark, output_dir)
+    predictions = staged(_scored(bench, lambda: bench.saved_models(output.folder)))
     output.dashboard.write("investment_predictions", round_doubles(predictions))
     return predictions
 
 
-def _scored(listings: dict[Task, DataFrame], get_models: Callable[[], Iterable[investment.Predictor]]) -> DataFrame:
-    sales = listings[PRICE]
-    rates, models = run_concurrently(sales.sparkSession, lambda: investment.mortgage_rates(sales), get_models)
-    return investment.investment_predictions(investment.score_rentals(listings[RENT], rates, *models))
-
+def _scored(bench: Workbench, get_models: Callable[[], Iterable[investment.Predictor]]) -> DataFrame:
+    sales, rentals = run_concurrently(bench.spark, lambda: bench.listings(PRICE), lambda: bench.clean(RENT.table))
+    rates, models = run_concurrently(bench.spark, lambda: investment.mortgage_rates(sales), get_models)
+    return investment.investment_predictions(investment.score_rentals(rentals, rates, *models))
 
-def _predictions(spark: SparkSession, data_dir: str, learner: Learner | str, warehouse_dir: str | None) -> DataFrame:
-    listings = scoring_inputs(spark, data_dir)
 
-    def model(task: Task) -> investment.Predictor:
-        return task_model(listings[task], task, learner, warehouse_dir)
-
-    predictions = _scored(listings, lambda: map_concurrently(spark, model, TASKS).values())
-    return staged(predictions.select(*investment.SUMMARY_INPUTS))
+def _predictions(bench: Workbench) -> DataFrame:
+    return staged(_scored(bench, bench.models).select(*investment.SUMMARY_INPUTS))
 
 
 def district_investment_summary(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    learner: Learner | str = QUICK_LEARNER,
+    learner: Learner | str | None = None,
     warehouse_dir: str | None = None,
 ) -> DataFrame:
     """Predicted prices, rents and yields per district, with its score."""
-    summary = investment.district_investment_summary(_predictions(spark, data_dir, learner, warehouse_dir))
+    bench = Workbench(spark, data_dir, learner, warehouse_dir, output_dir)
+    summary = investment.district_investment_summary(_predictions(bench))
     return published_summary("district_investment_summary", summary, output_dir)
 
 
@@ -84,31 +74,48 @@ def okrug_investment_summary(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    learner: Learner | str = QUICK_LEARNER,
+    learner: Learner | str | None = None,
     warehouse_dir: str | None = None,
 ) -> DataFrame:
     """Predicted prices, rents and yields per okrug, with its score."""
-    summary = investment.okrug_investment_summary(_predictions(spark, data_dir, learner, warehouse_dir))
+    bench = Workbench(spark, data_dir, learner, warehouse_dir, output_dir)
+    summary = investment.okrug_investment_summary(_predictions(bench))
     return published_summary("okrug_investment_summary", summary, output_dir)
 
 
 def top_yield_districts(
-    spark: SparkSession, data_dir: str, learner: Learner | str = QUICK_LEARNER, warehouse_dir: str | None = None
+    spark: SparkSession, data_dir: str, learner: Learner | str | None = None, warehouse_dir: str | None = None
 ) -> DataFrame:
     """The ten districts with the highest median predicted gross yield."""
-    districts = investment.district_investment_summary(_predictions(spark, data_dir, learner, warehouse_dir))
+    districts = investment.district_investment_summary(_predictions(Workbench(spark, data_dir, learner, warehouse_dir)))
     return investment.top_yield_districts(districts)
 
 
 def predicted_yield_breakdown(
-    spark: SparkSession, data_dir: str, learner: Learner | str = QUICK_LEARNER, warehouse_dir: str | None = None
+    spark: SparkSession, data_dir: str, learner: Learner | str | None = None, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Predicted gross yield and the mix of scores by distance from the centre, and for the whole city."""
-    return investment.yield_breakdown(_predictions(spark, data_dir, learner, warehouse_dir))
+    return investment.yield_breakdown(_predictions(Workbench(spark, data_dir, learner, warehouse_dir)))
 
 
 def top_investment_listings(
-    spark: SparkSession, data_dir: str, learner: Learner | str = QUICK_LEARNER, warehouse_dir: str | None = None
+    spark: SparkSession, data_dir: str, learner: Learner | str | None = None, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Each district's ten rentals with the highest predicted gross yield."""
-    return investment.top_listings(_predictions(spark, data_dir, learner, warehouse_dir))
+    return investment.top_listings(_predictions(Workbench(spark, data_dir, learner, warehouse_dir)))
+
+
+def resale_purchase_screen(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    learner: Learner | str | None = None,
+    warehouse_dir: str | None = None,
+) -> DataFrame:
+    """The resales that an investor can buy, ranked in each district by predicted rent over asking price."""
+    bench, output = Workbench(spark, data_dir, learner, warehouse_dir, output_dir), Warehouse(spark, output_dir)
+    columns = {"date_posted", *PRICE.columns, *RENT.columns}
+    resales, models = run_concurrently(
+        spark, lambda: bench.clean("secondary_clean", sorted(columns)), lambda: bench.saved_models(output.folder)
+    )
+    return output.summaries.store("resale_purchase_screen", investment.screen_resales(with_split(resales), *models))

@@ -1,21 +1,22 @@
 """Model inputs, single models and their diagnostics.
 
-A report on a model uses the one saved in ``warehouse_dir`` if that is given, and otherwise fits ``learner`` first.
+A report on a model uses the one saved in ``warehouse_dir`` or else fits one, as ``Workbench`` describes.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from flatlens.concurrency import run_concurrently
-from flatlens.jobs.invest import load_models
 from flatlens.markets import RENTALS
 from flatlens.models import drift, evaluation, preprocessing, validation
 from flatlens.models.learners import GradientBoosting, Learner, LeastSquares, RandomForest
-from flatlens.models.tasks import PRICE, RENT, TASKS, Task, holdout_rows, training_rows, with_split
+from flatlens.models.store import ModelStore
+from flatlens.models.tasks import PRICE, RENT, Task, holdout_rows, training_rows, with_split
 from flatlens.models.training import fit_model
 from flatlens.operators.cleaning import valid_listings
 from flatlens.operators.features import add_features
 from flatlens.operators.repeats import drop_repeats
-from flatlens.plans.inputs import QUICK_LEARNER, for_each_task, task_listings, task_model
+from flatlens.plans.inputs import for_each_task, task_listings
+from flatlens.plans.workbench import Workbench
 from flatlens.sources.raw import read_source
 from flatlens.sources.scratch import staged
 from flatlens.sources.warehouse import Warehouse
@@ -77,9 +78,10 @@ def baseline_median_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def _fit_save_predict(
     spark: SparkSession, data_dir: str, output_dir: str | None, task: Task, learner: Learner | str
 ) -> DataFrame:
-    listings, path = task_listings(spark, data_dir, task), Warehouse(spark, output_dir).model_path(task.name)
+    """The model is saved under its learner's name, beside the task's winner of training and not in its place."""
+    listings = task_listings(spark, data_dir, task)
     model = fit_model(training_rows(listings), task, learner)
-    model.save(spark, path)
+    model.save(spark, ModelStore(spark, Warehouse(spark, output_dir).folder).path(task, model.learner))
     predicted = f"predicted_{task.name}_rub"
     labels = ["id", "market_type"] if task == PRICE else ["id"]
     return model.predict(with_split(listings), predicted).select(*labels, "split", task.target, predicted)
@@ -104,77 +106,71 @@ def rent_gradient_boosting(
     return _fit_save_predict(spark, data_dir, output_dir, RENT, boosting)
 
 
-def _residuals(
-    spark: SparkSession, data_dir: str, task: Task, learner: Learner | str, warehouse_dir: str | None
-) -> DataFrame:
-    listings = task_listings(spark, data_dir, task)
-    return evaluation.residual_report(task_model(listings, task, learner, warehouse_dir), holdout_rows(listings))
+def _residuals(bench: Workbench, task: Task) -> DataFrame:
+    return evaluation.residual_report(bench.model(task), holdout_rows(bench.listings(task)))
 
 
 def price_residual_report(
-    spark: SparkSession, data_dir: str, learner: Learner | str = QUICK_LEARNER, warehouse_dir: str | None = None
+    spark: SparkSession, data_dir: str, learner: Learner | str | None = None, warehouse_dir: str | None = None
 ) -> DataFrame:
     """The price model's prediction and error for every holdout listing, beside its features."""
-    return _residuals(spark, data_dir, PRICE, learner, warehouse_dir)
+    return _residuals(Workbench(spark, data_dir, learner, warehouse_dir), PRICE)
 
 
 def rent_residual_report(
-    spark: SparkSession, data_dir: str, learner: Learner | str = QUICK_LEARNER, warehouse_dir: str | None = None
+    spark: SparkSession, data_dir: str, learner: Learner | str | None = None, warehouse_dir: str | None = None
 ) -> DataFrame:
     """The rent model's prediction and error for every holdout listing, beside its features."""
-    return _residuals(spark, data_dir, RENT, learner, warehouse_dir)
+    return _residuals(Workbench(spark, data_dir, learner, warehouse_dir), RENT)
 
 
 def model_error_histograms(
-    spark: SparkSession, data_dir: str, learner: Learner | str = QUICK_LEARNER, warehouse_dir: str | None = None
+    spark: SparkSession, data_dir: str, learner: Learner | str | None = None, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Distributions of both models' absolute holdout errors."""
+    bench = Workbench(spark, data_dir, learner, warehouse_dir)
 
     def distribution(task: Task) -> DataFrame:
-        errors = _residuals(spark, data_dir, task, learner, warehouse_dir).select(f"abs_error_{task.unit.suffix}")
+        errors = _residuals(bench, task).select(f"abs_error_{task.unit.suffix}")
         return evaluation.error_histogram(staged(errors), task)
 
     return for_each_task(spark, distribution)
 
 
 def actual_vs_predicted_sample(
-    spark: SparkSession, data_dir: str, learner: Learner | str = QUICK_LEARNER, warehouse_dir: str | None = None
+    spark: SparkSession, data_dir: str, learner: Learner | str | None = None, warehouse_dir: str | None = None
 ) -> DataFrame:
     """A repeatable sample of 3,000 holdout listings per model, for a chart of actual against predicted."""
+    bench = Workbench(spark, data_dir, learner, warehouse_dir)
 
     def sample(task: Task) -> DataFrame:
-        return evaluation.actual_vs_predicted(_residuals(spark, data_dir, task, learner, warehouse_dir), task)
+        return evaluation.actual_vs_predicted(_residuals(bench, task), task)
 
     return for_each_task(spark, sample)
 
 
 def model_feature_importance(
-    spark: SparkSession, data_dir: str, learner: Learner | str = QUICK_LEARNER, warehouse_dir: str | None = None
+    spark: SparkSession, data_dir: str, learner: Learner | str | None = None, warehouse_dir: str | None = None
 ) -> DataFrame:
     """The inputs of both models by descending importance."""
-    saved = dict(zip(TASKS, load_models(spark, warehouse_dir))) if warehouse_dir else {}
-
-    def ranking(task: Task) -> DataFrame:
-        model = saved.get(task) or fit_model(training_rows(task_listings(spark, data_dir, task)), task, learner)
-        return evaluation.feature_importance(spark, model)
-
-    return for_each_task(spark, ranking)
+    bench = Workbench(spark, data_dir, learner, warehouse_dir)
+    return for_each_task(spark, lambda task: evaluation.feature_importance(spark, bench.model(task)))
 
 
 def price_error_by_district(
-    spark: SparkSession, data_dir: str, learner: Learner | str = QUICK_LEARNER, warehouse_dir: str | None = None
+    spark: SparkSession, data_dir: str, learner: Learner | str | None = None, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Where the price model is biased or imprecise, which matters because yields are computed over its prices."""
-    sales = task_listings(spark, data_dir, PRICE)
-    return evaluation.errors_by_district(task_model(sales, PRICE, learner, warehouse_dir), holdout_rows(sales))
+    bench = Workbench(spark, data_dir, learner, warehouse_dir)
+    return evaluation.errors_by_district(bench.model(PRICE), holdout_rows(bench.listings(PRICE)))
 
 
-def price_time_backtest(spark: SparkSession, data_dir: str, learner: Learner | str = QUICK_LEARNER) -> DataFrame:
+def price_time_backtest(spark: SparkSession, data_dir: str, learner: Learner | str = LeastSquares.name) -> DataFrame:
     """The price model's errors on each year when trained on the years before."""
     return validation.time_backtest(task_listings(spark, data_dir, PRICE), PRICE, learner)
 
 
-def rent_cross_validation(spark: SparkSession, data_dir: str, learner: Learner | str = QUICK_LEARNER) -> DataFrame:
+def rent_cross_validation(spark: SparkSession, data_dir: str, learner: Learner | str = LeastSquares.name) -> DataFrame:
     """The rent model's errors over five folds."""
     return validation.cross_validation(task_listings(spark, data_dir, RENT), RENT, learner)
 

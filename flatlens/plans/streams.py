@@ -9,18 +9,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from flatlens.concurrency import map_concurrently, run_concurrently
-from flatlens.jobs.invest import load_models
-from flatlens.markets import MARKETS, MONTH, RENTALS, RESALES, SALE_MARKETS, Market
+from flatlens.markets import MARKETS, RENTALS, RESALES, SALE_MARKETS, Market
 from flatlens.models.learners import Learner
-from flatlens.models.tasks import PRICE, TASKS
+from flatlens.models.store import ModelStore
+from flatlens.models.tasks import PRICE, RENT, Task
 from flatlens.models.training import ListingModel
 from flatlens.operators.cleaning import TrimBounds, market_bounds
-from flatlens.operators.investment import RATE, mortgage_rates
-from flatlens.plans.inputs import QUICK_LEARNER, clean_sales, save_models, task_listings
+from flatlens.operators.investment import mortgage_rates
+from flatlens.plans.workbench import Workbench
 from flatlens.sources import files
 from flatlens.sources.raw import read_source
 from flatlens.sources.warehouse import Warehouse
-from flatlens.streaming import feed, listings, rentals
+from flatlens.streaming import feed, history, listings, rentals, stock, yields
 from flatlens.streaming.arrivals import replay, watch_folder
 from flatlens.streaming.job import frozen_bounds
 
@@ -51,6 +51,14 @@ def rental_updates_merge(
     return rentals.merge_feed(read_source(spark, data_dir, RENTALS.table), run.stream(_FEED), run.folder).catch_up()
 
 
+def rental_listing_history(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, landing_dir: str | None = None
+) -> DataFrame:
+    """Every version of each rental, with when it came into force and when and how it ended."""
+    run = _Run("rental_history", spark, data_dir, output_dir, landing_dir)
+    return history.track_history(read_source(spark, data_dir, RENTALS.table), run.stream(_FEED), run.folder).catch_up()
+
+
 def rentals_by_month_refresh(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, landing_dir: str | None = None
 ) -> DataFrame:
@@ -90,7 +98,7 @@ def stream_district_yield(
 ) -> DataFrame:
     """Each district's exact gross yield and score over the listings that have arrived."""
     run = _Run("district_yields", spark, data_dir, output_dir, landing_dir)
-    return listings.track_district_yield(run.streams(MARKETS), run.folder).catch_up()
+    return yields.track_district_yield(run.streams(MARKETS), run.folder).catch_up()
 
 
 def stream_live_rental_stock(
@@ -98,7 +106,7 @@ def stream_live_rental_stock(
 ) -> DataFrame:
     """The number and mean rent of each district's live listings, from the change feed alone."""
     run = _Run("live_stock", spark, data_dir, output_dir, landing_dir)
-    return feed.track_live_stock(run.stream(_FEED), run.folder).catch_up()
+    return stock.track_live_stock(run.stream(_FEED), run.folder).catch_up()
 
 
 def stream_feed_quality(
@@ -114,19 +122,22 @@ def stream_investment_scoring(
     data_dir: str,
     output_dir: str | None = None,
     landing_dir: str | None = None,
-    learner: Learner | str = QUICK_LEARNER,
+    learner: Learner | str | None = None,
     warehouse_dir: str | None = None,
 ) -> DataFrame:
-    """Every valid upsert of the change feed, scored with a warehouse's models or with ones fitted on the first run."""
+    """Every valid upsert of the change feed, scored with a warehouse's models or with those kept from the first run."""
     run = _Run("scored_rentals", spark, data_dir, output_dir, landing_dir)
-    warehouse = Warehouse(spark, warehouse_dir or run.folder)
-    if warehouse_dir or all(ListingModel.is_saved(spark, warehouse.model_path(task.name)) for task in TASKS):
-        sales = clean_sales(spark, data_dir, *MONTH, RATE)
-    else:
-        history = map_concurrently(spark, lambda task: task_listings(spark, data_dir, task), TASKS)
-        save_models(history, learner, warehouse)
-        sales = history[PRICE]
-    updates, rates, models = run_concurrently(
-        spark, lambda: run.stream(_FEED), lambda: mortgage_rates(sales), lambda: load_models(spark, warehouse.folder)
+    bench, store = Workbench(spark, data_dir, learner, warehouse_dir, output_dir), ModelStore(spark, run.folder)
+    sales = bench.listings(PRICE)
+
+    def model(task: Task) -> ListingModel:
+        if warehouse_dir:
+            return bench.model(task)
+        if not store.has_model(task):
+            bench.model(task).save(spark, store.path(task))
+        return store.load(task)
+
+    updates, rates, *models = run_concurrently(
+        spark, lambda: run.stream(_FEED), lambda: mortgage_rates(sales), lambda: model(PRICE), lambda: model(RENT)
     )
     return feed.score_arrivals(updates, rates, *models, run.folder).catch_up()

@@ -6,12 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from flatlens import cli
+from flatlens.errors import MissingInputError
 from flatlens.frames import round_doubles
 from flatlens.jobs import check, dashboard, refresh
 from flatlens.plans import investing, modelling, stages
 from flatlens.plans.sql import definitions
 from flatlens.sources import files, scratch
-from flatlens.sources.raw import MissingInputError
 from flatlens.sources.warehouse import Warehouse
 from tests.building import arrow_source, csv_rows, write_sources
 from tests.comparing import assert_matches_sql, assert_same_rows, column, run_sql
@@ -108,7 +108,7 @@ def test_queries_can_score_with_a_warehouses_models(spark, warehouse, small_dir)
 
 
 def test_a_late_stage_can_start_from_the_raw_sources(spark, warehouse, small_dir):
-    manifest = stages.investment_tables_build(spark, small_dir)
+    manifest = stages.investment_tables_build(spark, small_dir, learner="linear_regression")
     assert_same_rows(manifest.collect(), warehouse.reports.read("investment_predictions_report").collect())
     metrics = stages.price_model_training(spark, small_dir, learners=QUICK)
     assert_same_rows(metrics.collect(), warehouse.reports.read("price_model_metrics").collect(), tolerance=0.005)
@@ -205,7 +205,10 @@ def test_staged_tables_lie_in_the_shared_folder_until_their_scope_ends(spark):
     with scratch.scratch_scope(spark):
         path = scratch.staged(spark.range(3)).inputFiles()[0]
         assert scratch.shared_folder(spark).removeprefix("file:") in path
+        checkpoints = set(files.names_in(spark, spark.sparkContext.getCheckpointDir()))
+        assert scratch.checkpointed(spark.range(3)).count() == 3
     assert not files.exists(spark, path)
+    assert set(files.names_in(spark, spark.sparkContext.getCheckpointDir())) <= checkpoints
     assert kept.count() == 3
 
 

@@ -4,11 +4,12 @@ from dataclasses import replace
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
+from flatlens import settings
+from flatlens.errors import MissingInputError
 from flatlens.frames import small_table
-from flatlens.models import drift, evaluation, preprocessing
+from flatlens.models import drift, evaluation, preprocessing, regressor
 from flatlens.models.learners import GradientBoosting, RandomForest, candidates
 from flatlens.models.tasks import PRICE, RENT, holdout_rows, training_rows
 from flatlens.models.training import ListingModel, fit_model, fit_models
@@ -16,10 +17,9 @@ from flatlens.operators.statistics import summarize
 from flatlens.plans import modelling, stages
 from flatlens.plans.inputs import task_listings
 from flatlens.plans.sql import definitions
-from flatlens.sources.raw import MissingInputError
 from flatlens.sources.scratch import checkpointed
-from tests.building import NAN
-from tests.comparing import assert_same_rows, column, run_sql
+from tests.building import NAN, session_settings
+from tests.comparing import assert_same_rows, column, physical_plan, run_sql
 
 TOY = replace(RENT, target="y", numeric=("x",), categorical=("kind",))
 TOY_COLUMNS = "id string, x double, kind string, y double"
@@ -73,18 +73,29 @@ def test_categories_are_in_code_point_order_and_unseen_ones_all_zeros(spark):
     kinds = ["", "B", "a'\\${spark.master}", "unknown", "￮", "🏠"]
     rows = [("1", x, kind, 0.0) for x, kind in zip([1.0, 2.0, 3.0, 4.0, NAN, None, float("inf")], [*kinds[::-1], None])]
     learned = preprocessing.learn_preprocessing(small_table(spark, rows, TOY_COLUMNS), TOY)
-    assert learned.input_names() == ["numeric__x", *(f"categorical__kind_{kind}" for kind in kinds)]
+    names = column(learned.inputs().orderBy("position"), "feature")
+    assert names == ["numeric__x", *(f"categorical__kind_{kind}" for kind in kinds)]
     later = small_table(spark, [("2", None, None, 0.0), ("3", 2.5 + (5 / 7) ** 0.5, "new", 0.0)], TOY_COLUMNS)
-    vectors = [vector.toArray() for vector in column(learned.encoder().transform(later), "features")]
+    vectors = [vector.toArray() for vector in column(learned.encode(later), "features")]
     assert np.allclose(vectors, [[0, 0, 0, 0, 1, 0, 0], [1, 0, 0, 0, 0, 0, 0]])
     assert column(learned.matrix(later), "kind_slot") == [3, None]
     assert column(learned.matrix(small_table(spark, rows, TOY_COLUMNS)), "kind_slot") == [5, 4, 3, 2, 1, 0, 3]
 
 
-def test_an_unbounded_vocabulary_is_refused(spark, monkeypatch):
-    monkeypatch.setattr(preprocessing, "MAX_CATEGORIES", 10)
-    with pytest.raises(ValueError, match="more than 10 categories"):
-        preprocessing.learn_preprocessing(spark.range(11).selectExpr("id AS x", "string(id) AS kind"), TOY)
+def test_every_one_of_very_many_categories_gets_its_slot(spark):
+    listings = spark.range(120_000).selectExpr("id", "1.0 AS x", "format_string('%06d', id) AS kind")
+    with session_settings(spark, {settings.MAX_TASK_VALUES: 100_000, settings.MAX_BROADCAST_BYTES: 0}):
+        matrix = preprocessing.learn_preprocessing(listings, TOY).matrix(listings, "id")
+        assert matrix.where("id = kind_slot").count() == 120_000
+
+
+def test_least_squares_reaches_the_minimum_with_thousands_of_inputs(spark):
+    listings = spark.range(15_000, numPartitions=2).selectExpr(
+        "string(id) AS id", "id % 7 AS x", "string(id % 5000) AS kind", "id % 7 * 9 + id % 5000 + id % 11 AS y"
+    )
+    found = fit_model(listings, TOY, "linear_regression").predict(listings, "guess").toPandas()
+    x, y = (found[name] - found.groupby("kind")[name].transform("mean") for name in "xy")
+    assert ((found["y"] - found["guess"]) ** 2).sum() == pytest.approx(y @ y - (x @ y) ** 2 / (x @ x), rel=1e-3)
 
 
 def test_drift_is_found_only_in_the_feature_that_moved(spark):
@@ -118,7 +129,7 @@ def test_each_boosting_step_removes_its_rate_of_the_residual(spark):
     model = fit_model(table, TOY, GradientBoosting(rounds=3, rate=0.05, depth=1))
     errors = [abs(row.y - row.guess) for row in model.predict(table, "guess").collect()]
     assert errors == pytest.approx([5 * 0.95**3] * 40)
-    assert model.importances["numeric__x"] == pytest.approx(2500 / (2500 + 25 * (1 - 0.95**6)))
+    assert model.fit.importances[0] == pytest.approx(2500 / (2500 + 25 * (1 - 0.95**6)))
 
 
 def test_linear_model_reaches_the_least_squared_error(spark, small_dir):
@@ -168,10 +179,9 @@ def test_a_reloaded_model_predicts_the_same(spark, rentals, models, tmp_path, le
         ListingModel.load(spark, path)
     model.save(spark, path)
     loaded = ListingModel.load(spark, path)
-    assert replace(loaded, pipeline=model.pipeline) == model
+    assert loaded == model and np.array_equal(loaded.fit.importances, model.fit.importances)
     expected = column(model.predict(holdout, "guess"), "guess")
     assert column(loaded.predict(holdout, "guess"), "guess") == expected
-    assert column(PipelineModel.load(path).transform(holdout), "prediction") == expected
 
 
 def test_forest_is_repeatable_and_stays_within_the_training_range(rentals, models):
@@ -180,14 +190,26 @@ def test_forest_is_repeatable_and_stays_within_the_training_range(rentals, model
     guesses, rents = column(forest.predict(rentals, "guess"), "guess"), column(train, RENT.target)
     assert column(again.predict(rentals, "guess"), "guess") == pytest.approx(guesses)
     assert min(rents) <= min(guesses) <= max(guesses) <= max(rents)
-    trees = [
-        tree.toDebugString.partition("\n")[2]
-        for stage in forest.pipeline.stages
-        for tree in getattr(stage, "trees", [])
-    ]
+    groves = forest.fit.regressor.parts
+    trees = [tree.toDebugString.partition("\n")[2] for grove in groves for tree in grove.model.trees]
     assert len(set(trees)) == SMALL_FOREST.trees
 
 
+def test_a_forest_too_large_for_memory_is_scored_grove_by_grove(spark, rentals, tmp_path, monkeypatch):
+    def guesses(model):
+        return model.predict(holdout_rows(rentals), "guess").select("id", "guess")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(regressor, "MAX_NODES_IN_MEMORY", 64)
+        fitted = fit_model(training_rows(rentals), RENT, RandomForest(trees=4, depth=4))
+        fitted.save(spark, str(tmp_path / "model"))
+        reloaded = ListingModel.load(spark, str(tmp_path / "model"))
+        assert [grove.model for model in (fitted, reloaded) for grove in model.fit.regressor.parts] == [None] * 8
+        in_turns = guesses(reloaded)
+        assert "UDF" not in physical_plan(in_turns)
+    assert_same_rows(in_turns.collect(), guesses(fitted).collect(), tolerance=0)
+
+
 def test_importances_cover_every_input(spark, models, medium_dir):
     slots = [
         row

@@ -1,12 +1,14 @@
 from datetime import date, datetime
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from flatlens.errors import BadInputError
 from flatlens.frames import small_table
-from flatlens.jobs.invest import load_models
 from flatlens.markets import RENTALS
+from flatlens.models.store import load_models
 from flatlens.operators import investment
 from flatlens.operators.cleaning import valid_listings
 from flatlens.operators.features import add_features
@@ -15,11 +17,12 @@ from flatlens.plans.sql import definitions
 from flatlens.sources.journal import Journal
 from flatlens.sources.raw import read_source
 from flatlens.streaming import merge_table
-from flatlens.streaming.arrivals import watch_folder
+from flatlens.streaming.arrivals import replay, watch_folder
+from flatlens.streaming.job import append_job
 from flatlens.streaming.listings import validate_listings
-from flatlens.streaming.merge_table import INITIAL_LOAD, MergeTable
+from flatlens.streaming.merge_table import INITIAL_LOAD, CountTable, MergeTable
 from flatlens.streaming.rentals import MonthlyRents
-from tests.building import NAN, land, source, update, write_sources
+from tests.building import NAN, arrow_source, land, source, update, write_sources
 from tests.comparing import assert_matches_sql, assert_same_rows, column
 
 
@@ -35,11 +38,13 @@ def deliver(spark, tmp_path):
 
 
 def test_copies_are_dropped_across_restarts(spark, deliver, tmp_path):
-    first = [{"lat": 0.0, "lon": NAN}, {"id": "bad", "floor": 0}]
+    # Made up for the test: two texts crafted to share their XXH64 hash.
+    crafted = ["!!!~~~~!" + "x" * 24 + "!!!!~!~~" + "y" * 24, '5#j^"SK"' + "x" * 24 + "!!!!81>g" + "y" * 24]
+    first = [{"lat": 0.0, "lon": NAN}, {"id": "bad", "floor": 0}, *({"seller_type": text} for text in crafted)]
     later = [{"lat": -0.0, "lon": None}, {"id": "bad", "floor": 0}, {"lat": 1.0, "date_posted": "2001-01-01"}]
     deliver(streams.stream_listing_validation, "secondary_market", first)
     accepted = deliver(streams.stream_listing_validation, "secondary_market", later)
-    assert sorted(column(accepted, "date_posted")) == [date(2001, 1, 1), date(2024, 3, 15)]
+    assert sorted(column(accepted, "date_posted")) == [date(2001, 1, 1), *[date(2024, 3, 15)] * 3]
     quarantine = spark.read.parquet(str(tmp_path / "out/streams/validated_resales/quarantine"))
     assert_same_rows(quarantine.select("id", "reason").collect(), [("bad", "invalid_value")])
 
@@ -71,6 +76,43 @@ def test_the_latest_change_decides_whatever_the_arrival_order(deliver, tmp_path)
     assert_same_rows(merged.select("id", "monthly_rent_rub", "update_id").collect(), expected)
 
 
+@pytest.mark.parametrize("parts", [1, 3])
+def test_a_replay_takes_added_files_and_refuses_changed_ones(spark, tmp_path, parts):
+    folder, job = tmp_path / "rentals.parquet", str(tmp_path / "job")
+    folder.mkdir()
+
+    def ids_after(**files):
+        for name, ids in files.items():
+            pq.write_table(arrow_source("rentals", [{"id": one} for one in ids]), folder / f"{name}.parquet")
+        return sorted(column(append_job(job, {"rows": replay(spark, str(tmp_path), "rentals", job)}).catch_up(), "id"))
+
+    assert ids_after(**{f"part{number}": "abcdef"[number::parts] for number in range(parts)}) == list("abcdef")
+    assert ids_after(later="gh") == list("abcdefgh")
+    with pytest.raises(BadInputError, match="later.parquet has changed"):
+        ids_after(later="ghi")
+
+
+def test_a_late_update_takes_its_place_in_the_history(deliver, tmp_path):
+    data_dir = write_sources(tmp_path / "in", rentals=[{"id": "a", "floor": floor} for floor in (1, 1, 2)])
+    first = [update(5, "a", 5), update(9, "a", 9, "withdraw")]
+    deliver(streams.rental_listing_history, "rental_updates", first, data_dir)
+    later = [update(4, "a", 5), update(1, "a", 1, "withdraw"), update(7, "a", 7), update(8, "a", 8, "other"), *first]
+    history = deliver(streams.rental_listing_history, "rental_updates", later, data_dir)
+    assert_same_rows(
+        history.selectExpr("update_id", "minute(valid_from)", "minute(valid_to)", "ended_by").collect(),
+        [(None, None, 1, "withdraw")] * 2 + [(4, 5, 5, "upsert"), (5, 5, 7, "upsert"), (7, 7, 9, "withdraw")],
+    )
+
+
+def test_counts_add_up_through_compaction(spark, tmp_path):
+    table = CountTable(spark, str(tmp_path), ["id"], max_changes=1)
+    for batch, rows in enumerate([[(1, 2), (2, 5)], [(1, -2), (3, 1)], [(2, 1)]]):
+        table.merge(small_table(spark, rows, "id long, weight long"), batch)
+    assert_same_rows(table.read().collect(), [(2, 6), (3, 1)])
+    assert_same_rows(table.rows_for(spark.range(3, 500)).collect(), [(3, 1)])
+    assert len(table.unused_paths()) == 1
+
+
 def test_live_stock_follows_moves_and_withdrawals(deliver):
     first = [update(1, "a", 1, district="Old"), update(2, "b", 5), update(3, "c", 2), update(4, "d", 2)]
     assert deliver(streams.stream_live_rental_stock, "rental_updates", first).count() == 2
@@ -112,16 +154,25 @@ def test_only_changed_months_are_rewritten(spark, tmp_path):
 
 @pytest.mark.parametrize(
     ("name", "commits"),
-    [("rentals_by_month_refresh", 5), ("stream_district_yield", 3), ("stream_sales_by_month", 2)],
+    [
+        ("rentals_by_month_refresh", 5),
+        ("stream_district_yield", 3),
+        ("stream_district_yield", 4),
+        ("stream_sales_by_month", 2),
+        ("stream_live_rental_stock", 3),
+        ("rental_listing_history", 3),
+    ],
 )
 def test_a_job_stopped_inside_a_batch_resumes(spark, small_dir, tmp_path, monkeypatch, name, commits):
     query, record, made = getattr(streams, name), Journal.record, []
 
     def record_then_stop(journal, state):
-        made.append(record(journal, state))
-        if len(made) == commits:
-            raise InterruptedError("stopped")
-        return made[-1]
+        entry = record(journal, state)
+        if "batch" in state:
+            made.append(entry)
+            if len(made) == commits:
+                raise InterruptedError("stopped")
+        return entry
 
     monkeypatch.setattr(Journal, "record", record_then_stop)
     with pytest.raises(StreamingQueryException, match="stopped"):
@@ -130,8 +181,8 @@ def test_a_job_stopped_inside_a_batch_resumes(spark, small_dir, tmp_path, monkey
 
 
 def test_streamed_scores_equal_batch_scores(spark, small_dir, tmp_path):
-    streams.stream_investment_scoring(spark, small_dir, str(tmp_path))
-    streamed = streams.stream_investment_scoring(spark, small_dir, str(tmp_path))
+    streams.stream_investment_scoring(spark, small_dir, str(tmp_path), learner="linear_regression")
+    streamed = streams.stream_investment_scoring(spark, small_dir, str(tmp_path), learner="linear_regression")
     upserts = read_source(spark, small_dir, "rental_updates").where("change_type = 'upsert'").distinct()
     at_once = investment.score_rentals(
         add_features(valid_listings(upserts, RENTALS), RENTALS),
