@@ -18,9 +18,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flatlens.frames import union_all
-from flatlens.llm.arrays import RollingHash, chunks, offsets_of, ranges
-from flatlens.llm.columns import document_key, map_texts, spare_name, whole_text
+from flatlens.frames import spare_name, union_all
+from flatlens.llm.arrays import RollingHash, chunks, offsets_of, owners, ranges
+from flatlens.llm.columns import document_key, map_texts, whole_text
 from flatlens.llm.edit_distance import END, closest_match, random_walks, repetitions_for, sampled_keys
 from flatlens.llm.words import folded_words, word_hashes
 from flatlens.operators.joins import Lookup
@@ -28,18 +28,20 @@ from flatlens.sources.scratch import staged
 
 _GRAM = 3
 _WALK_STEPS_AT_ONCE = 1 << 21
-_MATCH_FIELDS = ("item_id", "item_words", "edit_distance", "last_word")
+_MATCH_FIELDS = ("item_id", "item_words", "matched_words", "edit_distance", "last_word")
 
 
 class Matching(NamedTuple):
     """An item of ``n`` words matches within ``min(edit_rate * n, max_edits)`` word edits, rounded down.
 
     A copy without edits is always found, and one with the most edits allowed with at least the chance ``recall``.
+    Any ``excerpt_words`` words in a row of an item match too, if unedited, so that cutting a quotation hides nothing.
     """
 
     edit_rate: float = 0.15
     max_edits: int = 12
     recall: float = 0.95
+    excerpt_words: int | None = 13
     shard_bytes: int = 2 << 20
 
 
@@ -52,24 +54,29 @@ class _Size(NamedTuple):
 
 
 class _Index(NamedTuple):
-    """One shard of the benchmark. ``keys`` is sorted, and ``key_items`` gives the item of each."""
+    """One shard of the benchmark. Each of the sorted ``keys`` belongs to a pattern, which is an item or an excerpt.
+
+    A row of ``patterns`` gives its item, its start in ``symbols``, its words and the edits allowed.
+    """
 
     item_ids: list[int | None]
+    item_words: np.ndarray
     symbols: np.ndarray
-    offsets: np.ndarray
+    patterns: np.ndarray
     sizes: list[_Size]
     grams: np.ndarray
     keys: np.ndarray
-    key_items: np.ndarray
+    key_patterns: np.ndarray
     key_filter: np.ndarray
 
 
 def find_contamination(documents: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """One row for each document and each benchmark item (``item_id``, ``text``) that it contains.
 
-    The columns are ``doc_id``, ``item_id``, ``item_words``, the least ``edit_distance``, and the ``last_word`` of that
-    match, from 0. Words are lower-cased runs of letters and numbers. Null texts and those without words match nothing,
-    on either side. Repeated documents each get their rows, repeated items count once, and null ids are passed on.
+    The columns are ``doc_id``, ``item_id``, ``item_words``, ``matched_words`` (fewer if only an excerpt matches), the
+    least ``edit_distance``, and the ``last_word`` of that match, from 0. Words are lower-cased runs of letters and
+    numbers. Null texts and those without words match nothing, on either side. Repeated documents each get their rows,
+    repeated items count once, and null ids are passed on.
     """
     return _matches(documents, F.col("doc_id"), benchmark, matching)
 
@@ -125,24 +132,30 @@ def _slots(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
 
 def _build_index(item_ids: list[int | None], texts: pa.Array, matching: Matching) -> _Index:
     symbols, offsets = _symbols(texts)
-    lengths, sizes, repetitions = np.diff(offsets) - 1, [], {}
+    lengths, windows, repetitions = np.diff(offsets) - 1, defaultdict(list), {}
     for words in np.unique(lengths[lengths > 0]).tolist():
         edits = min(math.floor(words * matching.edit_rate + 1e-9), matching.max_edits)
         # Edits lie densest, and are hardest to recover from, in the shortest item that allows them.
         if edits not in repetitions:
             repetitions[edits] = repetitions_for(min(words, 20 * edits), edits, matching.recall)
-        sizes.append(_Size(words, edits, repetitions[edits]))
-    keys, items = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
-    for starts, window_keys in _keys(symbols, {size: offsets[:-1][lengths == size.words] for size in sizes}):
-        keys.append(window_keys.ravel())
-        items.append(np.tile(np.searchsorted(offsets, starts), len(window_keys)))
-    keys, items = np.concatenate(keys), np.concatenate(items)
-    order, grams = np.argsort(keys), _filter_of(_gram_hashes(symbols))
-    return _Index(item_ids, symbols, offsets, sizes, grams, keys[order], items[order], _filter_of(keys))
-
-
-def _keys(symbols: np.ndarray, windows: dict[_Size, np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Starts and their keys by repetition, for sorted starts of ascending sizes. Each start is walked from once."""
+        windows[_Size(words, edits, repetitions[edits])].append(offsets[:-1][lengths == words])
+    if excerpt := matching.excerpt_words:
+        windows[_Size(excerpt, 0, 1)].append(ranges(offsets[:-1], (lengths - excerpt + 1) * (lengths > excerpt)))
+    windows = {size: np.concatenate(windows[size]) for size in sorted(windows)}
+
+    keys, patterns = [np.zeros(0, np.uint64)], [np.zeros((0, 5), np.int32)]
+    for size, starts, own_keys in _keys(symbols, windows):
+        keys.append(own_keys.T.ravel())
+        patterns.append(np.transpose(np.broadcast_arrays(np.searchsorted(offsets, starts, "right") - 1, starts, *size)))
+    keys, patterns = np.concatenate(keys), np.concatenate(patterns, dtype=np.int32)
+    order = np.argsort(keys)
+    lookup = keys[order], owners(offsets_of(patterns[:, -1]))[order], _filter_of(keys)
+    grams = _filter_of(_gram_hashes(symbols))
+    return _Index(item_ids, lengths, symbols, patterns[:, :-1], list(windows), grams, *lookup)
+
+
+def _keys(symbols: np.ndarray, windows: dict[_Size, np.ndarray]) -> Iterator[tuple[_Size, np.ndarray, np.ndarray]]:
+    """Batches of a size, starts and their keys, for windows of ascending sizes. Each start is walked from once."""
     starts = np.unique(np.concatenate([np.zeros(0, np.int64), *windows.values()]))
     wanted = {size: np.searchsorted(starts, some) for size, some in windows.items()}
     words, repetitions = np.zeros((2, len(starts)), np.int64)
@@ -157,7 +170,7 @@ def _keys(symbols: np.ndarray, windows: dict[_Size, np.ndarray]) -> Iterator[tup
         for size, own in turns.items():
             chosen = own[slice(*np.searchsorted(own, [part.start, part.stop]))] - part.start
             if len(chosen):
-                yield starts[group[chosen]], sampled_keys(symbols, walks, chosen, size.words, size.repetitions)
+                yield size, starts[group[chosen]], sampled_keys(symbols, walks, chosen, size.words, size.repetitions)
 
 
 def _possible_windows(index: _Index, symbols: np.ndarray) -> dict[_Size, np.ndarray]:
@@ -177,24 +190,27 @@ def _possible_windows(index: _Index, symbols: np.ndarray) -> dict[_Size, np.ndar
 def _search(index: _Index, texts: pa.Array) -> pa.Array:
     symbols, offsets = _symbols(texts)
     collisions = [np.zeros(0, np.int64)]
-    for starts, keys in _keys(symbols, _possible_windows(index, symbols)):
+    for _, starts, keys in _keys(symbols, _possible_windows(index, symbols)):
         repetition, window = np.nonzero(_may_hold(index.key_filter, keys))
         first, last = (np.searchsorted(index.keys, keys[repetition, window], side) for side in ("left", "right"))
-        items = index.key_items[ranges(first, last - first)]
-        collisions.append(np.unique(items << 32 | np.repeat(starts[window], last - first)))
-    items, starts = np.divmod(np.unique(np.concatenate(collisions)), 1 << 32)
-
-    edits, suspects = {size.words: size.edits for size in index.sizes}, defaultdict(list)
-    for text, item, start in zip((np.searchsorted(offsets, starts, "right") - 1).tolist(), items.tolist(), starts):
-        words, regions = index.offsets[item + 1] - index.offsets[item] - 1, suspects[text, item]
-        low, high = max(start - 2 * edits[words], offsets[text]), min(start + words + 2 * edits[words], offsets[text + 1])
-        regions.append((regions.pop()[0] if regions and regions[-1][1] >= low else low, high))
-
+        patterns = index.key_patterns[ranges(first, last - first)]
+        collisions.append(np.unique(patterns << 32 | np.repeat(starts[window], last - first)))
+    patterns, starts = np.divmod(np.unique(np.concatenate(collisions)), 1 << 32)
+
+    # Neighbouring windows collide with the same pattern, so each stretch of them is verified once.
+    text, (_, _, words, edits) = np.searchsorted(offsets, starts, "right") - 1, index.patterns[patterns].T
+    low, high = np.maximum(starts - 2 * edits, offsets[text]), np.minimum(starts + words + 2 * edits, offsets[text + 1])
+    opens = (np.diff(patterns, prepend=-1) != 0) | (low >= np.roll(high, 1))
+    stretches = np.column_stack([text[opens], low[opens], high[np.roll(opens, -1)], index.patterns[patterns[opens]]])
+
+    best = {}
+    for text, low, high, item, start, words, edits in stretches[np.lexsort((low[opens], -words[opens]))].tolist():
+        longest, to_beat, _ = best.get((text, item), (words, edits + 1, None))
+        if words == longest and to_beat:
+            distance, end = closest_match(index.symbols[start : start + words].tolist(), symbols[low:high].tolist())
+            if distance < to_beat:
+                best[text, item] = words, distance, low + end - offsets[text]
     matches = [[] for _ in range(len(texts))]
-    for (text, item), regions in suspects.items():
-        pattern = index.symbols[index.offsets[item] : index.offsets[item + 1] - 1].tolist()
-        closest = [(low, *closest_match(pattern, symbols[low:high].tolist())) for low, high in regions]
-        distance, last_word = min((distance, low + end - offsets[text]) for low, distance, end in closest)
-        if distance <= edits[len(pattern)]:
-            matches[text].append((index.item_ids[item], len(pattern), distance, last_word))
+    for (text, item), match in best.items():
+        matches[text].append((index.item_ids[item], index.item_words[item], *match))
     return pa.array(matches, pa.list_(pa.struct(dict.fromkeys(_MATCH_FIELDS, pa.int64()))))

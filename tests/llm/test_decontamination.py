@@ -14,6 +14,7 @@ from tests.comparing import assert_same_rows
 from tests.llm.corpora import ODD_TEXTS, corpus, prose, stored, words
 
 ITEMS = "item_id long, text string"
+WHOLE_ITEMS = Matching(excerpt_words=None)
 
 
 def closest_by_table(pattern, text):
@@ -62,9 +63,10 @@ def test_recall_at_the_full_edit_budget_and_no_false_match(spark):
         texts.append(words(chance.choice([0, 25]), number) + passage + words(chance.choice([0, 25]), -number - 999))
         distance, last_word = closest_by_table(items[item_id], texts[-1])
         if distance <= budget:
-            planted[number] = (number, item_id, len(items[item_id]), distance, last_word)
+            planted[number] = (number, item_id, *[len(items[item_id])] * 2, distance, last_word)
     benchmark = small_table(spark, enumerate(map(" ".join, items)), ITEMS)
-    found = set(map(tuple, find_contamination(corpus(spark, list(map(" ".join, texts))), benchmark).collect()))
+    documents = corpus(spark, list(map(" ".join, texts)))
+    found = set(map(tuple, find_contamination(documents, benchmark, WHOLE_ITEMS).collect()))
     assert found <= set(planted.values())
     assert len(found) >= Matching().recall * len(planted) > 300
 
@@ -72,7 +74,7 @@ def test_recall_at_the_full_edit_budget_and_no_false_match(spark):
 def test_odd_items_in_several_shards(spark):
     item, other = prose(30, 1), prose(30, 2)
     rows = [(1, item), (1, item), (2, item.upper()), (None, other), (3, None), (4, " ?! "), (5, "Two, WORDS")]
-    benchmark, sharded = small_table(spark, rows, ITEMS), Matching(shard_bytes=400)
+    benchmark, sharded = small_table(spark, rows, ITEMS), WHOLE_ITEMS._replace(shard_bytes=400)
     half = len(item) // 2
     clean = [(number, text) for number, text in enumerate([*ODD_TEXTS, item[:half], item[half:]]) if number != 4]
     leaky = [(4, "Two words"), (None, item.replace(" ", ",\n")), (0, f"{other} {other}"), (0, f"{other} {other}")]
@@ -80,10 +82,18 @@ def test_odd_items_in_several_shards(spark):
     documents = corpus(spark, texts, ids)
     found = find_contamination(documents, benchmark, sharded).select("doc_id", "item_id", "last_word")
     assert_same_rows(found.collect(), [(4, 5, 1), (None, 1, 29), (None, 2, 29), (0, None, 29), (0, None, 29)])
-    assert_same_rows(drop_contaminated(documents, benchmark).collect(), clean)
+    assert_same_rows(drop_contaminated(documents, benchmark, WHOLE_ITEMS).collect(), clean)
     assert find_contamination(documents, benchmark.limit(0)).isEmpty()
 
 
+def test_a_cut_quotation_is_found_by_its_excerpts(spark):
+    item = words(50, "item")
+    quotations = [item, item[:20] + item[45:], item[37:], item[:12] + item[30:42]]
+    documents = corpus(spark, [" ".join(["Quote:", *quotation]) for quotation in quotations])
+    found = find_contamination(documents, small_table(spark, [(7, " ".join(item))], ITEMS))
+    assert_same_rows(found.collect(), [(0, 7, 50, 50, 0, 50), (1, 7, 50, 13, 0, 13), (2, 7, 50, 13, 0, 13)])
+
+
 def test_query_finds_every_quoted_item_and_verifies_the_rest(spark, medium_dir):
     def folded(table, key):
         return {row[key]: re.findall(r"[^\W_]+", row["text"].lower()) for row in stored(medium_dir, table)}

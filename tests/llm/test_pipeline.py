@@ -45,8 +45,11 @@ def test_the_first_of_each_group_of_cut_texts_stays(after):
 
 
 def test_just_the_documents_that_quote_the_benchmark_go(after, medium_dir):
-    items = [row["text"] for row in stored(medium_dir, "benchmark")]
-    quoting = {number for number, row in after["simhash"].items() if any(item in row.text for item in items)}
+    def excerpts(text):
+        return set(zip(*(text.split()[start:] for start in range(13))))
+
+    known = set().union(*(excerpts(row["text"]) for row in stored(medium_dir, "benchmark")))
+    quoting = {number for number, row in after["simhash"].items() if excerpts(row.text) & known}
     gone = after["simhash"].keys() - after["benchmark"].keys()
     assert quoting and quoting <= gone and len(gone - quoting) <= 2
 
