@@ -10,16 +10,16 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flatlens.frames import spare_name
 from flatlens.llm import decontamination, line_dedup, pieces, quality, simhash
-from flatlens.llm.columns import spare_name
 from flatlens.llm.queries import GOOD_FROM, read_table, standard_piece_model, standard_quality_model
 from flatlens.sources.scratch import staged
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects."""
-    model = standard_quality_model(docs, sf_dir)
-    return _with_same_columns(docs, lambda texts: quality.score_quality(texts, model).where(F.col("score") >= GOOD_FROM))
+    model, is_good = standard_quality_model(docs, sf_dir), F.col("score") >= GOOD_FROM
+    return _with_same_columns(docs, lambda texts: quality.score_quality(texts, model).where(is_good))
 
 
 def remove_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

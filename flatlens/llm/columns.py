@@ -1,13 +1,13 @@
 """Column expressions that the corpus operators share."""
 
 from collections.abc import Callable, Iterator
-from uuid import uuid4
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flatlens.frames import spare_name
 from flatlens.llm.arrays import chunks, offsets_of
 
 BLOCK_BYTES = 2 << 20
@@ -31,11 +31,6 @@ def document_key() -> Column:
     return F.coalesce(F.concat(F.unhex(place), text_digest()), F.lit(b""))
 
 
-def spare_name() -> str:
-    """A name for a working column that no input has."""
-    return f"_{uuid4().hex}"
-
-
 def text_blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[slice]:
     """Runs of whole texts of bounded size, so that a task's working memory follows its longest text and no more."""
     return chunks(offsets_of(pc.binary_length(texts).to_numpy()), block_bytes)

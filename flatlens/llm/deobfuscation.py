@@ -101,7 +101,8 @@ def build_lattice(tokens: pa.Array) -> Lattice:
     again = spelt & (points == np.roll(points, 1))
     stretched = again & (np.roll(again, 1) | np.roll(again, -1))
 
-    readings, costs = np.zeros((len(points), _READINGS), np.int32), np.full((len(points), _READINGS), np.inf, np.float32)
+    readings = np.zeros((len(points), _READINGS), np.int32)
+    costs = np.full(readings.shape, np.inf, np.float32)
     readings[:, _KEEP], costs[:, _KEEP] = points, 0
     readings[mimics, 1:_DROP] = lookalikes[points[mimics]]
     costs[mimics, 1:_DROP] = np.where(lookalikes[points[mimics]] > 0, _SUBSTITUTION, np.inf)
@@ -109,7 +110,8 @@ def build_lattice(tokens: pa.Array) -> Lattice:
     costs[mimics & np.roll(letter | spacing, -1), _KEEP] = _SIGN_BEFORE_LETTER
     costs[gap, _DROP], costs[again, _DROP] = _INSERTED_SIGN, _DOUBLED_LETTER
     costs[spacing | stretched, _DROP], costs[spacing, _KEEP] = 0, _BREAK_IN_SPACED_WORD
-    return Lattice(readings, costs, offsets, np.logical_or.reduceat((costs[:, _KEEP] > 0) | (stretched & letter), starts))
+    suspect = (costs[:, _KEEP] > 0) | (stretched & letter)
+    return Lattice(readings, costs, offsets, np.logical_or.reduceat(suspect, starts))
 
 
 def viterbi(model: np.ndarray, lattice: Lattice) -> np.ndarray:

@@ -31,7 +31,9 @@ def random_walks(symbols: np.ndarray, starts: np.ndarray, length: int, repetitio
     return walks
 
 
-def sampled_keys(symbols: np.ndarray, walks: np.ndarray, chosen: np.ndarray, length: int, repetitions: int) -> np.ndarray:
+def sampled_keys(
+    symbols: np.ndarray, walks: np.ndarray, chosen: np.ndarray, length: int, repetitions: int
+) -> np.ndarray:
     """A hash key, by repetition and chosen start, for the window of ``length`` symbols there.
 
     It combines one random coordinate from each third of the window's embedding.

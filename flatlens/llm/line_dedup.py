@@ -14,7 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flatlens.llm.columns import document_key, map_texts, spare_name, with_fields
+from flatlens.frames import spare_name
+from flatlens.llm.columns import document_key, map_texts, with_fields
 from flatlens.llm.words import as_bytes
 from flatlens.sources.scratch import staged
 
@@ -43,7 +44,8 @@ def remove_shared_lines(documents: DataFrame, max_holders: int = 1000) -> DataFr
     hashed = keyed.select(F.col(key).alias("document"), map_texts(_hash_lines, _LINES).alias("lines"))
     lines = staged(hashed.select("document", F.inline("lines")))
 
-    origins = lines.groupBy("line").agg(F.count("*").alias("holders"), F.min(F.struct("document", "places")).alias("first"))
+    first = F.min(F.struct("document", "places")).alias("first")
+    origins = lines.groupBy("line").agg(F.count("*").alias("holders"), first)
     origins = origins.where("holders > 1").select(
         "line",
         F.col("first.document").alias("partner"),

@@ -28,7 +28,8 @@ def test_posteriors_agree_with_summing_over_all_labellings():
     expected = np.zeros((8, 3))
     for places in map(np.arange, offsets, offsets[1:]):
         for path in map(list, product(range(3), repeat=len(places))):
-            expected[places, path] += np.exp(emissions[places, path].sum() + sum(transitions[a, b] for a, b in pairwise(path)))
+            moves = sum(transitions[a, b] for a, b in pairwise(path))
+            expected[places, path] += np.exp(emissions[places, path].sum() + moves)
     posteriors, _, _ = language.forward_backward(emissions, transitions, offsets)
     assert np.allclose(posteriors, expected / expected.sum(1, keepdims=True))
 
@@ -54,6 +55,7 @@ def test_only_texts_without_letters_are_undetermined(spark, model):
 
 def test_held_out_languages_are_predicted(spark, medium_dir):
     found = by_id(queries.document_languages(spark, medium_dir))
-    assert all(row.held_out == (zlib.crc32(str(n).encode()) % 4 == 2) and 0 <= row.score <= 1 for n, row in found.items())
+    assert all(row.held_out == (zlib.crc32(str(n).encode()) % 4 == 2) for n, row in found.items())
+    assert all(0 <= row.score <= 1 for row in found.values())
     stated = [(found[row["doc_id"]], row["lang"]) for row in stored(medium_dir, "documents")]
     assert np.mean([row.lang_pred == lang for row, lang in stated if row.held_out]) > 0.98

@@ -47,7 +47,7 @@ def test_aligned_blocks_go_from_the_later_document(spark):
 
 
 def test_boilerplate_stays_only_in_its_first_holder(spark):
-    texts = [f"Menu\nstory {number}\nFooter" if number % 2 else f"Footer\nstory {number}\nMenu" for number in range(300)]
+    texts = [f"Menu\nstory {n}\nFooter" if n % 2 else f"Footer\nstory {n}\nMenu" for n in range(300)]
     found = remove_shared_lines(corpus(spark, texts), max_holders=10).select("doc_id", "text", "n_partners")
     assert_same_rows(found.collect(), [(0, texts[0], 0), *((n, f"story {n}", 0) for n in range(1, 300))])
 

@@ -15,7 +15,10 @@ from flatlens.llm.piece_model import load_piece_model
 from tests.comparing import assert_same_rows, column
 from tests.llm.corpora import ODD_TEXTS, corpus, stored_texts, write_documents
 
-FRAGMENTS = [" ", "   ", " " * 15, "▁", "\n", "\r", ");", "the", "ing", "a", "aaa", "<s>", "<0x41>", "7", "é", "\U000e0001"]
+FRAGMENTS = [
+    " ", "   ", " " * 15, "▁", "\n", "\r", ");", "the", "ing", "a", "aaa", "<s>", "<0x41>", "7", "é", "\U000e0001"
+]
+IDS = st.sampled_from([0, 1, 35, 172, 198, 229, 259, 264]) | st.integers(0, 31999)
 TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3), max_size=12).map("".join)
 
 
@@ -45,7 +48,7 @@ def test_encoding_agrees_with_the_library(model, library, texts):
 
 
 @settings(deadline=None, database=None, max_examples=200)
-@given(lists=st.lists(st.lists(st.sampled_from([0, 1, 35, 172, 198, 229, 259, 264]) | st.integers(0, 31999)), min_size=1))
+@given(lists=st.lists(st.lists(IDS), min_size=1))
 def test_decoding_any_ids_agrees_with_the_library(model, library, lists):
     decoded = pieces.decode_ids(model, pa.array(lists, pa.list_(pa.int32())))
     assert decoded.to_pylist() == [library.decode(ids) for ids in lists]
