@@ -28,7 +28,7 @@ def shared_folder(spark: SparkSession) -> str:
         if folder is None:
             if not is_local(spark):
                 raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-            folder = tempfile.mkdtemp(prefix="flatlens-")
+            folder = _until_exit(spark, f"file:{tempfile.mkdtemp(prefix='flatlens-')}")
         if context.getCheckpointDir() is None:
             context.setCheckpointDir(folder)
     return folder
@@ -39,10 +39,7 @@ def application_folder(spark: SparkSession) -> str:
     key, parent = spark.sparkContext.applicationId, shared_folder(spark)
     with _setup:
         if key not in _application_folders:
-            _application_folders[key] = files.join(parent, f"flatlens-{uuid4().hex}")
-            system, location = files.locate(spark, _application_folders[key])
-            system.mkdirs(location)
-            system.deleteOnExit(location)
+            _application_folders[key] = _until_exit(spark, files.join(parent, f"flatlens-{uuid4().hex}"))
     return _application_folders[key]
 
 
@@ -65,6 +62,13 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             system.delete(location, True)
 
 
+def _until_exit(spark: SparkSession, new_path: str) -> str:
+    system, location = files.locate(spark, new_path)
+    system.mkdirs(location)
+    system.deleteOnExit(location)
+    return new_path
+
+
 def _scoped(folder: str) -> str:
     if (made := _scope.get()) is not None:
         made.append(folder)
