@@ -17,8 +17,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from flatlens.frames import spare_name
 from flatlens.llm.arrays import RollingHash, covered, list_array, list_offsets, mix, offsets_of, owners, struct_array
-from flatlens.llm.columns import document_key, map_texts, spare_name, text_blocks, text_digest, whole_text, with_fields
+from flatlens.llm.columns import document_key, map_texts, text_blocks, text_digest, whole_text, with_fields
 from flatlens.llm.words import Words, distinct_words, from_utf8_bytes, space_separated, utf8_bytes, word_hashes
 from flatlens.sources.scratch import staged
 
@@ -26,7 +27,8 @@ from flatlens.sources.scratch import staged
 _PERIODS = (1, 3, 7, 13, 21, 31)
 _MIN_ANCHOR_WORDS = 8
 _RESULT = "text string, n_words long, n_removed long, removed_spans array<struct<first_word: long, n_words: long>>"
-_PLACE = ("text_no", "start")
+_ANCHORS = "hash long, text_no long, start int, recurs boolean"
+_WINDOWS = "high long, low long, text_no long, start int"
 
 
 class _Layout(NamedTuple):
@@ -64,8 +66,10 @@ def remove_repeated_passages(documents: DataFrame, window_words: int = 35) -> Da
 
     def searched(wanted: DataFrame, search: Callable, schema: str) -> DataFrame:
         # With ``doc_id`` the rows are those of the last pass, so that Spark shuffles them only once.
-        texts = keyed.join(wanted.hint("shuffle_hash"), key).select("doc_id", whole_text().alias("text"), found)
-        return texts.mapInArrow(partial(_in_blocks, partial(search, layout)), schema)
+        texts = keyed.join(wanted, key).select("doc_id", whole_text().alias("text"), found, key)
+        # The salting depends on which texts share a block, so a repeated task must meet them in the same order.
+        ordered = texts.sortWithinPartitions(key).drop(key)
+        return ordered.mapInArrow(partial(_in_blocks, partial(search, layout)), schema)
 
     def by_text(places: DataFrame, name: str) -> DataFrame:
         # A text's places lie scattered over all partitions, so gathering them before the shuffle would save nothing.
@@ -75,16 +79,17 @@ def remove_repeated_passages(documents: DataFrame, window_words: int = 35) -> Da
     def packed(table: DataFrame, *columns: str) -> DataFrame:
         return table.select(key, F.struct(*columns).alias(found))
 
-    sightings = searched(packed(numbers, "text_no"), _hash_anchors, "hash long, text_no long, start int, recurs boolean")
-    recurring = sightings.withColumn("equals", F.count("*").over(Window.partitionBy("hash"))).where("recurs OR equals > 1")
-    anchored = staged(by_text(recurring, "anchors").join(numbers, "text_no"))
+    sightings = searched(packed(numbers, "text_no"), _hash_anchors, _ANCHORS)
+    sightings = sightings.withColumn("equals", F.count("*").over(Window.partitionBy("hash")))
+    anchored = by_text(sightings.where("recurs OR equals > 1"), "anchors").join(numbers, "text_no")
 
-    windows = searched(packed(anchored, "text_no", "anchors"), _hash_windows, "high long, low long, text_no long, start int")
-    counted = windows.groupBy("high", "low").agg(F.count("*").alias("equals"), *(F.max(c).alias(c) for c in _PLACE))
+    windows = searched(packed(anchored, "text_no", "anchors"), _hash_windows, _WINDOWS).groupBy("high", "low")
+    counted = windows.agg(F.count("*").alias("equals"), *(F.max(name).alias(name) for name in ("text_no", "start")))
     # Most windows around a shared anchor do recur, so it is the others that are sent back to their texts.
-    verdicts = anchored.join(by_text(counted.where("equals = 1"), "unique"), "text_no", "left").join(copies, key, "full")
-    judged = keyed.join(packed(verdicts, "anchors", "unique", "is_copy").hint("shuffle_hash"), key, "left")
-    return with_fields(judged, map_texts(partial(_cut, layout), _RESULT, F.col(found), F.isnull("text"))).drop(key, found)
+    refuted = anchored.join(by_text(counted.where("equals = 1"), "unique"), "text_no", "left")
+    verdicts = packed(refuted.join(copies, key, "full"), "anchors", "unique", "is_copy")
+    cut = map_texts(partial(_cut, layout), _RESULT, F.col(found), F.isnull("text"))
+    return with_fields(keyed.join(verdicts.hint("shuffle_hash"), key, "left"), cut).drop(key, found)
 
 
 def _in_blocks(search: Callable[..., dict], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -103,7 +108,7 @@ def _hash_anchors(layout: _Layout, words: Words, text_nos: pa.Array) -> dict[str
     text_no, start = text_nos.to_numpy()[text[places]], start[places]
     hashes = RollingHash(word_hashes(words.vocabulary)[0][words.ids]).of(places, places + layout.anchor_words)
 
-    order = np.argsort(hashes)
+    order = np.argsort(hashes, kind="stable")
     same = hashes[order[1:]] == hashes[order[:-1]]
     earlier, later, recurs = order[:-1][same], order[1:][same], np.zeros(len(places), bool)
     recurs[earlier] = recurs[later] = True
@@ -143,14 +148,16 @@ def _cut(layout: _Layout, texts: pa.Array, verdicts: pa.Array, is_null: pa.Array
 
     edges = np.flatnonzero(np.diff(gone * (text + 1), prepend=0, append=0))
     first, stop = edges[:-1][gone[edges[:-1]]], edges[1:][gone[edges[:-1]]]
-    cut_from, cut_to = spans.starts[first], np.minimum(np.append(spans.starts, len(spans.data))[stop], text_stops[text[first]])
+    cut_from = spans.starts[first]
+    cut_to = np.minimum(np.append(spans.starts, len(spans.data))[stop], text_stops[text[first]])
     by_text = np.searchsorted(first, spans.offsets)
     kept = zip([0, *cut_to.tolist()], [*cut_from.tolist(), len(spans.data)])
     remains = np.concatenate([spans.data[start:end] for start, end in kept])
     cleaned = from_utf8_bytes(remains, np.append(0, text_stops) - offsets_of(cut_to - cut_from)[by_text])
+    removed = struct_array(first_word=first - spans.offsets[text[first]], n_words=stop - first)
     return struct_array(
         text=pc.if_else(is_null, None, cleaned.cast(pa.string())),
         n_words=n_words,
         n_removed=np.bincount(text[gone], minlength=len(texts)),
-        removed_spans=list_array(struct_array(first_word=first - spans.offsets[text[first]], n_words=stop - first), by_text),
+        removed_spans=list_array(removed, by_text),
     )
