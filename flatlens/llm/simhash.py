@@ -15,9 +15,9 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flatlens.frames import small_table, union_all
+from flatlens.frames import small_table, spare_name, union_all
 from flatlens.llm.arrays import chunks, list_offsets, owners
-from flatlens.llm.columns import document_key, map_texts, spare_name
+from flatlens.llm.columns import document_key, map_texts
 from flatlens.llm.components import connected_components
 from flatlens.llm.words import as_bytes
 from flatlens.sources.scratch import staged
@@ -89,16 +89,18 @@ def _with_roots(prints: DataFrame, max_distance: int) -> DataFrame:
 
 def _sub_tries(prints: DataFrame, max_distance: int, max_leaves: int) -> DataFrame:
     """The ``leaves`` of each sub-trie with 2 to ``max_leaves`` of them. They agree in the bits of a ``mask``."""
-    spark, trie = prints.sparkSession, ["mask", "path"]
-    pending, masks, fitting = prints.withColumn("parent", F.lit(0).cast("long")), [0], []
-    while masks:
-        cuts = [(mask, wider) for mask in masks for wider in _wider_masks(mask, max_distance + 1)]
-        members = pending.join(F.broadcast(small_table(spark, cuts, "parent long, mask long")), "parent")
+    spark, trie, parts, fitting = prints.sparkSession, ["mask", "path"], max_distance + 1, []
+    members = prints.withColumn("mask", F.explode(F.lit(_wider_masks(0, parts)).cast("array<long>")))
+    while True:
         members = members.selectExpr("fingerprint", "mask", "fingerprint & mask AS path")
         crowded = staged(members.groupBy(*trie).count().where(F.col("count") > max_leaves))
         masks = crowded.agg(F.collect_set("mask")).first()[0]
-        fitting.append(members.join(crowded, trie, "anti"))
-        pending = members.join(crowded, trie, "semi").selectExpr("fingerprint", "mask AS parent")
+        fitting.append(members.join(crowded, trie, "anti") if masks else members)
+        if not masks:
+            break
+        cuts = [(mask, wider) for mask in masks for wider in _wider_masks(mask, parts)]
+        pending = staged(members.join(crowded, trie, "semi").selectExpr("fingerprint", "mask AS parent"))
+        members = pending.join(F.broadcast(small_table(spark, cuts, "parent long, mask long")), "parent")
     tries = union_all(fitting).groupBy(*trie).agg(F.collect_set("fingerprint").alias("leaves"))
     return tries.where(F.size("leaves") > 1).select("leaves")
 
