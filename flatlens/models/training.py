@@ -97,11 +97,11 @@ def fit_models(train: DataFrame, task: Task, learners: Sequence[Learner | str])
     task = task.limited_to(train)
     chosen = [resolve_learner(learner, task) for learner in learners]
     rows = train.select(*task.columns).dropna(subset=task.target)
-    if rows.isEmpty():
-        raise ValueError(f"There are no training rows for the {task.name} model.")
     preprocessing, targets = run_concurrently(
         train.sparkSession, lambda: learn_preprocessing(rows, task), lambda: describe_column(rows, task.target, 0.5)
     )
+    if not targets.count:
+        raise ValueError(f"There are no training rows for the {task.name} model.")
     examples = as_examples(preprocessing, rows.withColumn("content", F.xxhash64(*rows.columns)), task, "content")
     if any(learner.iterative for learner in chosen):
         examples = checkpointed(_arranged(examples, targets.count))

@@ -46,9 +46,10 @@ def _fingerprint(columns: list[tuple[str, str]]) -> str:
 
 
 def _spelling(column: str, data_type: str) -> str:
-    """SQL for a value as text that is never empty and shows where it ends. Adding zero turns -0.0 into 0.0."""
+    """SQL for a value as text that is never empty and shows where it ends."""
     if data_type in ("float", "double"):
-        return f"string({column} + 0D)"
+        # On a single 64-bit value XXH64 is one to one, but for taking -0.0 as 0.0, and far quicker than decimal digits.
+        return f"nvl2({column}, hex(xxhash64(double({column}))), null)"
     if data_type.startswith(("array", "struct", "map")):
         return f"to_json({column})"
     if data_type.startswith(("string", "binary")):
