@@ -14,7 +14,6 @@ from flatlens.jobs.ingest import LISTING_SOURCES, csv_listing_ingest
 from flatlens.markets import CLEAN_TABLES
 from flatlens.plans.sql import definitions
 from flatlens.sources import files
-from flatlens.sources.schemas import SOURCE_COLUMNS
 from flatlens.sources.warehouse import Layer, Warehouse
 from flatlens.streaming.rentals import MonthlyRents
 from flatlens.streaming.stock import LiveStock

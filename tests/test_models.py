@@ -313,7 +313,7 @@ def test_saved_tree_models_predict_every_listing_well(spark, medium_dir, query,
 
 def test_price_errors_cover_every_district_of_the_holdout(spark, small_dir):
     districts = clean_frame(PRICE, small_dir).query("split == 'holdout'").groupby(["okrug", "district"])["price_rub"]
-    found = modelling.price_error_by_district(spark, small_dir).collect()
+    found = modelling.price_error_by_district(spark, small_dir, "linear_regression").collect()
     assert_same_rows(
         [row[:4] for row in found], [(*key, len(prices), float(prices.mean())) for key, prices in districts]
     )
