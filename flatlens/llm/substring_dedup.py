@@ -6,7 +6,7 @@ start, less than a period into them both reach a cover position together. Only t
 by 128-bit hashes. Neither step forms pairs, so a passage that a third of the corpus shares costs no more than others.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from itertools import combinations
 from typing import NamedTuple
@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flatlens.frames import spare_name
-from flatlens.llm.arrays import RollingHash, covered, list_array, list_offsets, mix, offsets_of, owners, struct_array
+from flatlens.llm.arrays import RollingHash, covered, list_array, list_offsets, offsets_of, owners, struct_array
 from flatlens.llm.columns import document_key, map_texts, text_blocks, text_digest, whole_text, with_fields
 from flatlens.llm.words import Words, distinct_words, from_utf8_bytes, space_separated, utf8_bytes, word_hashes
 from flatlens.sources.scratch import staged
@@ -26,8 +26,10 @@ from flatlens.sources.scratch import staged
 # Periods whose cover is perfect: each difference arises once, so no cover of that period is sparser.
 _PERIODS = (1, 3, 7, 13, 21, 31)
 _MIN_ANCHOR_WORDS = 8
+# A task remembers this many of the hashes that it has sent, which are those of about 100 MB of text.
+_REMEMBERED_ANCHORS = 1 << 22
 _RESULT = "text string, n_words long, n_removed long, removed_spans array<struct<first_word: long, n_words: long>>"
-_ANCHORS = "hash long, text_no long, start int, recurs boolean"
+_ANCHORS = "hash long, text_no long, start int"
 _WINDOWS = "high long, low long, text_no long, start int"
 
 
@@ -67,7 +69,7 @@ def remove_repeated_passages(documents: DataFrame, window_words: int = 35) -> Da
     def searched(wanted: DataFrame, search: Callable, schema: str) -> DataFrame:
         # With ``doc_id`` the rows are those of the last pass, so that Spark shuffles them only once.
         texts = keyed.join(wanted, key).select("doc_id", whole_text().alias("text"), found, key)
-        # The salting depends on which texts share a block, so a repeated task must meet them in the same order.
+        # Which anchors keep their hash depends on the order of the texts, so a repeated task must meet the same one.
         ordered = texts.sortWithinPartitions(key).drop(key)
         return ordered.mapInArrow(partial(_in_blocks, partial(search, layout)), schema)
 
@@ -81,7 +83,7 @@ def remove_repeated_passages(documents: DataFrame, window_words: int = 35) -> Da
 
     sightings = searched(packed(numbers, "text_no"), _hash_anchors, _ANCHORS)
     sightings = sightings.withColumn("equals", F.count("*").over(Window.partitionBy("hash")))
-    anchored = by_text(sightings.where("recurs OR equals > 1"), "anchors").join(numbers, "text_no")
+    anchored = by_text(sightings.where("hash = text_no OR equals > 1"), "anchors").join(numbers, "text_no")
 
     windows = searched(packed(anchored, "text_no", "anchors"), _hash_windows, _WINDOWS).groupBy("high", "low")
     counted = windows.agg(F.count("*").alias("equals"), *(F.max(name).alias(name) for name in ("text_no", "start")))
@@ -92,36 +94,49 @@ def remove_repeated_passages(documents: DataFrame, window_words: int = 35) -> Da
     return with_fields(keyed.join(verdicts.hint("shuffle_hash"), key, "left"), cut).drop(key, found)
 
 
-def _in_blocks(search: Callable[..., dict], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for block in text_blocks(batch["text"]):
-            _, texts, known = batch[block].columns
-            yield pa.record_batch(search(distinct_words(space_separated(texts)), *known.flatten()))
+def beyond_the_second(hashes: np.ndarray, sent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which hashes have come twice before, here or among the sorted ``sent``, and ``sent`` with the others added."""
+    order = np.argsort(hashes, kind="stable")
+    ordered, is_surplus = hashes[order], np.zeros(len(hashes), bool)
+    places = np.searchsorted(sent, ordered)
+    times_sent = np.searchsorted(sent, ordered, "right") - places
+    is_needed = times_sent + np.arange(len(ordered)) - np.searchsorted(ordered, ordered) < 2
+    is_surplus[order] = ~is_needed
+    return is_surplus, np.insert(sent, places[is_needed], ordered[is_needed])
 
 
-def _hash_anchors(layout: _Layout, words: Words, text_nos: pa.Array) -> dict[str, np.ndarray]:
-    """Hash the anchors at the cover's positions. Of those equal within a block, all but one are salted away."""
-    text = owners(words.offsets)
-    start, size = np.arange(len(text)) - words.offsets[text], np.diff(words.offsets)[text]
-    on_cover = np.isin(np.arange(layout.period), layout.cover)[start % layout.period]
-    places = np.flatnonzero(on_cover & (size >= layout.window_words) & (start + layout.anchor_words <= size))
-    text_no, start = text_nos.to_numpy()[text[places]], start[places]
-    hashes = RollingHash(word_hashes(words.vocabulary)[0][words.ids]).of(places, places + layout.anchor_words)
+def _in_blocks(search: Callable[..., Iterator[dict]], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    blocks = (batch[block].columns for batch in batches for block in text_blocks(batch["text"]))
+    split = ((distinct_words(space_separated(texts)), *known.flatten()) for _, texts, known in blocks)
+    return map(pa.record_batch, search(split))
 
-    order = np.argsort(hashes, kind="stable")
-    same = hashes[order[1:]] == hashes[order[:-1]]
-    earlier, later, recurs = order[:-1][same], order[1:][same], np.zeros(len(places), bool)
-    recurs[earlier] = recurs[later] = True
-    hashes[later] = mix(mix(text_no[later]) + start[later].astype(np.uint64))
-    return {"hash": hashes.view(np.int64), "text_no": text_no, "start": start.astype(np.int32), "recurs": recurs}
-
-
-def _hash_windows(layout: _Layout, words: Words, text_nos: pa.Array, anchors: pa.Array) -> dict[str, np.ndarray]:
-    places = np.flatnonzero(_windows_around(layout, anchors, words.offsets))
-    text, lanes = owners(words.offsets)[places], word_hashes(words.vocabulary)
-    high, low = (RollingHash(lane[words.ids]).of(places, places + layout.window_words).view(np.int64) for lane in lanes)
-    start = (places - words.offsets[text]).astype(np.int32)
-    return {"high": high, "low": low, "text_no": text_nos.to_numpy()[text], "start": start}
+
+def _hash_anchors(layout: _Layout, blocks: Iterable[tuple[Words, pa.Array]]) -> Iterator[dict]:
+    """Hash the anchors at the cover's positions.
+
+    Two equal hashes prove that an anchor recurs. A task's further ones carry their text's number in place of the
+    hash, so a passage that most texts share makes no large group.
+    """
+    sent = np.zeros(0, np.uint64)
+    for words, text_nos in blocks:
+        text = owners(words.offsets)
+        start, size = np.arange(len(text)) - words.offsets[text], np.diff(words.offsets)[text]
+        on_cover = np.isin(np.arange(layout.period), layout.cover)[start % layout.period]
+        places = np.flatnonzero(on_cover & (size >= layout.window_words) & (start + layout.anchor_words <= size))
+        hashes = RollingHash(word_hashes(words.vocabulary)[0][words.ids]).of(places, places + layout.anchor_words)
+        is_surplus, sent = beyond_the_second(hashes, sent if len(sent) < _REMEMBERED_ANCHORS else sent[:0])
+        text_no, start = text_nos.to_numpy()[text[places]], start[places].astype(np.int32)
+        yield {"hash": np.where(is_surplus, text_no, hashes.view(np.int64)), "text_no": text_no, "start": start}
+
+
+def _hash_windows(layout: _Layout, blocks: Iterable[tuple[Words, pa.Array, pa.Array]]) -> Iterator[dict]:
+    for words, text_nos, anchors in blocks:
+        places = np.flatnonzero(_windows_around(layout, anchors, words.offsets))
+        text, stops = owners(words.offsets)[places], places + layout.window_words
+        lanes = word_hashes(words.vocabulary)
+        high, low = (RollingHash(lane[words.ids]).of(places, stops).view(np.int64) for lane in lanes)
+        start = (places - words.offsets[text]).astype(np.int32)
+        yield {"high": high, "low": low, "text_no": text_nos.to_numpy()[text], "start": start}
 
 
 def _in_block(starts: pa.Array, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

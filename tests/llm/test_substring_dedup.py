@@ -1,10 +1,12 @@
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from flatlens.llm import definitions, queries
-from flatlens.llm.substring_dedup import difference_cover, remove_repeated_passages
+from flatlens.llm.substring_dedup import beyond_the_second, difference_cover, remove_repeated_passages
+from tests.building import session_settings
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import ODD_TEXTS, assert_matches_sql, by_id, corpus, prose, stored_texts, write_documents
 
@@ -50,3 +52,21 @@ def test_layout_odd_ids_and_a_passage_that_most_texts_share(spark):
     found = remove_repeated_passages(corpus(spark, texts, ids)).select("doc_id", "text", "n_removed")
     expected = [(None, "Title\n\nEnd.", 60), (1, "", 40), (1, "", 40), (1, alone, 0), (2, None, 0)]
     assert_same_rows(found.collect(), expected + [(number, f"own{number}", 60) for number in range(10, 1010)])
+
+
+def test_a_task_sends_each_anchor_hash_at_most_twice():
+    chance, sent, seen = np.random.default_rng(0), np.zeros(0, np.uint64), Counter()
+    for size in (0, 1, 40, 0, 200, 3):
+        hashes = chance.integers(60, size=size).astype(np.uint64) << np.uint64(58)
+        is_surplus, sent = beyond_the_second(hashes, sent)
+        for value, surplus in zip(hashes.tolist(), is_surplus, strict=True):
+            seen[value] += 1
+            assert surplus == (seen[value] > 2)
+        assert sent.tolist() == [value for value in sorted(seen) for _ in range(min(seen[value], 2))]
+
+
+def test_a_passage_is_found_across_the_blocks_of_a_task(spark):
+    texts = [f"{prose(50, holders)} own{number}" for holders in (1, 2, 3, 30) for number in range(holders)]
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 1}):
+        found = by_id(remove_repeated_passages(corpus(spark, texts)))
+    assert [found[number].n_removed for number in range(len(texts))] == [0] + [50] * 35
