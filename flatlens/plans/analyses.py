@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from flatlens.markets import DISTRICT, MARKETS, NEW_BUILDS, RENTALS, RESALES, SALE_MARKETS
-from flatlens.operators import intervals, metro, price_index, segments, trends, valuation
+from flatlens.operators import intervals, metro, price_index, segments, trends, turnover, valuation
 from flatlens.plans.cleaned import district_monthly_clean
 from flatlens.plans.inputs import clean_market, clean_markets, clean_sales, sales_and_rentals
 from flatlens.sources.raw import read_source
@@ -79,3 +79,17 @@ def nearest_metro_station(spark: SparkSession, data_dir: str) -> DataFrame:
     """The station that each resale advert names, against the one that is really nearest."""
     resales = clean_market(spark, data_dir, RESALES, "id", "lat", "lon", "metro_station")
     return metro.nearest_station(resales, read_source(spark, data_dir, "metro_stations"))
+
+
+def rent_cut_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often and how deeply rents are cut before a listing leaves the market, per district."""
+    return turnover.rent_cuts(_rental_offers(spark, data_dir))
+
+
+def rental_time_on_market(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each okrug's rentals that are still on offer after each number of days."""
+    return turnover.time_on_market(_rental_offers(spark, data_dir))
+
+
+def _rental_offers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return turnover.rental_offers(*(read_source(spark, data_dir, name) for name in (RENTALS.table, "rental_updates")))
