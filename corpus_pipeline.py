@@ -5,15 +5,23 @@ return the columns that they were given, extra ones included. Null and empty tex
 rows in the third; a stage that meets them anyway treats them as its operator says. An empty table stays empty.
 """
 
-from collections.abc import Callable
+import argparse
+import hashlib
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flatlens.frames import spare_name
+from flatlens import __version__
+from flatlens.frames import small_table, spare_name
 from flatlens.llm import decontamination, line_dedup, pieces, quality, simhash
 from flatlens.llm.queries import GOOD_FROM, read_table, standard_piece_model, standard_quality_model
-from flatlens.sources.scratch import staged
+from flatlens.session import build_session
+from flatlens.sources import files
+from flatlens.sources.scratch import scratch_scope, staged
+from flatlens.sources.warehouse import Layer
+
+_INPUTS = ("documents", "labels", "benchmark")
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,7 +71,43 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def build(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+    """Store each stage's result as ``output_dir/STAGE.parquet``, and report its rows and whether it was ``reused``.
+
+    A stage that has finished on the same input files is not run again, so a stopped run resumes where it was.
+    """
+    outputs, origin = Layer(spark, output_dir, "parquet"), _inputs_digest(spark, input_dir)
+    docs, reused, report = read_table(spark, input_dir, "documents"), True, []
+    for name, stage in STAGES:
+        reused = reused and outputs.origin(name) == origin
+        if not reused:
+            with scratch_scope(spark):
+                outputs.write(name, stage(spark, docs, input_dir), origin)
+        docs = outputs.read(name)
+        report.append((name, outputs.size(name).rows, reused))
+    return small_table(spark, report, "stage string, rows long, reused boolean")
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run ``build`` from the command line and show its report."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into training tokens, resuming a stopped run.")
+    parser.add_argument("--input", required=True, help=f"the folder with the Parquet tables {', '.join(_INPUTS)}")
+    parser.add_argument("--output", required=True, help="the folder for the result of each stage")
+    arguments = parser.parse_args(argv)
+    build(build_session("corpus-pipeline"), arguments.input, arguments.output).show(truncate=False)
+
+
+def _inputs_digest(spark: SparkSession, input_dir: str) -> str:
+    """Text that changes when an input file or the library's version does."""
+    versions = files.versions(spark, [files.join(input_dir, f"{name}.parquet") for name in _INPUTS])
+    return hashlib.sha256(repr([__version__, *sorted(versions.items())]).encode()).hexdigest()
+
+
 def _with_same_columns(docs: DataFrame, operator: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Apply an operator without the columns that it adds. The others go by spare names, so that it replaces none."""
     names = [name if name in ("doc_id", "text") else spare_name() for name in docs.columns]
     return operator(docs.toDF(*names)).select(names).toDF(*docs.columns)
+
+
+if __name__ == "__main__":
+    main()

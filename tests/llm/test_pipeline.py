@@ -6,7 +6,8 @@ from pyspark import cloudpickle
 import corpus_pipeline
 from flatlens.llm import decontamination, language, quality, substring_dedup, toxicity
 from flatlens.sources.scratch import staged
-from tests.llm.corpora import by_id, stored
+from tests.comparing import column
+from tests.llm.corpora import by_id, stored, write_documents, write_table
 from tests.llm.test_simhash import close_pairs, groups_of, plain_fingerprint
 
 
@@ -59,6 +60,34 @@ def test_all_that_is_left_is_encoded_without_loss(after):
     assert all(row.lossless and row.n_tokens == len(row.ids) for row in after["tokens"].values())
 
 
+def test_the_command_line_stores_what_a_run_returns(spark, after, medium_dir, tmp_path, capsys):
+    corpus_pipeline.main(["--input", medium_dir, "--output", str(tmp_path)])
+    assert by_id(spark.read.parquet(str(tmp_path / "sentencepiece_encoding.parquet"))) == after["tokens"]
+    assert f"|{len(after['tokens'])}" in capsys.readouterr().out
+
+
+def test_a_stopped_build_resumes_unless_its_input_has_changed(spark, tmp_path, monkeypatch):
+    def drop_first(spark, docs, folder):
+        return docs.where("doc_id > 0")
+
+    def fail(spark, docs, folder):
+        raise InterruptedError
+
+    def build(second_stage):
+        monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", drop_first), ("second", second_stage)])
+        return corpus_pipeline.build(spark, str(tmp_path), str(tmp_path / "output"))
+
+    write_documents(tmp_path, ["a", "b"])
+    write_table(tmp_path, "labels", doc_id=[0], quality=[1])
+    write_table(tmp_path, "benchmark", item_id=[0], text=["c"])
+    with pytest.raises(InterruptedError):
+        build(fail)
+    assert build(drop_first).collect() == [("first", 1, True), ("second", 1, False)]
+    assert column(build(fail), "reused") == [True, True]
+    write_documents(tmp_path, ["a", "b", "c"])
+    assert build(drop_first).collect() == [("first", 2, False), ("second", 2, False)]
+
+
 def test_tasks_do_not_import_the_library():
     tasks = [decontamination._search, language._identify, quality._score, substring_dedup._cut, toxicity._score]
     operations = [(code.name, argument) for code, argument, _ in pickletools.genops(cloudpickle.dumps(tasks, 2))]
