@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flatlens.frames import spare_name, union_all
-from flatlens.llm.arrays import RollingHash, chunks, offsets_of, owners, ranges
+from flatlens.llm.arrays import RollingHash, chunks, list_array, list_offsets, offsets_of, owners, ranges
 from flatlens.llm.columns import document_key, map_texts, whole_text
 from flatlens.llm.edit_distance import END, closest_match, random_walks, repetitions_for, sampled_keys
 from flatlens.llm.words import folded_words, word_hashes
@@ -36,6 +36,7 @@ class Matching(NamedTuple):
 
     A copy without edits is always found, and one with the most edits allowed with at least the chance ``recall``.
     Any ``excerpt_words`` words in a row of an item match too, if unedited, so that cutting a quotation hides nothing.
+    An excerpt that several items share, such as a prompt's template, stands only for the one with the smallest id.
     """
 
     edit_rate: float = 0.15
@@ -83,26 +84,49 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, matching: Mat
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """The rows in which ``find_contamination`` finds nothing, unchanged."""
-    key = spare_name()
-    found = _matches(documents, document_key().alias(key), benchmark, matching).select(key).distinct()
+    # Which item a document holds does not matter here, and without their ids all copies of an item count as one.
+    key, nameless = spare_name(), benchmark.withColumn("item_id", F.lit(None))
+    found = _matches(documents, document_key().alias(key), nameless, matching).select(key).distinct()
     return Lookup(found, [key]).attach(documents.withColumn(key, document_key()), "anti").drop(key)
 
 
 def _matches(documents: DataFrame, name: Column, benchmark: DataFrame, matching: Matching) -> DataFrame:
     if not (0 <= matching.edit_rate <= 0.5 and 0 < matching.recall < 1):
         raise ValueError("The edit rate must lie between 0 and 0.5, and the recall strictly between 0 and 1.")
-    items = benchmark.select(F.col("item_id").cast("long"), whole_text().alias("text"))
+    items = staged(_items_with_excerpts(benchmark, matching.excerpt_words))
     shards = math.ceil((items.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 1) / matching.shard_bytes)
     result_type = f"array<struct<{', '.join(f'{field}: long' for field in _MATCH_FIELDS)}>>"
     found = []
     for shard in range(shards):
-        rows = dict.fromkeys(items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(shards)) == shard).collect())
-        index = _build_index([row.item_id for row in rows], pa.array([row.text for row in rows], pa.string()), matching)
+        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(shards)) == shard).toArrow()
+        index = _build_index(*(column.combine_chunks() for column in rows.columns), matching)
         searched = documents.select(name, map_texts(partial(_search, index), result_type).alias("matches"))
         found.append(staged(searched.select(searched.columns[0], F.inline("matches"))))
     return union_all(found)
 
 
+def _items_with_excerpts(benchmark: DataFrame, excerpt_words: int | None) -> DataFrame:
+    """Each distinct ``item_id`` and ``text``, with the starts of the ``excerpts`` that it is the first to hold."""
+    items = benchmark.select(F.col("item_id").cast("long").alias("doc_id"), whole_text().alias("text")).distinct()
+    items, excerpts = items.withColumn("key", document_key()), F.array().cast("array<int>")
+    if excerpt_words:
+        hashed = items.select("key", map_texts(partial(_excerpt_hashes, excerpt_words), "array<long>").alias("hashes"))
+        places = hashed.select("key", F.posexplode("hashes").alias("start", "hash"))
+        firsts = places.groupBy("hash").agg(F.min(F.struct("key", "start")).alias("first")).select("first.*")
+        items = items.join(firsts.groupBy("key").agg(F.collect_list("start").alias("starts")), "key", "left")
+        excerpts = F.coalesce("starts", excerpts)
+    return items.select(F.col("doc_id").alias("item_id"), "text", excerpts.alias("excerpts"))
+
+
+def _excerpt_hashes(excerpt_words: int, texts: pa.Array) -> pa.Array:
+    """The hash of every run of that many words in each text that is longer."""
+    symbols, offsets = _symbols(texts)
+    lengths = np.diff(offsets) - 1
+    counts = (lengths - excerpt_words + 1) * (lengths > excerpt_words)
+    starts = ranges(offsets[:-1], counts)
+    return list_array(RollingHash(symbols).of(starts, starts + excerpt_words).view(np.int64), offsets_of(counts))
+
+
 def _symbols(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of all texts' words, with ``END`` after each text, and each text's offset."""
     words = folded_words(texts, "LMN")
@@ -130,7 +154,7 @@ def _slots(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return (hashes >> np.uint64(65 - len(table).bit_length())).view(np.int64)
 
 
-def _build_index(item_ids: list[int | None], texts: pa.Array, matching: Matching) -> _Index:
+def _build_index(item_ids: pa.Array, texts: pa.Array, excerpts: pa.Array, matching: Matching) -> _Index:
     symbols, offsets = _symbols(texts)
     lengths, windows, repetitions = np.diff(offsets) - 1, defaultdict(list), {}
     for words in np.unique(lengths[lengths > 0]).tolist():
@@ -139,8 +163,9 @@ def _build_index(item_ids: list[int | None], texts: pa.Array, matching: Matching
         if edits not in repetitions:
             repetitions[edits] = repetitions_for(min(words, 20 * edits), edits, matching.recall)
         windows[_Size(words, edits, repetitions[edits])].append(offsets[:-1][lengths == words])
-    if excerpt := matching.excerpt_words:
-        windows[_Size(excerpt, 0, 1)].append(ranges(offsets[:-1], (lengths - excerpt + 1) * (lengths > excerpt)))
+    if matching.excerpt_words:
+        starts = offsets[owners(list_offsets(excerpts))] + excerpts.flatten().to_numpy()
+        windows[_Size(matching.excerpt_words, 0, 1)].append(starts)
     windows = {size: np.concatenate(windows[size]) for size in sorted(windows)}
 
     keys, patterns = [np.zeros(0, np.uint64)], [np.zeros((0, 5), np.int32)]
@@ -151,7 +176,7 @@ def _build_index(item_ids: list[int | None], texts: pa.Array, matching: Matching
     order = np.argsort(keys)
     lookup = keys[order], owners(offsets_of(patterns[:, -1]))[order], _filter_of(keys)
     grams = _filter_of(_gram_hashes(symbols))
-    return _Index(item_ids, lengths, symbols, patterns[:, :-1], list(windows), grams, *lookup)
+    return _Index(item_ids.to_pylist(), lengths, symbols, patterns[:, :-1], list(windows), grams, *lookup)
 
 
 def _keys(symbols: np.ndarray, windows: dict[_Size, np.ndarray]) -> Iterator[tuple[_Size, np.ndarray, np.ndarray]]:

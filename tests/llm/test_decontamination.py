@@ -2,6 +2,7 @@ import random
 import re
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -94,6 +95,16 @@ def test_a_cut_quotation_is_found_by_its_excerpts(spark):
     assert_same_rows(found.collect(), [(0, 7, 50, 50, 0, 50), (1, 7, 50, 13, 0, 13), (2, 7, 50, 13, 0, 13)])
 
 
+@pytest.mark.parametrize("shard_bytes", [200_000, 1 << 30])
+def test_a_template_that_all_items_share_pairs_a_document_with_one_of_them(spark, shard_bytes):
+    template = prose(14, "template")
+    benchmark = small_table(spark, [(number, f"{template} {prose(30, number)}") for number in range(5, 1500)], ITEMS)
+    documents = corpus(spark, [template, f"{template} {prose(30, 900)}", prose(15, 77), prose(44, "clean")])
+    found = find_contamination(documents, benchmark, Matching(shard_bytes=shard_bytes))
+    expected = [(0, 5, 13), (1, 5, 13), (1, 900, 44), (2, 77, 13)]
+    assert_same_rows(found.select("doc_id", "item_id", "matched_words").collect(), expected)
+
+
 def test_query_finds_every_quoted_item_and_verifies_the_rest(spark, medium_dir):
     def folded(table, key):
         return {row[key]: re.findall(r"[^\W_]+", row["text"].lower()) for row in stored(medium_dir, table)}
