@@ -1,7 +1,11 @@
 """Delete from each document the blocks of lines that it has in common with an earlier one, by patience diff.
 
-A shared rare line pairs a document with the first document that holds the line. Each line thus takes part in one pair
-per holder, and a pair is aligned on just the lines that made it, so the work is linear in the number of lines.
+A shared rare line first pairs a document with the first document that holds the line, and the pair is aligned on just
+the lines that made it. That pass is linear in the number of lines, and settles nearly all of them.
+
+A line that is left then pairs its document with every earlier holder, and these pairs are aligned on all the lines that
+they share. Documents with the same outline, the sequence of their shared lines, align alike, so only the first of them
+is paired in this way, and the others align with it in full.
 """
 
 import hashlib
@@ -19,8 +23,23 @@ from flatlens.llm.columns import document_key, map_texts, with_fields
 from flatlens.llm.words import as_bytes
 from flatlens.sources.scratch import staged
 
+_HASH_BYTES = 16
 _LINES = "array<struct<line: binary, places: array<int>>>"
 _ARROW_LINES = pa.list_(pa.struct({"line": pa.binary(), "places": pa.list_(pa.int32())}))
+_FIRST_PASS = (
+    "doomed array<int>, partners array<string>, outline binary, rare_lines array<binary>, left_lines array<binary>, "
+    "left_places array<struct<position: int, place: int>>"
+)
+_ARROW_FIRST_PASS = pa.struct(
+    {
+        "doomed": pa.list_(pa.int32()),
+        "partners": pa.list_(pa.string()),
+        "outline": pa.binary(),
+        "rare_lines": pa.list_(pa.binary()),
+        "left_lines": pa.list_(pa.binary()),
+        "left_places": pa.list_(pa.struct({"position": pa.int32(), "place": pa.int32()})),
+    }
+)
 _RESULT = "text string, n_lines long, n_removed_lines long, n_partners long"
 _ARROW_RESULT = pa.struct(
     {"text": pa.string(), "n_lines": pa.int64(), "n_removed_lines": pa.int64(), "n_partners": pa.int64()}
@@ -33,13 +52,13 @@ def remove_shared_lines(documents: DataFrame, max_holders: int = 1000) -> DataFr
     Lines end at line feeds and are compared by SHA-256, without the white space around them. A line in more than
     ``max_holders`` rows is boilerplate: it does not show which documents overlap, so it needs no alignment and goes
     from all but its first holder. Blank lines match nothing, and go when the lines on both sides of them do. A rare
-    line stays if it is out of order with the rest of the alignment, or repeats only within its own document.
+    line stays only if it aligns with no earlier document, so an exact copy keeps none.
 
-    Adds ``n_lines``, ``n_removed_lines`` and ``n_partners``, the number of documents aligned with. Every row is kept,
-    even if nothing is left of its text, and a null text stays null. Rows equal in id and text are one document and get
-    the same result. Null ids come last, and different texts with one id are ordered by their digests.
+    Adds ``n_lines``, ``n_removed_lines`` and ``n_partners``, the number of documents that lines were cut for. Every row
+    is kept, even if nothing is left of its text, and a null text stays null. Rows equal in id and text are one document
+    and get the same result. Null ids come last, and different texts with one id are ordered by their digests.
     """
-    key, shared = spare_name(), spare_name()
+    key, cut = spare_name(), spare_name()
     keyed = documents.withColumn(key, document_key())
     hashed = keyed.select(F.col(key).alias("document"), map_texts(_hash_lines, _LINES).alias("lines"))
     lines = staged(hashed.select("document", F.inline("lines")))
@@ -52,12 +71,44 @@ def remove_shared_lines(documents: DataFrame, max_holders: int = 1000) -> DataFr
         F.when(F.col("holders") <= max_holders, F.col("first.places")).alias("partner_places"),
     )
     # Both sides are stored tables, so Spark can split the partition of a line that most documents hold.
-    later = lines.join(staged(origins), "line").where("document > partner")
-    overlaps = later.groupBy(F.col("document").alias(key)).agg(
-        F.collect_set(F.struct(F.hex("partner").alias("partner"), "partner_places", "places")).alias(shared)
+    shared = lines.join(staged(origins), "line")
+    partner = F.when(F.col("document") > F.col("partner"), F.hex("partner")).alias("partner")
+    overlaps = shared.groupBy("document").agg(
+        F.collect_set(F.struct(F.hex("line").alias("line"), partner, "partner_places", "places")).alias("lines")
+    )
+    first_pass = F.arrow_udf(_align_with_first_holders, _FIRST_PASS).asNondeterministic()
+    aligned = staged(with_fields(overlaps, first_pass("lines")).drop("lines"))
+
+    both = aligned.where("size(doomed) > 0").join(staged(_further_cuts(aligned)), "document", "left")
+    doomed = F.concat("doomed", F.coalesce("more_doomed", F.array()))
+    partners = F.size(F.array_union("partners", F.coalesce("more_partners", F.array())))
+    cuts = both.select(F.col("document").alias(key), F.struct(doomed.alias("doomed"), partners.alias("n")).alias(cut))
+    judged = keyed.join(cuts.hint("shuffle_hash"), key, "left")
+    result = map_texts(_cut, _RESULT, F.col(cut)["doomed"], F.col(cut)["n"], F.isnull("text"))
+    return with_fields(judged, result).drop(key, cut)
+
+
+def _further_cuts(aligned: DataFrame) -> DataFrame:
+    """For each document, the places left by the first pass that align with any earlier holder, and the first such."""
+    originals = aligned.where("size(rare_lines) > 0").groupBy("outline", "rare_lines")
+    originals = staged(originals.agg(F.min("document").alias("partner")))
+    unsettled = aligned.where("size(left_lines) > 0").select("document", "outline", "left_lines", "left_places")
+    unsettled = staged(unsettled.join(originals.select("outline", "partner"), "outline"))
+    copies = unsettled.where("document > partner").select("document", "partner", F.explode("left_places.place"))
+
+    wanted = unsettled.where("document = partner").select("document", F.explode("left_lines").alias("line"))
+    held = originals.select("partner", F.explode("rare_lines").alias("line"))
+    pairs = wanted.join(held, "line").where("document > partner").select("document", "partner").distinct()
+    pairs = pairs.join(originals.select("partner", F.col("outline").alias("partner_outline")), "partner")
+    pairs = pairs.join(unsettled.select("document", "outline", "left_places"), "document")
+    align = F.arrow_udf(_align_outlines, "array<int>").asNondeterministic()
+    found = pairs.select("document", "partner", F.explode(align("partner_outline", "outline", "left_places")))
+
+    places = found.union(copies).toDF("document", "partner", "place")
+    places = places.groupBy("document", "place").agg(F.hex(F.min("partner")).alias("partner"))
+    return places.groupBy("document").agg(
+        F.collect_list("place").alias("more_doomed"), F.collect_set("partner").alias("more_partners")
     )
-    judged = keyed.join(overlaps.hint("shuffle_hash"), key, "left")
-    return with_fields(judged, map_texts(_cut, _RESULT, F.col(shared), F.isnull("text"))).drop(key, shared)
 
 
 def patience_diff(earlier: Sequence[Hashable], later: Sequence[Hashable]) -> list[tuple[int, int]]:
@@ -104,32 +155,68 @@ def _longest_rising_run(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
 def _hash_lines(texts: pa.Array) -> pa.Array:
     def of_text(text: bytes) -> list[tuple[bytes, list[int]]]:
         lines = [line.strip() for line in text.split(b"\n")]
-        return [(hashlib.sha256(line).digest()[:16], at) for line, at in _places(lines, 0, len(lines)).items() if line]
+        places = _places(lines, 0, len(lines))
+        return [(hashlib.sha256(line).digest()[:_HASH_BYTES], at) for line, at in places.items() if line]
 
     return pa.array([of_text(text) for text in as_bytes(texts)], _ARROW_LINES)
 
 
-def _aligned_places(shared_lines: list[dict]) -> tuple[set[int], int]:
-    """The places of the lines to delete from one document, and its number of partners."""
-    doomed, partners = set(), defaultdict(lambda: ([], []))
-    for number, line in enumerate(shared_lines):
-        if line["partner_places"] is None:
-            doomed.update(line["places"])
-        else:
+def _align_with_first_holders(overlaps: pa.Array) -> pa.Array:
+    return pa.array([_first_pass(shared_lines.as_py()) for shared_lines in overlaps], _ARROW_FIRST_PASS)
+
+
+def _first_pass(shared_lines: list[dict]) -> dict:
+    """What one document loses to the first holders of its lines, its outline, and the lines that others may still take.
+
+    A line has no ``partner`` in its first holder, and no ``partner_places`` if it is boilerplate.
+    """
+    doomed, left, hashes, rare, partners = set(), set(), {}, set(), defaultdict(lambda: ([], []))
+    for line in shared_lines:
+        digest = bytes.fromhex(line["line"])
+        hashes.update(dict.fromkeys(line["places"], digest))
+        if line["partner_places"] is not None:
+            rare.add(digest)
+        if line["partner"] is None:
+            continue
+        if digest in rare:
             theirs, ours = partners[line["partner"]]
-            theirs += [(place, number) for place in line["partner_places"]]
-            ours += [(place, number) for place in line["places"]]
+            theirs += [(place, digest) for place in line["partner_places"]]
+            ours += [(place, digest) for place in line["places"]]
+            left.update(line["places"])
+        else:
+            doomed.update(line["places"])
     for theirs, ours in partners.values():
         (_, earlier), (places, later) = zip(*sorted(theirs)), zip(*sorted(ours))
         doomed.update(places[index] for _, index in patience_diff(earlier, later))
-    return doomed, len(partners)
+    left, places = left - doomed, sorted(hashes)
+    return {
+        "doomed": sorted(doomed),
+        "partners": sorted(partners),
+        "outline": b"".join(hashes[place] for place in places),
+        "rare_lines": sorted(rare),
+        "left_lines": sorted({hashes[place] for place in left}),
+        "left_places": [(position, place) for position, place in enumerate(places) if place in left],
+    }
 
 
-def _cut(texts: pa.Array, shared: pa.Array, is_null: pa.Array) -> pa.Array:
+def _align_outlines(earlier: pa.Array, later: pa.Array, left_places: pa.Array) -> pa.Array:
+    """For each pair of outlines, those of the later one's left places whose positions in the outline are aligned."""
+
+    def lines_of(outline: bytes) -> list[bytes]:
+        return [outline[start : start + _HASH_BYTES] for start in range(0, len(outline), _HASH_BYTES)]
+
     results = []
-    for text, shared_lines, null in zip(as_bytes(texts), shared.to_pylist(), is_null.to_pylist()):
+    for theirs, ours, left in zip(earlier, later, left_places):
+        matched = {position for _, position in patience_diff(lines_of(theirs.as_py()), lines_of(ours.as_py()))}
+        results.append([line["place"] for line in left.as_py() if line["position"] in matched])
+    return pa.array(results, pa.list_(pa.int32()))
+
+
+def _cut(texts: pa.Array, places: pa.Array, n_partners: pa.Array, is_null: pa.Array) -> pa.Array:
+    results, counts = [], n_partners.fill_null(0).to_pylist()
+    for text, aligned, partners, null in zip(as_bytes(texts), places.to_pylist(), counts, is_null.to_pylist()):
         lines = text.split(b"\n") if text else []
-        doomed, partners = _aligned_places(shared_lines or [])
+        doomed = set(aligned or [])
         if doomed:
             gone = doomed | {-1, len(lines)}
             for above, below in pairwise([-1, *(at for at, line in enumerate(lines) if line.strip()), len(lines)]):

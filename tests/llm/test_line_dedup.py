@@ -1,3 +1,4 @@
+import random
 from itertools import combinations, pairwise
 
 from hypothesis import given, settings
@@ -46,6 +47,27 @@ def test_aligned_blocks_go_from_the_later_document(spark):
     assert [found[number][2:] for number in (0, 1, 3)] == [(4, 0, 0), (9, 4, 1), (3, 2, 2)]
 
 
+def test_a_block_goes_although_an_older_document_has_its_lines_in_another_order_or_fewer_times(spark):
+    texts = ["x\ny", *["y\nx\nz"] * 3, "y\nx\nown", "r", *["r\n\nr"] * 2]
+    found = by_id(remove_shared_lines(corpus(spark, texts)))
+    assert [found[number].text for number in (2, 3, 4, 7)] == ["", "", "own", ""]
+    assert [found[number][2:] for number in (2, 3, 4, 7)] == [(3, 3, 2), (3, 3, 2), (3, 2, 2), (3, 3, 2)]
+
+
+def test_cuts_agree_with_an_alignment_against_every_earlier_document(spark, either_plan):
+    chance = random.Random(5)
+    texts = [[f"{n % 12} {chance.randrange(9)}" for _ in range(chance.randint(1, 9))] for n in range(150)]
+    texts += chance.choices(texts, k=50)
+    found, first_holder = by_id(remove_shared_lines(corpus(spark, list(map("\n".join, texts))))), {}
+    for number, lines in enumerate(texts):
+        holders, gone = [first_holder.setdefault(line, number) for line in lines], set()
+        for partner, earlier in enumerate(texts[:number]):
+            held_first = [line if holder == partner else None for line, holder in zip(lines, holders)]
+            gone.update(place for _, place in patience_diff(earlier, lines) + patience_diff(earlier, held_first))
+        assert found[number].text == "\n".join(line for place, line in enumerate(lines) if place not in gone)
+    assert {found[number].text for number in range(150, 200)} == {""}
+
+
 def test_boilerplate_stays_only_in_its_first_holder(spark):
     texts = [f"Menu\nstory {n}\nFooter" if n % 2 else f"Footer\nstory {n}\nMenu" for n in range(300)]
     found = remove_shared_lines(corpus(spark, texts), max_holders=10).select("doc_id", "text", "n_partners")
