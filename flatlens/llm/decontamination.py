@@ -4,6 +4,9 @@ Items, and the corpus's windows of the same sizes, are embedded by CGK random wa
 A window that shares a key with an item is verified by exact edit distance, so nothing is reported wrongly. Walking is
 costly, and so is skipped for windows that provably cannot match: an edit spoils at most three of an item's trigrams.
 
+Walks rarely stay in step through many edits, so a long item is indexed in pieces. A quotation within the item's rate of
+edits has a piece within that rate too, and a window that shares a key with a piece is verified against the whole item.
+
 The benchmark is indexed in shards of bounded size, each of which takes one pass over the corpus and no shuffle.
 """
 
@@ -27,12 +30,13 @@ from flatlens.operators.joins import Lookup
 from flatlens.sources.scratch import staged
 
 _GRAM = 3
+_EDITS_PER_PIECE = 12
 _WALK_STEPS_AT_ONCE = 1 << 21
 _MATCH_FIELDS = ("item_id", "item_words", "matched_words", "edit_distance", "last_word")
 
 
 class Matching(NamedTuple):
-    """An item of ``n`` words matches within ``min(edit_rate * n, max_edits)`` word edits, rounded down.
+    """An item of ``n`` words matches within ``edit_rate * n`` word edits, rounded down, however long it is.
 
     A copy without edits is always found, and one with the most edits allowed with at least the chance ``recall``.
     Any ``excerpt_words`` words in a row of an item match too, if unedited, so that cutting a quotation hides nothing.
@@ -40,7 +44,6 @@ class Matching(NamedTuple):
     """
 
     edit_rate: float = 0.15
-    max_edits: int = 12
     recall: float = 0.95
     excerpt_words: int | None = 13
     shard_bytes: int = 2 << 20
@@ -57,7 +60,8 @@ class _Size(NamedTuple):
 class _Index(NamedTuple):
     """One shard of the benchmark. Each of the sorted ``keys`` belongs to a pattern, which is an item or an excerpt.
 
-    A row of ``patterns`` gives its item, its start in ``symbols``, its words and the edits allowed.
+    A row of ``patterns`` gives its item, its start in ``symbols``, its words and the edits allowed. ``key_shifts`` says
+    how many words into its pattern each key's piece starts.
     """
 
     item_ids: list[int | None]
@@ -68,6 +72,7 @@ class _Index(NamedTuple):
     grams: np.ndarray
     keys: np.ndarray
     key_patterns: np.ndarray
+    key_shifts: np.ndarray
     key_filter: np.ndarray
 
 
@@ -154,29 +159,47 @@ def _slots(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return (hashes >> np.uint64(65 - len(table).bit_length())).view(np.int64)
 
 
+def _allowed_edits(words: np.ndarray | int, edit_rate: float) -> np.ndarray:
+    return np.floor(words * edit_rate + 1e-9).astype(np.int64)
+
+
+def _pieces(starts: np.ndarray, lengths: np.ndarray, edits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and lengths of the nearly equal pieces that cover each item. One with few edits is a single piece."""
+    counts = np.maximum(-(-edits // _EDITS_PER_PIECE), lengths > 0)
+    item, number = owners(offsets_of(counts)), ranges(np.zeros_like(counts), counts)
+    first, last = (lengths[item] * cut // counts[item] for cut in (number, number + 1))
+    return starts[item] + first, last - first
+
+
 def _build_index(item_ids: pa.Array, texts: pa.Array, excerpts: pa.Array, matching: Matching) -> _Index:
     symbols, offsets = _symbols(texts)
     lengths, windows, repetitions = np.diff(offsets) - 1, defaultdict(list), {}
-    for words in np.unique(lengths[lengths > 0]).tolist():
-        edits = min(math.floor(words * matching.edit_rate + 1e-9), matching.max_edits)
+    budgets = _allowed_edits(lengths, matching.edit_rate)
+    piece_starts, piece_words = _pieces(offsets[:-1], lengths, budgets)
+    for words in np.unique(piece_words).tolist():
+        edits = int(_allowed_edits(words, matching.edit_rate))
         # Edits lie densest, and are hardest to recover from, in the shortest item that allows them.
         if edits not in repetitions:
             repetitions[edits] = repetitions_for(min(words, 20 * edits), edits, matching.recall)
-        windows[_Size(words, edits, repetitions[edits])].append(offsets[:-1][lengths == words])
+        windows[_Size(words, edits, repetitions[edits])].append(piece_starts[piece_words == words])
     if matching.excerpt_words:
         starts = offsets[owners(list_offsets(excerpts))] + excerpts.flatten().to_numpy()
         windows[_Size(matching.excerpt_words, 0, 1)].append(starts)
     windows = {size: np.concatenate(windows[size]) for size in sorted(windows)}
 
-    keys, patterns = [np.zeros(0, np.uint64)], [np.zeros((0, 5), np.int32)]
+    keys, pieces = [np.zeros(0, np.uint64)], [np.zeros((0, 6), np.int32)]
     for size, starts, own_keys in _keys(symbols, windows):
+        item = np.searchsorted(offsets, starts, "right") - 1
+        start, words, edits = (offsets[item], lengths[item], budgets[item]) if size.edits else (starts, size.words, 0)
         keys.append(own_keys.T.ravel())
-        patterns.append(np.transpose(np.broadcast_arrays(np.searchsorted(offsets, starts, "right") - 1, starts, *size)))
-    keys, patterns = np.concatenate(keys), np.concatenate(patterns, dtype=np.int32)
+        pieces.append(np.transpose(np.broadcast_arrays(item, start, words, edits, starts - start, size.repetitions)))
+    keys, pieces = np.concatenate(keys), np.concatenate(pieces, dtype=np.int32)
+    patterns, piece_patterns = np.unique(pieces[:, :4], axis=0, return_inverse=True)
     order = np.argsort(keys)
-    lookup = keys[order], owners(offsets_of(patterns[:, -1]))[order], _filter_of(keys)
+    key_pieces = owners(offsets_of(pieces[:, 5]))[order]
+    lookup = keys[order], piece_patterns.ravel()[key_pieces], pieces[key_pieces, 4], _filter_of(keys)
     grams = _filter_of(_gram_hashes(symbols))
-    return _Index(item_ids.to_pylist(), lengths, symbols, patterns[:, :-1], list(windows), grams, *lookup)
+    return _Index(item_ids.to_pylist(), lengths, symbols, patterns, list(windows), grams, *lookup)
 
 
 def _keys(symbols: np.ndarray, windows: dict[_Size, np.ndarray]) -> Iterator[tuple[_Size, np.ndarray, np.ndarray]]:
@@ -198,11 +221,19 @@ def _keys(symbols: np.ndarray, windows: dict[_Size, np.ndarray]) -> Iterator[tup
                 yield size, starts[group[chosen]], sampled_keys(symbols, walks, chosen, size.words, size.repetitions)
 
 
-def _possible_windows(index: _Index, symbols: np.ndarray) -> dict[_Size, np.ndarray]:
-    """For each size, the starts of the windows with as many of the benchmark's trigrams as a match must have."""
-    needs = {size: size.words - _GRAM + 1 - _GRAM * size.edits for size in index.sizes}
+def _known_grams(index: _Index, symbols: np.ndarray) -> np.ndarray:
+    """How many trigrams before each place may be the benchmark's, up to a longest window past the end."""
     longest = max((size.words for size in index.sizes), default=0)
-    known = offsets_of(np.pad(_may_hold(index.grams, _gram_hashes(symbols)), (0, longest + _GRAM)))
+    return offsets_of(np.pad(_may_hold(index.grams, _gram_hashes(symbols)), (0, longest + _GRAM)))
+
+
+def _needed_grams(words: np.ndarray | int, edits: np.ndarray | int) -> np.ndarray | int:
+    return words - _GRAM + 1 - _GRAM * edits
+
+
+def _possible_windows(index: _Index, symbols: np.ndarray, known: np.ndarray) -> dict[_Size, np.ndarray]:
+    """For each size, the starts of the windows with as many of the benchmark's trigrams as a match must have."""
+    needs = {size: _needed_grams(size.words, size.edits) for size in index.sizes}
     windows, starts = {}, np.flatnonzero(symbols != END)
     # A shorter window has no more trigrams than a longer one, so each size narrows down the starts for the next.
     for size in reversed(index.sizes):
@@ -214,12 +245,14 @@ def _possible_windows(index: _Index, symbols: np.ndarray) -> dict[_Size, np.ndar
 
 def _search(index: _Index, texts: pa.Array) -> pa.Array:
     symbols, offsets = _symbols(texts)
-    collisions = [np.zeros(0, np.int64)]
-    for _, starts, keys in _keys(symbols, _possible_windows(index, symbols)):
+    collisions, known = [np.zeros(0, np.int64)], _known_grams(index, symbols)
+    for _, starts, keys in _keys(symbols, _possible_windows(index, symbols, known)):
         repetition, window = np.nonzero(_may_hold(index.key_filter, keys))
         first, last = (np.searchsorted(index.keys, keys[repetition, window], side) for side in ("left", "right"))
-        patterns = index.key_patterns[ranges(first, last - first)]
-        collisions.append(np.unique(patterns << 32 | np.repeat(starts[window], last - first)))
+        hits, places = ranges(first, last - first), np.repeat(starts[window], last - first)
+        # The whole pattern begins before its piece, but not before the text does.
+        places = np.maximum(places - index.key_shifts[hits], offsets[np.searchsorted(offsets, places, "right") - 1])
+        collisions.append(np.unique(index.key_patterns[hits] << 32 | places))
     patterns, starts = np.divmod(np.unique(np.concatenate(collisions)), 1 << 32)
 
     # Neighbouring windows collide with the same pattern, so each stretch of them is verified once.
@@ -227,9 +260,11 @@ def _search(index: _Index, texts: pa.Array) -> pa.Array:
     low, high = np.maximum(starts - 2 * edits, offsets[text]), np.minimum(starts + words + 2 * edits, offsets[text + 1])
     opens = (np.diff(patterns, prepend=-1) != 0) | (low >= np.roll(high, 1))
     stretches = np.column_stack([text[opens], low[opens], high[np.roll(opens, -1)], index.patterns[patterns[opens]]])
+    _, low, high, _, _, words, edits = stretches.T
+    order, possible = np.lexsort((low, -words)), known[high] - known[low] >= _needed_grams(words, edits)
 
     best = {}
-    for text, low, high, item, start, words, edits in stretches[np.lexsort((low[opens], -words[opens]))].tolist():
+    for text, low, high, item, start, words, edits in stretches[order[possible[order]]].tolist():
         longest, to_beat, _ = best.get((text, item), (words, edits + 1, None))
         if words == longest and to_beat:
             distance, end = closest_match(index.symbols[start : start + words].tolist(), symbols[low:high].tolist())

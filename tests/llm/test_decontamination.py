@@ -59,7 +59,7 @@ def test_recall_at_the_full_edit_budget_and_no_false_match(spark):
     texts, planted = [], {}
     for number in range(440):
         item_id = number % len(items)
-        budget = min(len(items[item_id]) * 15 // 100, 12)
+        budget = len(items[item_id]) * 15 // 100
         passage = edited(items[item_id], budget * (3 if number % 5 == 0 else 1), chance)
         texts.append(words(chance.choice([0, 25]), number) + passage + words(chance.choice([0, 25]), -number - 999))
         distance, last_word = closest_by_table(items[item_id], texts[-1])
@@ -72,6 +72,32 @@ def test_recall_at_the_full_edit_budget_and_no_false_match(spark):
     assert len(found) >= Matching().recall * len(planted) > 300
 
 
+def test_a_long_item_is_found_with_every_tenth_word_changed_and_up_to_its_whole_budget(spark):
+    item = words(200, "long item")
+    changes = [range(0, 200, 10), range(3, 183, 6), range(30), range(170, 200), range(10, 196, 6), range(67, 200)]
+    # Made up for the test: quotations with 20, three times 30, 31 and 133 words replaced.
+    texts = [" ".join("changed" if at in places else word for at, word in enumerate(item)) for places in changes]
+    documents, benchmark = corpus(spark, texts), small_table(spark, [(7, " ".join(item))], ITEMS)
+    found = find_contamination(documents, benchmark).select("doc_id", "matched_words", "edit_distance")
+    assert_same_rows(found.collect(), [(0, 200, 20), (1, 200, 30), (2, 200, 30), (3, 200, 30), (5, 13, 0)])
+    assert_same_rows(drop_contaminated(documents, benchmark).collect(), [(4, texts[4])])
+
+
+def test_recall_of_long_items_at_the_full_edit_budget(spark):
+    chance = random.Random(4)
+    items = [words(size, f"item {size}") for size in (86, 87, 161, 200, 500, 1203)]
+    texts, planted = [], set()
+    for number in range(120):
+        item = items[number % len(items)]
+        passage = edited(item, len(item) * 15 // 100, chance)
+        texts.append(words(chance.choice([0, 400]), number) + passage + words(chance.choice([0, 400]), -number - 999))
+        planted.add((number, number % len(items), len(item), len(item), *closest_match(item, texts[-1])))
+    benchmark = small_table(spark, enumerate(map(" ".join, items)), ITEMS)
+    documents = corpus(spark, list(map(" ".join, texts)))
+    found = set(map(tuple, find_contamination(documents, benchmark, WHOLE_ITEMS).collect()))
+    assert found <= planted and len(found) >= Matching().recall * len(planted)
+
+
 def test_odd_items_in_several_shards(spark):
     item, other = prose(30, 1), prose(30, 2)
     rows = [(1, item), (1, item), (2, item.upper()), (None, other), (3, None), (4, " ?! "), (5, "Two, WORDS")]
