@@ -33,6 +33,8 @@ _GRAM = 3
 _EDITS_PER_PIECE = 12
 _WALK_STEPS_AT_ONCE = 1 << 21
 _MATCH_FIELDS = ("item_id", "item_words", "matched_words", "edit_distance", "last_word")
+_MATCHES = f"array<struct<{', '.join(f'{field}: long' for field in _MATCH_FIELDS)}, shared_excerpts: array<long>>>"
+_ARROW_MATCH = pa.struct(dict.fromkeys(_MATCH_FIELDS, pa.int64()) | {"shared_excerpts": pa.list_(pa.int64())})
 
 
 class Matching(NamedTuple):
@@ -40,7 +42,8 @@ class Matching(NamedTuple):
 
     A copy without edits is always found, and one with the most edits allowed with at least the chance ``recall``.
     Any ``excerpt_words`` words in a row of an item match too, if unedited, so that cutting a quotation hides nothing.
-    An excerpt that several items share, such as a prompt's template, stands only for the one with the smallest id.
+    An excerpt that several items share, such as a prompt's template, is reported for the one with the smallest id, its
+    representative; ``trace_contamination`` and ``excerpt_holders`` lead from there to all the others.
     """
 
     edit_rate: float = 0.15
@@ -61,13 +64,15 @@ class _Index(NamedTuple):
     """One shard of the benchmark. Each of the sorted ``keys`` belongs to a pattern, which is an item or an excerpt.
 
     A row of ``patterns`` gives its item, its start in ``symbols``, its words and the edits allowed. ``key_shifts`` says
-    how many words into its pattern each key's piece starts.
+    how many words into its pattern each key's piece starts. ``shared_hashes`` has the hash of each pattern that is an
+    excerpt of several items, and 0 for the others.
     """
 
     item_ids: list[int | None]
     item_words: np.ndarray
     symbols: np.ndarray
     patterns: np.ndarray
+    shared_hashes: np.ndarray
     sizes: list[_Size]
     grams: np.ndarray
     keys: np.ndarray
@@ -82,11 +87,27 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, matching: Mat
     The columns are ``doc_id``, ``item_id``, ``item_words``, ``matched_words`` (fewer if only an excerpt matches), the
     least ``edit_distance``, and the ``last_word`` of that match, from 0. Words are lower-cased runs of letters and
     numbers. Null texts and those without words match nothing, on either side. Repeated documents each get their rows,
-    repeated items count once, and null ids are passed on.
+    repeated items count once, and null ids are passed on. An excerpt of several items gives a row for the first.
+    """
+    return trace_contamination(documents, benchmark, matching).drop("shared_excerpts")
+
+
+def trace_contamination(documents: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
+    """The rows of ``find_contamination``, each with all the ``shared_excerpts`` quoted that its item represents.
+
+    The document also quotes every item that ``excerpt_holders`` lists for these. The two tables thus give all links
+    between documents and items, without a row for each pair that a common template makes.
     """
     return _matches(documents, F.col("doc_id"), benchmark, matching)
 
 
+def excerpt_holders(benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
+    """The hash of each ``excerpt`` that items share, its ``representative_id``, and each ``item_id`` that holds it."""
+    places = staged(_excerpt_places(_distinct_items(benchmark), matching.excerpt_words))
+    firsts = _first_places(places).where("shared").select("excerpt", F.col("item_id").alias("representative_id"))
+    return places.join(staged(firsts), "excerpt").select("excerpt", "representative_id", "item_id").distinct()
+
+
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """The rows in which ``find_contamination`` finds nothing, unchanged."""
     # Which item a document holds does not matter here, and without their ids all copies of an item count as one.
@@ -100,27 +121,42 @@ def _matches(documents: DataFrame, name: Column, benchmark: DataFrame, matching:
         raise ValueError("The edit rate must lie between 0 and 0.5, and the recall strictly between 0 and 1.")
     items = staged(_items_with_excerpts(benchmark, matching.excerpt_words))
     shards = math.ceil((items.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 1) / matching.shard_bytes)
-    result_type = f"array<struct<{', '.join(f'{field}: long' for field in _MATCH_FIELDS)}>>"
     found = []
     for shard in range(shards):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(shards)) == shard).toArrow()
         index = _build_index(*(column.combine_chunks() for column in rows.columns), matching)
-        searched = documents.select(name, map_texts(partial(_search, index), result_type).alias("matches"))
+        searched = documents.select(name, map_texts(partial(_search, index), _MATCHES).alias("matches"))
         found.append(staged(searched.select(searched.columns[0], F.inline("matches"))))
     return union_all(found)
 
 
-def _items_with_excerpts(benchmark: DataFrame, excerpt_words: int | None) -> DataFrame:
-    """Each distinct ``item_id`` and ``text``, with the starts of the ``excerpts`` that it is the first to hold."""
+def _distinct_items(benchmark: DataFrame) -> DataFrame:
     items = benchmark.select(F.col("item_id").cast("long").alias("doc_id"), whole_text().alias("text")).distinct()
-    items, excerpts = items.withColumn("key", document_key()), F.array().cast("array<int>")
+    return items.select(document_key().alias("key"), F.col("doc_id").alias("item_id"), "text")
+
+
+def _excerpt_places(items: DataFrame, excerpt_words: int | None) -> DataFrame:
+    hashes = F.array().cast("array<long>")
     if excerpt_words:
-        hashed = items.select("key", map_texts(partial(_excerpt_hashes, excerpt_words), "array<long>").alias("hashes"))
-        places = hashed.select("key", F.posexplode("hashes").alias("start", "hash"))
-        firsts = places.groupBy("hash").agg(F.min(F.struct("key", "start")).alias("first")).select("first.*")
-        items = items.join(firsts.groupBy("key").agg(F.collect_list("start").alias("starts")), "key", "left")
-        excerpts = F.coalesce("starts", excerpts)
-    return items.select(F.col("doc_id").alias("item_id"), "text", excerpts.alias("excerpts"))
+        hashes = map_texts(partial(_excerpt_hashes, excerpt_words), "array<long>")
+    hashed = items.select("key", "item_id", hashes.alias("hashes"))
+    return hashed.select("key", "item_id", F.posexplode("hashes").alias("start", "excerpt"))
+
+
+def _first_places(places: DataFrame) -> DataFrame:
+    """Where each excerpt first stands, and whether it is ``shared`` with a later item."""
+    first = F.min(F.struct("key", "start", "item_id")).alias("first")
+    ends = places.groupBy("excerpt").agg(first, F.max("key").alias("last"))
+    return ends.select("excerpt", "first.*", (F.col("first.key") != F.col("last")).alias("shared"))
+
+
+def _items_with_excerpts(benchmark: DataFrame, excerpt_words: int | None) -> DataFrame:
+    """Each distinct item, with the starts of the ``excerpts`` that it is the first to hold, and of those ``shared``."""
+    items, none = _distinct_items(benchmark), F.array().cast("array<int>")
+    starts = {"excerpts": F.col("start"), "shared": F.when(F.col("shared"), F.col("start"))}
+    firsts = _first_places(_excerpt_places(items, excerpt_words)).groupBy("key")
+    items = items.join(firsts.agg(*(F.collect_list(some).alias(name) for name, some in starts.items())), "key", "left")
+    return items.select("item_id", "text", *(F.coalesce(name, none).alias(name) for name in starts))
 
 
 def _excerpt_hashes(excerpt_words: int, texts: pa.Array) -> pa.Array:
@@ -171,7 +207,9 @@ def _pieces(starts: np.ndarray, lengths: np.ndarray, edits: np.ndarray) -> tuple
     return starts[item] + first, last - first
 
 
-def _build_index(item_ids: pa.Array, texts: pa.Array, excerpts: pa.Array, matching: Matching) -> _Index:
+def _build_index(
+    item_ids: pa.Array, texts: pa.Array, excerpts: pa.Array, shared: pa.Array, matching: Matching
+) -> _Index:
     symbols, offsets = _symbols(texts)
     lengths, windows, repetitions = np.diff(offsets) - 1, defaultdict(list), {}
     budgets = _allowed_edits(lengths, matching.edit_rate)
@@ -199,7 +237,12 @@ def _build_index(item_ids: pa.Array, texts: pa.Array, excerpts: pa.Array, matchi
     key_pieces = owners(offsets_of(pieces[:, 5]))[order]
     lookup = keys[order], piece_patterns.ravel()[key_pieces], pieces[key_pieces, 4], _filter_of(keys)
     grams = _filter_of(_gram_hashes(symbols))
-    return _Index(item_ids.to_pylist(), lengths, symbols, patterns, list(windows), grams, *lookup)
+
+    _, starts, words, _ = patterns.T
+    shared_starts = offsets[owners(list_offsets(shared))] + shared.flatten().to_numpy()
+    is_shared = (words == matching.excerpt_words) & np.isin(starts, shared_starts)
+    hashes = np.where(is_shared, RollingHash(symbols).of(starts, starts + words).view(np.int64), 0)
+    return _Index(item_ids.to_pylist(), lengths, symbols, patterns, hashes, list(windows), grams, *lookup)
 
 
 def _keys(symbols: np.ndarray, windows: dict[_Size, np.ndarray]) -> Iterator[tuple[_Size, np.ndarray, np.ndarray]]:
@@ -259,18 +302,21 @@ def _search(index: _Index, texts: pa.Array) -> pa.Array:
     text, (_, _, words, edits) = np.searchsorted(offsets, starts, "right") - 1, index.patterns[patterns].T
     low, high = np.maximum(starts - 2 * edits, offsets[text]), np.minimum(starts + words + 2 * edits, offsets[text + 1])
     opens = (np.diff(patterns, prepend=-1) != 0) | (low >= np.roll(high, 1))
-    stretches = np.column_stack([text[opens], low[opens], high[np.roll(opens, -1)], index.patterns[patterns[opens]]])
-    _, low, high, _, _, words, edits = stretches.T
-    order, possible = np.lexsort((low, -words)), known[high] - known[low] >= _needed_grams(words, edits)
+    text, low, high, patterns = text[opens], low[opens], high[np.roll(opens, -1)], patterns[opens]
+    stretches = np.column_stack([text, low, high, index.patterns[patterns], index.shared_hashes[patterns]])
+    possible = known[high] - known[low] >= _needed_grams(words[opens], edits[opens])
+    order = np.lexsort((low, -words[opens]))
 
-    best = {}
-    for text, low, high, item, start, words, edits in stretches[order[possible[order]]].tolist():
+    best, quoted = {}, defaultdict(set)
+    for text, low, high, item, start, words, edits, shared in stretches[order[possible[order]]].tolist():
         longest, to_beat, _ = best.get((text, item), (words, edits + 1, None))
-        if words == longest and to_beat:
+        if shared or (words == longest and to_beat):
             distance, end = closest_match(index.symbols[start : start + words].tolist(), symbols[low:high].tolist())
-            if distance < to_beat:
+            if words == longest and distance < to_beat:
                 best[text, item] = words, distance, low + end - offsets[text]
+            if shared and not distance:
+                quoted[text, item].add(shared)
     matches = [[] for _ in range(len(texts))]
     for (text, item), match in best.items():
-        matches[text].append((index.item_ids[item], index.item_words[item], *match))
-    return pa.array(matches, pa.list_(pa.struct(dict.fromkeys(_MATCH_FIELDS, pa.int64()))))
+        matches[text].append((index.item_ids[item], index.item_words[item], *match, sorted(quoted[text, item])))
+    return pa.array(matches, pa.list_(_ARROW_MATCH))

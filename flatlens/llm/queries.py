@@ -44,8 +44,18 @@ def standard_quality_model(documents: DataFrame, data_dir: str) -> quality.Quali
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document and benchmark item that it holds, verbatim or with up to 15% of the words edited."""
-    return decontamination.find_contamination(_texts(spark, data_dir), read_table(spark, data_dir, "benchmark"))
+    """Each document and benchmark item that it holds, verbatim or with up to 15% of the words edited.
+
+    ``shared_excerpts`` lists, between commas, the quoted excerpts that further items hold: see ``benchmark_overlaps``.
+    """
+    found = decontamination.trace_contamination(_texts(spark, data_dir), read_table(spark, data_dir, "benchmark"))
+    return found.withColumn("shared_excerpts", F.array_join(F.col("shared_excerpts").cast("array<string>"), ","))
+
+
+def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each excerpt that benchmark items share, the item that it is reported for, and every item that holds it."""
+    holders = decontamination.excerpt_holders(read_table(spark, data_dir, "benchmark"))
+    return holders.withColumn("excerpt", F.col("excerpt").cast("string"))
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

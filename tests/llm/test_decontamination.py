@@ -9,10 +9,16 @@ from hypothesis import strategies as st
 from flatlens.frames import small_table
 from flatlens.llm import queries
 from flatlens.llm.arrays import mix
-from flatlens.llm.decontamination import Matching, drop_contaminated, find_contamination
+from flatlens.llm.decontamination import (
+    Matching,
+    drop_contaminated,
+    excerpt_holders,
+    find_contamination,
+    trace_contamination,
+)
 from flatlens.llm.edit_distance import END, closest_match, random_walks, repetitions_for
 from tests.comparing import assert_same_rows
-from tests.llm.corpora import ODD_TEXTS, corpus, prose, stored, words
+from tests.llm.corpora import ODD_TEXTS, corpus, prose, stored, words, write_documents, write_table
 
 ITEMS = "item_id long, text string"
 WHOLE_ITEMS = Matching(excerpt_words=None)
@@ -131,6 +137,32 @@ def test_a_template_that_all_items_share_pairs_a_document_with_one_of_them(spark
     assert_same_rows(found.select("doc_id", "item_id", "matched_words").collect(), expected)
 
 
+@pytest.mark.parametrize("shard_bytes", [700, 1 << 30])
+def test_shared_excerpts_lead_to_just_the_items_that_a_document_quotes(spark, shard_bytes):
+    passage, other, own, twin = (prose(20, seed) for seed in ("passage", "other", "own", "twin"))
+    items = {1: f"{passage} {own} {other}", 2: f"{passage} why", 3: f"how {other}", 4: twin, None: twin}
+    benchmark, matching = small_table(spark, items.items(), ITEMS), Matching(shard_bytes=shard_bytes)
+    documents = corpus(spark, [passage, other, own, twin, items[1], prose(20, "clean")])
+    found = trace_contamination(documents, benchmark, matching).collect()
+    holders, links = excerpt_holders(benchmark, matching).collect(), {row[:2] for row in found}
+    links |= {(row.doc_id, held.item_id) for row in found for held in holders if held.excerpt in row.shared_excerpts}
+    assert links == {(0, 1), (0, 2), (1, 1), (1, 3), (2, 1), (3, 4), (3, None), (4, 1), (4, 2), (4, 3)}
+    assert {held[1:] for held in holders} == {(1, 1), (1, 2), (1, 3), (4, 4), (4, None)}
+    assert excerpt_holders(benchmark, WHOLE_ITEMS).isEmpty()
+
+
+def test_queries_link_a_quoted_passage_to_all_its_items_and_no_others(spark, tmp_path):
+    passage, other = prose(15, "passage"), prose(15, "other")
+    items = [f"{passage} {prose(30, 0)} {other}", f"{prose(30, 1)} {passage}", *[f"{other} {prose(30, 2)}"] * 2]
+    write_table(tmp_path, "benchmark", item_id=range(4), text=items)
+    folder = write_documents(tmp_path, [passage, other, items[0]])
+    found = queries.benchmark_contamination(spark, folder)
+    quoted = found.selectExpr("doc_id", "explode(split(shared_excerpts, ',')) AS excerpt")
+    links = quoted.join(queries.benchmark_overlaps(spark, folder), "excerpt").select("doc_id", "item_id").distinct()
+    assert_same_rows(found.select("doc_id", "item_id").collect(), [(0, 0), (1, 0), (2, 0)])
+    assert_same_rows(links.collect(), [(0, 0), (0, 1), (1, 0), (1, 2), (1, 3), (2, 0), (2, 1), (2, 2), (2, 3)])
+
+
 def test_query_finds_every_quoted_item_and_verifies_the_rest(spark, medium_dir):
     def folded(table, key):
         return {row[key]: re.findall(r"[^\W_]+", row["text"].lower()) for row in stored(medium_dir, table)}
