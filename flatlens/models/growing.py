@@ -47,7 +47,7 @@ class BinnedExamples(NamedTuple):
 
 
 def bin_examples(examples: DataFrame, seed: int) -> BinnedExamples:
-    """Bin the examples, and deal them out by their ``content``, so that a seed draws the same samples on any cluster."""
+    """Bin the examples, and deal them out by ``content``, so that a seed draws the same samples on any cluster."""
     rows = examples.count()
     bins = _learn_bins(examples, rows, seed)
     record = np.dtype([(str(place), np.min_scalar_type(size)) for place, size in enumerate(bins.sizes)])

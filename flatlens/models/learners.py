@@ -1,4 +1,4 @@
-"""The four candidate learners. Each is its settings plus a ``fit`` that runs MLlib."""
+"""The four candidate learners. Each is its settings plus a ``fit`` that runs on Spark."""
 
 import math
 from dataclasses import dataclass, field
@@ -7,15 +7,14 @@ from typing import ClassVar, Protocol
 import numpy as np
 from pyspark import StorageLevel
 from pyspark.ml.feature import SQLTransformer
-from pyspark.ml.regression import GBTRegressor, LinearRegression
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from flatlens.concurrency import map_concurrently
 from flatlens.functions.hashing import SEED
 from flatlens.models import regressor
 from flatlens.models.ensemble import Ensemble
-from flatlens.models.growing import bin_examples, grow_grove
+from flatlens.models.growing import bin_examples, boost, grow_grove
 from flatlens.models.regressor import Part, Regressor
 from flatlens.models.tasks import Task
 from flatlens.operators.distributions import describe_column
@@ -139,15 +138,11 @@ class GradientBoosting:
     seed: int = SEED
 
     def fit(self, examples: DataFrame) -> Fit:
-        # MLlib spends one tree on the starting prediction and fits the later ones to twice the residual.
-        model = GBTRegressor(
-            maxIter=self.rounds + 1, stepSize=self.rate / 2, maxDepth=self.depth, lossType="squared", seed=self.seed
-        ).fit(examples)
-        # Its own importances ignore that, so each tree is weighted here by the squared error that it really removed.
-        errors = [examples.agg(F.var_pop("label")).first()[0], *model.evaluateEachIteration(examples, "squared")]
-        removed = np.maximum(-np.diff(errors), 0)
-        importances = _shares(sum(gain * tree.featureImportances.toArray() for gain, tree in zip(removed, model.trees)))
-        return Fit(Regressor((Part(model),)), importances, tuple(errors[1:]))
+        binned = bin_examples(examples, self.seed)
+        # The starting prediction is a whole tree.
+        trees, removed = boost(binned, [1.0, *[self.rate] * self.rounds], self.depth)
+        model = Ensemble(binned.bins, trees)
+        return Fit(Regressor((Part(model),)), _shares(removed), tuple(model.binned_errors(binned.blocks, binned.rows)))
 
 
 LEARNERS = {kind.name: kind for kind in (MedianBaseline, LeastSquares, RandomForest, GradientBoosting)}

@@ -3,6 +3,7 @@
 A split sends a row to the right if its number is in the split's bin or a higher one, or its category is the split's.
 """
 
+import math
 import sys
 from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
@@ -10,7 +11,7 @@ from typing import NamedTuple
 import numpy as np
 from pyspark import cloudpickle
 
-# Tasks get this code with their work, so executors need not have the library installed.
+# Tasks carry the code they run, so executors need only the third-party packages and not this one.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # A leaf is its own left child, and has a bin that no row reaches.
@@ -19,6 +20,8 @@ LEAF = 2**31 - 1
 TIE = 1 - 1e-9
 # A gain below this share of a node's squared labels is rounding error.
 NOISE = 1e-24
+# Neighbouring columns are counted in one sweep, by their combined bin, as long as there are so few of those.
+_MOST_JOINT_BINS = 2048
 
 Codes = Sequence[np.ndarray]
 Splits = Mapping[int, tuple[int, int]]
@@ -128,13 +131,21 @@ def histogram(bins: Bins, codes: Codes, labels: np.ndarray, weights: np.ndarray
     if weights is not None:
         weights = weights.take(rows).astype(float)
         labels = labels * weights
-    totals, start = np.empty((2, sum(bins.sizes))), 0
-    for column, size in zip(codes, bins.sizes):
-        keys = column.astype(np.intp)
-        totals[0, start : start + size] = np.bincount(keys, weights, size)
-        totals[1, start : start + size] = np.bincount(keys, labels, size)
-        start += size
-    return totals
+    totals, columns = [], list(zip(codes, bins.sizes))
+    while columns:
+        keys, *shape = columns.pop(0)
+        while columns and math.prod(shape) * columns[0][1] <= min(_MOST_JOINT_BINS, len(rows) // 20):
+            column, size = columns.pop(0)
+            keys = keys.astype(np.uint16) * size + column
+            shape.append(size)
+        keys = keys.astype(np.intp)
+        joint = np.array([np.bincount(keys, amount, math.prod(shape)) for amount in (weights, labels)], float)
+        for size in shape[:-1]:
+            joint = joint.reshape(2, size, -1)
+            totals.append(joint.sum(2))
+            joint = joint.sum(1)
+        totals.append(joint)
+    return np.hstack(totals)
 
 
 def gains(side: np.ndarray, excess: np.ndarray, whole, rows_per_leaf: int) -> np.ndarray:

@@ -71,7 +71,7 @@ def boosting_curve(listings: DataFrame, task: Task, learner: GradientBoosting =
     held_out, holdout_errors = holdout.count(), [None] * learner.rounds
     if held_out:
         (trees,) = model.fit.regressor.parts
-        losses = trees.model.evaluateEachIteration(as_examples(model.preprocessing, holdout, task), "squared")
+        losses = trees.model.squared_errors(as_examples(model.preprocessing, holdout, task))
         holdout_errors = [loss**0.5 for loss in losses[1:]]
     best = holdout_errors.index(min(holdout_errors)) + 1 if held_out else None
     points = enumerate(zip(train_errors, holdout_errors), 1)
