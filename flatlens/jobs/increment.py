@@ -2,10 +2,11 @@
 
 New prices move the outlier bounds, so old rows may enter or leave too. The job therefore keeps every distinct valid
 row, outliers included, and stores each clean table in sections. Rows priced well inside the bounds are *settled* and
-written once. Only the section with the few rows near a bound is rewritten for each delivery.
+written once. Only the section with the few rows near a bound is rewritten for each delivery, from a small table of
+the unsettled rows, so a delivery reads no more of the others than their prices and fingerprints.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -104,11 +105,13 @@ class _GrowingLayer:
         valid = self._read(market.table, range(step + 1))
         low, high = bounds = list(describe_column(valid, market.price, *TRIM).quantiles)
         facts = self._markets.get(market.table) or {"first_bounds": bounds, "settled": [None, None], "loaded_rows": 0}
-        settled = facts["settled"]
+        settled, since = facts["settled"], facts.get("settled_since", step)
         if None in settled or settled[0] < low or settled[1] > high:
-            settled = list(describe_column(valid, market.price, *_SETTLED).quantiles)
+            settled, since = list(describe_column(valid, market.price, *_SETTLED).quantiles), step
+        unsorted = valid if since == step else self._read(market.table, range(step, step + 1))
+        self._kept.write(f"{market.table}-unsettled-{step}", unsorted.where(~TrimBounds(market.price, *settled).hold()))
         loaded = facts["loaded_rows"] + raw.count() if step else 0
-        return facts | {"bounds": bounds, "settled": settled, "loaded_rows": loaded}
+        return facts | {"bounds": bounds, "settled": settled, "settled_since": since, "loaded_rows": loaded}
 
     def _publish(self, table: str) -> None:
         markets, clean = CLEAN_TABLES[table], self._warehouse.clean
@@ -116,20 +119,26 @@ class _GrowingLayer:
         def origin(step: int) -> str:
             return f"{self._sources} + {step}, settled {[self._markets[market.table]['settled'] for market in markets]}"
 
-        def section(steps: range, settled: bool) -> DataFrame:
+        def section(rows_of: Callable[[Market], DataFrame]) -> DataFrame:
             parts = []
             for market in markets:
-                wanted = self._within(market, "bounds") & (self._within(market, "settled") == settled)
-                rows = self._read(market.table, steps).where(wanted)
+                rows = rows_of(market).where(self._within(market, "bounds"))
                 parts.append(add_features(rows.drop(FINGERPRINT, "step"), market))
             return combine_sales(*parts) if len(parts) > 1 else parts[0]
 
         if (stored := clean.origin(table)) != origin(self.step):
-            anew, every_step = stored != origin(self.step - 1), range(self.step + 1)
-            settled = section(every_step if anew else every_step[-1:], settled=True)
-            sections = {CHANGING: section(every_step, settled=False), f"settled-{self.step}": settled}
+            anew = stored != origin(self.step - 1)
+            steps = range(0 if anew else self.step, self.step + 1)
+            settled = section(lambda market: self._read(market.table, steps).where(self._within(market, "settled")))
+            sections = {CHANGING: section(self._unsettled), f"settled-{self.step}": settled}
             clean.write_sections(table, sections, origin(self.step), anew)
 
+    def _unsettled(self, market: Market) -> DataFrame:
+        """The valid rows outside the settled prices. Older layers keep them apart only from their next step on."""
+        if (since := self._markets[market.table].get("settled_since")) is None:
+            return self._read(market.table, range(self.step + 1)).where(~self._within(market, "settled"))
+        return self._read(f"{market.table}-unsettled", range(since, self.step + 1))
+
     def _account(self, market: Market) -> DataFrame:
         facts, is_old = self._markets[market.table], F.col("step") == 0
         before, after = is_old & self._within(market, "first_bounds"), self._within(market, "bounds")

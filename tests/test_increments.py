@@ -68,6 +68,25 @@ def test_moving_bounds_restore_and_remove_rows_also_after_a_stop(spark, tmp_path
     assert column(warehouse.quarantine.read("delivery_1_malformed"), "line_text") == ["too,short"]
 
 
+def test_a_delivery_is_published_without_reading_the_settled_rows(spark, tmp_path, monkeypatch):
+    text = csv_line("rentals", monthly_rent_rub=20, total_area=77.0)
+    line = {"line_id": 2, "dataset": "rentals", "file_name": "f", "line_no": 2, "line_text": text}
+    stored = [{"monthly_rent_rub": rent} for rent in range(1, 1001)]
+    folders = write_sources(tmp_path / "in", rentals=stored, listing_csv_lines=[line]), str(tmp_path / "out")
+    write, read = Layer.write_sections, set()
+
+    def write_and_note(layer, name, sections, origin, anew):
+        if "settled-1" in sections:
+            read.update(path for rows in sections.values() for path in rows.inputFiles())
+        write(layer, name, sections, origin, anew)
+
+    monkeypatch.setattr(Layer, "write_sections", write_and_note)
+    clean_layer_increment(spark, *folders)
+    assert 0 < spark.read.parquet(*read).count() < len(stored) / 10
+    rents = column(Warehouse(spark, folders[1]).clean.read("rentals_clean"), "monthly_rent_rub")
+    assert sorted(rents) == sorted([20, *range(11, 991)])
+
+
 @contextmanager
 def touching_little_of(spark, folder):
     """Fail if the block reads over a quarter, or writes over a twentieth, of the bytes stored in the folder."""
