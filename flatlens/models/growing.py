@@ -30,9 +30,7 @@ _MOST_ROWS_PER_BLOCK = 200_000
 _MOST_ROWS_PER_BRANCH = 200_000
 _BATCHES_PER_BLOCK = 25
 # The most bins, over all nodes, that a task sums up in one pass.
-_MOST_BINS_PER_PASS = 500_000
-# Boosting caches its residuals anew after so many trees; in between, each pass subtracts the latest ones.
-_TREES_PER_REFRESH = 8
+MOST_BINS_PER_PASS = 500_000
 
 # A block is its number, each column's bins and the labels.
 Block = tuple[tuple[int, int], Codes, np.ndarray]
@@ -101,7 +99,7 @@ def _edges(values: np.ndarray, bins: int) -> list[float]:
 
 
 @dataclass
-class _Top:
+class Top:
     """The upper nodes of a growing tree. One with at most its level's ``branch_rows`` is left ``unfinished``."""
 
     bins: Bins
@@ -151,7 +149,7 @@ class _Top:
         return joined([list(zip(*nodes)), *pieces])
 
 
-def _grow_tops(blocks: RDD, tops: Sequence[_Top], sample: Callable[[Block, int], tuple]) -> None:
+def _grow_tops(blocks: RDD, tops: Sequence[Top], sample: Callable[[Block, int], tuple]) -> None:
     """Grow trees side by side. ``sample`` gives a block's labels for a tree, and its rows' weights unless all are 1."""
     level = _histograms(blocks, tops, [(tree, 1) for tree in range(len(tops))], sample)
     while level:
@@ -169,9 +167,9 @@ def _grow_tops(blocks: RDD, tops: Sequence[_Top], sample: Callable[[Block, int],
         }
 
 
-def _histograms(blocks: RDD, tops: Sequence[_Top], nodes: list[tuple[int, int]], sample: Callable) -> dict:
+def _histograms(blocks: RDD, tops: Sequence[Top], nodes: list[tuple[int, int]], sample: Callable) -> dict:
     bins, splits, found = tops[0].bins, [top.splits for top in tops], {}
-    at_once = max(1, _MOST_BINS_PER_PASS // sum(bins.sizes))
+    at_once = max(1, MOST_BINS_PER_PASS // sum(bins.sizes))
     for start in range(0, len(nodes), at_once):
         some = nodes[start : start + at_once]
 
@@ -190,33 +188,6 @@ def _histograms(blocks: RDD, tops: Sequence[_Top], nodes: list[tuple[int, int]],
     return found
 
 
-def boost(examples: BinnedExamples, rates: Sequence[float], depth: int) -> tuple[list[Tree], np.ndarray]:
-    """Trees that each remove their rate of the residuals left by those before, and the error each input removed."""
-    bins, trees, removed = examples.bins, [], np.zeros(examples.bins.width)
-
-    def less(some: list[Tree]) -> Callable[[Block], Block]:
-        def subtract(block: Block) -> Block:
-            residuals = block[2].copy()
-            for tree in some:
-                residuals -= tree.predict(bins, block[1])
-            return *block[:2], residuals
-
-        return subtract
-
-    for start in range(0, len(rates), _TREES_PER_REFRESH):
-        cached = examples.blocks.map(less(trees[:])).persist(StorageLevel.MEMORY_AND_DISK_DESER)
-        try:
-            for rate in rates[start : start + _TREES_PER_REFRESH]:
-                top, latest = _Top(bins, depth), less(trees[start:])
-                _grow_tops(cached, [top], lambda block, _: (latest(block)[2], None))
-                tree = top.tree({})
-                trees.append(tree._replace(value=rate * tree.value))
-                removed += rate * (2 - rate) * top.removed
-        finally:
-            cached.unpersist()
-    return trees, np.maximum(removed, 0)
-
-
 def grow_grove(
     examples: BinnedExamples, seeds: Sequence[Sequence[int]], depth: int, rows_per_leaf: int
 ) -> list[tuple[Tree, np.ndarray]]:
@@ -235,7 +206,7 @@ def grow_grove(
     # Small branches keep all cores busy, but lopsided splits barely shrink a node, so deeper ones may be larger.
     share = rows // max(2, blocks.context.defaultParallelism)
     branch_rows = [min(_MOST_ROWS_PER_BRANCH, share << max(0, level - 4)) for level in range(depth + 1)]
-    tops = [_Top(bins, depth, rows_per_leaf, branch_rows) for _ in seeds]
+    tops = [Top(bins, depth, rows_per_leaf, branch_rows) for _ in seeds]
     _grow_tops(blocks, tops, sample)
     branches: list[dict[int, Tree]] = [{} for _ in seeds]
     for tree, node, arrays, inputs, removed in _grow_branches(blocks, tops, sample):
@@ -244,7 +215,7 @@ def grow_grove(
     return [(top.tree(branches.pop(0)), top.removed) for top in tops]
 
 
-def _grow_branches(blocks: RDD, tops: Sequence[_Top], sample: Callable) -> list[tuple]:
+def _grow_branches(blocks: RDD, tops: Sequence[Top], sample: Callable) -> list[tuple]:
     """Trees of a forest begin much alike, so nodes at the same place share a task, and a row travels once for all."""
     bins, depth, rows_per_leaf = tops[0].bins, tops[0].depth, tops[0].rows_per_leaf
     splits, sharing = [top.splits for top in tops], {}

@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame
 from flatlens.concurrency import map_concurrently
 from flatlens.functions.hashing import SEED
 from flatlens.models import regressor
+from flatlens.models.boosting import boost
 from flatlens.models.ensemble import Ensemble
-from flatlens.models.growing import bin_examples, boost, grow_grove
+from flatlens.models.growing import bin_examples, grow_grove
 from flatlens.models.regressor import Part, Regressor
 from flatlens.models.tasks import Task
 from flatlens.operators.distributions import describe_column
