@@ -1,9 +1,11 @@
 """A forest takes the best split at every node, wherever that node is grown, and needs no pass for each deep level."""
 
+from unittest.mock import Mock
+
 import numpy as np
 import pytest
 
-from flatlens.models import growing
+from flatlens.models import growing, trees
 from flatlens.models.learners import RandomForest
 from flatlens.models.trees import LEAF, Bins, grow_branch
 from tests.examples import toy_examples
@@ -64,3 +66,11 @@ def test_a_deep_forest_needs_no_pass_for_each_further_level(spark, examples):
         return len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"forest-{depth}"))
 
     assert jobs(28) - jobs(18) < 5
+
+
+def test_no_split_is_tried_on_a_constant_column_or_a_node_that_is_too_light(monkeypatch):
+    monkeypatch.setattr(trees, "gains", Mock(wraps=trees.gains))
+    bins, codes = Bins([[0.5], [0.5]], [3]), np.array([[0, 0, 0, 1, 1, 1], [1] * 6, [2] * 6], np.uint8)
+    tree, _ = grow_branch(bins, codes, np.arange(6.0), np.ones(6), 18, 3)
+    assert tree.predict(bins, codes).tolist() == [1, 1, 1, 4, 4, 4]
+    assert trees.gains.call_count == 1
