@@ -78,12 +78,19 @@ def bin_examples(examples: DataFrame, seed: int) -> BinnedExamples:
 
 def _learn_bins(examples: DataFrame, rows: int, seed: int) -> Bins:
     categories = examples.schema[COMPACT].metadata["categories"]
-    drawn = examples.select("content", COMPACT).orderBy(F.xxhash64("content", F.lit(seed))).limit(_EDGE_ROWS)
-    columns = np.array([row[COMPACT] for row in drawn.collect()]).T
+    columns = np.array(_draw(examples, seed, 2 * _EDGE_ROWS / rows)).T
     numbers = columns[: len(columns) - len(categories)]
     return Bins([_edges(values, min(_MAX_BINS, rows)) for values in numbers], categories)
 
 
+def _draw(examples: DataFrame, seed: int, share: float) -> list[list[float]]:
+    """The inputs of the rows with the lowest hashes. Only a ``share`` is encoded and ranked, if that holds enough."""
+    order = F.xxhash64("content", F.lit(seed))
+    lowest = examples if share >= 1 else examples.where(order < int(share * 2**64) - 2**63)
+    drawn = [row[COMPACT] for row in lowest.select("content", COMPACT).orderBy(order).limit(_EDGE_ROWS).collect()]
+    return drawn if share >= 1 or len(drawn) == _EDGE_ROWS else _draw(examples, seed, 8 * share)
+
+
 def _edges(values: np.ndarray, bins: int) -> list[float]:
     """Midpoints between neighbouring values: all of them, or those that come closest to filling the bins evenly."""
     distinct, counts = np.unique(values, return_counts=True)
