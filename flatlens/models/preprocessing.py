@@ -8,8 +8,10 @@ from dataclasses import dataclass, field
 from itertools import accumulate
 from typing import NamedTuple
 
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flatlens.concurrency import run_concurrently
@@ -135,25 +137,32 @@ class Preprocessing:
 
         An unseen category takes an extra slot, which the vector drops.
         """
-        codes = [
-            F.coalesce(f"{feature}_slot", F.lit(size)).alias(f"{feature}_code", metadata=_nominal(size + 1))
-            for feature, size in self.sizes.items()
-        ]
-        coded, blocks = self.matrix(listings, *keep).select("*", *codes), [f"{feature}_block" for feature in self.sizes]
-        encoder = OneHotEncoder(inputCols=[f"{feature}_code" for feature in self.sizes], outputCols=blocks).fit(coded)
-        numbers = [f"{feature}_scaled" for feature in self.scaled]
-        parts = [*numbers, *blocks]
-        encoded = VectorAssembler(inputCols=parts, outputCol="features").transform(encoder.transform(coded))
-        # MLlib describes every single input in the column's metadata; their number is enough.
-        width = {"ml_attr": {"num_attrs": len(self.scaled) + sum(self.sizes.values())}}
-        slots = [F.col(f"{feature}_code").cast("double") for feature in self.sizes]
-        compact = F.array(*numbers, *slots).alias(COMPACT, metadata={"categories": list(self.sizes.values())})
-        return encoded.select(*keep, F.col("features").alias("features", metadata=width), compact)
-
-
-def _nominal(values: int) -> dict:
-    """Column metadata that tells MLlib the number of categories, so that it need not count them."""
-    return {"ml_attr": {"type": "nominal", "num_vals": values}}
+        numbers, sizes = [f"{feature}_scaled" for feature in self.scaled], list(self.sizes.values())
+        slots = [F.coalesce(f"{feature}_slot", F.lit(size)).cast("double") for feature, size in self.sizes.items()]
+        compact = F.array(*numbers, *slots).alias(COMPACT, metadata={"categories": sizes})
+        # With the number of inputs in the column's metadata, MLlib need not read a row to find it.
+        width = {"ml_attr": {"num_attrs": len(numbers) + sum(sizes)}}
+        features = _one_hot_vector(len(numbers), sizes).alias("features", metadata=width)
+        return self.matrix(listings, *keep).select(*keep, compact).select(*keep, features, COMPACT)
+
+
+def _one_hot_vector(numbers: int, sizes: list[int]) -> Column:
+    """``COMPACT`` as a sparse vector. MLlib's encoder would build, pack and unpack one for each feature of each row."""
+    *starts, width = accumulate([*[1] * numbers, *sizes], initial=0)
+
+    @F.arrow_udf(VectorUDT())
+    def one_hot_vector(compact: pa.Array) -> pa.Array:
+        values = compact.flatten().to_numpy().reshape(-1, len(starts)).copy()
+        positions = np.tile(np.array(starts, np.int32), (len(values), 1))
+        positions[:, numbers:] += values[:, numbers:].astype(np.int32)
+        values[:, numbers:] = values[:, numbers:] < sizes
+        filled = values != 0
+        offsets = np.append(0, filled.sum(1).cumsum()).astype(np.int32)
+        lists = [pa.ListArray.from_arrays(offsets, cells[filled]) for cells in (positions, values)]
+        heads = [np.zeros(len(values), np.int8), np.full(len(values), width, np.int32)]
+        return pa.StructArray.from_arrays([*heads, *lists], VectorUDT.sqlType().names)
+
+    return one_hot_vector(COMPACT)
 
 
 def learn_preprocessing(train: DataFrame, task: Task) -> Preprocessing:
