@@ -4,11 +4,13 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.ml import PipelineModel, Transformer
+from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flatlens.concurrency import map_concurrently
 from flatlens.models.ensemble import Ensemble
+from flatlens.models.linear import predict_linear
 from flatlens.sources import files
 from flatlens.sources.scratch import staged
 
@@ -28,6 +30,12 @@ class Part:
     nodes: int = 0
     path: str | None = None
 
+    def transform(self, examples: DataFrame) -> DataFrame:
+        """Add the ``prediction`` of a part that is in memory."""
+        if isinstance(self.model, LinearRegressionModel):
+            return predict_linear(self.model, examples)
+        return self.model.transform(examples)
+
     def stored(self, spark: SparkSession, path: str) -> "Part":
         """The part written to a new folder, and no longer held."""
         if self.path:
@@ -59,7 +67,7 @@ class Regressor:
         for turn in turns:
             for part in _loaded(examples.sparkSession, turn):
                 total = F.col(output) + part.weight * F.col("prediction")
-                summed = part.model.transform(summed).withColumn(output, total).drop("prediction")
+                summed = part.transform(summed).withColumn(output, total).drop("prediction")
             summed = staged(summed) if len(turns) > 1 else summed
         return summed.withColumn(output, F.col(output) / sum(part.weight for part in self.parts))
 
