@@ -36,9 +36,9 @@ def _numbers(listings: DataFrame, task: Task) -> dict[str, str]:
     }
 
 
-def numeric_inputs(listings: DataFrame, task: Task) -> DataFrame:
+def numeric_inputs(listings: DataFrame, task: Task, *keep: str) -> DataFrame:
     """The numeric features as doubles, neither filled nor scaled."""
-    return listings.selectExpr(*(f"{number} AS {feature}" for feature, number in _numbers(listings, task).items()))
+    return listings.selectExpr(*keep, *(f"{number} AS {name}" for name, number in _numbers(listings, task).items()))
 
 
 def _category(feature: str) -> str:
@@ -70,9 +70,12 @@ def _scaling(values: Distribution) -> _Scaling:
     return _Scaling(values.nulls, middle, middle + known * shift, variance**0.5 or 1.0)
 
 
-def _scalings(train: DataFrame, task: Task) -> dict[str, _Scaling]:
+def _describe(train: DataFrame, task: Task, *others: str) -> dict[str, Distribution]:
+    return describe_columns(numeric_inputs(train, task, *others), [*task.numeric, *others], [0.5])
+
+
+def _scalings(described: dict[str, Distribution]) -> dict[str, _Scaling]:
     """Each numeric feature's scaling; none without rows."""
-    described = describe_columns(numeric_inputs(train, task), task.numeric, [0.5])
     return {feature: _scaling(values) for feature, values in described.items() if values.count + values.nulls}
 
 
@@ -81,7 +84,7 @@ def numeric_statistics(train: DataFrame, task: Task) -> DataFrame:
 
     A constant feature has scale 1.
     """
-    rows = [(feature, *scaling) for feature, scaling in _scalings(train, task).items()]
+    rows = [(feature, *scaling) for feature, scaling in _scalings(_describe(train, task)).items()]
     columns = "feature string, missing_count long, fill_value double, mean double, scale double"
     return small_table(train.sparkSession, rows, columns)
 
@@ -167,13 +170,19 @@ def _one_hot_vector(numbers: int, sizes: list[int]) -> Column:
 
 def learn_preprocessing(train: DataFrame, task: Task) -> Preprocessing:
     """Learn fill values, scales and categories."""
-    steps = (lambda: _learn_scaling(train, task), lambda: _learn_categories(train, task))
-    scaled, (sizes, vocabulary) = run_concurrently(train.sparkSession, *steps)
-    return Preprocessing(scaled, sizes, vocabulary)
+    return learn_and_describe(train, task)[0]
+
+
+def learn_and_describe(train: DataFrame, task: Task, *others: str) -> tuple[Preprocessing, list[Distribution]]:
+    """``learn_preprocessing`` and, from the same passes, the distribution and median of some other columns."""
+    steps = (lambda: _describe(train, task, *others), lambda: _learn_categories(train, task))
+    described, (sizes, vocabulary) = run_concurrently(train.sparkSession, *steps)
+    scaled = _scaled(train, task, _scalings(described))
+    return Preprocessing(scaled, sizes, vocabulary), [described[name] for name in others]
 
 
-def _learn_scaling(train: DataFrame, task: Task) -> dict[str, str]:
-    learned, scaled = _scalings(train, task), {}
+def _scaled(train: DataFrame, task: Task, learned: dict[str, _Scaling]) -> dict[str, str]:
+    scaled = {}
     for feature, number in _numbers(train, task).items():
         _, fill, mean, scale = (f"double('{value}')" for value in learned.get(feature, _Scaling()))
         scaled[feature] = f"(coalesce({number}, {fill}) - {mean}) / {scale}"

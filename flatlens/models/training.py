@@ -12,10 +12,9 @@ from flatlens.concurrency import run_concurrently
 from flatlens.errors import MissingInputError
 from flatlens.markets import Unit
 from flatlens.models.learners import LEARNERS, Fit, Learner, fit_together, resolve_learner
-from flatlens.models.preprocessing import COMPACT, Preprocessing, learn_preprocessing
+from flatlens.models.preprocessing import COMPACT, Preprocessing, learn_and_describe
 from flatlens.models.regressor import Regressor
 from flatlens.models.tasks import Task
-from flatlens.operators.distributions import describe_column
 from flatlens.operators.joins import Lookup
 from flatlens.sources import files
 
@@ -93,9 +92,7 @@ def fit_models(train: DataFrame, task: Task, learners: Sequence[Learner | str])
     task = task.limited_to(train)
     chosen = [resolve_learner(learner, task) for learner in learners]
     rows = train.select(*task.columns).dropna(subset=task.target)
-    preprocessing, targets = run_concurrently(
-        train.sparkSession, lambda: learn_preprocessing(rows, task), lambda: describe_column(rows, task.target, 0.5)
-    )
+    preprocessing, (targets,) = learn_and_describe(rows, task, task.target)
     if not targets.count:
         raise ValueError(f"There are no training rows for the {task.name} model.")
     examples = as_examples(preprocessing, rows.withColumn("content", F.xxhash64(*rows.columns)), task, "content")
