@@ -44,9 +44,12 @@ class BinnedExamples(NamedTuple):
     rows: int
 
 
-def bin_examples(examples: DataFrame, seed: int) -> BinnedExamples:
-    """Bin the examples, and deal them out by ``content``, so that a seed draws the same samples on any cluster."""
-    rows = examples.count()
+def bin_examples(examples: DataFrame, seed: int, rows: int | None = None) -> BinnedExamples:
+    """Bin the examples, and deal them out by ``content``, so that a seed draws the same samples on any cluster.
+
+    ``rows`` is their number, if already known. Counting them looks up every category of every row.
+    """
+    rows = examples.count() if rows is None else rows
     bins = _learn_bins(examples, rows, seed)
     record = np.dtype([(str(place), np.min_scalar_type(size)) for place, size in enumerate(bins.sizes)])
 

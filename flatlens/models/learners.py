@@ -154,13 +154,16 @@ class GradientBoosting:
 LEARNERS = {kind.name: kind for kind in (MedianBaseline, LeastSquares, RandomForest, GradientBoosting)}
 
 
-def fit_together(learners: Sequence[Learner], examples: DataFrame) -> dict[Learner, Fit]:
-    """Fit learners side by side. Those that grow trees from the same seed share their binned examples."""
+def fit_together(learners: Sequence[Learner], examples: DataFrame, count: int | None = None) -> dict[Learner, Fit]:
+    """Fit learners side by side. Those that grow trees from the same seed share their binned examples.
+
+    ``count`` is the number of examples, if already known.
+    """
     remembered, lock = cache(bin_examples), threading.Lock()
 
     def bin_once(rows: DataFrame, seed: int) -> BinnedExamples:
         with lock:
-            return remembered(rows, seed)
+            return remembered(rows, seed, count)
 
     def fit(learner: Learner) -> Fit:
         grows_trees = isinstance(learner, RandomForest | GradientBoosting)

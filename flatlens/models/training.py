@@ -98,7 +98,7 @@ def fit_models(train: DataFrame, task: Task, learners: Sequence[Learner | str])
     examples = as_examples(preprocessing, rows.withColumn("content", F.xxhash64(*rows.columns)), task, "content")
     return [
         ListingModel(task, learner, targets.count, *targets.quantiles, preprocessing, fit)
-        for learner, fit in fit_together(chosen, examples).items()
+        for learner, fit in fit_together(chosen, examples, targets.count).items()
     ]
 
 

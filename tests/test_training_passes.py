@@ -5,6 +5,8 @@ from unittest.mock import Mock
 
 import pytest
 
+from flatlens.models.learners import GradientBoosting
+from flatlens.models.preprocessing import COMPACT
 from flatlens.models.tasks import RENT
 from flatlens.models.training import fit_model
 from flatlens.operators import distributions
@@ -24,3 +26,17 @@ def test_the_target_is_described_in_the_same_pass_as_the_features(listings, monk
     model = fit_model(listings, TASK, "linear_regression")
     assert (model.train_rows, model.train_median, list(model.preprocessing.scaled)) == (90, 4, ["x"])
     assert distributions._count.call_count == 1
+
+
+def test_encoded_examples_are_not_counted_again(listings, monkeypatch):
+    counted, count = [], type(listings).count
+
+    def noting_count(table):
+        counted.extend(table.columns)
+        return count(table)
+
+    monkeypatch.setattr(type(listings), "count", noting_count)
+    model = fit_model(listings, TASK, GradientBoosting(rounds=1))
+    assert COMPACT not in counted
+    (error,) = model.predict(listings, "guess").selectExpr("avg(pow(y - guess, 2))").first()
+    assert model.fit.squared_errors[-1] == pytest.approx(error)
