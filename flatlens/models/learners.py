@@ -19,6 +19,7 @@ from flatlens.models import regressor
 from flatlens.models.boosting import boost
 from flatlens.models.ensemble import Ensemble
 from flatlens.models.growing import BinnedExamples, bin_examples, grow_grove
+from flatlens.models.linear import assembled
 from flatlens.models.regressor import Part, Regressor
 from flatlens.models.tasks import Task
 from flatlens.operators.distributions import describe_column
@@ -83,6 +84,7 @@ class LeastSquares:
     iterative: ClassVar[bool] = False
 
     def fit(self, examples: DataFrame) -> Fit:
+        examples = assembled(examples)
         # The normal equations take one pass, however often MLlib must iterate on them for the collinear one-hot blocks.
         # Beyond their size, L-BFGS reaches the same minimum with a pass per step, over examples computed once.
         if examples.schema["features"].metadata["ml_attr"]["num_attrs"] <= _MAX_NORMAL_INPUTS:

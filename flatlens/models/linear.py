@@ -1,8 +1,9 @@
-"""Predictions of a linear model as plain arithmetic on the compact inputs."""
+"""The training vectors and the predictions of a linear model, from the compact inputs."""
 
 import json
 from itertools import accumulate
 
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +11,18 @@ from pyspark.sql import functions as F
 from flatlens.models.preprocessing import COMPACT
 
 
+def assembled(examples: DataFrame) -> DataFrame:
+    """The ``label`` and ``features``, built by MLlib so that a fit never waits for a Python worker."""
+    width, sizes = examples.schema["features"].metadata, examples.schema[COMPACT].metadata["categories"]
+    numbers = [f"number_{place}" for place in range(width["ml_attr"]["num_attrs"] - sum(sizes))]
+    codes = {f"code_{at}": {"ml_attr": {"type": "nominal", "num_vals": size + 1}} for at, size in enumerate(sizes)}
+    cells = [F.get(COMPACT, at).alias(name, metadata=codes.get(name)) for at, name in enumerate([*numbers, *codes])]
+    plain, blocks = examples.select("label", *cells), [f"{name}_block" for name in codes]
+    encoded = OneHotEncoder(inputCols=list(codes), outputCols=blocks).fit(plain).transform(plain)
+    vectors = VectorAssembler(inputCols=[*numbers, *blocks], outputCol="features").transform(encoded)
+    return vectors.select("label", F.col("features").alias("features", metadata=width))
+
+
 def predict_linear(model: LinearRegressionModel, examples: DataFrame) -> DataFrame:
     """Add the ``prediction``. A category's weight is looked up by its slot, so no vector of ``features`` is built."""
     weights, sizes = model.coefficients.toArray().tolist(), examples.schema[COMPACT].metadata["categories"]
