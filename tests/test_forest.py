@@ -74,3 +74,9 @@ def test_no_split_is_tried_on_a_constant_column_or_a_node_that_is_too_light(monk
     tree, _ = grow_branch(bins, codes, np.arange(6.0), np.ones(6), 18, 3)
     assert tree.predict(bins, codes).tolist() == [1, 1, 1, 4, 4, 4]
     assert trees.gains.call_count == 1
+
+
+@pytest.mark.parametrize(("rows", "tasks"), [(100, 4), (100_000, 20), (3_000_000, 200)])
+def test_small_branches_share_tasks_evenly_and_large_ones_do_not(rows, tasks):
+    shared_out = growing._share_out(dict.fromkeys(range(200), rows), cores=4)
+    assert np.bincount(list(shared_out.values())).tolist() == [200 // tasks] * tasks
