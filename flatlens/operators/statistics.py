@@ -5,6 +5,7 @@ does not fit. Here a group is gathered only if the whole input is counted and fo
 located by ``order_statistics``. Those of a whole table come from ``distributions``. All ways give the same bits.
 """
 
+from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -72,13 +73,25 @@ class QuantileSearch:
             F.expr(_picked(quantile.fraction, f"_column = {self._columns.index(quantile.column)}")).alias(name)
             for name, quantile in quantiles.items()
         ]
-        return self._found.where(F.col("_grouping") == self._groupings.index(set(keys))).groupBy(*keys).agg(*picks)
+        own = self._found.where(F.col("_grouping") == self._groupings.index(set(keys)))
+        return own.withColumnsRenamed(self._slots(set(keys))).groupBy(*keys).agg(*picks)
+
+    def _slots(self, grouping: set[str]) -> dict[str, str]:
+        """A grouping's keys by working column. Groupings share those of a type, so each value carries only a few."""
+        types, used, slots = [field.dataType for field in self.table.schema], Counter(), {}
+        keys = sorted(grouping)
+        for key, field in zip(keys, self.table.select(*map(quoted, keys)).schema):
+            kind = types.index(field.dataType)
+            slots[f"_key_{kind}_{used[kind]}"] = key
+            used[kind] += 1
+        return slots
 
     def _search(self, values: int) -> DataFrame:
-        keys, copies = sorted(set().union(*self._groupings)), []
-        for number, own in enumerate(self._groupings):
-            has_keys = " AND ".join(f"{quoted(key)} IS NOT NULL" for key in own)
-            copies += [f"if({has_keys}, {number}, null)", *(quoted(key) if key in own else "null" for key in keys)]
+        slots = [self._slots(grouping) for grouping in self._groupings]
+        keys, copies = sorted(set().union(*slots)), []
+        for number, own in enumerate(slots):
+            has_keys = " AND ".join(f"{quoted(key)} IS NOT NULL" for key in own.values())
+            copies += [f"if({has_keys}, {number}, null)", *(quoted(own[key]) if key in own else "null" for key in keys)]
         stack = f"stack({len(self._groupings)}, {', '.join(copies)}) AS (_grouping, {', '.join(map(quoted, keys))})"
         amounts = ", ".join(f"double({quoted(column)})" for column in self._columns)
         cells = self.table.selectExpr(stack, f"array({amounts}) AS _amounts").select(

@@ -161,3 +161,13 @@ def test_one_search_serves_several_groupings(spark, either_plan):
     for keys in (["a"], ["b", "a"], ["b"]):
         found = summarize(search, keys, {"rows": F.count("*"), "middle": median("x")}).orderBy(keys)
         assert column(found, "middle") == rows.groupby(keys)["x"].median().tolist()
+
+
+def test_further_groupings_do_not_widen_a_search(spark, tight_limits):
+    keys = {"a": "nullif(id % 3, 2)", "b": "id % 5", "c": "id % 7"}
+    table = spark.range(400).selectExpr(*(f"{key} AS {name}" for name, key in keys.items()), "id * id % 89 AS x")
+    one, three = (QuantileSearch(table, [[name] for name in names], [median("x")]) for names in ("a", "abc"))
+    assert len(three._found.columns) == len(one._found.columns)
+    for name in keys:
+        found = summarize(three, [name], {"middle": median("x")})
+        assert dict(found.collect()) == table.toPandas().groupby(name)["x"].median().to_dict()
