@@ -6,11 +6,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flatlens import settings
-from flatlens.frames import union_all
+from flatlens.frames import columns_of_type, quoted, spare_name, union_all
 from flatlens.functions.hashing import SEED, seeded_digest
 from flatlens.operators.joins import Lookup
+from flatlens.operators.order_statistics import log_bucket
 from flatlens.sources.scratch import checkpointed
 
+# Buckets per unit of a ranked value's logarithm, in the order tried.
+_RANK_RESOLUTIONS = (2**6, 2**12)
+
 
 def top_ranked(table: DataFrame, k: int, *order: Column | str) -> DataFrame:
     """The first k rows in the given order, led by their ``rank`` from 1. Each task passes on only its own best k."""
@@ -40,10 +44,30 @@ def with_preceding(
 
 
 def with_descending_rank(table: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
-    """Add one plus the number of the group's rows with a higher value; null where a key or the value is."""
-    counts = table.select(*keys, value).dropna().groupBy(*keys, value).agg(F.count("*").alias(name))
-    higher = with_preceding(checkpointed(counts), keys, [F.desc(value)], name, F.sum)
-    return Lookup(higher.withColumn(name, F.coalesce(name, F.lit(0)) + 1), [*keys, value]).attach(table)
+    """Add one plus the number of the group's rows with a higher value; null where a key or the value is.
+
+    Numbers are ranked within buckets of close values, each of which starts after the higher ones. Only if a bucket
+    stays too large for a task is every distinct value counted, ranked and joined back.
+    """
+    bucket, limit = spare_name(), settings.max_window_rows(table.sparkSession)
+    for resolution in _RANK_RESOLUTIONS if value in columns_of_type(table, "int", "bigint", "float", "double") else ():
+        bucketed = table.withColumn(bucket, log_bucket(resolution, f"nanvl(double({quoted(value)}), null)"))
+        counts = _value_counts(bucketed, keys, bucket, name)
+        if counts.where(F.col(name) > limit).isEmpty():
+            placed, first = _first_ranks(counts, keys, bucket, name).attach(bucketed), F.col(name)
+            within = F.rank().over(Window.partitionBy(*keys, bucket).orderBy(F.desc(value)))
+            ranked = placed.where(first.isNotNull()).withColumn(name, first + within - 1)
+            return ranked.unionByName(placed.where(first.isNull())).drop(bucket)
+    return _first_ranks(_value_counts(table, keys, value, name), keys, value, name).attach(table)
+
+
+def _value_counts(table: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
+    return checkpointed(table.select(*keys, value).dropna().groupBy(*keys, value).agg(F.count("*").alias(name)))
+
+
+def _first_ranks(counts: DataFrame, keys: Sequence[str], value: str, name: str) -> Lookup:
+    higher = with_preceding(counts, keys, [F.desc(value)], name, F.sum)
+    return Lookup(higher.withColumn(name, F.coalesce(name, F.lit(0)) + 1), [*keys, value])
 
 
 def top_per_group(table: DataFrame, keys: Sequence[str], k: int, *order: Column | str) -> DataFrame:
