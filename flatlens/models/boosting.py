@@ -13,9 +13,9 @@ from functools import partial
 import numpy as np
 from pyspark import RDD, StorageLevel
 
-from flatlens.models.bundles import NodeValues, Path, bundled, histograms, node_values, subtracted
+from flatlens.models.bundles import NodeValues, Path, bundled, histograms, leaf_values, node_values, subtracted
 from flatlens.models.growing import MOST_BINS_PER_PASS, BinnedExamples, Top
-from flatlens.models.trees import LEAF, Bins, Tree, histogram
+from flatlens.models.trees import Bins, Tree, histogram
 from flatlens.models.workers import freeze_imports
 
 # Residuals are cached anew after so many trees; in between, each pass subtracts the latest ones.
@@ -35,7 +35,7 @@ def boost(examples: BinnedExamples, rates: Sequence[float], depth: int) -> tuple
     forecast, caches, settled = _Forecast(examples), [], 0
 
     def since(first: int) -> NodeValues:
-        return node_values(bins, (dict(_leaves(tree)) for tree in trees[first:]))
+        return leaf_values(bins, trees[first:])
 
     try:
         for number, rate in enumerate(rates):
@@ -58,15 +58,6 @@ def boost(examples: BinnedExamples, rates: Sequence[float], depth: int) -> tuple
     return trees, np.maximum(removed, 0)
 
 
-def _leaves(tree: Tree, node: int = 0, path: Path = ()) -> Iterator[tuple[Path, float]]:
-    column, code, left, value = (values[node].item() for values in tree)
-    if code == LEAF:
-        yield path, value
-    else:
-        for side in (0, 1):
-            yield from _leaves(tree, left + side, (*path, (column, code, side)))
-
-
 def _sum_up(residuals: RDD, bins: Bins, latest: NodeValues, paths: Sequence[Path]) -> Histograms:
     sizes, found = bins.sizes, {}
     at_once = max(1, min(_MOST_NODES_PER_PASS, MOST_BINS_PER_PASS // sum(sizes)))

@@ -15,7 +15,7 @@ from operator import iadd, iand, itemgetter
 import numpy as np
 from pyspark import cloudpickle
 
-from flatlens.models.trees import Bins, Codes
+from flatlens.models.trees import LEAF, Bins, Codes, Tree
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -25,6 +25,10 @@ _BLOCKS_PER_RUN, _ROWS_PER_COMBINATION = 10, 128
 _ROWS_PER_PIECE = 2**15
 # A node is one bit of a word, and a row looks up several words at once.
 _BITS, _WORDS = 16, 8
+# A de Bruijn sequence: times a word with one bit set, or none, its top five bits tell which.
+_SEQUENCE, _PLACE_BITS = 0x0F65, 5
+# The most words, over all bins, in the tables by which a whole model is looked up.
+_MOST_WORDS = 4_000_000
 
 # A node as the splits that lead to it: a column, a bin and whether rows go right.
 Path = tuple[tuple[int, int, int], ...]
@@ -79,7 +83,8 @@ def _runs(items: Iterable[tuple]) -> Iterator[tuple]:
 def node_values(bins: Bins, trees: Iterable[Mapping[Path, float]]) -> NodeValues:
     """Prepare trees, each given as the values of nodes that share no row, to be looked up by bundled rows."""
     words = [nodes for tree in trees for nodes in _batches(list(tree.items()), _BITS)]
-    prepared, every_bin = [], [np.arange(size) for size in bins.sizes]
+    # The bin after the last is that of a category which training never met.
+    prepared, every_bin = [], [np.arange(size + 1) for size in bins.sizes]
     for some in _batches(words, _WORDS):
         # Rows of a table are copied fastest if their length is a power of two.
         reachable = np.zeros(2 ** (len(some) - 1).bit_length(), np.uint16)
@@ -94,28 +99,65 @@ def node_values(bins: Bins, trees: Iterable[Mapping[Path, float]]) -> NodeValues
     return prepared
 
 
+def leaf_values(bins: Bins, trees: Iterable[Tree]) -> NodeValues:
+    """``node_values`` for the leaves of whole trees."""
+    return node_values(bins, (dict(_leaves(tree)) for tree in trees))
+
+
+def _leaves(tree: Tree, node: int = 0, path: Path = ()) -> Iterator[tuple[Path, float]]:
+    column, code, left, value = (values[node].item() for values in tree)
+    if code == LEAF:
+        yield path, value
+    else:
+        for side in (0, 1):
+            yield from _leaves(tree, left + side, (*path, (column, code, side)))
+
+
+def fit_in_words(bins: Bins, trees: Sequence[Tree]) -> bool:
+    """Whether the leaves of each tree fit one word, and the tables of all of them are small."""
+    return len(trees) * sum(bins.sizes) <= _MOST_WORDS and all(len(tree.left) < 2 * _BITS for tree in trees)
+
+
+def values_by_tree(bins: Bins, trees: NodeValues, codes: Codes) -> Iterator[np.ndarray]:
+    """For trees that ``fit_in_words``, each one's values for rows that are not bundled."""
+    alone = [{column: np.arange(size + 1)} for column, size in enumerate(bins.sizes)]
+    return _terms(alone, trees)(np.array(codes, np.intp))
+
+
 def _batches(items: Sequence, size: int) -> list[Sequence]:
     return [items[start : start + size] for start in range(0, len(items), size)]
 
 
 def _reader(bundles: Sequence[Bundle], trees: NodeValues) -> Callable[[np.ndarray], np.ndarray]:
     """A function from the keys of some rows to the sum of the values of the nodes that each reaches."""
-    prepared = []
+    terms = _terms(bundles, trees)
+    return lambda keys: reduce(iadd, terms(keys)) if trees else 0
+
+
+def _places(words: np.ndarray) -> np.ndarray:
+    return words * np.uint16(_SEQUENCE) >> np.uint16(_BITS - _PLACE_BITS)
+
+
+def _terms(bundles: Sequence[Bundle], trees: NodeValues) -> Callable[[np.ndarray], Iterator[np.ndarray]]:
+    """A function from the keys of some rows to the value of the node that each reaches, word by word."""
+    # A table with a place for every possible word is quickest, but too large to have for each of many trees.
+    prepared, places = [], _places if len(trees) > 1 else np.asarray
+    bits = places(2 ** np.arange(_BITS, dtype=np.uint16)).astype(np.intp)
     for masks, words in trees:
-        tables, by_word = {}, [np.zeros(2 ** (len(values) - 1) + 1, values.dtype) for values in words]
+        tables, by_word = {}, [np.zeros(bits[: len(values)].max() + 1, values.dtype) for values in words]
         for place, bundle in enumerate(bundles):
             if tested := bundle.keys() & masks.keys():
                 tables[place] = reduce(iand, (masks[column].take(bundle[column], 0) for column in tested))
         for spread, values in zip(by_word, words):
-            spread[2 ** np.arange(len(values))] = values
+            spread[bits[: len(values)]] = values
         prepared.append((tables, by_word))
 
     def terms(keys: np.ndarray) -> Iterator[np.ndarray]:
         for tables, by_word in prepared:
             reached = reduce(iand, (table.take(keys[place], 0) for place, table in tables.items()))
-            yield from map(np.ndarray.take, by_word, reached.T)
+            yield from map(np.ndarray.take, by_word, places(reached).T)
 
-    return lambda keys: reduce(iadd, terms(keys)) if prepared else 0
+    return terms
 
 
 def subtracted(items: Iterable[tuple], trees: NodeValues) -> Iterator[tuple]:

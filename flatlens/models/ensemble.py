@@ -1,15 +1,16 @@
 """Fitted trees as a model that predicts a column, and is stored as Parquet."""
 
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import RDD, cloudpickle
+from pyspark import RDD, SparkContext, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flatlens.models.bundles import fit_in_words, leaf_values, values_by_tree
 from flatlens.models.preprocessing import COMPACT
 from flatlens.models.trees import NODE_TYPES, Bins, Codes, Tree
 from flatlens.sources import files
@@ -31,13 +32,11 @@ class Ensemble:
 
     def transform(self, examples: DataFrame) -> DataFrame:
         """Add the ``prediction``. It comes from the compact inputs, so the vector of ``features`` is never built."""
-        bins, divisor = self.bins, self.divisor
-        shared = examples.sparkSession.sparkContext.broadcast([tuple(tree) for tree in self.trees])
+        bins, divisor, by_tree = self.bins, self.divisor, self._by_tree(examples.sparkSession.sparkContext)
 
         @F.arrow_udf("double")
         def predict(compact: pa.Array) -> pa.Array:
-            codes = np.stack(bins.codes(compact))
-            return pa.array(sum(Tree(*arrays).predict(bins, codes) for arrays in shared.value) / divisor)
+            return pa.array(sum(by_tree(np.stack(bins.codes(compact)))) / divisor)
 
         return examples.drop("features").withColumn("prediction", predict(COMPACT))
 
@@ -79,6 +78,15 @@ class Ensemble:
         trees = [Tree(*map(np.frombuffer, row[1:], NODE_TYPES)) for row in rows]
         return cls(Bins(*card["bins"]), trees, card["divisor"])
 
+    def _by_tree(self, context: SparkContext) -> Callable[[Codes], Iterator[np.ndarray]]:
+        """A function for tasks, from binned rows to each tree's values. Small trees are looked up several at once."""
+        bins = self.bins
+        if fit_in_words(bins, self.trees):
+            leaves = context.broadcast(leaf_values(bins, self.trees))
+            return lambda codes: values_by_tree(bins, leaves.value, codes)
+        shared = context.broadcast([tuple(tree) for tree in self.trees])
+        return lambda codes: (Tree(*arrays).predict(bins, codes) for arrays in shared.value)
+
 
 def _errors(bins: Bins, trees: Sequence[Tree], codes: Codes, labels: np.ndarray) -> np.ndarray:
     residuals, sums = labels.copy(), []
