@@ -19,7 +19,7 @@ from flatlens.models import regressor
 from flatlens.models.boosting import boost
 from flatlens.models.ensemble import Ensemble
 from flatlens.models.growing import BinnedExamples, bin_examples, grow_grove
-from flatlens.models.linear import assembled
+from flatlens.models.linear import assembled, condensed
 from flatlens.models.regressor import Part, Regressor
 from flatlens.models.tasks import Task
 from flatlens.operators.distributions import describe_column
@@ -30,6 +30,8 @@ _GROVES_AT_ONCE = 2
 
 # The most inputs for which MLlib forms the normal equations, a matrix that every task holds whole.
 _MAX_NORMAL_INPUTS = 4096
+# Condensing examples pays from so many rows up. Its fixed cost grows with the cube of the inputs.
+_MIN_CONDENSED_ROWS, _MAX_CONDENSED_INPUTS = 100_000, 1024
 
 Binning = Callable[[DataFrame, int], BinnedExamples]
 
@@ -83,11 +85,14 @@ class LeastSquares:
     name: ClassVar[str] = "linear_regression"
     iterative: ClassVar[bool] = False
 
-    def fit(self, examples: DataFrame) -> Fit:
-        examples = assembled(examples)
+    def fit(self, examples: DataFrame, count: int | None = None) -> Fit:
+        inputs = examples.schema["features"].metadata["ml_attr"]["num_attrs"]
+        # MLlib needs a vector for every row twice over: to fit, and for a summary that nothing here reads.
+        is_tall = (count or 0) >= _MIN_CONDENSED_ROWS and inputs <= _MAX_CONDENSED_INPUTS
+        examples = condensed(examples) if is_tall else assembled(examples)
         # The normal equations take one pass, however often MLlib must iterate on them for the collinear one-hot blocks.
         # Beyond their size, L-BFGS reaches the same minimum with a pass per step, over examples computed once.
-        if examples.schema["features"].metadata["ml_attr"]["num_attrs"] <= _MAX_NORMAL_INPUTS:
+        if inputs <= _MAX_NORMAL_INPUTS:
             solver = "normal"
         else:
             solver, examples = "l-bfgs", checkpointed(examples)
@@ -168,6 +173,8 @@ def fit_together(learners: Sequence[Learner], examples: DataFrame, count: int |
             return remembered(rows, seed, count)
 
     def fit(learner: Learner) -> Fit:
+        if isinstance(learner, LeastSquares):
+            return learner.fit(examples, count)
         grows_trees = isinstance(learner, RandomForest | GradientBoosting)
         return learner.fit(examples, bin_once) if grows_trees else learner.fit(examples)
 

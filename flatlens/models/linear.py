@@ -3,13 +3,20 @@
 import json
 from itertools import accumulate
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flatlens.frames import small_table
 from flatlens.models.preprocessing import COMPACT
 
+# A variance below this share of the squares that it was computed from is rounding error.
+_NOISE = 1e-13
+
 
 def assembled(examples: DataFrame) -> DataFrame:
     """The ``label`` and ``features``, built by MLlib so that a fit never waits for a Python worker."""
@@ -23,6 +30,49 @@ def assembled(examples: DataFrame) -> DataFrame:
     return vectors.select("label", F.col("features").alias("features", metadata=width))
 
 
+def condensed(examples: DataFrame) -> DataFrame:
+    """Two rows per input with the means and covariances of all the examples, and so the same least-squares fit."""
+    products = _sums_of_products(examples)
+    means = products[0, 1:] / products[0, 0]
+    covariances = products[1:, 1:] / products[0, 0] - np.outer(means, means)
+    varies = covariances.diagonal() > _NOISE * means**2
+    scales = np.sqrt(np.where(varies, covariances.diagonal(), np.inf))
+    spreads, directions = np.linalg.eigh(covariances / np.outer(scales, scales))
+    spreads[spreads <= _NOISE * spreads.max()] = 0
+    steps = (directions * np.sqrt(spreads * len(spreads))).T * np.where(varies, scales, 0)
+    rows = [(label, inputs) for label, *inputs in np.vstack([means + steps, means - steps]).tolist()]
+    features = array_to_vector(F.col("inputs")).alias("features", metadata=examples.schema["features"].metadata)
+    return small_table(examples.sparkSession, rows, "label double, inputs array<double>").select("label", features)
+
+
+def _sums_of_products(examples: DataFrame) -> np.ndarray:
+    """The sum over all examples of the product of any two among 1, the label and the inputs, in one pass."""
+    width = 2 + examples.schema["features"].metadata["ml_attr"]["num_attrs"]
+    sizes = examples.schema[COMPACT].metadata["categories"]
+    plain = width - sum(sizes)
+    blocks = [slice(start, start + size) for start, size in zip(accumulate(sizes, initial=plain), sizes)]
+
+    def measure(batches):
+        sums = np.zeros((width, width))
+        for batch in batches:
+            inputs = batch[COMPACT].flatten().to_numpy().reshape(-1, plain - 2 + len(sizes)).T
+            numbers = np.array([np.ones(len(batch)), batch["label"].to_numpy(), *inputs[: plain - 2]])
+            slots = [values.astype(np.intp) for values in inputs[plain - 2 :]]
+            sums[:plain, :plain] += numbers @ numbers.T
+            for place, (block, size, own) in enumerate(zip(blocks, sizes, slots)):
+                sums[block, :plain] += np.transpose([np.bincount(own, values, size)[:size] for values in numbers])
+                for other in range(place + 1):
+                    pairs = np.bincount(slots[other] * (size + 1) + own, minlength=(sizes[other] + 1) * (size + 1))
+                    sums[block, blocks[other]] += pairs.reshape(-1, size + 1)[:-1, :-1].T
+        cells = np.flatnonzero(np.tril(sums))
+        yield pa.record_batch({"cell": cells, "amount": sums.take(cells)})
+
+    by_task = examples.select(COMPACT, "label").mapInArrow(measure, "cell long, amount double")
+    cells, amounts = zip(*by_task.groupBy("cell").sum("amount").collect())
+    lower = np.bincount(cells, amounts, width * width).reshape(width, width)
+    return lower + np.tril(lower, -1).T
+
+
 def predict_linear(model: LinearRegressionModel, examples: DataFrame) -> DataFrame:
     """Add the ``prediction``. A category's weight is looked up by its slot, so no vector of ``features`` is built."""
     weights, sizes = model.coefficients.toArray().tolist(), examples.schema[COMPACT].metadata["categories"]

@@ -4,6 +4,7 @@ from dataclasses import replace
 
 import pytest
 
+from flatlens.models import learners
 from flatlens.models.tasks import RENT
 from flatlens.models.training import fit_model
 from tests.comparing import column, physical_plan
@@ -26,3 +27,26 @@ def test_predictions_agree_with_mllib_for_missing_numbers_and_unseen_categories(
     guesses = model.predict(later, "guess")
     assert column(guesses, "guess") == pytest.approx(column(expected, "prediction"), rel=1e-12)
     assert "features" not in physical_plan(guesses)
+
+
+@pytest.mark.parametrize("label", ["1e4 + id % 7 * 90 + id % 20 * 40 + id % 3 * 500 + id % 11", "1234.5d"])
+def test_many_rows_are_fitted_without_a_vector_for_each(spark, monkeypatch, label):
+    listings = spark.range(100_000, numPartitions=3).selectExpr(
+        "string(id) AS id",
+        "nullif(id % 7, 3) AS x",
+        "5 AS constant",
+        "string(nullif(id % 20, 0)) AS kind",
+        "string(id % 3) AS side",
+        "'all' AS same",
+        f"{label} AS y",
+    )
+    task = replace(RENT, target="y", numeric=("x", "constant"), categorical=("kind", "side", "same"))
+
+    def guesses():
+        return column(fit_model(listings, task, "linear_regression").predict(listings.limit(500), "guess"), "guess")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(learners, "assembled", None)
+        found = guesses()
+    monkeypatch.setattr(learners, "condensed", learners.assembled)
+    assert found == pytest.approx(guesses(), rel=1e-6)
