@@ -190,7 +190,9 @@ def _scaled(train: DataFrame, task: Task, learned: dict[str, _Scaling]) -> dict[
 
 
 def _learn_categories(train: DataFrame, task: Task) -> tuple[dict[str, int], Lookup]:
-    numbered = _numbered(train.selectExpr(category_cells(task), "1L AS slot").distinct())
+    # A district all but settles its okrug, stations and lines, so there are far fewer combinations than rows.
+    combinations = train.select(*task.categorical).distinct()
+    numbered = _numbered(combinations.selectExpr(category_cells(task), "1L AS slot").distinct())
     vocabulary = Lookup(numbered.selectExpr("feature || '=' || category AS word", "slot"), ["word"])
     sizes = dict(vocabulary.table.groupBy(F.substring_index("word", "=", 1)).count().collect())
     return {feature: sizes.get(feature, 0) for feature in task.categorical}, vocabulary

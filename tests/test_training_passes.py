@@ -5,11 +5,13 @@ from unittest.mock import Mock
 
 import pytest
 
+from flatlens.models import preprocessing
 from flatlens.models.learners import GradientBoosting
 from flatlens.models.preprocessing import COMPACT
 from flatlens.models.tasks import RENT
 from flatlens.models.training import fit_model
 from flatlens.operators import distributions
+from tests.comparing import physical_plan
 
 TASK = replace(RENT, target="y", numeric=("x",), categorical=("kind",))
 
@@ -40,3 +42,13 @@ def test_encoded_examples_are_not_counted_again(listings, monkeypatch):
     assert COMPACT not in counted
     (error,) = model.predict(listings, "guess").selectExpr("avg(pow(y - guess, 2))").first()
     assert model.fit.squared_errors[-1] == pytest.approx(error)
+
+
+def test_rows_with_the_same_categories_are_merged_before_those_are_listed(listings, monkeypatch):
+    monkeypatch.setattr(preprocessing, "_numbered", Mock(wraps=preprocessing._numbered))
+    sided = listings.selectExpr("*", "if(x = 0, 'left', null) AS side")
+    learned = preprocessing.learn_preprocessing(sided, replace(TASK, categorical=("kind", "side")))
+    slots = {"kind=0": 0, "kind=1": 1, "kind=2": 2, "side=left": 0, "side=unknown": 1}
+    assert dict(learned.vocabulary.table.collect()) == slots
+    plan = physical_plan(preprocessing._numbered.call_args.args[0])
+    assert plan.index(") HashAggregate") < plan.index(") Generate")
