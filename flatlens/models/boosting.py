@@ -33,6 +33,8 @@ def boost(examples: BinnedExamples, rates: Sequence[float], depth: int) -> tuple
     """Trees that each remove their rate of the residuals left by those before, and the error each input removed."""
     bins, trees, removed = examples.bins, [], np.zeros(examples.bins.width)
     forecast, caches, settled = _Forecast(examples), [], 0
+    # Finding the bundles costs as much as ten passes, so the rows are kept as bundled for each chain to start from.
+    rows = examples.blocks.mapPartitions(bundled).persist(StorageLevel.MEMORY_AND_DISK_DESER)
 
     def since(first: int) -> NodeValues:
         return leaf_values(bins, trees[first:])
@@ -41,7 +43,7 @@ def boost(examples: BinnedExamples, rates: Sequence[float], depth: int) -> tuple
         for number, rate in enumerate(rates):
             if number % _TREES_PER_REFRESH == 0:
                 if number % (_TREES_PER_REFRESH * _REFRESHES_PER_CHAIN) == 0:
-                    residuals, settled = examples.blocks.mapPartitions(bundled), 0
+                    residuals, settled = rows, 0
                 residuals = residuals.mapPartitions(partial(subtracted, trees=since(settled)))
                 caches.append(residuals.persist(StorageLevel.MEMORY_AND_DISK_DESER))
                 settled = number
@@ -53,7 +55,7 @@ def boost(examples: BinnedExamples, rates: Sequence[float], depth: int) -> tuple
             removed += rate * (2 - rate) * top.removed
             forecast.subtract(trees[-1])
     finally:
-        for cache in caches:
+        for cache in (*caches, rows):
             cache.unpersist()
     return trees, np.maximum(removed, 0)
 

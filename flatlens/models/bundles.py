@@ -9,7 +9,7 @@ import math
 import sys
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from functools import reduce
-from itertools import groupby, islice
+from itertools import accumulate, groupby, islice
 from operator import iadd, iand, itemgetter
 
 import numpy as np
@@ -178,20 +178,22 @@ def histograms(
     totals = np.zeros(count * starts[-1], complex)
     for _, bundles, pieces in _runs(items):
         predict, locate = _reader(bundles, trees), _reader(bundles, nodes)
-        sums = [np.zeros(len(next(iter(bundle.values()))) * count, complex) for bundle in bundles]
+        # A node's sums of all bundles lie side by side, so where they begin is worked out once for each row.
+        *offsets, width = accumulate((len(next(iter(bundle.values()))) for bundle in bundles), initial=0)
+        sums = np.zeros(count * width, complex)
         for keys, labels in pieces:
-            places = locate(keys) - 1
-            if len(rows := np.flatnonzero(places >= 0)) < len(places):
+            places = locate(keys)
+            if not places.all():
+                rows = np.flatnonzero(places > 0)
                 keys, labels, places = keys.take(rows, 1), labels.take(rows), places.take(rows)
             keys, amounts = keys.astype(np.intp), np.ones(len(labels), complex)
             np.subtract(labels, predict(keys), out=amounts.imag)
-            for own, cells in zip(sums, keys):
-                cells += places * (len(own) // count)
-                np.add.at(own, cells, amounts)
-        for bundle, own in zip(bundles, sums):
-            filled = np.flatnonzero(own.real > 0)
-            places, keys = np.divmod(filled, len(own) // count)
-            firsts, amounts = places * starts[-1], own.take(filled)
+            keys += (places - 1) * width
+            for offset, cells in zip(offsets, keys):
+                np.add.at(sums[offset:], cells, amounts)
+        for bundle, own in zip(bundles, np.split(sums.reshape(count, width), offsets[1:], 1)):
+            places, keys = np.nonzero(own.real > 0)
+            firsts, amounts = places * starts[-1], own[places, keys]
             for column, codes in bundle.items():
                 np.add.at(totals[starts[column] :], firsts + codes.take(keys), amounts)
     return np.stack([totals.real.reshape(count, -1), totals.imag.reshape(count, -1)], 1)
