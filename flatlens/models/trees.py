@@ -48,7 +48,7 @@ class Bins(NamedTuple):
     def codes(self, compact) -> Codes:
         """Each column's bins, for an Arrow array of compact inputs."""
         values = compact.flatten().to_numpy().reshape(-1, len(self.sizes)).T
-        found = [*map(np.searchsorted, self.edges, values), *values[len(self.edges) :]]
+        found = [*map(_edges_below, self.edges, values), *values[len(self.edges) :]]
         return [codes.astype(np.min_scalar_type(size)) for codes, size in zip(found, self.sizes)]
 
     def position(self, column, code):
@@ -63,6 +63,12 @@ class Bins(NamedTuple):
         return (codes == code) | ((codes > code) & (column < len(self.edges)))
 
 
+def _edges_below(edges: Sequence[float], values: np.ndarray) -> np.ndarray:
+    """With a few dozen edges, comparing a whole column to each is quicker than a search for each value."""
+    within = np.ascontiguousarray(values) <= np.array(edges, float)[:, None]
+    return len(edges) - within.view(np.uint8).sum(0, dtype=np.min_scalar_type(len(edges)))
+
+
 class Tree(NamedTuple):
     """A regression tree, as arrays over its nodes. The root comes first, and a right child follows the left one."""
 

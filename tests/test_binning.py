@@ -1,6 +1,10 @@
 """Bin edges come from the same rows, however few examples are ranked to find them."""
 
+import numpy as np
+import pyarrow as pa
+
 from flatlens.models import growing
+from flatlens.models.trees import Bins
 from tests.examples import toy_examples
 
 
@@ -10,3 +14,12 @@ def test_the_rows_that_place_the_edges_do_not_depend_on_the_share_ranked(spark,
     too_few, enough, everything = (growing._draw(examples, 42, share) for share in (0.01, 0.1, 1))
     assert len(everything) == 100
     assert too_few == enough == everything
+
+
+def test_numbers_find_their_bins_without_a_search_for_each(monkeypatch):
+    bins = Bins([[], [0.0], [*range(31)], [*range(300)]], [])
+    values = [-np.inf, np.inf, np.nan, -0.0, *np.arange(-1, 301, 0.5)]
+    expected = [np.searchsorted(edges, values) for edges in bins.edges]
+    compact = pa.array([[value] * 4 for value in values])
+    monkeypatch.setattr(np, "searchsorted", None)
+    assert np.array_equal(bins.codes(compact), expected)
