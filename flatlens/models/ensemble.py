@@ -20,6 +20,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # The folder of an ensemble is a table with a row for each tree, and has its bins inside.
 _CARD = "_bins.json"
 _COLUMNS = "tree long, " + ", ".join(f"`{name}` binary" for name in Tree._fields)
+# So many rows stay in a processor's cache while every tree is taken off their labels.
+_ROWS_AT_ONCE = 10_000
 
 
 @dataclass(frozen=True, eq=False)
@@ -42,22 +44,22 @@ class Ensemble:
 
     def squared_errors(self, examples: DataFrame) -> list[float]:
         """The mean squared error on some examples, one at least, of the sum cut off after each tree."""
-        bins, trees = self.bins, self.trees
+        bins, count, by_tree = self.bins, len(self.trees), self._by_tree(examples.sparkSession.sparkContext)
 
         def measure(batches):
-            rows, errors = 0, np.zeros(len(trees))
+            rows, errors = 0, np.zeros(count)
             for batch in batches:
                 rows += len(batch)
-                errors += _errors(bins, trees, bins.codes(batch[COMPACT]), batch["label"].to_numpy())
-            yield pa.record_batch({"tree": np.arange(len(trees)), "error": errors, "rows": [rows] * len(trees)})
+                errors += _errors(by_tree, bins.codes(batch[COMPACT]), batch["label"].to_numpy())
+            yield pa.record_batch({"tree": np.arange(count), "error": errors, "rows": [rows] * count})
 
         sums = examples.select(COMPACT, "label").mapInArrow(measure, "tree long, error double, rows long")
         return [error for _, error in sorted(sums.groupBy("tree").agg(F.sum("error") / F.sum("rows")).collect())]
 
     def binned_errors(self, blocks: RDD, rows: int) -> list[float]:
         """``squared_errors`` for examples that are binned already."""
-        bins, trees = self.bins, self.trees
-        return (blocks.map(lambda block: _errors(bins, trees, *block[1:])).reduce(np.add) / rows).tolist()
+        by_tree = self._by_tree(blocks.context)
+        return (blocks.map(lambda block: _errors(by_tree, *block[1:])).reduce(np.add) / rows).tolist()
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the ensemble to a new folder."""
@@ -88,9 +90,13 @@ class Ensemble:
         return lambda codes: (Tree(*arrays).predict(bins, codes) for arrays in shared.value)
 
 
-def _errors(bins: Bins, trees: Sequence[Tree], codes: Codes, labels: np.ndarray) -> np.ndarray:
-    residuals, sums = labels.copy(), []
-    for tree in trees:
-        residuals -= tree.predict(bins, codes)
-        sums.append(np.square(residuals).sum())
-    return np.array(sums)
+def _errors(by_tree: Callable[[Codes], Iterator[np.ndarray]], codes: Codes, labels: np.ndarray) -> np.ndarray:
+    totals = 0
+    for start in range(0, len(labels), _ROWS_AT_ONCE):
+        rows = slice(start, start + _ROWS_AT_ONCE)
+        residuals, sums = labels[rows].copy(), []
+        for values in by_tree([column[rows] for column in codes]):
+            residuals -= values
+            sums.append(np.square(residuals).sum())
+        totals += np.array(sums)
+    return totals

@@ -5,6 +5,7 @@ from unittest.mock import Mock
 import numpy as np
 import pytest
 
+from flatlens.models import ensemble
 from flatlens.models.ensemble import Ensemble
 from flatlens.models.preprocessing import COMPACT
 from flatlens.models.trees import Bins, Tree, grow_branch
@@ -33,3 +34,14 @@ def test_only_deep_trees_are_walked_to_predict(spark, monkeypatch, deepest):
     monkeypatch.setattr(Tree, "predict", Mock())
     list(Ensemble(BINS, trees)._by_tree(spark.sparkContext)(codes))
     assert Tree.predict.called == (deepest > 4)
+
+
+def test_errors_after_each_small_tree_are_found_without_walking_it(spark, monkeypatch):
+    codes, labels, trees, values = grown(25_000, [0, 1, 4] * 3)
+    expected = np.square(labels - np.cumsum(values, 0)).mean(1)
+    blocks = spark.sparkContext.parallelize([((0, 0), list(codes), labels)], 2)
+    examples = spark.createDataFrame(zip(codes.T.astype(float).tolist(), labels.tolist()), [COMPACT, "label"])
+    monkeypatch.setattr(ensemble, "leaf_values", Mock(wraps=ensemble.leaf_values))
+    assert Ensemble(BINS, trees).binned_errors(blocks, len(labels)) == pytest.approx(expected, rel=1e-12)
+    assert Ensemble(BINS, trees).squared_errors(examples) == pytest.approx(expected, rel=1e-12)
+    assert ensemble.leaf_values.call_count == 2
